@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.operators.product import cell_pairs, multiply_cells, multiply_for_rows, term
+from warpweft.plans.lineage import store_if_large
 from warpweft.plans.ordering import top_per_group
 
 
@@ -49,7 +50,7 @@ def recommend_unseen(cells: DataFrame, links: DataFrame, count: int) -> DataFram
     """
     self_links = cells.select("j").distinct().withColumn("i", F.col("j"))
     scores = (
-        cell_pairs(cells, links.unionByName(self_links, allowMissingColumns=True))
+        cell_pairs(cells, store_if_large(links.unionByName(self_links, allowMissingColumns=True)))
         .groupBy("i", "j")
         .agg(F.sum(term()).alias("score"), F.bool_or(F.isnull("nv")).alias("seen"))
         .where("score > 0 AND NOT seen")

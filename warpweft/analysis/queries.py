@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warpweft.analysis import cells, columns, profiles
-from warpweft.graphs.queries import read_links
-from warpweft.operators.entries import complete, finite
-from warpweft.operators.queries import operand_cells, raw_operands, read_cells
+from warpweft.inputs import operand_cells, raw_operands, read_cells, read_complete, read_links
+from warpweft.operators.entries import finite
+from warpweft.plans.lineage import store_if_large
 from warpweft.sources.tables import read_table
 from warpweft.statements import (
     CELL_PRODUCT_SQL,
@@ -122,7 +122,7 @@ FROM {CELL_PRODUCT_SQL} QUALIFY place <= 5
 
 def unseen_column_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each left row, the five best columns it lacks, scored through the link matrix."""
-    left = read_cells(spark, data_dir, "left_entries")
+    left = store_if_large(read_cells(spark, data_dir, "left_entries"))
     return cells.recommend_unseen(left, read_links(spark, data_dir), count=5)
 
 
@@ -156,7 +156,7 @@ FROM cosines QUALIFY place <= 5
 
 def column_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two left columns occur in the same row, with their overlap."""
-    return columns.cooccurrence(complete(read_table(spark, data_dir, "left_entries")))
+    return columns.cooccurrence(read_complete(spark, data_dir, "left_entries"))
 
 
 COLUMN_COOCCURRENCE_SQL = f"""

@@ -5,16 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warpweft.estimates import dense_neighbours, magnitudes, sketches, sparse_neighbours
+from warpweft.inputs import DENSE_WIDTH, operand_cells, raw_operands, read_cells, read_dense_block
 from warpweft.operators.entries import finite
 from warpweft.operators.product import multiply_cells
-from warpweft.operators.queries import (
-    DENSE_WIDTH,
-    operand_cells,
-    raw_operands,
-    read_cells,
-    read_dense_block,
-)
-from warpweft.plans.lineage import materialize
 from warpweft.plans.sizes import literal_frame
 from warpweft.sources.tables import read_table
 
@@ -27,7 +20,7 @@ def product_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_norm_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated Frobenius norm of the left operand times the links times the right operand."""
     names = ("left_entries", "link_entries", "right_entries")
-    norm = sketches.estimate_frobenius([materialize(read_cells(spark, data_dir, n)) for n in names])
+    norm = sketches.estimate_frobenius([finite(read_table(spark, data_dir, n)) for n in names])
     return literal_frame(spark, [(norm,)], "frobenius double")
 
 

@@ -55,7 +55,7 @@ def project_rows(entries: DataFrame, width: int, seed: int = 0) -> DataFrame:
 
 
 def estimate_frobenius(
-    factors: Sequence[DataFrame], directions: int = 16, probes: int = 32, seed: int = 0
+    factors: Sequence[DataFrame], directions: int = 8, probes: int = 24, seed: int = 0
 ) -> float:
     """The Frobenius norm of the product of matrices with finite entries, without forming it.
 

@@ -10,6 +10,10 @@ from warpweft.operators.entries import mirror
 from warpweft.plans.lineage import Stored, materialize
 from warpweft.plans.skew import lookup, lookup_ends
 
+# A node joins its leader's leader, and so on. That takes joins on nodes only, and saves whole
+# contractions, which have to move every edge.
+_LEADERS_FOLLOWED = 4
+
 
 def find_components(links: DataFrame) -> DataFrame:
     """For each linked index, the smallest index of its ``component`` and its ``n_members``.
@@ -22,17 +26,13 @@ def find_components(links: DataFrame) -> DataFrame:
     levels = []
     with Stored(undirected_edges(links), n_edges=n_edges) as edges:
         while edges["n_edges"] or not levels:
-            levels.append(materialize(_pick_leaders(edges.frame, seed=len(levels))))
+            with Stored(_pick_leaders(edges.frame, seed=len(levels))) as picked:
+                levels.append(materialize(_follow([picked.frame] * _LEADERS_FOLLOWED)))
             between = lookup_ends(edges.frame, levels[-1]).where("leader_i <> leader_j")
             contracted = undirected_edges(between.selectExpr("leader_i AS i", "leader_j AS j"))
             edges.replace(contracted, n_edges=n_edges)
 
-    labels = levels.pop()
-    for leaders in reversed(levels):
-        above = labels.selectExpr("i AS leader", "leader AS top")
-        followed = lookup(leaders, above, ["leader"], "left")
-        labels = followed.selectExpr("i", "coalesce(top, leader) AS leader")
-    labels = materialize(labels)
+    labels = materialize(_follow(levels))
     components = labels.groupBy("leader").agg(
         F.min("i").alias("component"), F.count("*").alias("n_members")
     )
@@ -48,3 +48,12 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     first = mirror(edges).groupBy("i").agg(F.min_by("j", shuffled("j")).alias("j"))
     leader = F.when(shuffled("j") < shuffled("i"), F.col("j")).otherwise(F.col("i"))
     return first.select("i", leader.alias("leader"))
+
+
+def _follow(assignments: list[DataFrame]) -> DataFrame:
+    """Each node's leader in the first assignment, then that one's in the next, and so on."""
+    followed = assignments[-1]
+    for leaders in reversed(assignments[:-1]):
+        above = lookup(leaders, followed.toDF("leader", "top"), ["leader"], "left")
+        followed = above.selectExpr("i", "coalesce(top, leader) AS leader")
+    return followed

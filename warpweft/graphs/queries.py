@@ -5,26 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warpweft.graphs import components, flow, paths, triangles, walks
-from warpweft.graphs.links import link_entries, weighted_links
+from warpweft.inputs import (
+    DENSE_WIDTH,
+    read_dense_block,
+    read_link_entries,
+    read_links,
+    read_sources,
+)
 from warpweft.operators.dense import block_cells
-from warpweft.operators.queries import DENSE_WIDTH, read_dense_block
-from warpweft.sources.tables import read_table
 from warpweft.statements import DENSE_CELLS_SQL, LINKS_SQL, product_sql
 
 
-def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weighted links of the link matrix."""
-    return weighted_links(read_table(spark, data_dir, "link_entries"))
-
-
-def _read_link_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return link_entries(read_table(spark, data_dir, "link_entries"))
-
-
-def _read_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "index_info").where("is_source").select("i")
-
-
 def _normalised_sql(cells: str) -> str:
     return f"(SELECT i, j, v / sum(v) OVER (PARTITION BY i) AS v FROM {cells})"
 
@@ -81,18 +72,18 @@ PAGERANK_SQL = (
 
 def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood ranking of every source, to within 0.01."""
-    return walks.personalised_scores(read_links(spark, data_dir), _read_sources(spark, data_dir))
+    return walks.personalised_scores(read_links(spark, data_dir), read_sources(spark, data_dir))
 
 
 def shortest_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reachable index's distance from the nearest source, with entries as step lengths."""
-    steps = _read_link_entries(spark, data_dir)
-    return paths.nearest_source_distances(steps, _read_sources(spark, data_dir))
+    steps = read_link_entries(spark, data_dir)
+    return paths.nearest_source_distances(steps, read_sources(spark, data_dir))
 
 
 def source_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each source reaches within four links."""
-    return paths.reachable_within(read_links(spark, data_dir), _read_sources(spark, data_dir), 4)
+    return paths.reachable_within(read_links(spark, data_dir), read_sources(spark, data_dir), 4)
 
 
 SOURCE_REACHABILITY_SQL = f"""
@@ -106,12 +97,12 @@ SELECT source_i, i, min(hops) AS hops FROM reached GROUP BY source_i, i
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of each linked index, whatever the direction of the links."""
-    return components.find_components(_read_link_entries(spark, data_dir))
+    return components.find_components(read_link_entries(spark, data_dir))
 
 
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles at each linked index, with its clustering coefficient."""
-    return triangles.count_triangles(_read_link_entries(spark, data_dir))
+    return triangles.count_triangles(read_link_entries(spark, data_dir))
 
 
 TRIANGLE_COUNTS_SQL = f"""
@@ -130,7 +121,7 @@ LEFT JOIN (SELECT i, count(*) AS n FROM corners GROUP BY i) USING (i)
 
 def k_truss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 4-truss: the edges that each lie in two triangles of such edges."""
-    return triangles.truss(_read_link_entries(spark, data_dir), k=4)
+    return triangles.truss(read_link_entries(spark, data_dir), k=4)
 
 
 def markov_clustering(spark: SparkSession, data_dir: str) -> DataFrame:

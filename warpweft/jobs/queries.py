@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warpweft.inputs import operand_cells, raw_operands, read_complete
 from warpweft.jobs import batches, ingest
 from warpweft.jobs.appends import GrowingProduct
 from warpweft.jobs.edits import EditedMatrix, EditedProduct
 from warpweft.jobs.tables import multiply_tables
-from warpweft.operators.entries import complete, sum_cells
-from warpweft.operators.queries import operand_cells, raw_operands
+from warpweft.operators.entries import sum_cells
 from warpweft.plans.lineage import new_path
 from warpweft.sources.tables import ENTRY_SCHEMA, read_entries, read_table, table_path
 from warpweft.statements import (
@@ -112,7 +112,7 @@ WHERE status = 'ok' GROUP BY run_id, i, j
 
 def matrix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored left matrix after the log of corrections was merged into it."""
-    cells = sum_cells(complete(read_table(spark, data_dir, "left_entries")))
+    cells = sum_cells(read_complete(spark, data_dir, "left_entries"))
     matrix = EditedMatrix(spark, new_path(spark, "matrix"), cells)
     matrix.merge(read_table(spark, data_dir, "cell_edits"))
     return matrix.read()

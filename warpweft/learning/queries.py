@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warpweft.graphs.queries import read_links
+from warpweft.inputs import DENSE_WIDTH, read_cells, read_dense_block, read_links
 from warpweft.learning import completion, decompositions, graph_models, nonnegative, ridge
-from warpweft.operators.queries import DENSE_WIDTH, read_cells, read_dense_block
 from warpweft.plans.lineage import materialize, new_path
 from warpweft.sources.folders import marked_writer
 from warpweft.sources.tables import read_table

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from warpweft.functions.vectors import to_matrix
 from warpweft.operators.entries import complete, sum_cells, transpose
 from warpweft.operators.product import cell_pairs, product_terms, term
+from warpweft.plans.sizes import use_all_cores
 
 # A task keeps a square of this many positions (32 MB) while it sums dense vectors.
 _WIDEST_DENSE_VECTOR = 2048
@@ -61,7 +62,8 @@ def exact_gram(block: DataFrame, width: int) -> DataFrame:
     )
     exponent = f"coalesce(floor(log2(abs(v)) / {_BIN_BITS}), 0) * {_BIN_BITS} - {_SHIFT_BITS}"
     bins = (
-        block.selectExpr(f"inline(array({products}))")
+        use_all_cores(block)
+        .selectExpr(f"inline(array({products}))")
         .withColumn("exponent", F.expr(exponent))
         .groupBy("i", "j", "exponent")
         .agg(F.expr("sum(CAST(bigint(v * pow(2, -exponent)) AS decimal(28, 0)))").alias("units"))

@@ -12,14 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from warpweft.operators.alignment import LEFT_TAG, tag_operands
 from warpweft.plans.lineage import materialize
-from warpweft.plans.pairing import key_counts, pair_rows
+from warpweft.plans.pairing import Tiling, pair_rows
 from warpweft.plans.sizes import is_small
 from warpweft.plans.skew import HotKeys
 
 # However many values below this size are added, their sum stays far from overflow.
 _SAFE_TO_ADD = 1e100
 
+# From this many entries on both sides, an index makes far more terms than it has entries.
+_LONG_SIDE = 256
+
 
 def key_by_column(left: DataFrame) -> DataFrame:
     """Left entries as ``(k, i, mv)``, followed by any other columns."""
@@ -62,12 +66,23 @@ def multiply(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataF
 
 
 def multiply_counting(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`multiply`, with the number of terms of each cell in ``n_terms``."""
-    left = key_by_column(left.select(*by, "i", "j", "v"))
-    right = key_by_row(merge_repeats(right, [*by, "i", "j"]))
+    """:func:`multiply`, with the number of terms of each cell in ``n_terms``.
+
+    Between two large operands, merging repeats would cost one more shuffle. It is spent only if
+    some index is long on both sides, where repeats would make the terms quadratic.
+    """
+    left, right = key_by_column(left.select(*by, "i", "j", "v")), right.select(*by, "i", "j", "v")
+    keys, cell = [*by, "k"], [*by, "i", "j"]
+    left_is_small = is_small(left)
+    if not left_is_small and not is_small(right):
+        tiling = Tiling.of(left, key_by_row(right), keys)
+        if not tiling.has_key_with(rows_per_side=_LONG_SIDE):
+            pairs = tiling.join(left, key_by_row(right))
+            return pairs.groupBy(*cell).agg(F.sum(term()).alias("v"), F.count("*").alias("n_terms"))
     # Repeats make a row of entries as long as they like, so only small rows are kept together.
-    pairs = pair_rows(left, right, [*by, "k"], together=[*by, "i"] if is_small(left) else ())
-    return pairs.groupBy(*by, "i", "j").agg(
+    together = [*by, "i"] if left_is_small else ()
+    pairs = pair_rows(left, key_by_row(merge_repeats(right, cell)), keys, together)
+    return pairs.groupBy(*cell).agg(
         F.sum(merged_term("mv", "nv")).alias("v"), F.sum("repeats").alias("n_terms")
     )
 
@@ -116,7 +131,9 @@ def merged_term(plain: str, merged: str) -> Column:
 
 def shared_index_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     """``n_left`` and ``n_right``, the entries that each shared index ``k`` has on either side."""
-    return key_counts(key_by_column(left), key_by_row(right), ["k"])
+    on_left = F.col("tag") == LEFT_TAG
+    per_index = tag_operands(left, right).groupBy("k")
+    return per_index.agg(F.count_if(on_left).alias("n_left"), F.count_if(~on_left).alias("n_right"))
 
 
 def count_terms(left: DataFrame, right: DataFrame) -> float:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warpweft.operators import algebra, alignment, dense, gram, masked, product
-from warpweft.operators.entries import (
-    as_entries,
-    assemble,
-    complete,
-    count_cells,
-    finite,
-    transpose,
+from warpweft.inputs import (
+    DENSE_WIDTH,
+    operand_cells,
+    raw_operands,
+    read_cells,
+    read_complete,
+    read_dense_block,
 )
+from warpweft.operators import algebra, alignment, dense, gram, masked, product
+from warpweft.operators.entries import as_entries, count_cells, finite, transpose
 from warpweft.plans.lineage import materialize, new_path
 from warpweft.sources.folders import marked_writer
 from warpweft.sources.tables import read_table
@@ -31,31 +32,6 @@ from warpweft.statements import (
     terms_sql,
 )
 
-DENSE_WIDTH = 8
-
-
-def raw_operands(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The left and right entries that have no null."""
-    return (
-        complete(read_table(spark, data_dir, "left_entries")),
-        complete(read_table(spark, data_dir, "right_entries")),
-    )
-
-
-def read_cells(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A matrix table assembled into finite cells."""
-    return assemble(read_table(spark, data_dir, name))
-
-
-def operand_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The left and right operand as finite cells."""
-    return read_cells(spark, data_dir, "left_entries"), read_cells(spark, data_dir, "right_entries")
-
-
-def read_dense_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable rows of the tall dense matrix."""
-    return dense.usable_rows(read_table(spark, data_dir, "dense_rows"), DENSE_WIDTH)
-
 
 def returned_goods_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kept parts ``j`` were ordered alongside supplier ``i``'s returned goods, by quantity."""
@@ -79,7 +55,7 @@ SELECT i, j, v FROM {product_sql(entries_sql("returned"), entries_sql("kept"))}
 
 def key_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left entries, keyed by the index they share with the right operand."""
-    return product.key_by_column(complete(read_table(spark, data_dir, "left_entries")))
+    return product.key_by_column(read_complete(spark, data_dir, "left_entries"))
 
 
 KEY_BY_COLUMN_SQL = f"SELECT j AS k, i, v AS mv FROM {LEFT_ENTRIES_SQL}"
@@ -87,7 +63,7 @@ KEY_BY_COLUMN_SQL = f"SELECT j AS k, i, v AS mv FROM {LEFT_ENTRIES_SQL}"
 
 def key_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The right entries, keyed by the index they share with the left operand."""
-    return product.key_by_row(complete(read_table(spark, data_dir, "right_entries")))
+    return product.key_by_row(read_complete(spark, data_dir, "right_entries"))
 
 
 KEY_BY_ROW_SQL = f"SELECT i AS k, j, v AS nv FROM {RIGHT_ENTRIES_SQL}"
@@ -143,7 +119,7 @@ PARTIAL_PRODUCTS_SQL = f"SELECT i, j, v FROM {terms_sql(LEFT_ENTRIES_SQL, RIGHT_
 
 def cell_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left matrix with all entries of a coordinate merged and counted."""
-    return count_cells(complete(read_table(spark, data_dir, "left_entries")))
+    return count_cells(read_complete(spark, data_dir, "left_entries"))
 
 
 CELL_SUM_SQL = f"""
@@ -153,7 +129,7 @@ SELECT i, j, 0.0 + sum(v) AS v, count(*) AS n_entries FROM {LEFT_ENTRIES_SQL} GR
 
 def row_major_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the left matrix in row-major order with global positions, and read it back."""
-    ordered = alignment.in_row_major_order(complete(read_table(spark, data_dir, "left_entries")))
+    ordered = alignment.in_row_major_order(read_complete(spark, data_dir, "left_entries"))
     path = new_path(spark, "row-major")
     marked_writer(ordered).parquet(path)
     return spark.read.schema(ordered.schema).parquet(path)
@@ -168,8 +144,8 @@ FROM {LEFT_ENTRIES_SQL}
 def matrix_vector_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left matrix times the sparse vector."""
     return dense.times_vector(
-        complete(read_table(spark, data_dir, "left_entries")),
-        complete(read_table(spark, data_dir, "vector_entries")),
+        read_complete(spark, data_dir, "left_entries"),
+        read_complete(spark, data_dir, "vector_entries"),
     )
 
 
@@ -181,7 +157,7 @@ FROM {LEFT_ENTRIES_SQL} m JOIN vector_entries x ON m.j = x.i AND x.v IS NOT NULL
 
 def sparse_dense_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left matrix times the tall dense one: an embedding of each sparse row."""
-    entries = complete(read_table(spark, data_dir, "left_entries"))
+    entries = read_complete(spark, data_dir, "left_entries")
     embedded = dense.times_block(entries, read_dense_block(spark, data_dir), DENSE_WIDTH)
     return dense.block_cells(embedded)
 
@@ -192,8 +168,8 @@ SPARSE_DENSE_PRODUCT_SQL = f"SELECT i, j, v FROM {product_sql(LEFT_ENTRIES_SQL,
 def transposed_left_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transposed link matrix times the right operand."""
     return product.multiply(
-        transpose(complete(read_table(spark, data_dir, "link_entries"))),
-        complete(read_table(spark, data_dir, "right_entries")),
+        transpose(read_complete(spark, data_dir, "link_entries")),
+        read_complete(spark, data_dir, "right_entries"),
     )
 
 
@@ -261,8 +237,8 @@ SELECT i, j, v FROM {product_sql(product_sql(product_sql("s", "s"), "s"), "s")}
 
 def scaled_product_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """``2 × M × A - 0.5 × M`` for the left operand M and the link matrix A."""
-    left = read_cells(spark, data_dir, "left_entries")
-    return algebra.multiply_add(2.0, left, read_cells(spark, data_dir, "link_entries"), -0.5, left)
+    left, links = operand_cells(spark, data_dir, right="link_entries")
+    return algebra.multiply_add(2.0, left, links, -0.5, left)
 
 
 SCALED_PRODUCT_SUM_SQL = f"""

@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from warpweft.plans.sizes import is_small
 from warpweft.sources.folders import Folder
 
 # Steps of a loop that run as one query before the result is written. More steps save writes but
@@ -91,6 +92,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Stored(frame).frame
 
 
+def store_if_large(frame: DataFrame) -> DataFrame:
+    """Materialize a frame that is too large to broadcast, and so will be read twice by a join."""
+    return frame if is_small(frame) else materialize(frame)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

@@ -7,22 +7,17 @@ most of the job, and Spark's own skew handling sees only input bytes.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warpweft.plans.sizes import is_small, partitions_for, shuffle_width
-from warpweft.plans.skew import heavy_keys, scatter
+from warpweft.plans.sizes import estimated_bytes, is_small, partitions_for, shuffle_width
+from warpweft.plans.skew import heavy_keys, scatter, weighted_keys
 
-
-def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_left`` and ``n_right`` for every key on either side, in one combining shuffle."""
-    sides = left.select(*keys, F.lit(True).alias("on_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("on_left"))
-    )
-    return sides.groupBy(*keys).agg(
-        F.count_if("on_left").alias("n_left"), F.count_if(~F.col("on_left")).alias("n_right")
-    )
+# Of two small sides the right one is broadcast, unless it is this many times the larger; a left
+# side so short would have too few rows to spread.
+_RIGHT_SIDE_BIAS = 8
 
 
 def pair_rows(
@@ -30,30 +25,83 @@ def pair_rows(
 ) -> DataFrame:
     """The inner join of two frames on ``keys``, with the pairs spread evenly over tasks.
 
-    A side that passes the size check is broadcast. Otherwise both are shuffled, and the pairs
-    of every heavy key are cut into tiles that go to different tasks.
+    A side that passes the size check is broadcast. Otherwise both are read once to count their
+    keys and then shuffled by a :class:`Tiling`, so sides that are costly to compute are best
+    stored first.
 
     ``together`` names columns of ``left`` that the caller will group by. Under a broadcast of
     ``right`` their rows then share a task, and the pairs need no shuffle at all. Pass it only
     if a group has one row per key, for then it makes no more pairs than ``right`` has rows.
     """
     keys = list(keys)
-    if is_small(right):
+    if is_small(right) and estimated_bytes(right) <= _RIGHT_SIDE_BIAS * estimated_bytes(left):
         return _broadcast_pairs(left, right, keys, together)
     if is_small(left):
         return _broadcast_pairs(right, left, keys, ())
-    return _tiled_pairs(left, right, keys, _tile_grids(left, right, keys))
+    return Tiling.of(left, right, keys).join(left, right)
 
 
 def repeated_pairing(
     typical: DataFrame, right: DataFrame, keys: Sequence[str]
 ) -> Callable[[DataFrame], DataFrame]:
     """The join with ``right`` for a loop, tiled once for left sides as skewed as ``typical``."""
-    keys = list(keys)
     if is_small(right):
-        return lambda left: left.join(F.broadcast(right), keys)
-    grids = _tile_grids(typical, right, keys)
-    return lambda left: _tiled_pairs(left, right, keys, grids)
+        return lambda left: left.join(F.broadcast(right), list(keys))
+    tiling = Tiling.of(typical, right, keys)
+    return lambda left: tiling.join(left, right)
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """For each heavy key, a grid that cuts its pairs into tiles for different tasks.
+
+    A left row goes to all tiles of one grid row and a right row to all tiles of one grid column,
+    so every pair meets in exactly one tile. Tiles are near to square, which keeps the copying
+    lowest; a long side that meets a short one is only cut and never copied.
+    """
+
+    keys: Sequence[str]
+    grids: DataFrame | None
+
+    @classmethod
+    def of(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Tiling:
+        """Count the keys of both sides and lay out the grids."""
+        on_left = weighted_keys(left, keys).selectExpr(*keys, "weight AS p", "0D AS q")
+        on_right = weighted_keys(right, keys).selectExpr(*keys, "0D AS p", "weight AS q")
+        counts = on_left.union(on_right).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in "pq"))
+        heavy = heavy_keys(counts.withColumn("load", F.expr("p * q + p + q")))
+        if heavy is None:
+            return cls(keys, None)
+        down = "greatest(1, least(_pieces, ceil(p), ceil(sqrt(_pieces * p / greatest(q, 1)))))"
+        across = "greatest(1, least(ceil(q), ceil(_pieces / _down)))"
+        grids = heavy.withColumn("_down", F.expr(down)).withColumn("_across", F.expr(across))
+        return cls(keys, grids)
+
+    def has_key_with(self, rows_per_side: int) -> bool:
+        """Whether some heavy key has at least this many rows on both sides."""
+        is_long = F.least("p", "q") >= rows_per_side
+        return self.grids is not None and not self.grids.where(is_long).isEmpty()
+
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Shuffle both sides by key, and a heavy key by tile as well."""
+        keys = list(self.keys)
+        if self.grids is not None:
+            grids = F.broadcast(self.grids.select(*keys, "_down", "_across"))
+            down, across = F.coalesce("_down", F.lit(1)), F.coalesce("_across", F.lit(1))
+            line = F.col("_line")
+            grid_row = F.sequence(line * across, (line + 1) * across - 1)
+            grid_column = F.sequence(line, down * across - 1, across)
+            left, right = (
+                side.join(grids, keys, "left")
+                .withColumn("_line", F.pmod(scatter(side), lines))
+                .select(*side.columns, F.explode(tiles).alias("_tile"))
+                for side, lines, tiles in ((left, down, grid_row), (right, across, grid_column))
+            )
+            keys.append("_tile")
+        # Given a count, Spark does not merge partitions that are small only before the join.
+        partitions = shuffle_width(left.sparkSession)
+        left, right = left.repartition(partitions, *keys), right.repartition(partitions, *keys)
+        return left.join(right, keys).drop("_tile")
 
 
 def _broadcast_pairs(
@@ -68,44 +116,3 @@ def _broadcast_pairs(
     else:
         rows = rows.withColumn("_place", scatter(rows)).repartition(partitions, "_place")
     return rows.join(F.broadcast(small), keys).drop("_place")
-
-
-def _tile_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
-    """For each heavy key, a grid of near-square tiles over its pairs, with a share in each tile.
-
-    Square tiles keep the copying lowest; a long side that meets a short one is only cut.
-    """
-    load = F.expr("double(n_left) * n_right + n_left + n_right")
-    heavy = heavy_keys(key_counts(left, right, keys).withColumn("load", load))
-    if heavy is None:
-        return None
-    down = "greatest(1, least(shares, n_left, ceil(sqrt(shares * n_left / greatest(n_right, 1)))))"
-    across = "greatest(1, least(n_right, ceil(shares / _down)))"
-    grids = heavy.withColumn("_down", F.expr(down)).withColumn("_across", F.expr(across))
-    return F.broadcast(grids.select(*keys, "_down", "_across"))
-
-
-def _tiled_pairs(
-    left: DataFrame, right: DataFrame, keys: list[str], grids: DataFrame | None
-) -> DataFrame:
-    """Shuffle both sides by key, and a heavy key by tile as well.
-
-    A left row goes to all tiles of one grid row and a right row to all tiles of one grid column,
-    so every pair meets in exactly one tile.
-    """
-    if grids is not None:
-        down, across = F.coalesce("_down", F.lit(1)), F.coalesce("_across", F.lit(1))
-        line = F.col("_line")
-        grid_row = F.sequence(line * across, (line + 1) * across - 1)
-        grid_column = F.sequence(line, down * across - 1, across)
-        left, right = (
-            side.join(grids, keys, "left")
-            .withColumn("_line", F.pmod(scatter(side), lines))
-            .select(*side.columns, F.explode(tiles).alias("_tile"))
-            for side, lines, tiles in ((left, down, grid_row), (right, across, grid_column))
-        )
-        keys = [*keys, "_tile"]
-    # With an explicit count, Spark does not merge partitions that are small only before the join.
-    partitions = shuffle_width(left.sparkSession)
-    pairs = left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), keys)
-    return pairs.drop("_tile")

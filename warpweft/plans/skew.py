@@ -1,7 +1,8 @@
 """Many-to-one joins and per-group totals that stay balanced when one key holds most rows.
 
 Adaptive execution cannot split a hot key when the other side comes straight from an aggregate,
-nor inside a window. Here a counting pass finds such keys first, and they are salted.
+nor inside a window. Here a counting pass finds such keys first, and they are salted. The counts
+only decide where rows go: however wrong they are, every row is joined.
 """
 
 from __future__ import annotations
@@ -13,22 +14,41 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from warpweft.plans.sizes import is_small, literal_frame, shuffle_width
+from warpweft.plans.sizes import (
+    estimated_bytes,
+    is_small,
+    literal_frame,
+    partitions_for,
+    shuffle_width,
+)
 
-# A hot key is cut into shares of this fraction of a partition, so that shares which hash to the
-# same partition still leave it near the average.
-_SHARES_PER_PARTITION = 4
+# A key is heavy above a quarter of a partition's load. It is cut into pieces of a sixteenth, so
+# that a partition which draws several pieces still stays near the average.
+_HEAVY_KEYS_PER_PARTITION, _PIECES_PER_PARTITION = 4, 16
+
+# Keys are counted in this much of a frame, but in no less than one row out of 32.
+_BYTES_TO_COUNT, _LEAST_FRACTION = 2**20, 1 / 32
+
+# Above this size it is cheaper for a loop to cache its rows than to broadcast them at every step.
+_BYTES_WORTH_CACHING = 2**20
+
+
+def weighted_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys whose ``weight`` adds up to their number of rows, closely so for the frequent ones."""
+    fraction = min(max(_BYTES_TO_COUNT / max(estimated_bytes(rows), 1), _LEAST_FRACTION), 1.0)
+    return rows.select(*keys).sample(fraction, seed=0).withColumn("weight", F.lit(1 / fraction))
 
 
 def heavy_keys(loads: DataFrame) -> DataFrame | None:
-    """The rows of ``loads`` whose ``load`` is more than one share of the total, or None.
+    """The rows of ``loads`` whose ``load`` is too much for one task, with ``_pieces``, or None.
 
-    Each comes with its number of ``shares``. As the loads add up to the total, there are fewer
-    such rows than shares in a shuffle, whatever the data; that is why they may be broadcast.
+    As the loads add up to the total, there are at most four such rows per shuffle partition,
+    whatever the data. That is why they may be collected and broadcast.
     """
     spark = loads.sparkSession
-    share = loads.agg(F.sum("load")).scalar() / (_SHARES_PER_PARTITION * shuffle_width(spark))
-    heavy = loads.withColumn("shares", F.ceil(F.try_divide("load", share))).where("shares > 1")
+    partitions = F.try_divide("load", loads.agg(F.sum("load")).scalar()) * shuffle_width(spark)
+    cut = loads.withColumn("_pieces", F.ceil(partitions * _PIECES_PER_PARTITION))
+    heavy = cut.where(F.col("_pieces") > _PIECES_PER_PARTITION // _HEAVY_KEYS_PER_PARTITION)
     rows = heavy.collect()
     return literal_frame(spark, rows, heavy.schema) if rows else None
 
@@ -53,10 +73,9 @@ class HotKeys:
         """Count the keys of ``rows``. A small frame fits any task and is not counted."""
         if is_small(rows):
             return cls(keys)
-        heavy = heavy_keys(rows.groupBy(*keys).agg(F.count("*").alias("load")))
-        if heavy is None:
-            return cls(keys)
-        return cls(keys, F.broadcast(heavy.select(*keys, F.col("shares").alias("_pieces"))))
+        loads = weighted_keys(rows, keys).groupBy(*keys).agg(F.sum("weight").alias("load"))
+        heavy = heavy_keys(loads)
+        return cls(keys, None if heavy is None else F.broadcast(heavy.drop("load")))
 
     @property
     def salted_keys(self) -> list[str]:
@@ -141,17 +160,20 @@ class RepeatedLookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._hot = HotKeys.of(rows, keys)
-        self._cached = not is_small(rows)
+        self._cached = not is_small(rows) or estimated_bytes(rows) > _BYTES_WORTH_CACHING
         self._rows = self._hot.salt(rows)
         if self._cached:
             salted_keys = self._hot.salted_keys
-            placed = self._rows.repartition(shuffle_width(rows.sparkSession), *salted_keys)
+            placed = self._rows.repartition(partitions_for(rows), *salted_keys)
             self._rows = placed.sortWithinPartitions(*salted_keys)
             self._rows.persist(StorageLevel.MEMORY_AND_DISK).count()
 
     def join(self, table: DataFrame) -> DataFrame:
         """The inner join of the rows with ``table``."""
-        return self._rows.join(self._hot.replicate(table), self._hot.salted_keys).drop("_piece")
+        other = self._hot.replicate(table)
+        if self._cached and not is_small(other):
+            other = other.hint("merge")
+        return self._rows.join(other, self._hot.salted_keys).drop("_piece")
 
     def __enter__(self):
         return self

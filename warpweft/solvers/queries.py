@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warpweft.inputs import read_cells
 from warpweft.operators.entries import assemble_vector
-from warpweft.operators.queries import read_cells
 from warpweft.plans.lineage import new_path
 from warpweft.solvers import balancing, eigen, linear, multigrid
 from warpweft.sources.tables import read_table

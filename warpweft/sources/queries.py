@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpweft.functions.lines import is_well_formed, parse_lines
-from warpweft.operators.queries import partial_products
+from warpweft.operators.queries import PARTIAL_PRODUCTS_SQL, partial_products
 from warpweft.plans.lineage import new_path
 from warpweft.sources.tables import LEFT, read_table
 from warpweft.sources.terms import read_terms, write_terms
@@ -47,3 +47,6 @@ def partials_write(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_path(spark, "terms")
     write_terms(partial_products(spark, data_dir), path)
     return read_terms(spark, path)
+
+
+PARTIALS_WRITE_SQL = PARTIAL_PRODUCTS_SQL

@@ -135,7 +135,11 @@ class KeyedTable(ChangeLog):
         """
         snapshot, changes = self._current_parts(version)
         if within is not None:
-            rows = lookup(self._read(snapshot + changes), within, within.columns, "left_semi")
+            rows = self._read(snapshot + changes)
+            if set(within.columns) == set(self.keys):
+                rows = rows.join(within, self.keys, "left_semi")
+            else:
+                rows = lookup(rows, within, within.columns, "left_semi")
             return self._latest(rows) if changes else rows.select(*self.columns)
         changed = self._read(changes)
         unchanged = self._read(snapshot).join(changed, self.keys, "left_anti")
