@@ -32,7 +32,7 @@ from warpweft.statements import (
 
 def dense(tables: Tables, cells: str, square: bool = False) -> pd.DataFrame:
     """Cells as a full matrix labelled by index, with zeros where cells are absent."""
-    matrix = tables.sql(f"SELECT i, j, v FROM {cells}").df().pivot(index="i", columns="j", values="v")
+    matrix = tables.sql(f"FROM {cells}").df().pivot(index="i", columns="j", values="v")
     if square:
         labels = matrix.index.union(matrix.columns)
         matrix = matrix.reindex(index=labels, columns=labels)
@@ -190,7 +190,7 @@ def check_product_norm_estimate(tables: Tables, result: pd.DataFrame) -> float:
 
 def check_row_random_projection(tables: Tables, result: pd.DataFrame) -> float:
     def kept_share(found: np.ndarray, true: np.ndarray) -> float:
-        return np.mean(np.abs(np.sqrt(np.abs(found)) - np.sqrt(true)) <= 0.25 * np.sqrt(true) + 1e-6)
+        return np.isclose(np.sqrt(found), np.sqrt(true), rtol=0.25, atol=1e-6).mean()
 
     def squared_distances(gram: np.ndarray) -> np.ndarray:
         return np.abs(gram.diagonal()[:, None] + gram.diagonal() - 2 * gram)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import configured
+from tests.support import Outcome, configured
 from warpweft.session import build_session
 
 pytest.register_assert_rewrite("tests.brute_force")
@@ -20,7 +21,8 @@ def spark() -> SparkSession:
     """A session tuned for very many tiny queries. A failed task is tried once more."""
     session = build_session(
         {
-            "spark.master": "local[4,2]",
+            "spark.master": "local[8,2]",
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "1m",
@@ -54,20 +56,43 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
-
+@pytest.fixture(scope="module")
+def query_runs(
+    request: pytest.FixtureRequest,
+    spark: SparkSession,
+    sample_dir: str,
+    tmp_path_factory: pytest.TempPathFactory,
+) -> Iterator[dict[pytest.Item, Future[Outcome]]]:
+    """Start the ``query`` of each selected test of a module on its ``tables``, a few at a time.
+
+    Tiny queries spend their time being planned, on one core each. The odd tables are run with
+    broadcasts off, under the plans that a cluster would get.
+    """
+    cluster_like = spark.newSession()
+    cluster_like.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings = {
+        "sample": (spark, sample_dir),
+        "odd": (cluster_like, write_tables(tmp_path_factory.mktemp("odd"), odd_tables())),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
+    }
+
+    def run(query: Callable, tables: str) -> Outcome:
+        session, data_dir = settings[tables]
+        result = query(session, data_dir)
+        return Outcome(result, result.toArrow(), data_dir)
+
+    pool = ThreadPoolExecutor(6)
+    yield {
+        test: pool.submit(run, **test.callspec.params)
+        for test in request.session.items
+        if test.module is request.module and "outcome" in test.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.fixture(scope="session")
-def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
 
-
-@pytest.fixture(params=["sample", "odd-shuffled", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """The sample tables, the odd ones under a cluster's plans, and tables without rows."""
-    name, _, plan = request.param.partition("-")
-    if plan:
-        request.getfixturevalue(plan)
-    return request.getfixturevalue(f"{name}_dir")
+@pytest.fixture
+def outcome(
+    request: pytest.FixtureRequest, query_runs: dict, query: Callable, tables: str
+) -> Outcome:
+    """The result for a test that is parametrized with ``query`` and ``tables``."""
+    return query_runs[request.node].result()

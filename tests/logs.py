@@ -17,7 +17,8 @@ def update(number, operand, i, j, v, made=0, arrived=0):
 
 def edit(number, i, j, v, hour, kind=None):
     """A row of the edit log: a set, or a delete if there is no value."""
-    return (number, i, j, kind or ("delete" if v is None else "set"), v, START + timedelta(hours=hour))
+    kind = kind or ("delete" if v is None else "set")
+    return (number, i, j, kind, v, START + timedelta(hours=hour))
 
 
 def stopped_before_finishing(table_name: str):

@@ -104,10 +104,11 @@ def _value(rng: random.Random) -> float:
 
 def _scattered(rng: random.Random, rows: list[int], columns: list[int], n: int) -> list[tuple]:
     """Entries of which a third lie in row 0 and a third in column 0."""
-    return [
-        (rng.choice([0, *rng.choices(rows, k=2)]), rng.choice([0, *rng.choices(columns, k=2)]), _value(rng))
-        for _ in range(n)
-    ]
+
+    def index(labels: list[int]) -> int:
+        return rng.choice([0, *rng.choices(labels, k=2)])
+
+    return [(index(rows), index(columns), _value(rng)) for _ in range(n)]
 
 
 def _dirtied(rng: random.Random, entries: list[tuple]) -> list[tuple]:
@@ -170,7 +171,8 @@ def _updates(rng: random.Random) -> list[tuple]:
 
 
 def _edits(rng: random.Random, left: list[tuple]) -> list[tuple]:
-    cells = [entry[:2] for entry in rng.sample(left, 50)] + [(500, 0), (501, 3), (None, 0), (0, None)]
+    cells = [entry[:2] for entry in rng.sample(left, 50)]
+    cells += [(500, 0), (501, 3), (None, 0), (0, None)]
     edits = [
         (
             number,
@@ -198,10 +200,11 @@ def _entry_lines(rng: random.Random, n: int) -> list[str]:
 
 
 def _operand_lines(rng: random.Random) -> list[tuple]:
+    unusual = WELL_FORMED_LINES + MALFORMED_LINES * 2
     return [
         (f"{operand}-{number % 2}.txt", number // 2 + 1, operand, text)
         for operand in ("M", "N", "n")
-        for number, text in enumerate(_entry_lines(rng, 60) + WELL_FORMED_LINES + MALFORMED_LINES * 2)
+        for number, text in enumerate(_entry_lines(rng, 60) + unusual)
     ]
 
 
@@ -231,7 +234,8 @@ def _run_files(rng: random.Random) -> list[tuple]:
 
 
 def _line_items(rng: random.Random) -> list[tuple]:
+    flags = [*"RRANr", "R ", None]
     return [
-        (order or 0, part, rng.choice([1, 2, 3, None]), quantity, rng.choice([*"RRANr", "R ", None]))
+        (order or 0, part, rng.choice([1, 2, 3, None]), quantity, rng.choice(flags))
         for order, part, quantity in _dirtied(rng, _scattered(rng, SHARED, SHARED, 120))
     ]

@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -17,6 +18,14 @@ from warpweft.plans.sizes import literal_frame
 from warpweft.sources.tables import ENTRY_SCHEMA, SCHEMAS, table_path
 
 
+class Outcome(NamedTuple):
+    """What a query returned for the tables in ``data_dir``."""
+
+    frame: DataFrame
+    table: pa.Table
+    data_dir: str
+
+
 def matrix(spark: SparkSession, entries: str | Iterable[tuple]) -> DataFrame:
     """A matrix from tuples, or from text such as ``"0,0,1 0,1,2.5"``."""
     if isinstance(entries, str):
@@ -83,9 +92,9 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return tables
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(outcome: Outcome, statement: str) -> None:
     """Compare with a statement's rows in any order: doubles to nine digits, all else exactly."""
-    found, expected = result.toArrow(), open_tables(data_dir).sql(statement).to_arrow_table()
+    found, expected = outcome.table, open_tables(outcome.data_dir).sql(statement).to_arrow_table()
     assert found.column_names == expected.column_names, found.column_names
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):

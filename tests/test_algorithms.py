@@ -57,7 +57,8 @@ def test_other_trusses(spark, k):
 def test_walks_that_scatter_widely_and_then_gather_in_a_loop(check):
     fan = [link for i in range(10, 1500) for link in ((0, i, 1.0), (i, 1, 1.0))]
     info = [(0, None, True, None, None)]
-    check(graphs.personalized_pagerank, link_entries=[*fan, (1, 2, 1.0), (2, 1, 1.0)], index_info=info)
+    loop = [(1, 2, 1.0), (2, 1, 1.0)]
+    check(graphs.personalized_pagerank, link_entries=fan + loop, index_info=info)
 
 
 def test_power_iteration_with_huge_and_with_vanishing_products(spark):
@@ -66,12 +67,14 @@ def test_power_iteration_with_huge_and_with_vanishing_products(spark):
 
 
 def barely_dominant_ring(n: int = 12) -> list[tuple]:
-    return [(i, (i + offset) % n, v) for i in range(n) for offset, v in ((0, 2.001), (1, -1.5), (-1, -0.5))]
+    stencil = {-1: -0.5, 0: 2.001, 1: -1.5}
+    return [(i, (i + offset) % n, v) for i in range(n) for offset, v in stencil.items()]
 
 
 def test_a_system_on_which_plain_sweeps_would_take_thousands_of_steps(check):
     right_side = [(i, 1.0 + i % 4) for i in range(12)]
-    check(solvers.linear_system_solve, mesh_entries=barely_dominant_ring(), vector_entries=right_side)
+    ring = barely_dominant_ring()
+    check(solvers.linear_system_solve, mesh_entries=ring, vector_entries=right_side)
 
 
 def test_an_unfinished_solve_raises_instead_of_returning(spark):
@@ -99,8 +102,9 @@ def test_components_of_rows_far_from_the_origin(check):
 
 def test_held_out_values_do_not_influence_predictions(spark, tmp_path_factory):
     def predictions(held_out_value):
-        cells = [(i, j, i * j / 8 if (i + j) % 10 else held_out_value) for i in range(9) for j in range(9)]
-        data_dir = write_tables(tmp_path_factory.mktemp("cells"), {"left_entries": [*cells, (50, 50, 1.0)]})
+        grid = [(i, j) for i in range(9) for j in range(9)] + [(50, 50)]
+        cells = [(i, j, i * j / 8 if (i + j) % 10 else held_out_value) for i, j in grid]
+        data_dir = write_tables(tmp_path_factory.mktemp("cells"), {"left_entries": cells})
         return rows(learning.matrix_completion(spark, data_dir).drop("actual"))
 
     assert np.allclose(predictions(1.0), predictions(1000.0), rtol=1e-9)

@@ -182,8 +182,10 @@ def test_the_table_product_quarantines_nulls_and_refuses_to_overwrite(spark, tmp
 
 
 def test_a_bad_run_is_listed_and_does_not_harm_the_others(spark, tmp_path):
-    files = [(1, "M", "0,0,2"), (1, "N", "0,0,3"), (2, "M", "0,0,2\nx"), (2, "N", "0,0,3"), (3, "M", "")]
+    good = [(1, "M", "0,0,2"), (1, "N", "0,0,3")]
+    bad = [(2, "M", "0,0,2\nx"), (2, "N", "0,0,3"), (3, "M", "")]
+    files = literal_frame(spark, good + bad, "run_id long, operand string, file_text string")
     cells, failures = str(tmp_path / "cells"), str(tmp_path / "failures")
-    multiply_runs(literal_frame(spark, files, "run_id long, operand string, file_text string"), cells, failures)
+    multiply_runs(files, cells, failures)
     assert rows(spark.read.parquet(cells)) == [(1, 0, 0, 6.0)]
     assert rows(spark.read.parquet(failures)) == [(2, "malformed"), (3, "missing_input")]

@@ -55,7 +55,8 @@ def test_only_frequent_keys_are_hot(spark, shuffled):
 @pytest.mark.parametrize("first_key", [0, 1])
 def test_a_salted_lookup_equals_the_plain_join(spark, shuffled, how, first_key):
     table = spark.range(first_key, 1000).selectExpr("id AS k", "-id AS y")
-    assert rows(lookup(skewed(spark), table, ["k"], how)) == rows(skewed(spark).join(table, "k", how))
+    many = skewed(spark)
+    assert rows(lookup(many, table, ["k"], how)) == rows(many.join(table, "k", how))
 
 
 def test_totals_of_hot_and_ordinary_groups(spark, shuffled):
@@ -93,7 +94,8 @@ def test_a_large_product_is_one_join_and_a_combined_sum(spark, shuffled, sample_
 
 
 def test_terms_are_not_shuffled_when_the_right_operand_is_broadcast(spark, sample_dir):
-    above_the_join = plan_of(multiply(*raw_operands(spark, sample_dir))).split("BroadcastHashJoin")[0]
+    plan = plan_of(multiply(*raw_operands(spark, sample_dir)))
+    above_the_join, _ = plan.split("BroadcastHashJoin")
     assert "Exchange" not in above_the_join
 
 

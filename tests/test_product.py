@@ -54,7 +54,7 @@ def test_terms_are_counted_and_sum_to_the_product(spark):
 
 
 def test_copies_on_both_sides_are_not_paired_one_by_one(spark, either_plan):
-    copies = spark.range(200_000).selectExpr("id DIV 1000000 AS i", "id DIV 1000000 AS j", "0.5D AS v")
+    copies = spark.range(1, 200_001).selectExpr("least(id, 0) i", "least(id, 0) j", "0.5D v")
     assert rows(multiply_counting(copies, copies)) == [(0, 0, 1e10, 4 * 10**10)]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -17,33 +18,32 @@ from warpweft.operators import queries as operators
 from warpweft.solvers import queries as solvers
 from warpweft.sources import queries as sources
 
-QUERIES = {
-    name: (function, getattr(module, f"{name.upper()}_SQL", None))
+STATEMENTS = {
+    query: getattr(module, f"{name.upper()}_SQL", None)
     for module in (sources, operators, analysis, jobs, graphs, solvers, estimates, learning)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
 }
-STATED = [name for name, (_, statement) in QUERIES.items() if statement]
-UNSTATED = [name for name in QUERIES if name not in STATED]
+STATED = [query for query, statement in STATEMENTS.items() if statement]
+UNSTATED = [query for query, statement in STATEMENTS.items() if not statement]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_statement_says(spark, data_dir, name):
-    query, statement = QUERIES[name]
-    result = query(spark, data_dir)
-    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan_of(result)
-    assert_matches_sql(result, statement, data_dir)
+@pytest.mark.parametrize("query", UNSTATED)
+@pytest.mark.parametrize("tables", ["odd", "sample"])
+def test_query_agrees_with_brute_force(query, outcome):
+    check = getattr(brute_force, f"check_{query.__name__}")
+    check(open_tables(outcome.data_dir), outcome.table.to_pandas(integer_object_nulls=True))
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-@pytest.mark.parametrize("data_dir", ["sample", "odd-shuffled"], indirect=True)
-def test_query_agrees_with_brute_force(spark, data_dir, name):
-    result = QUERIES[name][0](spark, data_dir).toArrow().to_pandas(integer_object_nulls=True)
-    getattr(brute_force, f"check_{name}")(open_tables(data_dir), result)
+@pytest.mark.parametrize("query", STATED)
+@pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
+def test_query_returns_what_its_statement_says(query, outcome):
+    assert_matches_sql(outcome, STATEMENTS[query])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(outcome.frame))
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    expected = [(0.0,)] if name == "product_norm_estimate" else []
-    assert QUERIES[name][0](spark, empty_dir).collect() == expected
+@pytest.mark.parametrize("query", UNSTATED)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_empty_tables_give_an_empty_result(query, outcome):
+    expected = [{"frobenius": 0.0}] if query is estimates.product_norm_estimate else []
+    assert outcome.table.to_pylist() == expected

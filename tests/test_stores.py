@@ -19,7 +19,8 @@ def table(spark, tmp_path):
 
 
 def test_upserts_insert_replace_and_delete_and_old_versions_stay(spark, table):
-    table.initialise(lambda: literal_frame(spark, [(1, 1.0), (2, 2.0), (3, 3.0)], "k long, v double"))
+    first = literal_frame(spark, [(1, 1.0), (2, 2.0), (3, 3.0)], "k long, v double")
+    table.initialise(lambda: first)
     table.upsert(literal_frame(spark, [(2, None), (3, 30.0), (4, 4.0)], "k long, v double"))
     assert rows(table.read()) == [(1, 1.0), (3, 30.0), (4, 4.0)]
     assert rows(table.read(within=spark.range(2, 4).toDF("k"))) == [(3, 30.0)]
@@ -58,7 +59,8 @@ def test_older_and_replayed_edits_change_nothing(spark, tmp_path):
 
 def test_a_resumed_or_repeated_append_adds_no_update_twice(spark, tmp_path):
     def opened():
-        return GrowingProduct(spark, str(tmp_path), matrix(spark, "0,0,1 7,7,1"), matrix(spark, "0,0,10 7,7,1"))
+        left, right = matrix(spark, "0,0,1 7,7,1"), matrix(spark, "0,0,10 7,7,1")
+        return GrowingProduct(spark, str(tmp_path), left, right)
 
     first = [update(1, "M", 0, 0, 2.0, made=None), update(2, "N", 0, 1, 100.0)]
     with stopped_before_finishing("updates"), pytest.raises(InterruptedError):
@@ -80,8 +82,8 @@ def test_a_refresh_deletes_cells_without_terms_and_leaves_no_residue(spark, tmp_
         left = matrix(spark, "0,0,1e30 0,1,1 1,0,1 2,1,4")
         return EditedProduct(spark, str(tmp_path), matrix(spark, "0,0,1 1,0,3"), left)
 
-    edits = [edit(1, 0, 0, None, 1), edit(2, 1, 0, None, 1), edit(3, 3, 1, 2.0, 1), edit(4, 9, 0, None, 1)]
-    edits = literal_frame(spark, edits, EDIT_SCHEMA)
+    deletes = [edit(1, 0, 0, None, 1), edit(2, 1, 0, None, 1), edit(4, 9, 0, None, 1)]
+    edits = literal_frame(spark, [*deletes, edit(3, 3, 1, 2.0, 1)], EDIT_SCHEMA)
     product = opened()
     with stopped_before_finishing("product"), pytest.raises(InterruptedError):
         product.refresh(edits)

@@ -55,7 +55,8 @@ def test_text_is_summed_once_across_a_stop(spark, tmp_path, site):
         run()
     job = run()
     assert rows(job.read()) == [("M", 0, 0, 7.0, 3), ("M", 1, 1, 5.0, 1)]
-    assert rows(spark.read.parquet(job.quarantine_path).select("line_text")) == [("2,2",), ("i,j,v",)]
+    rejected = spark.read.parquet(job.quarantine_path).select("line_text")
+    assert rows(rejected) == [("2,2",), ("i,j,v",)]
 
 
 def test_each_pair_counts_once_whenever_its_entries_arrive(spark, site):
@@ -100,7 +101,8 @@ def test_days_are_utc_and_lateness_is_judged_per_row(spark, site):
             run_to_end(job.start(update_stream(spark, site.inbox), site.schedule))
         return job
 
-    run(update(1, "M", 7, 0, 1.0, made=23, arrived=23), update(2, "M", 7, 0, 2.0, made=240, arrived=23))
+    from_a_fast_clock = update(2, "M", 7, 0, 2.0, made=240, arrived=23)
+    run(update(1, "M", 7, 0, 1.0, made=23, arrived=23), from_a_fast_clock)
     job = run(
         update(1, "M", 7, 0, 1.0, made=23, arrived=40),
         update(3, "M", 7, 0, 4.0, made=23, arrived=47),

@@ -86,8 +86,8 @@ def test_reading_a_file_a_folder_and_a_glob(spark, tmp_path):
     first = write_lines(tmp_path / "a.txt", "0,0,1")
     write_lines(tmp_path / "b.txt", "1,1,2")
     (tmp_path / "c.gz").write_bytes(gzip.compress(b"2,2,3\r\n"))
-    counts = [read_matrix(spark, path).count() for path in (first, f"{tmp_path}/*.txt", str(tmp_path))]
-    assert counts == [1, 2, 3]
+    paths = (first, f"{tmp_path}/*.txt", str(tmp_path))
+    assert [read_matrix(spark, path).count() for path in paths] == [1, 2, 3]
 
 
 @pytest.mark.parametrize("line", ["9,9,oops", "oops,9,1", "9,oops,1"])

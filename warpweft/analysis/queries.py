@@ -161,7 +161,8 @@ def column_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLUMN_COOCCURRENCE_SQL = f"""
 WITH pattern AS (
-    SELECT *, count(*) OVER (PARTITION BY j) AS n FROM (SELECT DISTINCT i, j FROM {LEFT_ENTRIES_SQL})
+    SELECT *, count(*) OVER (PARTITION BY j) AS n
+    FROM (SELECT DISTINCT i, j FROM {LEFT_ENTRIES_SQL})
 )
 SELECT a.j AS j1, b.j AS j2, count(*) AS n_both, count(*) / (a.n + b.n - count(*)) AS jaccard
 FROM pattern a JOIN pattern b ON a.i = b.i AND a.j < b.j

@@ -91,7 +91,7 @@ def _separator(text: str) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="warpweft", description="Sparse matrix products on Spark.")
+    parser = argparse.ArgumentParser("warpweft", description="Sparse matrix products on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:

@@ -17,7 +17,9 @@ from warpweft.plans.skew import lookup
 _CLASSES_PER_OCTAVE, _OCTAVES, _SLOTS = 8, 64, 32
 
 
-def magnitude_quantiles(cells: DataFrame, percents: Sequence[int], accuracy: int = 2000) -> DataFrame:
+def magnitude_quantiles(
+    cells: DataFrame, percents: Sequence[int], accuracy: int = 2000
+) -> DataFrame:
     """Quantiles of the cells' sizes, off by at most ``1 / accuracy`` in rank, with ``n_cells``."""
     fractions = [percent / 100 for percent in percents]
     summary = cells.agg(

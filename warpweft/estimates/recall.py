@@ -10,7 +10,7 @@ from warpweft.plans.sizes import literal_frame
 
 
 def pick_rows(rows: DataFrame, n_rows: int, count: int, seed: int) -> DataFrame:
-    """``count`` of ``n_rows`` rows with distinct ``i``, in a random order that is always the same."""
+    """``count`` of the ``n_rows`` rows, in an order that is random but fixed by ``i``."""
     draw = hashed_uniform("i", seed=seed)
     # Thinning first keeps the tasks from each sending in ``count`` rows of their own.
     return rows.where(draw < (2 * count + 50) / max(n_rows, 1)).orderBy(draw).limit(count)

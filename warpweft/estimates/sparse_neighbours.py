@@ -11,7 +11,7 @@ from warpweft.operators.masked import multiply_at
 from warpweft.operators.product import multiply_cells
 from warpweft.plans.lineage import NotConvergedError, Stored, materialize
 from warpweft.plans.ordering import top_per_group
-from warpweft.plans.sizes import shuffle_width
+from warpweft.plans.sizes import partitions_for
 from warpweft.plans.skew import HotKeys, lookup, lookup_ends
 
 _AUDIT_ROWS = 64
@@ -61,8 +61,8 @@ def _search(cells: DataFrame, rows: DataFrame, count: int, depth: int) -> DataFr
         "length = size(head) AS is_whole_j",
     )
     hot = HotKeys.of(members, ["bucket"])
-    placed = hot.salt(members.selectExpr("bucket", "i", "head.j AS js", "head.v AS vs", "norm", "length"))
-    placed = placed.repartition(shuffle_width(cells.sparkSession), *hot.salted_keys)
+    seekers = members.selectExpr("bucket", "i", "head.j AS js", "head.v AS vs", "norm", "length")
+    placed = hot.salt(seekers).repartition(partitions_for(cells), *hot.salted_keys)
     # Spark's size estimate ignores that rows were exploded into buckets, and would broadcast.
     pairs = placed.join(hot.replicate(leaders).hint("merge"), hot.salted_keys).where("i <> j")
     inner_product = " + ".join(
@@ -100,9 +100,8 @@ def _bucket_members(heads: DataFrame) -> DataFrame:
     and the direction it takes in their plane, since the leaders of a single hot column have
     nothing else in them and are poor partners for a row that mixes two.
     """
-    by_column = (
-        "transform(head, c -> struct(xxhash64(c.j, c.v > 0) AS bucket, abs(c.v) / norm AS strength))"
-    )
+    by_column = """transform(head, c -> struct(
+        xxhash64(c.j, c.v > 0) AS bucket, abs(c.v) / norm AS strength))"""
     by_plane = """if(size(head) < 2, array(), array(struct(
         xxhash64(head[0].j, head[1].j, floor(atan2(head[0].v, head[1].v) * 16 / pi())) AS bucket,
         hypot(head[0].v, head[1].v) / norm AS strength)))"""

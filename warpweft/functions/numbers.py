@@ -21,7 +21,7 @@ def billionths(value: Column) -> Column:
     return F.floor(value * 1e9 + 0.5)
 
 
-def hashed_uniform(*keys: Column | str, seed: int) -> Column:
+def hashed_uniform(*keys: Column | str, seed: int | str) -> Column:
     """A number in [0, 1) that looks random but depends only on ``keys`` and ``seed``."""
     return F.shiftrightunsigned(F.xxhash64(*keys, F.lit(seed)), 11) / float(2**53)
 

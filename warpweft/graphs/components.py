@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import cache
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.graphs.links import undirected_edges
 from warpweft.operators.entries import mirror
 from warpweft.plans.lineage import Stored, materialize
-from warpweft.plans.skew import lookup, lookup_ends
+from warpweft.plans.sizes import is_small
+from warpweft.plans.skew import HotKeys, lookup, lookup_ends
 
 # A node joins its leader's leader, and so on. That takes joins on nodes only, and saves whole
 # contractions, which have to move every edge.
@@ -52,8 +56,14 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(assignments: list[DataFrame]) -> DataFrame:
     """Each node's leader in the first assignment, then that one's in the next, and so on."""
+    hot_leaders = cache(lambda leaders: HotKeys.of(leaders, ["leader"]))
     followed = assignments[-1]
-    for leaders in reversed(assignments[:-1]):
-        above = lookup(leaders, followed.toDF("leader", "top"), ["leader"], "left")
-        followed = above.selectExpr("i", "coalesce(top, leader) AS leader")
+    for above, leaders in pairwise(reversed(assignments)):
+        # What has been followed so far has exactly the rows of the assignment above.
+        tops = followed.toDF("leader", "top")
+        if is_small(above):
+            joined = leaders.join(F.broadcast(tops), "leader", "left")
+        else:
+            joined = hot_leaders(leaders).lookup(leaders, tops, "left")
+        followed = joined.selectExpr("i", "coalesce(top, leader) AS leader")
     return followed

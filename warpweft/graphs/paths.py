@@ -26,7 +26,8 @@ def nearest_source_distances(steps: DataFrame, sources: DataFrame) -> DataFrame:
 
         def relax(reached: DataFrame) -> DataFrame:
             routes = outgoing.join(reached.select("i", "distance"))
-            return routes.groupBy(F.col("j").alias("i")).agg(F.expr("min(distance + v) AS distance"))
+            shortest = F.expr("min(distance + v)").alias("distance")
+            return routes.groupBy(F.col("j").alias("i")).agg(shortest)
 
         while known["n_open"]:
             ahead = trajectory(known.frame.where("is_open"), relax, lookahead)

@@ -73,9 +73,8 @@ def _list_triangles(edges: DataFrame, degrees: DataFrame) -> DataFrame:
 
 
 def _supports(triangles: DataFrame) -> DataFrame:
-    sides = triangles.selectExpr("corners[0] AS a", "corners[1] AS b", "corners[2] AS c").selectExpr(
-        "stack(3, a, b, c, a, c, b, b, c, a) AS (i, j, apex)"
-    )
+    corners = triangles.selectExpr("corners[0] AS a", "corners[1] AS b", "corners[2] AS c")
+    sides = corners.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (i, j, apex)")
     return sides.groupBy("i", "j").agg(
         F.count("*").alias("support"),
         F.min("apex").alias("first_apex"),

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from warpweft.functions.numbers import hashed_uniform
 from warpweft.graphs.links import with_self_links
+from warpweft.operators.algebra import scale
 from warpweft.operators.dense import MatrixOperator
-from warpweft.operators.entries import indices, normalise_rows, transpose
-from warpweft.operators.product import key_by_column, key_by_row, multiply_cells, term
-from warpweft.plans.lineage import materialize, step_groups, stored_trajectory
-from warpweft.plans.pairing import repeated_pairing
+from warpweft.operators.entries import indices, normalise_rows, sum_cells, transpose
+from warpweft.operators.product import multiply_cells
+from warpweft.plans.lineage import Stored, materialize, step_groups, store_if_large, union_all
 from warpweft.plans.skew import lookup_ends
 
+_STRANDS_PER_ROW = 32
+
 
 def two_step_probabilities(links: DataFrame) -> DataFrame:
     """The chance of getting from ``i`` to ``j`` in two moves; a dead end passes nothing on."""
@@ -42,25 +43,21 @@ def smooth_vectors(links: DataFrame, block: DataFrame, width: int, hops: int) ->
 def pagerank_scores(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each node's ``score`` after a fixed number of iterations from equal scores.
 
-    A dead end spreads its score over all nodes, so the textbook loop must stop for a total after
-    every product. But all that an iteration adds is a multiple of the vector of ones, and so the
-    result is a weighted sum of that vector pushed 0, 1, 2, ... links ahead. Those products need
-    no totals and run several to a query; the weights follow afterwards from their sums.
+    Whatever does not arrive along a link, because it was damped or lay at a dead end, is spread
+    evenly. That amount is measured while the product is written, so an iteration is one query.
     """
     transitions = materialize(normalise_rows(links))
-    ones = materialize(indices(transitions).withColumn("v", F.lit(1.0)))
-    with MatrixOperator(transpose(transitions)) as forward:
-        pushed = stored_trajectory(ones, forward.times, iterations)
-    totals = dict(pushed.groupBy("step").sum("v").collect())
-    n_nodes = totals.get(0, 1.0)
-    surviving = np.array([totals.get(step, 0.0) for step in range(1, iterations + 1)])
-
-    weights = np.array([1 / n_nodes])
-    for done in range(1, iterations + 1):
-        spread_evenly = 1 - damping * weights @ surviving[:done]
-        weights = np.r_[spread_evenly / n_nodes, damping * weights]
-    weight = F.get(F.lit(weights.tolist()), "step")
-    return pushed.groupBy("i").agg(F.sum(weight * F.col("v")).alias("score"))
+    received = Stored(indices(transitions).withColumn("v", F.lit(0.0)), n_nodes=F.count("*"))
+    n_nodes = max(received["n_nodes"], 1)
+    # A weightless link to itself keeps a node in the product although nothing links to it.
+    idle = received.frame.selectExpr("i", "i AS j", "v")
+    scores = received.frame.withColumn("v", F.lit(1 / n_nodes))
+    with MatrixOperator(materialize(transpose(transitions).unionByName(idle))) as incoming:
+        for _ in range(iterations):
+            received.replace(scale(incoming.times(scores), damping), total=F.sum("v"))
+            even_share = (1 - (received["total"] or 0.0)) / n_nodes
+            scores = received.frame.withColumn("v", F.col("v") + even_share)
+    return scores.toDF("i", "score")
 
 
 def personalised_scores(
@@ -74,24 +71,37 @@ def personalised_scores(
     """For every source at once, the estimated chance that its walk ends at each index.
 
     The walks are a matrix, a row per source, multiplied by the transitions at each move. Exact
-    rows would fill up to the whole graph. Instead, a chance below one small grain becomes a
-    whole grain or nothing, at odds that keep its expected value. A row then has about
-    ``1 / grain`` cells at most on any graph, and the noise stays well within ``tolerance``.
+    rows would fill up to the whole graph, so small chances are gathered into grains of a fixed
+    size. A row then has about ``1 / grain`` cells at most on any graph, and the noise this brings
+    stays well within ``tolerance``.
 
     A walk that returns from a dead end to its source simply starts afresh. Letting those walks
     vanish and rescaling each row at the end is therefore the same as following them.
     """
-    grain = 2.5 * tolerance**2
-    moves = math.ceil(math.log(0.8 * tolerance, damping))
+    grain = 3 * tolerance**2
     transitions = materialize(normalise_rows(links))
-    follow_links = repeated_pairing(key_by_column(transitions), key_by_row(transitions), ["k"])
+    walks = [sources.selectExpr("i", "i AS j", "1D AS v")]
+    # After these moves, less than the tolerance is still walking.
+    for move in range(math.ceil(math.log(0.8 * tolerance, damping))):
+        moved = scale(multiply_cells(walks[-1], transitions), damping)
+        walking = Stored(_in_grains(moved, grain, seed=f"{seed}/{move}"), n=F.count("*"))
+        if not walking["n"]:
+            break
+        walks.append(walking.frame)
+    scores = normalise_rows(store_if_large(sum_cells(union_all(walks))))
+    return scores.where(F.col("v") >= least_score).toDF("source_i", "i", "score")
 
-    def move(walks: DataFrame) -> DataFrame:
-        arrived = follow_links(key_by_column(walks)).groupBy("step", "i", "j")
-        chances = arrived.agg((damping * F.sum(term())).alias("v"))
-        kept = chances.where(F.col("v") > grain * hashed_uniform("step", "i", "j", seed=seed))
-        return kept.select("i", "j", F.greatest("v", F.lit(grain)).alias("v"))
 
-    visits = stored_trajectory(sources.selectExpr("i", "i AS j", "1D AS v"), move, moves)
-    scores = normalise_rows(materialize(visits.groupBy("i", "j").agg(F.sum("v").alias("v"))))
-    return scores.where(F.col("v") >= least_score).toDF("source_i", "i", "score")
+def _in_grains(cells: DataFrame, grain: float, seed: str) -> DataFrame:
+    """Turn each cell below ``grain`` into one grain or nothing.
+
+    The small cells of a row are laid end to end, and those that contain a multiple of the grain,
+    counted from a random start, are kept. That keeps each cell's expected value and, unlike
+    independent draws, the row's total. A row is cut into strands, so that no window holds it all.
+    """
+    stranded = cells.withColumn("strand", F.pmod(F.xxhash64("j"), F.lit(_STRANDS_PER_ROW)))
+    so_far = Window.partitionBy("i", "strand").orderBy("j")
+    length = F.least(F.col("v") / grain, F.lit(1.0))
+    end = hashed_uniform("i", "strand", seed=seed) + F.sum(length).over(so_far)
+    kept = stranded.withColumn("end", end).where(F.col("end") % 1 < length)
+    return kept.select("i", "j", F.greatest("v", F.lit(grain)).alias("v"))

@@ -92,13 +92,13 @@ class GrowingProduct:
 
     def _new_terms(self, version: int) -> DataFrame:
         """``ΔM × (N + ΔN) + M × ΔN``: every pair that has an entry of this version, once."""
-        parts = []
-        if LEFT in self._growing:
-            parts.append((self._appended(LEFT, version, version), self._operand(RIGHT, version)))
-        if RIGHT in self._growing:
-            parts.append((self._operand(LEFT, version - 1), self._appended(RIGHT, version, version)))
+        new_left, new_right = (self._appended(operand, version, version) for operand in OPERANDS)
+        factors = {
+            LEFT: (new_left, self._operand(RIGHT, version)),
+            RIGHT: (self._operand(LEFT, version - 1), new_right),
+        }
         return (
-            union_all(multiply_counting(left, right) for left, right in parts)
+            union_all(multiply_counting(*factors[operand]) for operand in self._growing)
             .groupBy("i", "j")
             .agg(F.sum("v").alias("v"), F.sum("n_terms").alias("n_terms"))
         )

@@ -49,11 +49,10 @@ class EditedMatrix:
             .agg(F.max(F.struct("edited_at", "edit_id", value)).alias("edit"))
             .select("i", "j", "edit.*")
         )
-        stamp = F.struct("edited_at", "edit_id")
+        is_newer = "held.edit_id IS NULL OR struct(edited_at, edit_id) > held"
         with Stored(latest) as batch:
-            named = self.table.read(within=batch.frame.select("i", "j"))
-            compared = batch.frame.join(named.select("i", "j", stamp.alias("held")), ["i", "j"], "left")
-            self.table.upsert(compared.where(F.isnull("held.edit_id") | (stamp > F.col("held"))))
+            compared = self.table.beside(batch.frame, "struct(edited_at, edit_id) AS held")
+            self.table.upsert(compared.where(is_newer))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The cells, each with the ``edit_id`` that set it, or null if none has."""
@@ -122,7 +121,6 @@ class EditedProduct:
                 .agg(F.sum(term()).alias("v"), F.bool_or(F.isnull("mv")).alias("is_touched"))
             )
             with Stored(sums.where("is_touched")) as touched:
-                before = self._product.read(within=touched.frame.select("i", "j"))
-                old = before.selectExpr("i", "j", "v AS old_v")
-                changes = touched.frame.join(old, ["i", "j"], "left")
-                self._product.upsert(changes.where("coalesce(v, old_v) IS NOT NULL"), keep_empty=True)
+                changes = self._product.beside(touched.frame, "v AS old_v")
+                ever_existed = changes.where("v IS NOT NULL OR old_v IS NOT NULL")
+                self._product.upsert(ever_existed, keep_empty=True)

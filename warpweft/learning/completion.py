@@ -81,7 +81,8 @@ def fit_factors(
 def predict(coordinates: DataFrame, path: str) -> DataFrame:
     """Add ``predicted`` from stored factors; an unseen row or column counts as a typical one."""
     read = coordinates.sparkSession.read
-    unit, typical_row, typical_column = read.schema(_SUMMARY_SCHEMA).parquet(f"{path}/summary").first()
+    summary = read.schema(_SUMMARY_SCHEMA).parquet(f"{path}/summary")
+    unit, typical_row, typical_column = summary.first()
     joined = coordinates
     for end, side, typical in (("i", "rows", typical_row), ("j", "columns", typical_column)):
         factors = read.schema(BLOCK_SCHEMA).parquet(f"{path}/{side}").toDF(end, f"vec_{end}")

@@ -58,7 +58,8 @@ def singular_vectors(
             previous = values
         else:
             raise NotConvergedError(f"singular values still grow after {max_iterations} iterations")
-        sigmas, rotation = principal_axes(triangular_factor(forward.times_block(block, width), width))
+        images = forward.times_block(block, width)
+        sigmas, rotation = principal_axes(triangular_factor(images, width))
     loadings = block_cells(mix_columns(columns.frame, axes / squares @ rotation[:, :rank]))
     return loadings.select(
         (F.col("j") + 1).alias("component"),
@@ -83,7 +84,8 @@ def fit_components(block: DataFrame, width: int, count: int) -> DataFrame:
         for number in range(1, min(count, width) + 1):
             direction = directions[:, -number]
             direction = direction * np.sign(direction[np.abs(direction).round(12).argmax()])
-            components.append((number, max(float(variances[-number]), 0.0), mean, direction.tolist()))
+            variance = max(float(variances[-number]), 0.0)
+            components.append((number, variance, mean, direction.tolist()))
     return literal_frame(block.sparkSession, components, COMPONENT_SCHEMA)
 
 

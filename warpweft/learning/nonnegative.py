@@ -46,9 +46,8 @@ def factorize(
 
 def _first_columns(cells: DataFrame, rank: int, seed: int) -> DataFrame:
     """Start each component on one of the heaviest columns, with a little weight everywhere."""
-    energies = Stored(
-        cells.groupBy(F.col("j").alias("i")).agg(F.expr("sum(v * v)").alias("energy")), n=F.count("*")
-    )
+    by_column = cells.groupBy(F.col("j").alias("i"))
+    energies = Stored(by_column.agg(F.expr("sum(v * v)").alias("energy")), n=F.count("*"))
     heaviest = [row.i for row in energies.frame.orderBy(F.desc("energy"), "i").take(rank)]
     anchors = heaviest + [None] * (rank - len(heaviest))
     haze = 0.1 / max(energies["n"], 1) ** 0.5

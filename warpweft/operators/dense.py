@@ -54,7 +54,8 @@ def add_blocks(first: DataFrame, second: DataFrame, width: int) -> DataFrame:
 def times_vector(entries: DataFrame, vector: DataFrame) -> DataFrame:
     """A matrix times a vector, both of raw entries. A row that meets no element is absent."""
     elements = merge_repeats(vector, ["i"]).selectExpr("i AS j", "v AS x", "copies")
-    return lookup(entries, elements, ["j"]).groupBy("i").agg(F.sum(merged_term("v", "x")).alias("v"))
+    terms = lookup(entries, elements, ["j"])
+    return terms.groupBy("i").agg(F.sum(merged_term("v", "x")).alias("v"))
 
 
 def times_block(entries: DataFrame, block: DataFrame, width: int) -> DataFrame:
@@ -68,7 +69,8 @@ class MatrixOperator(RepeatedLookup):
     def __init__(self, cells: DataFrame) -> None:
         # Stating the filters that joins infer makes all steps of a query read the same plan,
         # which lets Spark reuse its shuffles and broadcasts between them.
-        super().__init__(cells.where("i IS NOT NULL AND j IS NOT NULL").select("i", "j", "v"), ["j"])
+        indexed = cells.where("i IS NOT NULL AND j IS NOT NULL")
+        super().__init__(indexed.select("i", "j", "v"), ["j"])
 
     def times(self, vector: DataFrame) -> DataFrame:
         """The matrix times a vector that holds each index once."""

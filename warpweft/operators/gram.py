@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from warpweft.functions.vectors import to_matrix
 from warpweft.operators.entries import complete, sum_cells, transpose
 from warpweft.operators.product import cell_pairs, product_terms, term
+from warpweft.plans.lineage import store_if_large
 from warpweft.plans.sizes import use_all_cores
 
 # A task keeps a square of this many positions (32 MB) while it sums dense vectors.
@@ -45,7 +46,7 @@ def dense_gram(rows: DataFrame) -> DataFrame:
     is_plain = (F.size("vec") <= _WIDEST_DENSE_VECTOR) & ~F.exists("vec", F.isnull)
     partials = rows.where(is_plain).select("vec").mapInArrow(_gram_part, "i int, j int, v double")
     irregular = complete(rows.where(~is_plain).select("i", F.posexplode("vec").alias("j", "v")))
-    irregular = irregular.withColumn("v", F.col("v").cast("double"))
+    irregular = store_if_large(irregular.withColumn("v", F.col("v").cast("double")))
     return sum_cells(partials.unionByName(product_terms(transpose(irregular), irregular)))
 
 

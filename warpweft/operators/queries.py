@@ -34,7 +34,7 @@ from warpweft.statements import (
 
 
 def returned_goods_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which kept parts ``j`` were ordered alongside supplier ``i``'s returned goods, by quantity."""
+    """The kept parts ``j`` ordered alongside supplier ``i``'s returned goods, by quantity."""
     lines = read_table(spark, data_dir, "lineitem")
     returned, kept = lines.where("l_returnflag = 'R'"), lines.where("l_returnflag <> 'R'")
     return product.multiply(

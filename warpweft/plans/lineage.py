@@ -7,7 +7,6 @@ the next step of a loop is planned from facts instead of from compounded estimat
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import Any
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from warpweft.plans.sizes import is_small
-from warpweft.sources.folders import Folder
+from warpweft.sources.folders import Folder, OwnFolder
 
 # Steps of a loop that run as one query before the result is written. More steps save writes but
 # lengthen both the planning and the work that a lost executor makes Spark repeat.
@@ -41,7 +40,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark).rstrip('/')}/warpweft/{label}-{uuid.uuid4().hex}"
+    return _new_folder(spark, label).path
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, shared_folder(spark), f"warpweft-{label}")
 
 
 class Stored:
@@ -62,7 +65,7 @@ class Stored:
     def replace(self, frame: DataFrame, **measures: Column) -> None:
         """Write the next value of a loop, which may read the present one, and drop the present."""
         spark = frame.sparkSession
-        folder = Folder(spark, new_path(spark, "stage"))
+        folder = _new_folder(spark, "stage")
         observation = Observation()
         if measures:
             frame = frame.observe(observation, *(m.alias(name) for name, m in measures.items()))
@@ -119,14 +122,3 @@ def trajectory(
         start = advance(start).withColumn("step", F.lit(step))
         values.append(start)
     return union_all(values)
-
-
-def stored_trajectory(
-    start: DataFrame, advance: Callable[[DataFrame], DataFrame], steps: int
-) -> DataFrame:
-    """``start`` as step 0 and a :func:`trajectory` of any length, written a few steps at a time."""
-    parts = [start.withColumn("step", F.lit(0))]
-    for group in step_groups(steps):
-        latest = parts[-1].where(F.col("step") == group.start - 1)
-        parts.append(materialize(trajectory(latest, advance, group)))
-    return union_all(parts)

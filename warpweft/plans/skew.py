@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from warpweft.plans.sizes import (
     estimated_bytes,
@@ -56,9 +57,12 @@ def heavy_keys(loads: DataFrame) -> DataFrame | None:
 def scatter(frame: DataFrame) -> Column:
     """A hash that spreads the frame's rows evenly, and in the same way when a task is retried.
 
-    The input partition takes part so that even identical rows do not all go to one place.
+    Only integer columns take part: a sum of doubles may come out with other low bits the second
+    time, and a row that changed its place would be lost or doubled. The input partition takes
+    part too, so that even identical rows do not all go to one place.
     """
-    return F.xxhash64(*frame.columns, F.spark_partition_id())
+    integers = [field.name for field in frame.schema if isinstance(field.dataType, IntegralType)]
+    return F.xxhash64(*integers, F.spark_partition_id())
 
 
 @dataclass(frozen=True)

@@ -25,14 +25,17 @@ def power_iteration(cells: DataFrame, iterations: int) -> DataFrame:
     ones = materialize(indices(magnitudes.frame).withColumn("v", F.lit(1.0)))
     norm = F.expr("sqrt(coalesce(sum(v * v), 0))")
 
-    vector = ones
+    vector, product = ones, Stored()
     with MatrixOperator(scale(magnitudes.frame, 1 / peak)) as matrix:
+        # The last step runs alone, since only a unit vector going in makes its length mean much.
         for steps in [*step_groups(iterations - 1), range(1)]:
             for _ in steps:
                 vector = matrix.times(vector)
-            product = Stored(vector, norm=norm)
+            product.replace(vector, norm=norm)
             vector = scale(product.frame, 1 / (product["norm"] or 1.0))
     padded = ones.select("i").join(vector, "i", "left")
     return padded.select(
-        "i", F.coalesce("v", F.lit(0.0)).alias("x"), F.lit(product["norm"] * peak).alias("eigenvalue")
+        "i",
+        F.coalesce("v", F.lit(0.0)).alias("x"),
+        F.lit(product["norm"] * peak).alias("eigenvalue"),
     )

@@ -64,7 +64,8 @@ def solve_dominant(
 def _row_summary(cells: DataFrame) -> DataFrame:
     """Each index's ``diagonal`` and whether it is ``pinned``; a mere column is, as an empty row."""
     rows = cells.selectExpr("stack(2, i, i = j, v, j, false, 0D) AS (i, on_diagonal, v)")
-    diagonal, others = F.expr("sum(if(on_diagonal, v, 0))"), F.expr("sum(if(on_diagonal, 0, abs(v)))")
+    diagonal = F.expr("sum(if(on_diagonal, v, 0))")
+    others = F.expr("sum(if(on_diagonal, 0, abs(v)))")
     return rows.groupBy("i").agg(
         diagonal.alias("diagonal"), (F.abs(diagonal) <= others).alias("pinned")
     )

@@ -69,14 +69,19 @@ class Folder:
         if not self._files.rename(self._path, self._make_path(path)):
             raise OSError(f"could not rename {self.path} to {path}")
 
+    def _full_name(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
+
+class OwnFolder(Folder):
+    """A folder under a new random name. Nobody else's files can be in it, so it may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+
     def remove(self) -> None:
-        """Delete the folder. Only for folders that the caller named and made in this run."""
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        """Like :meth:`remove`, but when the application ends."""
         self._files.deleteOnExit(self._path)
-
-    def _full_name(self) -> str:
-        return self._files.makeQualified(self._path).toString()

@@ -7,7 +7,6 @@ has one writer at a time.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 from warpweft.plans.lineage import Stored
 from warpweft.plans.sizes import estimated_bytes
 from warpweft.plans.skew import lookup
-from warpweft.sources.folders import Folder
+from warpweft.sources.folders import Folder, OwnFolder
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -69,7 +68,7 @@ class ChangeLog:
 
     def _write(self, rows: DataFrame, version: int, kind: str, keep_empty: bool = True) -> None:
         """Write the table's columns; any that ``rows`` lacks are null."""
-        folder = Folder(self.spark, f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex}")
+        folder = OwnFolder(self.spark, self.path, f"{version:08d}-{kind}")
         written = Observation()
         (
             rows.withColumn("_version", F.lit(version))
@@ -145,6 +144,11 @@ class KeyedTable(ChangeLog):
         unchanged = self._read(snapshot).join(changed, self.keys, "left_anti")
         return unchanged.select(*self.columns).unionByName(self._latest(changed))
 
+    def beside(self, rows: DataFrame, *stored: str) -> DataFrame:
+        """``rows``, which hold each key once, with expressions over the key's present row."""
+        present = self.read(within=rows.select(*self.keys)).selectExpr(*self.keys, *stored)
+        return rows.join(present, self.keys, "left")
+
     def _current_parts(self, version: int | None) -> tuple[list[_Part], list[_Part]]:
         parts = self._parts(version)
         snapshot = [part for part in parts if part.kind == _SNAPSHOT][-1:]
@@ -167,10 +171,7 @@ class SumTable(KeyedTable):
     def add(self, increments: DataFrame) -> None:
         """Add ``v`` and ``n_terms``, given once per key, as the next version."""
         with Stored(increments) as touched:
-            before = self.read(within=touched.frame.select(*self.keys)).selectExpr(
-                *self.keys, "v AS old_v", "n_terms AS old_terms"
-            )
-            after = touched.frame.join(before, self.keys, "left").selectExpr(
+            after = self.beside(touched.frame, "v AS old_v", "n_terms AS old_terms").selectExpr(
                 *self.keys,
                 "coalesce(old_v, 0) + v AS v",
                 "coalesce(old_terms, 0) + n_terms AS n_terms",

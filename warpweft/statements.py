@@ -34,8 +34,8 @@ def product_sql(left: str, right: str) -> str:
 
 def updates_sql(operand: str) -> str:
     """The entries appended to an operand, without redeliveries."""
-    once = f"(SELECT DISTINCT * EXCLUDE (arrived_at) FROM entry_updates WHERE operand = '{operand}')"
-    return entries_sql(once)
+    deliveries = f"entry_updates WHERE operand = '{operand}'"
+    return entries_sql(f"(SELECT DISTINCT * EXCLUDE (arrived_at) FROM {deliveries})")
 
 
 def latest_edits_sql(usable_value: str) -> str:

@@ -52,7 +52,8 @@ class FanoutAlerts:
             .agg(F.min("arrived_at").alias("earliest"))
         )
         raised = self._alerts.read(within=touched.select("k")).withColumnRenamed("k", "alerted")
-        still_open = touched.join(raised, F.expr("k = alerted AND alert_at < earliest"), "left_anti")
+        is_settled = F.expr("k = alerted AND alert_at < earliest")
+        still_open = touched.join(raised, is_settled, "left_anti")
         history = _by_shared_index(self._deliveries.changes(last=version))
         return (
             lookup(history, still_open.select("k"), ["k"], "left_semi")
