@@ -16,7 +16,7 @@ from warpweft.inputs import raw_operands
 from warpweft.operators.queries import returned_goods_product
 from warpweft.plans.lineage import Stored, shared_folder, step_groups
 from warpweft.plans.ordering import number_rows, top_per_group
-from warpweft.plans.pairing import pair_rows
+from warpweft.plans.pairing import Tiling, pair_rows
 from warpweft.plans.skew import HotKeys, RepeatedLookup, lookup, with_totals
 
 
@@ -39,6 +39,18 @@ def test_the_pairs_of_one_key_are_spread_over_all_tasks(spark, either_plan, n_le
     assert busiest_task_share(pairs) < 0.4
 
 
+def test_a_hot_key_is_cut_although_the_key_count_misses_its_few_partners(spark, shuffled):
+    left = spark.range(8_000_000).selectExpr("if(id % 100 = 0, 0, -id) AS k", "id AS a")
+    right = spark.range(8_000_000).selectExpr("if(id < 3, 0, id) AS k")
+    assert [row.k for row in Tiling.of(left, right, ["k"]).grids.collect()] == [0]
+
+
+def test_keys_of_different_integer_types_meet(spark, either_plan):
+    left = spark.range(900).selectExpr("int(id % 3) AS k", "id AS a")
+    right = spark.range(30).selectExpr("id % 3 AS k", "id AS b")
+    assert pair_rows(left, right, ["k"]).count() == 9000
+
+
 def test_identical_rows_are_spread_too(spark, shuffled):
     left = spark.range(4000, numPartitions=40).selectExpr("id DIV 100000 AS k")
     pairs = pair_rows(left, spark.range(1).selectExpr("id AS k"), ["k"])
@@ -89,7 +101,7 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(spark):
 def test_a_large_product_is_one_join_and_a_combined_sum(spark, shuffled, sample_dir):
     plan = plan_of(multiply(*raw_operands(spark, sample_dir)))
     assert plan.count("SortMergeJoin") == 1 and "partial_sum" in plan
-    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 3
     assert "rangepartitioning" not in plan and "Python" not in plan
 
 

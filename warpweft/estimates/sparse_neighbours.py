@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from warpweft.estimates.recall import RecallAudit, pick_rows
 from warpweft.operators.entries import transpose
 from warpweft.operators.masked import multiply_at
-from warpweft.operators.product import multiply_cells
-from warpweft.plans.lineage import NotConvergedError, Stored, materialize
+from warpweft.operators.product import cell_pairs, term
+from warpweft.plans.lineage import NotConvergedError, Stored, materialize, store_if_large
 from warpweft.plans.ordering import top_per_group
 from warpweft.plans.sizes import partitions_for
-from warpweft.plans.skew import HotKeys, lookup, lookup_ends
+from warpweft.plans.skew import HotKeys, lookup, with_totals
 
 _AUDIT_ROWS = 64
 
 # Cells of a row that are compared inside the join; a longer row is scored again afterwards.
 _CELLS_COMPARED = 16
 
+# A cosine below this may be the floating-point residue of an inner product that is zero.
+_LEAST_COSINE = 1e-12
+
 
 def similar_rows(
     cells: DataFrame, count: int, recall: float = 0.85, max_depth: int = 1000, seed: int = 0
@@ -30,67 +33,73 @@ def similar_rows(
     of each of its columns. How many is not fixed: the depth doubles until an exact audit of a few
     rows against the whole matrix shows the ``recall``.
     """
-    cells = materialize(cells.where("v <> 0"))
-    rows = Stored(
-        cells.groupBy("i").agg(F.expr("sqrt(sum(v * v)) AS norm"), F.count("*").alias("length")),
-        n=F.count("*"),
-    )
-    audited = F.broadcast(pick_rows(rows.frame.select("i"), rows["n"], _AUDIT_ROWS, seed))
-    with_audited = multiply_cells(cells, materialize(transpose(cells.join(audited, "i"))))
-    with Stored(transpose(with_audited).where("i <> j AND v > 0")) as inner_products:
-        audit = RecallAudit(_best(_cosines(inner_products.frame, rows.frame), count))
+    non_zero = store_if_large(cells.where("v <> 0"))
+    totalled = with_totals(non_zero, ["i"], squares=F.expr("sum(v * v)"))
+    unit = materialize(totalled.selectExpr("i", "j", "v / sqrt(squares) AS v"))
 
-    found = Stored()
     depth = 2 * count + 2
-    while depth <= max_depth:
-        found.replace(_search(cells, rows.frame, count, depth))
-        if audit.recall(found.frame) >= recall:
-            return found.frame.selectExpr("i", "j AS neighbour", "v AS cosine")
+    found = Stored(_search(unit, count, depth))
+    audit = RecallAudit(_exact_neighbours(unit, found.frame, count, seed))
+    while audit.recall(found.frame) < recall:
         depth *= 2
-    raise NotConvergedError(f"a depth of {max_depth} did not reach a recall of {recall}")
+        if depth > max_depth:
+            raise NotConvergedError(f"a depth of {max_depth} did not reach a recall of {recall}")
+        found.replace(_search(unit, count, depth))
+    return found.frame.selectExpr("i", "j AS neighbour", "v AS cosine")
+
+
+def _exact_neighbours(unit: DataFrame, found: DataFrame, count: int, seed: int) -> DataFrame:
+    """The true neighbours of a few rows. What they were ``found`` to have sets a floor for them."""
+    rows = Stored(unit.select("i").distinct(), n=F.count("*"))
+    audited = materialize(pick_rows(rows.frame, rows["n"], _AUDIT_ROWS, seed))
+    floor = F.when(F.count("*") == count, F.min("v") - _LEAST_COSINE).alias("floor")
+    floors = found.join(F.broadcast(audited), "i").groupBy("i").agg(floor)
+    probes = unit.join(F.broadcast(audited), "i").join(F.broadcast(floors), "i", "left")
+    cosines = (
+        cell_pairs(unit, materialize(transpose(probes)))
+        .groupBy("i", "j", "floor")
+        .agg(F.sum(term()).alias("v"))
+    )
+    return _best(transpose(cosines.where("i <> j AND v >= coalesce(floor, 0)")), count)
+
+
+def _search(unit: DataFrame, count: int, depth: int) -> DataFrame:
+    """Shortlist each row's best leaders, and complete the scores that came from partial rows."""
+    # A pair that meets in several buckets has the same score each time, and so one dense rank.
+    standing = F.dense_rank().over(Window.partitionBy("i").orderBy(F.desc("v"), "j"))
+    ranked = _scores_against_leaders(unit, depth).withColumn("standing", standing)
+    shortlist = materialize(ranked.where(F.col("standing") <= depth // 2).distinct())
+    rescored = multiply_at(materialize(shortlist.where("NOT is_exact")), unit, transpose(unit))
+    exact = shortlist.where("is_exact").select("i", "j", "v")
+    return _best(exact.unionByName(rescored.drop("n_terms")), count)
 
 
-def _search(cells: DataFrame, rows: DataFrame, count: int, depth: int) -> DataFrame:
-    """Score each row against ``depth`` leaders per bucket, and keep the best."""
-    members = _bucket_members(materialize(_row_heads(cells, rows, max(depth, _CELLS_COMPARED))))
+def _scores_against_leaders(unit: DataFrame, depth: int) -> DataFrame:
+    """Each row against the ``depth`` leaders of each of its buckets, by their largest cells."""
+    head_size = max(depth, _CELLS_COMPARED)
+    members = _bucket_members(materialize(_row_heads(unit, head_size)))
     leaders = top_per_group(members, ["bucket"], [F.desc("strength"), "i"], depth).selectExpr(
-        "bucket",
-        "i AS j",
-        "map_from_arrays(head.j, head.v) AS theirs",
-        "norm AS norm_j",
-        "length = size(head) AS is_whole_j",
+        "bucket", "i AS j", "map_from_arrays(js, vs) AS theirs"
     )
     hot = HotKeys.of(members, ["bucket"])
-    seekers = members.selectExpr("bucket", "i", "head.j AS js", "head.v AS vs", "norm", "length")
-    placed = hot.salt(seekers).repartition(partitions_for(cells), *hot.salted_keys)
+    seekers = hot.salt(members).repartition(partitions_for(unit), *hot.salted_keys)
     # Spark's size estimate ignores that rows were exploded into buckets, and would broadcast.
-    pairs = placed.join(hot.replicate(leaders).hint("merge"), hot.salted_keys).where("i <> j")
+    pairs = seekers.join(hot.replicate(leaders).hint("merge"), hot.salted_keys).where("i <> j")
     inner_product = " + ".join(
         f"coalesce(get(vs, {place}) * try_element_at(theirs, get(js, {place})), 0)"
         for place in range(_CELLS_COMPARED)
     )
-    scored = pairs.selectExpr(
-        "i",
-        "j",
-        f"({inner_product}) / (norm * norm_j) AS v",
-        f"is_whole_j AND length <= {_CELLS_COMPARED} AS is_exact",
-    )
-    # A pair that meets in several buckets has the same score each time, and so one dense rank.
-    standing = F.dense_rank().over(Window.partitionBy("i").orderBy(F.desc("v"), "j"))
-    ranked = scored.withColumn("standing", standing)
-    shortlist = materialize(ranked.where(F.col("standing") <= depth // 2).distinct())
-    rescored = multiply_at(materialize(shortlist.where("NOT is_exact")), cells, transpose(cells))
-    exact = shortlist.where("is_exact").select("i", "j", "v")
-    return _best(exact.unionByName(_cosines(materialize(rescored), rows)), count)
+    both_whole = f"size(js) < {_CELLS_COMPARED} AND size(theirs) < {head_size}"
+    return pairs.selectExpr("i", "j", f"{inner_product} AS v", f"{both_whole} AS is_exact")
 
 
-def _row_heads(cells: DataFrame, rows: DataFrame, size: int) -> DataFrame:
-    """Each row with its ``size`` largest cells as ``head``, those of common columns first."""
-    frequencies = cells.groupBy("j").agg(F.count("*").alias("frequency"))
-    largest = top_per_group(cells, ["i"], [F.abs("v").desc(), "j"], size)
+def _row_heads(unit: DataFrame, size: int) -> DataFrame:
+    """Each row's ``size`` largest cells as ``js`` and ``vs``, those of common columns first."""
+    frequencies = unit.groupBy("j").agg(F.count("*").alias("frequency"))
+    rated = lookup(unit, frequencies, ["j"])
+    largest = top_per_group(rated, ["i"], [F.abs("v").desc(), "j"], size)
     head = F.sort_array(F.collect_list(F.struct("frequency", "j", "v")), asc=False)
-    heads = lookup(largest, frequencies, ["j"], like=cells).groupBy("i").agg(head.alias("head"))
-    return heads.join(rows, "i")
+    return largest.groupBy("i").agg(head.alias("head")).selectExpr("i", "head.j js", "head.v vs")
 
 
 def _bucket_members(heads: DataFrame) -> DataFrame:
@@ -100,18 +109,14 @@ def _bucket_members(heads: DataFrame) -> DataFrame:
     and the direction it takes in their plane, since the leaders of a single hot column have
     nothing else in them and are poor partners for a row that mixes two.
     """
-    by_column = """transform(head, c -> struct(
-        xxhash64(c.j, c.v > 0) AS bucket, abs(c.v) / norm AS strength))"""
-    by_plane = """if(size(head) < 2, array(), array(struct(
-        xxhash64(head[0].j, head[1].j, floor(atan2(head[0].v, head[1].v) * 16 / pi())) AS bucket,
-        hypot(head[0].v, head[1].v) / norm AS strength)))"""
+    by_column = """zip_with(js, vs, (j, v) -> struct(
+        xxhash64(j, v > 0) AS bucket, abs(v) AS strength))"""
+    by_plane = """if(size(js) < 2, array(), array(struct(
+        xxhash64(js[0], js[1], floor(atan2(vs[0], vs[1]) * 16 / pi())) AS bucket,
+        hypot(vs[0], vs[1]) AS strength)))"""
     return heads.selectExpr("*", f"inline(concat({by_column}, {by_plane}))")
 
 
-def _cosines(inner_products: DataFrame, rows: DataFrame) -> DataFrame:
-    normed = lookup_ends(inner_products, rows.select("i", "norm"))
-    return normed.selectExpr("i", "j", "v / (norm_i * norm_j) AS v")
-
-
 def _best(cosines: DataFrame, count: int) -> DataFrame:
-    return top_per_group(cosines.where("v > 0"), ["i"], [F.desc("v"), "j"], count)
+    positive = cosines.where(F.col("v") > _LEAST_COSINE)
+    return top_per_group(positive, ["i"], [F.desc("v"), "j"], count)

@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import Any
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from warpweft.sources.folders import Folder, OwnFolder
 # lengthen both the planning and the work that a lost executor makes Spark repeat.
 STEPS_PER_WRITE = 5
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 class NotConvergedError(RuntimeError):
     """A loop used up its steps without reaching the accuracy that was asked for."""
@@ -91,8 +94,11 @@ class Stored:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, for use until the application ends."""
-    return Stored(frame).frame
+    """Compute a frame once, for use until the application ends. A second call writes nothing."""
+    if frame not in _materialized:
+        frame = Stored(frame).frame
+        _materialized.add(frame)
+    return frame
 
 
 def store_if_large(frame: DataFrame) -> DataFrame:

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.plans.sizes import estimated_bytes, is_small, partitions_for, shuffle_width
-from warpweft.plans.skew import heavy_keys, scatter, weighted_keys
+from warpweft.plans.skew import heavy_keys, key_sample, scatter
 
 # Of two small sides the right one is broadcast, unless it is this many times the larger; a left
 # side so short would have too few rows to spread.
 _RIGHT_SIDE_BIAS = 8
 
+_FREQUENT_IN_SAMPLE = 32
+
 
 def pair_rows(
     left: DataFrame, right: DataFrame, keys: Sequence[str], together: Sequence[str] = ()
@@ -55,10 +57,18 @@ class Tiling:
 
     @classmethod
     def of(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Tiling:
-        """Count the keys of both sides and lay out the grids."""
-        on_left = weighted_keys(left, keys).selectExpr(*keys, "weight AS p", "0D AS q")
-        on_right = weighted_keys(right, keys).selectExpr(*keys, "0D AS p", "weight AS q")
-        counts = on_left.union(on_right).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in "pq"))
+        """Estimate each key's ``p`` left and ``q`` right rows, and lay out the grids."""
+        on_left, left_weight = key_sample(left, keys)
+        on_right, right_weight = key_sample(right, keys)
+        seen = on_left.withColumn("is_left", F.lit(True)).union(
+            on_right.withColumn("is_left", F.lit(False))
+        )
+        # The few partners of a frequent key may all be missing from the sample, so it gets one.
+        unseen = (F.count("*") >= _FREQUENT_IN_SAMPLE).cast("int")
+        counts = seen.groupBy(*keys).agg(
+            (F.greatest(F.count_if("is_left"), unseen) * left_weight).alias("p"),
+            (F.greatest(F.count_if(~F.col("is_left")), unseen) * right_weight).alias("q"),
+        )
         heavy = heavy_keys(counts.withColumn("load", F.expr("p * q + p + q")))
         if heavy is None:
             return cls(keys, None)
@@ -73,25 +83,31 @@ class Tiling:
         return self.grids is not None and not self.grids.where(is_long).isEmpty()
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Shuffle both sides by key, and a heavy key by tile as well."""
-        keys = list(self.keys)
-        if self.grids is not None:
-            grids = F.broadcast(self.grids.select(*keys, "_down", "_across"))
-            down, across = F.coalesce("_down", F.lit(1)), F.coalesce("_across", F.lit(1))
-            line = F.col("_line")
-            grid_row = F.sequence(line * across, (line + 1) * across - 1)
-            grid_column = F.sequence(line, down * across - 1, across)
-            left, right = (
-                side.join(grids, keys, "left")
-                .withColumn("_line", F.pmod(scatter(side), lines))
-                .select(*side.columns, F.explode(tiles).alias("_tile"))
-                for side, lines, tiles in ((left, down, grid_row), (right, across, grid_column))
-            )
-            keys.append("_tile")
-        # Given a count, Spark does not merge partitions that are small only before the join.
-        partitions = shuffle_width(left.sparkSession)
-        left, right = left.repartition(partitions, *keys), right.repartition(partitions, *keys)
-        return left.join(right, keys).drop("_tile")
+        """Shuffle both sides by key, and deal the tiles of a heavy key to successive tasks.
+
+        Given a partition count, Spark does not merge partitions that are small before the join.
+        """
+        keys, partitions = list(self.keys), shuffle_width(left.sparkSession)
+        if self.grids is None:
+            left, right = (side.repartition(partitions, *keys) for side in (left, right))
+            return left.join(right, keys)
+
+        grids = F.broadcast(self.grids.select(*keys, "_down", "_across"))
+        down, across = F.coalesce("_down", F.lit(1)), F.coalesce("_across", F.lit(1))
+        line = F.col("_line")
+        grid_row = F.sequence(line * across, (line + 1) * across - 1)
+        grid_column = F.sequence(line, down * across - 1, across)
+        first_task = F.hash(*(F.col(key).cast(grids.schema[key].dataType) for key in keys))
+        task = F.pmod(first_task + F.col("_tile"), partitions)
+        left, right = (
+            side.join(grids, keys, "left")
+            .withColumn("_line", F.pmod(scatter(side), lines))
+            .select(*side.columns, F.explode(tiles).alias("_tile"))
+            .withColumn("_task", task.cast("int"))
+            .repartitionById(partitions, "_task")
+            for side, lines, tiles in ((left, down, grid_row), (right, across, grid_column))
+        )
+        return left.join(right, [*keys, "_tile", "_task"]).drop("_tile", "_task")
 
 
 def _broadcast_pairs(

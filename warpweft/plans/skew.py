@@ -34,10 +34,10 @@ _BYTES_TO_COUNT, _LEAST_FRACTION = 2**20, 1 / 32
 _BYTES_WORTH_CACHING = 2**20
 
 
-def weighted_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys whose ``weight`` adds up to their number of rows, closely so for the frequent ones."""
+def key_sample(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, float]:
+    """Enough of a frame's keys to show the frequent ones, and the rows that each stands for."""
     fraction = min(max(_BYTES_TO_COUNT / max(estimated_bytes(rows), 1), _LEAST_FRACTION), 1.0)
-    return rows.select(*keys).sample(fraction, seed=0).withColumn("weight", F.lit(1 / fraction))
+    return rows.select(*keys).sample(fraction, seed=0), 1 / fraction
 
 
 def heavy_keys(loads: DataFrame) -> DataFrame | None:
@@ -77,8 +77,8 @@ class HotKeys:
         """Count the keys of ``rows``. A small frame fits any task and is not counted."""
         if is_small(rows):
             return cls(keys)
-        loads = weighted_keys(rows, keys).groupBy(*keys).agg(F.sum("weight").alias("load"))
-        heavy = heavy_keys(loads)
+        sample, _ = key_sample(rows, keys)
+        heavy = heavy_keys(sample.groupBy(*keys).agg(F.count("*").alias("load")))
         return cls(keys, None if heavy is None else F.broadcast(heavy.drop("load")))
 
     @property
