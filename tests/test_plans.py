@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows
 from warpweft import multiply
 from warpweft.inputs import raw_operands
-from warpweft.operators.queries import returned_goods_product
+from warpweft.operators.queries import returned_goods_product, row_major_sort
 from warpweft.plans.lineage import Stored, shared_folder, step_groups
 from warpweft.plans.ordering import number_rows, top_per_group
 from warpweft.plans.pairing import Tiling, pair_rows
@@ -94,6 +95,12 @@ def test_numbering_cuts_through_a_hot_group(spark):
     assert busiest_task_share(numbered) < 0.4
 
 
+def test_row_major_files_hold_the_entries_in_order(spark, sample_dir):
+    files = sorted(row_major_sort(spark, sample_dir).inputFiles())
+    positions = [pos for name in files for pos in pq.read_table(name)["pos"].to_pylist()]
+    assert len(files) > 1 and positions == list(range(1, len(positions) + 1))
+
+
 def test_the_top_of_a_group_is_cut_before_the_shuffle(spark):
     assert "row_number(), 5, Partial" in plan_of(top_per_group(skewed(spark), ["k"], ["x"], 5))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.logs import edit, stopped_before_finishing, update
-from tests.support import fingerprint, matrix, rows
+from tests.support import configured, fingerprint, matrix, plan_of, rows
 from warpweft.jobs.appends import GrowingProduct
 from warpweft.jobs.edits import EditedMatrix, EditedProduct
 from warpweft.plans.sizes import literal_frame
@@ -27,6 +27,17 @@ def test_upserts_insert_replace_and_delete_and_old_versions_stay(spark, table):
     assert rows(table.read(version=0)) == [(1, 1.0), (2, 2.0), (3, 3.0)]
 
 
+def test_a_small_change_neither_shuffles_the_table_nor_reads_beyond_its_keys(spark, table):
+    table.initialise(lambda: spark.range(100_000).selectExpr("id AS k", "double(id) AS v"))
+    with (
+        configured(spark, "spark.sql.autoBroadcastJoinThreshold", "20KB"),
+        table.beside(spark.range(7, 9).toDF("k"), "v") as compared,
+    ):
+        assert "GreaterThanOrEqual(k,7), LessThanOrEqual(k,8)" in plan_of(compared)
+        assert "LeftSemi, BuildRight" in plan_of(compared)
+        assert rows(compared) == [(7, 7.0), (8, 8.0)]
+
+
 def test_many_changes_are_folded_into_a_snapshot(spark, tmp_path, table):
     for number in range(1, 10):
         table.upsert(literal_frame(spark, [(number, 1.0), (number - 2, None)], "k long, v double"))

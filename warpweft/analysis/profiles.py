@@ -82,6 +82,24 @@ def profile_shared_index(left: DataFrame, right: DataFrame) -> DataFrame:
     return counts.withColumns({"term_share": share, "presence": presence})
 
 
+def asymmetries(cells: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """The pairs ``i < j`` whose cell ``above`` the diagonal is not the one ``below`` it.
+
+    An absent cell is null and counts as 0. Cells within ``tolerance`` of the larger are equal.
+    """
+    pairs = (
+        cells.where("i <> j")
+        .selectExpr("least(i, j) AS i", "greatest(i, j) AS j", "i < j AS is_above", "v")
+        .groupBy("i", "j")
+        .agg(
+            F.expr("max(v) FILTER (WHERE is_above)").alias("above"),
+            F.expr("max(v) FILTER (WHERE NOT is_above)").alias("below"),
+        )
+    )
+    gap = F.expr("abs(coalesce(above, 0) - coalesce(below, 0))")
+    return pairs.where(gap > tolerance * F.greatest(F.abs("above"), F.abs("below")))
+
+
 def margins(left: DataFrame, right: DataFrame) -> DataFrame:
     """The number and total of the terms in each row and each column of a finite product.
 

@@ -14,6 +14,7 @@ from warpweft.statements import (
     LEFT_CELLS_SQL,
     LEFT_ENTRIES_SQL,
     LINKS_SQL,
+    MESH_CELLS_SQL,
     RIGHT_CELLS_SQL,
     RIGHT_ENTRIES_SQL,
     cells_sql,
@@ -73,6 +74,20 @@ FROM counts
 """
 
 
+def symmetry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the mesh matrix differs from its transpose, which decides the solvers it can take."""
+    return profiles.asymmetries(read_cells(spark, data_dir, "mesh_entries"))
+
+
+SYMMETRY_REPORT_SQL = f"""
+WITH s AS {MESH_CELLS_SQL}
+SELECT i, j, above, below
+FROM (SELECT i, j, v AS above FROM s WHERE i < j)
+FULL JOIN (SELECT s.j AS i, s.i AS j, v AS below FROM s WHERE s.i > s.j) USING (i, j)
+WHERE abs(coalesce(above, 0) - coalesce(below, 0)) > 1e-12 * greatest(abs(above), abs(below))
+"""
+
+
 def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column totals of the product, as checksums for a result too large to keep."""
     left, right = raw_operands(spark, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from warpweft.operators.entries import complete
 from warpweft.operators.product import multiply_counting
-from warpweft.plans.lineage import Stored, union_all
+from warpweft.plans.lineage import union_all
 from warpweft.plans.sizes import literal_frame
 from warpweft.sources.tables import ENTRY_SCHEMA, LEFT, OPERANDS, RIGHT, UPDATE_SCHEMA
 from warpweft.sources.versioned import ChangeLog, SumTable
@@ -38,12 +38,12 @@ class UpdateLedger(ChangeLog):
 
     def record(self, updates: DataFrame) -> None:
         """Append the updates that are new, if there are any."""
-        distinct = updates.groupBy(*self._identity).agg(F.min("arrived_at").alias("first_arrival"))
-        with Stored(distinct, low=F.min("update_id"), high=F.max("update_id")) as batch:
-            known = self.changes().where(F.col("update_id").between(batch["low"], batch["high"]))
-            same = [batch.frame[name].eqNullSafe(known[name]) for name in self._identity]
-            fresh = batch.frame.join(known, same, "left_anti")
-            self.append(fresh.withColumn("arrived_at", F.col("first_arrival")))
+        low, high = updates.agg(F.min("update_id"), F.max("update_id")).first()
+        known = self.changes().where(F.col("update_id").between(low, high))
+        batch = updates.groupBy(*self._identity).agg(F.min("arrived_at").alias("first_arrival"))
+        same = [batch[name].eqNullSafe(known[name]) for name in self._identity]
+        fresh = batch.join(known, same, "left_anti")
+        self.append(fresh.withColumn("arrived_at", F.col("first_arrival")))
 
 
 class GrowingProduct:

@@ -50,8 +50,7 @@ class EditedMatrix:
             .select("i", "j", "edit.*")
         )
         is_newer = "held.edit_id IS NULL OR struct(edited_at, edit_id) > held"
-        with Stored(latest) as batch:
-            compared = self.table.beside(batch.frame, "struct(edited_at, edit_id) AS held")
+        with self.table.beside(latest, "struct(edited_at, edit_id) AS held") as compared:
             self.table.upsert(compared.where(is_newer))
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -120,7 +119,6 @@ class EditedProduct:
                 .groupBy("i", "j")
                 .agg(F.sum(term()).alias("v"), F.bool_or(F.isnull("mv")).alias("is_touched"))
             )
-            with Stored(sums.where("is_touched")) as touched:
-                changes = self._product.beside(touched.frame, "v AS old_v")
+            with self._product.beside(sums.where("is_touched"), "v AS old_v") as changes:
                 ever_existed = changes.where("v IS NOT NULL OR old_v IS NOT NULL")
                 self._product.upsert(ever_existed, keep_empty=True)

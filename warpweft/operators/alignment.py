@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from warpweft.plans.lineage import materialize
 from warpweft.plans.ordering import number_rows
-from warpweft.plans.skew import HotKeys
+from warpweft.plans.skew import HotKeys, lookup
 
 LEFT_TAG, RIGHT_TAG = 0, 1
 
@@ -48,3 +49,16 @@ def in_row_major_order(entries: DataFrame) -> DataFrame:
     ``pos`` is an entry's place from 1, and ``row_start`` the place of its row's first entry.
     """
     return number_rows(entries, ["i"], ["j", "v"]).withColumnRenamed("group_start", "row_start")
+
+
+def with_compact_indices(cells: DataFrame) -> DataFrame:
+    """Add ``row_no`` and ``column_no``, which number the labels in use from 0, in their order.
+
+    Tools that allocate by shape, or that index with 32 bits, need these in place of opaque labels.
+    """
+    numbered = cells
+    for index, name in (("i", "row_no"), ("j", "column_no")):
+        labels = number_rows(cells.select(index).distinct(), [index], [])
+        numbers = materialize(labels.select(index, (F.col("pos") - 1).alias(name)))
+        numbered = lookup(numbered, numbers, [index], like=cells)
+    return numbered.select(*cells.columns, "row_no", "column_no")

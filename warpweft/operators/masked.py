@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.functions.vectors import dot
+from warpweft.operators.product import term
 from warpweft.plans.lineage import materialize
 from warpweft.plans.pairing import pair_rows
 from warpweft.plans.skew import lookup, lookup_ends
@@ -50,3 +51,14 @@ def dense_product_at(cells: DataFrame, rows: DataFrame, width: int) -> DataFrame
     """For each cell whose indices both have a dense row: their ``dot``, and ``v`` times it."""
     scored = lookup_ends(cells, rows).withColumn("dot", dot("vec_i", "vec_j", width))
     return scored.select("i", "j", "dot", (F.col("v") * F.col("dot")).alias("v"))
+
+
+def multiply_on_diagonal(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The diagonal ``(i, v, n_terms)`` of a product of cells, whose sum is the trace.
+
+    A left cell meets one right cell at most, its mirror image, so no index is ever a hot key.
+    """
+    pairs = left.selectExpr("i", "j", "v AS mv").join(
+        right.selectExpr("j AS i", "i AS j", "v AS nv"), ["i", "j"]
+    )
+    return pairs.groupBy("i").agg(F.sum(term()).alias("v"), F.count("*").alias("n_terms"))

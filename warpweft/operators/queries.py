@@ -141,6 +141,18 @@ FROM {LEFT_ENTRIES_SQL}
 """
 
 
+def compact_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The left cells with their rows and columns renumbered from 0 without gaps."""
+    return alignment.with_compact_indices(materialize(read_cells(spark, data_dir, "left_entries")))
+
+
+COMPACT_INDICES_SQL = f"""
+SELECT i, j, v,
+    dense_rank() OVER (ORDER BY i) - 1 AS row_no, dense_rank() OVER (ORDER BY j) - 1 AS column_no
+FROM {LEFT_CELLS_SQL}
+"""
+
+
 def matrix_vector_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left matrix times the sparse vector."""
     return dense.times_vector(
@@ -260,6 +272,18 @@ FROM cells LEFT JOIN {terms_sql("cells", "cells")} t USING (i, j) GROUP BY i, j
 """
 
 
+def product_diagonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagonal of the link matrix's square: how strongly each index's links are returned."""
+    cells = read_cells(spark, data_dir, "link_entries")
+    return masked.multiply_on_diagonal(cells, cells)
+
+
+PRODUCT_DIAGONAL_SQL = f"""
+WITH cells AS {LINK_CELLS_SQL}
+SELECT i, sum(v) AS v, count(*) AS n_terms FROM {terms_sql("cells", "cells")} WHERE i = j GROUP BY i
+"""
+
+
 def masked_dense_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each cell of the link matrix by the inner product of its two ends' dense rows."""
     cells = read_cells(spark, data_dir, "link_entries")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from warpweft.plans.sizes import is_small
-from warpweft.sources.folders import Folder, OwnFolder
+from warpweft.sources.folders import OwnFolder
 
 # Steps of a loop that run as one query before the result is written. More steps save writes but
 # lengthen both the planning and the work that a lost executor makes Spark repeat.
@@ -61,7 +61,7 @@ class Stored:
 
     def __init__(self, frame: DataFrame | None = None, **measures: Column) -> None:
         """Write ``frame``, or nothing yet for a loop whose first step makes the first value."""
-        self._folder: Folder | None = None
+        self._folder: OwnFolder | None = None
         if frame is not None:
             self.replace(frame, **measures)
 

@@ -19,6 +19,7 @@ from warpweft.plans.skew import heavy_keys, key_sample, scatter
 # side so short would have too few rows to spread.
 _RIGHT_SIDE_BIAS = 8
 
+# The few partners of a key this frequent may all be missing from the sample, so it is granted one.
 _FREQUENT_IN_SAMPLE = 32
 
 
@@ -63,11 +64,10 @@ class Tiling:
         seen = on_left.withColumn("is_left", F.lit(True)).union(
             on_right.withColumn("is_left", F.lit(False))
         )
-        # The few partners of a frequent key may all be missing from the sample, so it gets one.
-        unseen = (F.count("*") >= _FREQUENT_IN_SAMPLE).cast("int")
+        granted = (F.count("*") >= _FREQUENT_IN_SAMPLE).cast("int")
         counts = seen.groupBy(*keys).agg(
-            (F.greatest(F.count_if("is_left"), unseen) * left_weight).alias("p"),
-            (F.greatest(F.count_if(~F.col("is_left")), unseen) * right_weight).alias("q"),
+            (F.greatest(F.count_if("is_left"), granted) * left_weight).alias("p"),
+            (F.greatest(F.count_if(~F.col("is_left")), granted) * right_weight).alias("q"),
         )
         heavy = heavy_keys(counts.withColumn("load", F.expr("p * q + p + q")))
         if heavy is None:

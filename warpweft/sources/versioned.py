@@ -7,7 +7,8 @@ has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -116,7 +117,8 @@ class KeyedTable(ChangeLog):
         if len(changes) < _CHANGES_BEFORE_SNAPSHOT:
             return
         if estimated_bytes(self._read(changes)) > estimated_bytes(self._read(snapshot)):
-            self._write(self.read(), changes[-1].version, _SNAPSHOT)
+            folded = self.read().sortWithinPartitions(*self.keys)
+            self._write(folded, changes[-1].version, _SNAPSHOT)
 
     def unseen_versions(self, source: ChangeLog) -> range:
         """The versions still to apply, for a table that makes one version per one of ``source``.
@@ -144,10 +146,18 @@ class KeyedTable(ChangeLog):
         unchanged = self._read(snapshot).join(changed, self.keys, "left_anti")
         return unchanged.select(*self.columns).unionByName(self._latest(changed))
 
-    def beside(self, rows: DataFrame, *stored: str) -> DataFrame:
-        """``rows``, which hold each key once, with expressions over the key's present row."""
-        present = self.read(within=rows.select(*self.keys)).selectExpr(*self.keys, *stored)
-        return rows.join(present, self.keys, "left")
+    @contextmanager
+    def beside(self, rows: DataFrame, *stored: str) -> Iterator[DataFrame]:
+        """``rows``, which hold each key once, with expressions over that key's present row.
+
+        The rows are computed once and last for the ``with`` block. Files outside their range of
+        the first key column are skipped.
+        """
+        lead = F.col(self.keys[0])
+        with Stored(rows, low=F.min(lead), high=F.max(lead)) as batch:
+            named = self.read(within=batch.frame.select(*self.keys))
+            present = named.where(lead.between(batch["low"], batch["high"]))
+            yield batch.frame.join(present.selectExpr(*self.keys, *stored), self.keys, "left")
 
     def _current_parts(self, version: int | None) -> tuple[list[_Part], list[_Part]]:
         parts = self._parts(version)
@@ -170,8 +180,8 @@ class SumTable(KeyedTable):
 
     def add(self, increments: DataFrame) -> None:
         """Add ``v`` and ``n_terms``, given once per key, as the next version."""
-        with Stored(increments) as touched:
-            after = self.beside(touched.frame, "v AS old_v", "n_terms AS old_terms").selectExpr(
+        with self.beside(increments, "v AS old_v", "n_terms AS old_terms") as touched:
+            after = touched.selectExpr(
                 *self.keys,
                 "coalesce(old_v, 0) + v AS v",
                 "coalesce(old_terms, 0) + n_terms AS n_terms",
