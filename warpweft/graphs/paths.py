@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from warpweft.operators.entries import indices
 from warpweft.operators.product import cell_pairs
-from warpweft.plans.lineage import STEPS_PER_WRITE, Stored, materialize, trajectory
+from warpweft.plans.lineage import STEPS_PER_WRITE, Stored, materialize
 from warpweft.plans.skew import RepeatedLookup
 
 
@@ -17,31 +18,33 @@ def nearest_source_distances(steps: DataFrame, sources: DataFrame) -> DataFrame:
     distance has just fallen are expanded, and the search looks several steps ahead before the
     table of all distances is rewritten.
     """
-    lengths = materialize(steps.groupBy("i", "j").agg(F.min("v").alias("v")))
-    lookahead = range(1, STEPS_PER_WRITE + 1)
+    # A step of length 0 from each index to itself carries its distance through the look-ahead.
+    stays = indices(steps).selectExpr("i", "i AS j", "0D AS v")
+    lengths = steps.select("i", "j", "v").union(stays).groupBy("i", "j").agg(F.min("v").alias("v"))
     n_open = F.count_if("is_open")
     known = Stored(sources.selectExpr("i", "0D AS distance", "true AS is_open"), n_open=n_open)
 
-    with RepeatedLookup(lengths.where("i IS NOT NULL AND j IS NOT NULL"), ["i"]) as outgoing:
-
-        def relax(reached: DataFrame) -> DataFrame:
-            routes = outgoing.join(reached.select("i", "distance"))
-            shortest = F.expr("min(distance + v)").alias("distance")
-            return routes.groupBy(F.col("j").alias("i")).agg(shortest)
-
+    with RepeatedLookup(materialize(lengths), ["i"]) as outgoing:
         while known["n_open"]:
-            ahead = trajectory(known.frame.where("is_open"), relax, lookahead)
-            routes = ahead.unionByName(known.frame.selectExpr("i", "distance", "0 AS step"))
-            # Routes found before the last step have been expanded already.
-            expanded = F.min(F.when(F.col("step") < lookahead[-1], F.col("distance")))
-            best = routes.groupBy("i").agg(
-                F.min("distance").alias("distance"),
-                (~expanded.eqNullSafe(F.min("distance"))).alias("is_open"),
-            )
-            known.replace(best, n_open=n_open)
+            ahead = known.frame.where("is_open")
+            for _ in range(STEPS_PER_WRITE):
+                taken = outgoing.join(ahead).where("is_open OR i = j")
+                routes = taken.selectExpr("j AS i", "distance + v AS distance", "i <> j AS is_open")
+                ahead = _shortest(routes)
+            expanded = known.frame.withColumn("is_open", F.lit(False))
+            known.replace(_shortest(expanded.unionByName(ahead)), n_open=n_open)
     return known.frame.select("i", "distance")
 
 
+def _shortest(routes: DataFrame) -> DataFrame:
+    """The best route to each index. It ``is_open`` unless one as short was expanded before."""
+    expanded = F.expr("min(distance) FILTER (WHERE NOT is_open)")
+    return routes.groupBy("i").agg(
+        F.min("distance").alias("distance"),
+        (~expanded.eqNullSafe(F.min("distance"))).alias("is_open"),
+    )
+
+
 def reachable_within(links: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
     """Every ``(source_i, i)`` at most ``max_hops`` links apart, with the fewest ``hops``.
 

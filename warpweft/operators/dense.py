@@ -67,8 +67,8 @@ class MatrixOperator(RepeatedLookup):
     """Stored cells that a loop multiplies again and again; use it in a ``with`` block."""
 
     def __init__(self, cells: DataFrame) -> None:
-        # Stating the filters that joins infer makes all steps of a query read the same plan,
-        # which lets Spark reuse its shuffles and broadcasts between them.
+        # With the filters that joins infer stated here, all steps of a query read the same plan
+        # and can share one broadcast of a tiny matrix.
         indexed = cells.where("i IS NOT NULL AND j IS NOT NULL")
         super().__init__(indexed.select("i", "j", "v"), ["j"])
 

@@ -7,13 +7,12 @@ the next step of a loop is planned from facts instead of from compounded estimat
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 from typing import Any
 from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from warpweft.plans.sizes import is_small
 from warpweft.sources.folders import OwnFolder
@@ -114,17 +113,3 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def step_groups(steps: int, size: int = STEPS_PER_WRITE) -> list[range]:
     """The step numbers 1 to ``steps``, in the groups that run between two writes."""
     return [range(first, min(first + size, steps + 1)) for first in range(1, steps + 1, size)]
-
-
-def trajectory(
-    start: DataFrame, advance: Callable[[DataFrame], DataFrame], steps: range
-) -> DataFrame:
-    """Every value that ``advance`` leads to from ``start``, numbered in the column ``step``.
-
-    Each value feeds both the result and the next step; Spark reuses its shuffle for the two.
-    """
-    values = []
-    for step in steps:
-        start = advance(start).withColumn("step", F.lit(step))
-        values.append(start)
-    return union_all(values)

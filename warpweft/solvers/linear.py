@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warpweft.functions.vectors import combination, outer_product_sum, unpack_symmetric, vector_of
+from warpweft.functions.vectors import combination, outer_product_sum, unpack_symmetric
 from warpweft.operators.dense import MatrixOperator
-from warpweft.plans.lineage import NotConvergedError, Stored, materialize, trajectory
+from warpweft.plans.lineage import NotConvergedError, Stored, materialize
 from warpweft.plans.skew import lookup_ends
 
 _SWEEPS_PER_CYCLE = 6
@@ -32,8 +32,8 @@ def solve_dominant(
         squares=F.expr("coalesce(sum(if(pinned, 0, b * b)), 0)"),
     )
     free = unknowns.frame.where("NOT pinned")
-    couplings = lookup_ends(cells.where("i <> j"), free.select("i", "diagonal"))
-    sweep_matrix = materialize(couplings.selectExpr("i", "j", "-v / diagonal_j AS v"))
+    among_free = lookup_ends(cells, free.select("i", "diagonal"))
+    jacobi = materialize(among_free.selectExpr("i", "j", "if(i = j, 0, -v / diagonal_j) AS v"))
 
     # The state holds the residual v, and the solution times the diagonal as y.
     state = free.selectExpr("i", "coalesce(b, 0) AS v", "0D AS y")
@@ -42,7 +42,7 @@ def solve_dominant(
     target = (tolerance / 2) ** 2 * squares
     gram = outer_product_sum("residuals", _SWEEPS_PER_CYCLE + 1)
     cycle = Stored()
-    with MatrixOperator(sweep_matrix) as sweep:
+    with MatrixOperator(jacobi) as sweep:
         for _ in range(max_cycles):
             if squares <= target:
                 break
@@ -72,11 +72,17 @@ def _row_summary(cells: DataFrame) -> DataFrame:
 
 
 def _sweep_residuals(state: DataFrame, sweep: MatrixOperator) -> DataFrame:
-    """``y`` with the vector of ``residuals`` after 0, 1, 2, ... Jacobi sweeps."""
-    swept = trajectory(state, sweep.times, range(1, _SWEEPS_PER_CYCLE + 1))
-    history = state.withColumn("step", F.lit(0)).unionByName(swept, allowMissingColumns=True)
-    by_step = (f"sum(if(step = {step}, v, 0))" for step in range(_SWEEPS_PER_CYCLE + 1))
-    return history.groupBy("i").agg(F.max("y").alias("y"), vector_of(by_step).alias("residuals"))
+    """``y`` with the vector of ``residuals`` after 0, 1, 2, ... Jacobi sweeps.
+
+    The zero diagonal of the sweep matrix hands each index's earlier values on to the next sweep,
+    so the cycle is one straight chain in which no result is needed twice.
+    """
+    history = state.selectExpr("i", "y", "v AS r0")
+    for done in range(_SWEEPS_PER_CYCLE):
+        kept = [f"sum({name}) FILTER (WHERE i = j) AS {name}" for name in history.columns[1:]]
+        terms = sweep.join(history.withColumnRenamed("i", "j"))
+        history = terms.groupBy("i").agg(*map(F.expr, [*kept, f"sum(v * r{done}) AS r{done + 1}"]))
+    return history.select("i", "y", F.array(*history.columns[2:]).alias("residuals"))
 
 
 def _sweep_weights(packed_gram: list[float], squares_to_beat: float) -> np.ndarray:
