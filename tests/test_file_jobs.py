@@ -15,6 +15,7 @@ from tests.cases import PRODUCTS
 from tests.odd_tables import MALFORMED_LINES, WELL_FORMED_LINES, write_rows
 from tests.support import fingerprint, rows, write_lines, written_text
 from warpweft import cli
+from warpweft.catalog import QUERIES
 from warpweft.jobs.batches import multiply_runs
 from warpweft.jobs.files import multiply_file_chain, multiply_files, store_terms, sum_terms
 from warpweft.jobs.ingest import read_ingested
@@ -156,6 +157,14 @@ def test_a_failure_gives_exit_code_1_and_a_message(spark, job, capsys, left):
     assert "m.txt" in capsys.readouterr().err
 
 
+def test_queries_are_listed_and_run_by_name(spark, sample_dir, job, capsys):
+    assert cli.main(["list"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
+    assert cli.main(["query", "no_such_query", sample_dir, job.output], spark) == 1
+    assert cli.main(["query", "matrix_profile", sample_dir, job.output], spark) == 0
+    assert spark.read.parquet(job.output).count() == 4
+
+
 def test_every_line_is_either_loaded_or_quarantined_unchanged(spark, tmp_path, job):
     Path(job.left).write_text("\r\n".join(MALFORMED_LINES + WELL_FORMED_LINES), encoding="utf-8")
     quarantine, report = str(tmp_path / "quarantine"), str(tmp_path / "report")

@@ -2,30 +2,17 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 
 import pytest
 
 from tests import brute_force
 from tests.support import assert_matches_sql, open_tables, plan_of
-from warpweft.analysis import queries as analysis
+from warpweft.catalog import QUERIES, statement_of
 from warpweft.estimates import queries as estimates
-from warpweft.graphs import queries as graphs
-from warpweft.jobs import queries as jobs
-from warpweft.learning import queries as learning
-from warpweft.operators import queries as operators
-from warpweft.solvers import queries as solvers
-from warpweft.sources import queries as sources
-
-STATEMENTS = {
-    query: getattr(module, f"{name.upper()}_SQL", None)
-    for module in (sources, operators, analysis, jobs, graphs, solvers, estimates, learning)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
-STATED = [query for query, statement in STATEMENTS.items() if statement]
-UNSTATED = [query for query, statement in STATEMENTS.items() if not statement]
+
+STATED = [query for query in QUERIES.values() if statement_of(query)]
+UNSTATED = [query for query in QUERIES.values() if not statement_of(query)]
 
 
 @pytest.mark.parametrize("query", UNSTATED)
@@ -38,7 +25,7 @@ def test_query_agrees_with_brute_force(query, outcome):
 @pytest.mark.parametrize("query", STATED)
 @pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
 def test_query_returns_what_its_statement_says(query, outcome):
-    assert_matches_sql(outcome, STATEMENTS[query])
+    assert_matches_sql(outcome, statement_of(query))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(outcome.frame))
 
 

@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from tests.logs import edit, stopped_before_finishing, update
 from tests.odd_tables import START, write_rows
 from tests.support import configured, matrix, rows, write_lines
+from warpweft import cli
 from warpweft.jobs.appends import GrowingProduct
 from warpweft.jobs.edits import EditedProduct
 from warpweft.plans.sizes import literal_frame
-from warpweft.sources.tables import EDIT_SCHEMA, UPDATE_SCHEMA
+from warpweft.sources.tables import EDIT_SCHEMA, ENTRY_SCHEMA, UPDATE_SCHEMA, VECTOR_SCHEMA
 from warpweft.streaming.alerts import FanoutAlerts
 from warpweft.streaming.assembly import TextAssembly
 from warpweft.streaming.daily import DailyScores
@@ -138,3 +139,27 @@ def test_a_job_on_an_interval_keeps_running(spark, site):
         assert query.isActive and rows(product.read()) == [(0, 0, 2.0, 1)]
     finally:
         query.stop()
+
+
+def test_the_command_line_runs_each_job(spark, tmp_path, site):
+    right, vector, edits = (str(tmp_path / name) for name in ("right", "vector", "edits"))
+    write_rows(right, [(5, 1, 10.0)], ENTRY_SCHEMA)
+    write_rows(vector, [(5, 100.0)], VECTOR_SCHEMA)
+    os.mkdir(edits)
+    write_rows(f"{edits}/0.parquet", [edit(1, 0, 5, 4.0, 0)], EDIT_SCHEMA)
+    texts = [os.path.dirname(write_lines(tmp_path / name / "0.txt", "0,0,1")) for name in "mn"]
+    site.land(update(1, "M", 0, 5, 2.0), update(2, "N", 5, 0, 3.0))
+
+    def store_of(command, *inputs, options=()):
+        assert cli.main([command, *inputs, f"{site.store}/{command}", *options], spark) == 0
+        return f"{site.store}/{command}"
+
+    assert TextAssembly(spark, store_of("follow-text", *texts)).read().count() == 2
+    assert GrowingProduct(spark, store_of("follow-both", site.inbox)).read().first().v == 6
+    assert GrowingProduct(spark, store_of("follow-left", site.inbox, right)).read().first().v == 20
+    edited = EditedProduct(spark, store_of("follow-edits", edits, right), matrix(spark, "5,1,10"))
+    assert edited.read().first().v == 40
+    daily = store_of("daily-scores", site.inbox, vector)
+    assert DailyScores(spark, daily, spark.read.parquet(vector)).read().first().v == 200
+    alerts = store_of("fanout-alerts", site.inbox, options=["--threshold", "1"])
+    assert FanoutAlerts(spark, alerts).read().first().k == 5

@@ -1,4 +1,4 @@
-"""The command line for the file and table jobs."""
+"""The command line: file and table jobs, streaming jobs and the table queries."""
 
 from __future__ import annotations
 
@@ -9,21 +9,37 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from warpweft.catalog import QUERIES
 from warpweft.jobs import files, ingest, tables
+from warpweft.jobs.appends import GrowingProduct
+from warpweft.jobs.edits import EditedProduct
+from warpweft.operators.entries import assemble, assemble_vector, complete
+from warpweft.plans.lineage import NotConvergedError, materialize
 from warpweft.session import build_session
-from warpweft.sources.folders import marked_writer
-from warpweft.sources.tables import LEFT, RIGHT
+from warpweft.sources.folders import Folder, marked_writer
+from warpweft.sources.tables import LEFT, RIGHT, VECTOR_SCHEMA, read_entries
 from warpweft.sources.terms import UnfinishedStoreError
 from warpweft.sources.text import read_lines
+from warpweft.streaming.alerts import FanoutAlerts
+from warpweft.streaming.assembly import TextAssembly
+from warpweft.streaming.daily import DailyScores
+from warpweft.streaming.products import follow_appends, follow_edits
+from warpweft.streaming.running import Schedule, edit_stream, line_stream, run_to_end, update_stream
 
-_PATH_HELP = {
+_ARGUMENT_HELP = {
     "left": "the left matrix M: a file, folder or glob",
     "right": "the right matrix N: a file, folder or glob",
     "matrix": "a text matrix: a file, folder or glob",
+    "vector": "a Parquet table of vector entries",
     "terms": "the folder of unsummed terms",
     "output": "the folder for the result; it must not exist",
     "quarantine": "the folder for rejected input; it must not exist",
+    "inbox": "the folder in which the log's Parquet files land",
+    "store": "the folder for the job's tables and progress; the same on every start",
+    "name": "a query's name, as shown by the command 'list'",
+    "data": "the folder of input tables",
 }
+_EXPECTED_ERRORS = (OSError, ValueError, UnfinishedStoreError, NotConvergedError, PySparkException)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -32,9 +48,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     Wrong arguments end the process with code 2 before Spark is started.
     """
     options = _parser().parse_args(arguments)
+    if options.run is _list:
+        _list()
+        return 0
     try:
         options.run(spark or build_session(), options)
-    except (OSError, ValueError, UnfinishedStoreError, PySparkException) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"warpweft: {error}", file=sys.stderr)
         return 1
     return 0
@@ -79,6 +98,58 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
         raise ValueError(f"{found} malformed lines, listed in {options.output}")
 
 
+def _follow_text(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Assemble both operands from the text files that land in their folders."""
+    lines = {LEFT: line_stream(spark, options.left), RIGHT: line_stream(spark, options.right)}
+    run_to_end(TextAssembly(spark, options.store).start(lines, _schedule(options)))
+
+
+def _follow_both(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a product current while entries of both operands arrive."""
+    product = GrowingProduct(spark, options.store)
+    run_to_end(follow_appends(product, update_stream(spark, options.inbox), _schedule(options)))
+
+
+def _follow_left(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a product with a fixed Parquet table current while left entries arrive."""
+    right = complete(read_entries(spark, options.right))
+    product = GrowingProduct(spark, options.store, right=right, growing=[LEFT])
+    run_to_end(follow_appends(product, update_stream(spark, options.inbox), _schedule(options)))
+
+
+def _follow_edits(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a product with a fixed Parquet table current while left cells are set and deleted."""
+    right = materialize(assemble(read_entries(spark, options.right)))
+    product = EditedProduct(spark, options.store, right)
+    run_to_end(follow_edits(product, edit_stream(spark, options.inbox), _schedule(options)))
+
+
+def _daily_scores(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score each day's arriving left entries against a fixed vector."""
+    vector = materialize(assemble_vector(spark.read.schema(VECTOR_SCHEMA).parquet(options.vector)))
+    job = DailyScores(spark, options.store, vector)
+    run_to_end(job.start(update_stream(spark, options.inbox), _schedule(options)))
+
+
+def _fanout_alerts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Record an alert for each shared index that arriving entries make expensive."""
+    job = FanoutAlerts(spark, options.store, options.threshold)
+    run_to_end(job.start(update_stream(spark, options.inbox), _schedule(options)))
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a query on a folder of tables and write its result as Parquet."""
+    if options.name not in QUERIES:
+        raise ValueError(f"there is no query named {options.name}")
+    Folder(spark, options.output).require_absent()
+    marked_writer(QUERIES[options.name](spark, options.data)).parquet(options.output)
+
+
+def _list() -> None:
+    """Show every query and what it returns."""
+    print("\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items()))
+
+
 def _operands(options: argparse.Namespace) -> tuple[files.TextOperand, files.TextOperand]:
     return (
         files.TextOperand(options.left, options.left_separator),
@@ -86,6 +157,10 @@ def _operands(options: argparse.Namespace) -> tuple[files.TextOperand, files.Tex
     )
 
 
+def _schedule(options: argparse.Namespace) -> Schedule:
+    return Schedule(f"{options.store}/progress", options.interval)
+
+
 def _separator(text: str) -> str:
     return "\t" if text == "tab" else text
 
@@ -94,11 +169,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("warpweft", description="Sparse matrix products on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        for path in paths:
-            added.add_argument(path, help=_PATH_HELP[path])
+        for argument in arguments:
+            added.add_argument(argument, help=_ARGUMENT_HELP[argument])
         return added
 
     text_products = [
@@ -110,12 +185,25 @@ def _parser() -> argparse.ArgumentParser:
     command("multiply-tables", _multiply_tables, "left", "right", "output", "quarantine")
     command("ingest", _ingest, "left", "right", "output", "quarantine")
     check = command("check", _check, "matrix", "output")
+    streams = [
+        command("follow-text", _follow_text, "left", "right", "store"),
+        command("follow-both", _follow_both, "inbox", "store"),
+        command("follow-left", _follow_left, "inbox", "right", "store"),
+        command("follow-edits", _follow_edits, "inbox", "right", "store"),
+        command("daily-scores", _daily_scores, "inbox", "vector", "store"),
+    ]
+    alerts = command("fanout-alerts", _fanout_alerts, "inbox", "store")
+    command("query", _query, "name", "data", "output")
+    command("list", _list)
 
     separator = {"type": _separator, "default": ",", "help": "between fields; 'tab' for a tab"}
     check.add_argument("--separator", **separator)
-    for product in text_products:
-        product.add_argument("--left-separator", **separator)
-        product.add_argument("--right-separator", **separator)
+    for text_product in text_products:
+        text_product.add_argument("--left-separator", **separator)
+        text_product.add_argument("--right-separator", **separator)
     for stage in [*text_products, sum_terms]:
         stage.add_argument("--resume", action="store_true", help="continue a stopped run")
+    for stream in [*streams, alerts]:
+        stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
+    alerts.add_argument("--threshold", type=int, default=25, help="terms of one index")
     return parser

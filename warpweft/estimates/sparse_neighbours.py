@@ -35,7 +35,7 @@ def similar_rows(
     """
     non_zero = store_if_large(cells.where("v <> 0"))
     totalled = with_totals(non_zero, ["i"], squares=F.expr("sum(v * v)"))
-    unit = materialize(totalled.selectExpr("i", "j", "v / sqrt(squares) AS v"))
+    unit = materialize(totalled.where("squares > 0").selectExpr("i", "j", "v / sqrt(squares) AS v"))
 
     depth = 2 * count + 2
     found = Stored(_search(unit, count, depth))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 ENTRY_SCHEMA = "i long, j long, v double"
+VECTOR_SCHEMA = "i long, v double"
 UPDATE_SCHEMA = (
     "update_id long, operand string, i long, j long, v double, "
     "made_at timestamp, arrived_at timestamp"
@@ -19,7 +20,7 @@ SCHEMAS = {
     "right_entries": ENTRY_SCHEMA,
     "link_entries": ENTRY_SCHEMA,
     "mesh_entries": ENTRY_SCHEMA,
-    "vector_entries": "i long, v double",
+    "vector_entries": VECTOR_SCHEMA,
     "dense_rows": "i long, vals array<float>",
     "entry_updates": UPDATE_SCHEMA,
     "cell_edits": EDIT_SCHEMA,
