@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import Outcome, configured
+from warpweft.catalog import Query
 from warpweft.session import build_session
 
 pytest.register_assert_rewrite("tests.brute_force")
@@ -56,43 +57,46 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session", autouse=True)
 def query_runs(
     request: pytest.FixtureRequest,
     spark: SparkSession,
     sample_dir: str,
     tmp_path_factory: pytest.TempPathFactory,
 ) -> Iterator[dict[pytest.Item, Future[Outcome]]]:
-    """Start the ``query`` of each selected test of a module on its ``tables``, a few at a time.
+    """Run the ``query`` of every selected test on its ``tables``, in the background.
 
-    Tiny queries spend their time being planned, on one core each. The odd tables are run with
+    Tiny queries spend their time being planned, on one core each, so several can run beside the
+    other tests. ``tables`` is a name or the rows themselves. The odd tables are run with
     broadcasts off, under the plans that a cluster would get.
     """
-    cluster_like = spark.newSession()
+    plain, cluster_like = spark.newSession(), spark.newSession()
     cluster_like.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    settings = {
-        "sample": (spark, sample_dir),
-        "odd": (cluster_like, write_tables(tmp_path_factory.mktemp("odd"), odd_tables())),
-        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
+
+    def written(rows: dict[str, list[tuple]]) -> str:
+        return write_tables(tmp_path_factory.mktemp("tables"), rows)
+
+    named = {
+        "sample": (plain, sample_dir),
+        "odd": (cluster_like, written(odd_tables())),
+        "empty": (plain, written({})),
     }
 
-    def run(query: Callable, tables: str) -> Outcome:
-        session, data_dir = settings[tables]
+    def run(query: Query, session: SparkSession, data_dir: str) -> Outcome:
         result = query(session, data_dir)
         return Outcome(result, result.toArrow(), data_dir)
 
-    pool = ThreadPoolExecutor(6)
-    yield {
-        test: pool.submit(run, **test.callspec.params)
-        for test in request.session.items
-        if test.module is request.module and "outcome" in test.fixturenames
-    }
+    def start(query: Query, tables: str | dict[str, list[tuple]]) -> Future[Outcome]:
+        where = named[tables] if isinstance(tables, str) else (plain, written(tables))
+        return pool.submit(run, query, *where)
+
+    pool = ThreadPoolExecutor(5)
+    tests = [test for test in request.session.items if "outcome" in test.fixturenames]
+    yield {test: start(**test.callspec.params) for test in tests}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def outcome(
-    request: pytest.FixtureRequest, query_runs: dict, query: Callable, tables: str
-) -> Outcome:
+def outcome(request: pytest.FixtureRequest, query_runs: dict, query: Query, tables) -> Outcome:
     """The result for a test that is parametrized with ``query`` and ``tables``."""
     return query_runs[request.node].result()

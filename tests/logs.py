@@ -21,12 +21,12 @@ def edit(number, i, j, v, hour, kind=None):
     return (number, i, j, kind, v, START + timedelta(hours=hour))
 
 
-def stopped_before_finishing(table_name: str):
+def stopped_before_finishing(table_path: str):
     """Stop a job when it has written a version of a table but not yet marked it finished."""
     mark_finished = Folder.mark_finished
 
     def stop_or_mark(folder):
-        if folder.path.split("/")[-2] == table_name:
+        if folder.path.startswith(f"{table_path}/"):
             raise InterruptedError("a stop made up for the test")
         mark_finished(folder)
 

@@ -1,4 +1,4 @@
-"""The iterative and approximate methods on inputs that are built to be hard for them."""
+"""Properties of the iterative and approximate methods beyond their table queries."""
 
 from __future__ import annotations
 
@@ -8,44 +8,22 @@ import numpy as np
 import pytest
 
 from tests import brute_force
+from tests.hard_cases import barely_dominant_ring
 from tests.odd_tables import write_tables
-from tests.support import from_numpy, matrix, open_tables, rows
+from tests.support import from_numpy, matrix, rows
 from warpweft import multiply
-from warpweft.estimates import queries as estimates
 from warpweft.estimates.magnitudes import magnitude_quantiles
 from warpweft.estimates.sketches import project_rows
 from warpweft.estimates.verification import find_wrong_rows
-from warpweft.graphs import queries as graphs
 from warpweft.graphs.triangles import truss
 from warpweft.learning import queries as learning
 from warpweft.learning.graph_models import spectral_clusters, spread_classes
 from warpweft.plans.lineage import NotConvergedError
 from warpweft.plans.sizes import literal_frame
-from warpweft.solvers import queries as solvers
 from warpweft.solvers.eigen import power_iteration
 from warpweft.solvers.linear import solve_dominant
 
 
-@pytest.fixture
-def check(spark, tmp_path):
-    """Run a query on the given tables and hold it to its brute-force check."""
-
-    def run(query, **tables):
-        data_dir = write_tables(tmp_path, tables)
-        result = query(spark, data_dir).toArrow().to_pandas()
-        getattr(brute_force, f"check_{query.__name__}")(open_tables(data_dir), result)
-
-    return run
-
-
-def entries_of(values: np.ndarray) -> list[tuple]:
-    return [(int(i), int(j), float(values[i, j])) for i, j in zip(*np.nonzero(values))]
-
-
-def test_components_of_a_long_path(check):
-    check(graphs.connected_components, link_entries=[(i, i + 1, 1.0) for i in range(2000)])
-
-
 @pytest.mark.parametrize("k", [3, 7])
 def test_other_trusses(spark, k):
     rng = np.random.default_rng(3)
@@ -54,52 +32,17 @@ def test_other_trusses(spark, k):
     assert rows(found) == brute_force.truss_of(edges, k) != []
 
 
-def test_walks_that_scatter_widely_and_then_gather_in_a_loop(check):
-    fan = [link for i in range(10, 1500) for link in ((0, i, 1.0), (i, 1, 1.0))]
-    info = [(0, None, True, None, None)]
-    loop = [(1, 2, 1.0), (2, 1, 1.0)]
-    check(graphs.personalized_pagerank, link_entries=fan + loop, index_info=info)
-
-
 def test_power_iteration_with_huge_and_with_vanishing_products(spark):
     assert rows(power_iteration(matrix(spark, "0,0,-1e100"), 15)) == [(0, 1.0, 1e100)]
     assert rows(power_iteration(matrix(spark, "0,1,2"), 15)) == [(0, 0.0, 0.0), (1, 0.0, 0.0)]
 
 
-def barely_dominant_ring(n: int = 12) -> list[tuple]:
-    stencil = {-1: -0.5, 0: 2.001, 1: -1.5}
-    return [(i, (i + offset) % n, v) for i in range(n) for offset, v in stencil.items()]
-
-
-def test_a_system_on_which_plain_sweeps_would_take_thousands_of_steps(check):
-    right_side = [(i, 1.0 + i % 4) for i in range(12)]
-    ring = barely_dominant_ring()
-    check(solvers.linear_system_solve, mesh_entries=ring, vector_entries=right_side)
-
-
 def test_an_unfinished_solve_raises_instead_of_returning(spark):
     right_side = literal_frame(spark, [(0, 1.0)], "i long, v double")
     with pytest.raises(NotConvergedError):
         solve_dominant(matrix(spark, barely_dominant_ring()), right_side, max_cycles=1)
 
 
-def test_singular_values_of_a_matrix_of_rank_two(check):
-    rng = np.random.default_rng(4)
-    values = rng.integers(-3, 4, (30, 2)) @ rng.integers(-3, 4, (2, 20))
-    check(learning.truncated_svd, left_entries=entries_of(values))
-
-
-def test_singular_values_far_below_the_first(check):
-    values = np.random.default_rng(5).integers(-3, 4, (30, 20)).astype(float)
-    values[0, 0] = 1e6
-    check(learning.truncated_svd, left_entries=entries_of(values))
-
-
-def test_components_of_rows_far_from_the_origin(check):
-    vectors = 1e6 + np.random.default_rng(6).standard_normal((50, 8)) * np.arange(1, 9)
-    check(learning.principal_components, dense_rows=list(enumerate(vectors.tolist())))
-
-
 def test_held_out_values_do_not_influence_predictions(spark, tmp_path_factory):
     def predictions(held_out_value):
         grid = [(i, j) for i in range(9) for j in range(9)] + [(50, 50)]
@@ -122,40 +65,6 @@ def test_spectral_clusters_find_loosely_joined_cliques(spark):
     assert len({(i // 10, cluster) for i, cluster in found}) == len({c for _, c in found}) == 3
 
 
-def test_partners_among_vectors_of_equal_length(check):
-    vectors = np.random.default_rng(7).standard_normal((6000, 8))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    check(estimates.approximate_top_inner_products, dense_rows=list(enumerate(vectors.tolist())))
-
-
-def test_partners_among_fewer_than_six_rows(check):
-    vectors = [[1.0] * 8, [1.0] * 8, [-2.0] * 8]
-    check(estimates.approximate_top_inner_products, dense_rows=list(enumerate(vectors)))
-
-
-def test_neighbours_when_every_column_is_hot(check):
-    values = np.random.default_rng(8).integers(-8, 9, (400, 4))
-    check(estimates.approximate_row_neighbours, left_entries=entries_of(values))
-
-
-def test_a_product_of_equal_cells_can_still_be_thinned(check):
-    left, right = [(i, 0, 1.0) for i in range(30)], [(0, j, 1.0) for j in range(30)]
-    check(estimates.approximate_product, left_entries=left, right_entries=right)
-
-
-def test_heavy_cells_in_rows_that_did_not_look_promising(check):
-    cancelling = [(i, k, v) for i in range(1200) for k, v in ((0, 100.0), (1, -99.0))]
-    modest = [(i, 0, i / 1000) for i in range(1500, 3000)]
-    right = [(0, 0, 1.0), (1, 0, 1.0)]
-    check(estimates.product_heavy_cells, left_entries=cancelling + modest, right_entries=right)
-
-
-def test_sizes_of_long_overlapping_rows(check):
-    right = [(k, j, 1.0) for k in range(8) for j in range(1000 * k, 1000 * k + 3000)]
-    left = [(i, k, 1.0) for i in range(1, 256) for k in range(8) if i >> k & 1]
-    check(estimates.product_size_estimate, left_entries=left, right_entries=right)
-
-
 def test_quantiles_of_few_cells_are_exact(spark):
     found = magnitude_quantiles(matrix(spark, "0,0,0 0,1,-5 0,2,7"), [10, 50, 75])
     assert rows(found) == [(10, 0.0, 3), (50, 5.0, 3), (75, 7.0, 3)]

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tests import brute_force
+from tests.hard_cases import HARD_CASES
 from tests.support import assert_matches_sql, open_tables, plan_of
 from warpweft.catalog import QUERIES, statement_of
 from warpweft.estimates import queries as estimates
@@ -15,11 +16,22 @@ STATED = [query for query in QUERIES.values() if statement_of(query)]
 UNSTATED = [query for query in QUERIES.values() if not statement_of(query)]
 
 
+def check_by_brute_force(query, outcome):
+    check = getattr(brute_force, f"check_{query.__name__}")
+    check(open_tables(outcome.data_dir), outcome.table.to_pandas(integer_object_nulls=True))
+
+
 @pytest.mark.parametrize("query", UNSTATED)
 @pytest.mark.parametrize("tables", ["odd", "sample"])
 def test_query_agrees_with_brute_force(query, outcome):
-    check = getattr(brute_force, f"check_{query.__name__}")
-    check(open_tables(outcome.data_dir), outcome.table.to_pandas(integer_object_nulls=True))
+    check_by_brute_force(query, outcome)
+
+
+@pytest.mark.parametrize(
+    ("query", "tables"), [pytest.param(*case(), id=case.__name__) for case in HARD_CASES]
+)
+def test_hard_case_agrees_with_brute_force(query, outcome):
+    check_by_brute_force(query, outcome)
 
 
 @pytest.mark.parametrize("query", STATED)

@@ -49,7 +49,7 @@ def test_many_changes_are_folded_into_a_snapshot(spark, tmp_path, table):
 def test_a_stopped_merge_leaves_the_earlier_matrix_readable(spark, tmp_path):
     stored = EditedMatrix(spark, str(tmp_path), matrix(spark, "0,0,1 0,1,2"))
     edits = literal_frame(spark, [edit(1, 0, 0, None, 1), edit(2, 5, 5, 0.0, 1)], EDIT_SCHEMA)
-    with stopped_before_finishing("cells"), pytest.raises(InterruptedError):
+    with stopped_before_finishing(f"{tmp_path}/cells"), pytest.raises(InterruptedError):
         stored.merge(edits)
     assert rows(stored.read()) == [(0, 0, 1.0, None), (0, 1, 2.0, None)]
     stored.merge(edits)
@@ -74,9 +74,9 @@ def test_a_resumed_or_repeated_append_adds_no_update_twice(spark, tmp_path):
         return GrowingProduct(spark, str(tmp_path), left, right)
 
     first = [update(1, "M", 0, 0, 2.0, made=None), update(2, "N", 0, 1, 100.0)]
-    with stopped_before_finishing("updates"), pytest.raises(InterruptedError):
+    with stopped_before_finishing(f"{tmp_path}/updates"), pytest.raises(InterruptedError):
         opened().append(literal_frame(spark, first, UPDATE_SCHEMA))
-    with stopped_before_finishing("product"), pytest.raises(InterruptedError):
+    with stopped_before_finishing(f"{tmp_path}/product"), pytest.raises(InterruptedError):
         opened().append(literal_frame(spark, first, UPDATE_SCHEMA))
     changes = opened().append(literal_frame(spark, first, UPDATE_SCHEMA))
     assert rows(changes) == [(0, 0, 10.0, 30.0), (0, 1, None, 300.0)]
@@ -96,7 +96,7 @@ def test_a_refresh_deletes_cells_without_terms_and_leaves_no_residue(spark, tmp_
     deletes = [edit(1, 0, 0, None, 1), edit(2, 1, 0, None, 1), edit(4, 9, 0, None, 1)]
     edits = literal_frame(spark, [*deletes, edit(3, 3, 1, 2.0, 1)], EDIT_SCHEMA)
     product = opened()
-    with stopped_before_finishing("product"), pytest.raises(InterruptedError):
+    with stopped_before_finishing(f"{tmp_path}/product"), pytest.raises(InterruptedError):
         product.refresh(edits)
     assert rows(opened().refresh(edits)) == [
         (0, 0, 1e30, 3.0, "update"),

@@ -52,7 +52,7 @@ def test_text_is_summed_once_across_a_stop(spark, tmp_path, site):
     write_lines(tmp_path / "inbox/a.txt", "i,j,v 0,0,1 +0,00,2 1,1,5")
     run()
     write_lines(tmp_path / "inbox/b.txt", "0,0,4 2,2")
-    with stopped_before_finishing("cells"), pytest.raises(StreamingQueryException):
+    with stopped_before_finishing(f"{site.store}/cells"), pytest.raises(StreamingQueryException):
         run()
     job = run()
     assert rows(job.read()) == [("M", 0, 0, 7.0, 3), ("M", 1, 1, 5.0, 1)]
@@ -70,7 +70,7 @@ def test_each_pair_counts_once_whenever_its_entries_arrive(spark, site):
     assert run() == [(0, 0, 6.0, 1)]
     site.land(update(3, "N", 5, 0, 10.0), update(1, "M", 0, 5, 2.0, arrived=5000))
     os.utime(site.land(update(4, "M", 0, 5, 1.0, made=None)), (1e9, 1e9))
-    with stopped_before_finishing("product"), pytest.raises(StreamingQueryException):
+    with stopped_before_finishing(f"{site.store}/product"), pytest.raises(StreamingQueryException):
         run()
     assert run() == [(0, 0, 39.0, 4)]
 

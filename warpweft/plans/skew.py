@@ -174,10 +174,12 @@ class RepeatedLookup:
 
     def join(self, table: DataFrame) -> DataFrame:
         """The inner join of the rows with ``table``."""
-        other = self._hot.replicate(table)
-        if self._cached and not is_small(other):
-            other = other.hint("merge")
-        return self._rows.join(other, self._hot.salted_keys).drop("_piece")
+        if not self._cached:
+            return self._rows.join(table, list(self._hot.keys))
+        if is_small(table):
+            return self._rows.join(F.broadcast(table), list(self._hot.keys)).drop("_piece")
+        replicated = self._hot.replicate(table).hint("merge")
+        return self._rows.join(replicated, self._hot.salted_keys).drop("_piece")
 
     def __enter__(self):
         return self
