@@ -11,7 +11,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows
+from tests.support import configured, matrix, plan_of, rows
 from warpweft import multiply
 from warpweft.inputs import raw_operands
 from warpweft.operators.queries import returned_goods_product, row_major_sort
@@ -118,6 +118,15 @@ def test_terms_are_not_shuffled_when_the_right_operand_is_broadcast(spark, sampl
     assert "Exchange" not in above_the_join
 
 
+def test_a_small_left_operand_filters_a_large_right_one_before_any_shuffle(spark, sample_dir):
+    large, _ = raw_operands(spark, sample_dir)
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "1KB"):
+        plan = plan_of(multiply(matrix(spark, "0,0,1"), large))
+    _, below_the_filter = plan.split("LeftSemi")
+    down_to_the_scan, _ = below_the_filter.split("FileScan")
+    assert "Exchange" not in down_to_the_scan
+
+
 def test_filters_reach_the_scan(spark, sample_dir):
     assert "EqualTo(l_returnflag,R)" in plan_of(returned_goods_product(spark, sample_dir))
 

@@ -43,8 +43,8 @@ def read_dense_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weighted links of the link matrix."""
-    return weighted_links(read_table(spark, data_dir, "link_entries"))
+    """The weighted links of the link matrix, ready to be read more than once."""
+    return store_if_large(weighted_links(read_table(spark, data_dir, "link_entries")))
 
 
 def read_link_entries(spark: SparkSession, data_dir: str) -> DataFrame:

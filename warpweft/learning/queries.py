@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warpweft.inputs import DENSE_WIDTH, read_cells, read_dense_block, read_links
+from warpweft.inputs import DENSE_WIDTH, read_cells, read_dense_block, read_link_entries
 from warpweft.learning import completion, decompositions, graph_models, nonnegative, ridge
 from warpweft.plans.lineage import materialize, new_path
 from warpweft.sources.folders import marked_writer
@@ -50,10 +50,10 @@ def index_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted class of every index outside the labelled training fold."""
     info = read_table(spark, data_dir, "index_info")
     is_training = F.col("fold").eqNullSafe("train") & F.isnotnull("class_name")
-    links = read_links(spark, data_dir)
+    links = read_link_entries(spark, data_dir)
     return graph_models.spread_classes(links, info.where(is_training), info.where(~is_training))
 
 
 def spectral_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight clusters of the linked indices, from the link matrix's leading eigenvectors."""
-    return graph_models.spectral_clusters(read_links(spark, data_dir), n_clusters=8)
+    return graph_models.spectral_clusters(read_link_entries(spark, data_dir), n_clusters=8)

@@ -28,18 +28,21 @@ def cogroup_operands(left: DataFrame, right: DataFrame, piece_size: int = 1000)
     tagged = tag_operands(left, right)
     ordinary, hot = HotKeys.of(tagged, ["k"]).split(tagged)
     in_list = Window.partitionBy("k", "tag").orderBy("idx", "v")
-    placed = ordinary.repartition("k").withColumn("place", F.row_number().over(in_list) - 1)
-    if hot is not None:
-        numbered = number_rows(hot, ["k", "tag"], ["idx", "v"])
-        place = (F.col("pos") - F.col("group_start")).alias("place")
-        placed = placed.unionByName(numbered.select(*tagged.columns, place))
+    pieces = _in_pieces(ordinary.repartition("k"), F.row_number().over(in_list) - 1, piece_size)
+    if hot is None:
+        return pieces
+    numbered = number_rows(hot, ["k", "tag"], ["idx", "v"])
+    return pieces.unionByName(_in_pieces(numbered, F.expr("pos - group_start"), piece_size))
 
+
+def _in_pieces(tagged: DataFrame, place_in_list: Column, piece_size: int) -> DataFrame:
     def piece_of(tag: int) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("tag") == tag, F.struct("idx", "v"))))
 
-    piece = F.expr(f"int(place DIV {piece_size})").alias("piece")
-    return placed.groupBy("k", piece).agg(
-        piece_of(LEFT_TAG).alias("lhs"), piece_of(RIGHT_TAG).alias("rhs")
+    return (
+        tagged.withColumn("place", place_in_list)
+        .groupBy("k", F.expr(f"int(place DIV {piece_size})").alias("piece"))
+        .agg(piece_of(LEFT_TAG).alias("lhs"), piece_of(RIGHT_TAG).alias("rhs"))
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.functions.vectors import dot
-from warpweft.operators.product import term
 from warpweft.plans.lineage import materialize
 from warpweft.plans.pairing import pair_rows
 from warpweft.plans.skew import lookup, lookup_ends
@@ -54,11 +53,14 @@ def dense_product_at(cells: DataFrame, rows: DataFrame, width: int) -> DataFrame
 
 
 def multiply_on_diagonal(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The diagonal ``(i, v, n_terms)`` of a product of cells, whose sum is the trace.
+    """The diagonal ``(i, v)`` of a product of finite entries, from ``n_terms`` pairs of cells.
 
-    A left cell meets one right cell at most, its mirror image, so no index is ever a hot key.
+    A left cell meets one right cell at most, its mirror image. One aggregate therefore both
+    assembles and pairs them, and no index is ever a hot key.
     """
-    pairs = left.selectExpr("i", "j", "v AS mv").join(
-        right.selectExpr("j AS i", "i AS j", "v AS nv"), ["i", "j"]
+    sides = left.selectExpr("i", "j", "v AS mv").unionByName(
+        right.selectExpr("j AS i", "i AS j", "v AS nv"), allowMissingColumns=True
     )
-    return pairs.groupBy("i").agg(F.sum(term()).alias("v"), F.count("*").alias("n_terms"))
+    terms = sides.groupBy("i", "j").agg(F.expr("sum(mv) * sum(nv)").alias("v"))
+    paired = terms.where("v IS NOT NULL")
+    return paired.groupBy("i").agg(F.sum("v").alias("v"), F.count("*").alias("n_terms"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.operators.alignment import LEFT_TAG, tag_operands
+from warpweft.operators.entries import transpose
 from warpweft.plans.lineage import materialize
 from warpweft.plans.pairing import Tiling, pair_rows
 from warpweft.plans.sizes import is_small
@@ -68,20 +69,24 @@ def multiply(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataF
 def multiply_counting(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """:func:`multiply`, with the number of terms of each cell in ``n_terms``.
 
-    Between two large operands, merging repeats would cost one more shuffle. It is spent only if
-    some index is long on both sides, where repeats would make the terms quadratic.
+    Repeats are merged on a small side, where that is cheap. Between two large operands it costs
+    one more shuffle, which is spent only if some index is long on both sides.
     """
-    left, right = key_by_column(left.select(*by, "i", "j", "v")), right.select(*by, "i", "j", "v")
     keys, cell = [*by, "k"], [*by, "i", "j"]
-    left_is_small = is_small(left)
-    if not left_is_small and not is_small(right):
-        tiling = Tiling.of(left, key_by_row(right), keys)
+    left, right = left.select(*cell, "v"), right.select(*cell, "v")
+    if is_small(left) and not is_small(right):
+        mirrored = multiply_counting(transpose(right), transpose(left), by)
+        return transpose(mirrored).select(*cell, "v", "n_terms")
+
+    keyed_left = key_by_column(left)
+    if not is_small(right):
+        tiling = Tiling.of(keyed_left, key_by_row(right), keys)
         if not tiling.has_key_with(rows_per_side=_LONG_SIDE):
-            pairs = tiling.join(left, key_by_row(right))
+            pairs = tiling.join(keyed_left, key_by_row(right))
             return pairs.groupBy(*cell).agg(F.sum(term()).alias("v"), F.count("*").alias("n_terms"))
     # Repeats make a row of entries as long as they like, so only small rows are kept together.
-    together = [*by, "i"] if left_is_small else ()
-    pairs = pair_rows(left, key_by_row(merge_repeats(right, cell)), keys, together)
+    together = [*by, "i"] if is_small(left) else ()
+    pairs = pair_rows(keyed_left, key_by_row(merge_repeats(right, cell)), keys, together)
     return pairs.groupBy(*cell).agg(
         F.sum(merged_term("mv", "nv")).alias("v"), F.sum("repeats").alias("n_terms")
     )

@@ -15,7 +15,7 @@ from warpweft.inputs import (
 )
 from warpweft.operators import algebra, alignment, dense, gram, masked, product
 from warpweft.operators.entries import as_entries, count_cells, finite, transpose
-from warpweft.plans.lineage import materialize, new_path
+from warpweft.plans.lineage import materialize, new_path, store_if_large
 from warpweft.sources.folders import marked_writer
 from warpweft.sources.tables import read_table
 from warpweft.statements import (
@@ -274,8 +274,8 @@ FROM cells LEFT JOIN {terms_sql("cells", "cells")} t USING (i, j) GROUP BY i, j
 
 def product_diagonal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagonal of the link matrix's square: how strongly each index's links are returned."""
-    cells = read_cells(spark, data_dir, "link_entries")
-    return masked.multiply_on_diagonal(cells, cells)
+    entries = finite(read_table(spark, data_dir, "link_entries"))
+    return masked.multiply_on_diagonal(entries, entries)
 
 
 PRODUCT_DIAGONAL_SQL = f"""
@@ -286,7 +286,7 @@ SELECT i, sum(v) AS v, count(*) AS n_terms FROM {terms_sql("cells", "cells")} WH
 
 def masked_dense_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each cell of the link matrix by the inner product of its two ends' dense rows."""
-    cells = read_cells(spark, data_dir, "link_entries")
+    cells = store_if_large(read_cells(spark, data_dir, "link_entries"))
     return masked.dense_product_at(cells, read_dense_block(spark, data_dir), DENSE_WIDTH)
 
 
@@ -315,7 +315,7 @@ def galerkin_coarse_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mesh matrix coarsened by the block that each index is assigned to."""
     assigned = read_table(spark, data_dir, "index_info").where("block_id IS NOT NULL")
     blocks = assigned.select("i", F.col("block_id").alias("block"))
-    coarse = algebra.coarsen(read_cells(spark, data_dir, "mesh_entries"), blocks)
+    coarse = algebra.coarsen(store_if_large(read_cells(spark, data_dir, "mesh_entries")), blocks)
     return coarse.withColumnsRenamed({"i": "block_i", "j": "block_j"})
 
 
