@@ -31,7 +31,7 @@ def a_long_way_that_is_shorter_than_the_direct_steps():
 
 
 def walks_that_scatter_widely_and_then_gather_in_a_loop():
-    fan = [link for i in range(10, 1500) for link in ((0, i, 1.0), (i, 1, 1.0))]
+    fan = [link for i in range(10, 4500) for link in ((0, i, 1.0), (i, 1, 1.0))]
     loop = [(1, 2, 1.0), (2, 1, 1.0)]
     info = [(0, None, True, None, None)]
     return graphs.personalized_pagerank, {"link_entries": fan + loop, "index_info": info}
@@ -110,3 +110,18 @@ HARD_CASES = [
     a_product_of_equal_cells_can_still_be_thinned,
     heavy_cells_in_rows_that_did_not_look_promising,
 ]
+
+
+def with_a_dominant_row(shares: str) -> dict[str, list[tuple]]:
+    """A left matrix whose row 0 has all 400 columns, and a ``shares`` pattern within it."""
+    rng = np.random.default_rng(11)
+    values = np.zeros((460, 400))
+    values[0] = rng.choice([-3, -1, 1, 2, 8], 400)
+    if shares == "equal":
+        values[1:60, :200] = rng.integers(-4, 5, (59, 200)) * (rng.random((59, 200)) < 0.04)
+    elif shares == "nearly equal":
+        values[60:] = np.diag(values[0] * (1 - np.arange(400) * 2.0**-42))
+    elif shares == "taken back":
+        values[0], values[60:] = 1, np.diag(np.arange(400) / 8)
+        values[1, :30], values[1, 399] = 0.125, -16
+    return {"left_entries": _entries_of(values)}

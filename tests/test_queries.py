@@ -7,8 +7,9 @@ import re
 import pytest
 
 from tests import brute_force
-from tests.hard_cases import HARD_CASES
+from tests.hard_cases import HARD_CASES, with_a_dominant_row
 from tests.support import assert_matches_sql, open_tables, plan_of
+from warpweft.analysis import queries as analysis
 from warpweft.catalog import QUERIES, statement_of
 from warpweft.estimates import queries as estimates
 
@@ -41,6 +42,15 @@ def test_query_returns_what_its_statement_says(query, outcome):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(outcome.frame))
 
 
+@pytest.mark.parametrize("query", [analysis.column_cosine_neighbours, analysis.column_cooccurrence])
+@pytest.mark.parametrize(
+    "tables",
+    [pytest.param(with_a_dominant_row(s), id=s) for s in ("equal", "nearly equal", "taken back")],
+)
+def test_leaving_a_dominant_row_unpaired_changes_no_result(query, outcome):
+    assert_matches_sql(outcome, statement_of(query))
+
+
 @pytest.mark.parametrize("query", UNSTATED)
 @pytest.mark.parametrize("tables", ["empty"])
 def test_empty_tables_give_an_empty_result(query, outcome):

@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from warpweft.functions.numbers import billionths
-from warpweft.operators.entries import mirror
+from warpweft.operators.entries import mirror, transpose
 from warpweft.operators.gram import column_pairs, sparse_gram
+from warpweft.operators.product import multiply_cells
 from warpweft.plans.lineage import materialize
 from warpweft.plans.ordering import top_per_group
-from warpweft.plans.skew import lookup_ends, with_totals
+from warpweft.plans.skew import lookup, lookup_ends, with_totals
+
+# Through a dominant row, a column is offered this many columns for each of this many top values.
+_OFFERS = 12
+_LOWEST_INDEX = -(2**63)
 
 
 def cosine_neighbours(cells: DataFrame, count: int) -> DataFrame:
-    """For each column ``j``, the ``count`` others of highest positive cosine, exactly."""
+    """For each column ``j``, the ``count`` others of highest positive cosine, exactly.
+
+    A row that would make more pairs than all others together is not paired with itself.
+    """
     cells = materialize(cells.where("v <> 0"))
-    norms = cells.groupBy(F.col("j").alias("i")).agg(F.expr("sqrt(sum(v * v))").alias("norm"))
-    inner_products = materialize(sparse_gram(cells).where("i < j AND v > 0"))
-    cosines = lookup_ends(inner_products, materialize(norms)).selectExpr(
-        "i", "j", "v / (norm_i * norm_j) AS cosine"
-    )
-    order = [billionths(F.col("cosine")).desc(), "j"]
-    best = top_per_group(mirror(cosines), ["i"], order, count)
-    return best.selectExpr("i AS j", "place", "j AS neighbour", "cosine")
+    by_column = cells.groupBy(F.col("j").alias("i"))
+    norms = materialize(by_column.agg(F.expr("sqrt(sum(v * v))").alias("norm")))
+    longest, is_dominant = _longest_row(cells)
+    if is_dominant:
+        best = _best_around_row(cells, norms, longest, count)
+    else:
+        inner_products = materialize(sparse_gram(cells).where("i < j AND v > 0"))
+        best = _best(mirror(_cosines(inner_products, norms)), count)
+    return best.selectExpr("i AS j", "place", "j AS neighbour", "v AS cosine")
 
 
 def cooccurrence(entries: DataFrame) -> DataFrame:
@@ -33,7 +42,7 @@ def cooccurrence(entries: DataFrame) -> DataFrame:
     with itself; it is added to the pairs that the others give.
     """
     pattern = materialize(entries.select("i", "j").distinct())
-    longest = pattern.groupBy("i").count().agg(F.max(F.struct("count", "i")).i).first()[0]
+    longest, _ = _longest_row(pattern)
     is_longest = F.col("i").eqNullSafe(longest)
     marked = with_totals(pattern, ["j"], v=F.bool_or(is_longest))
     others = materialize(marked.where(~is_longest))
@@ -48,3 +57,60 @@ def cooccurrence(entries: DataFrame) -> DataFrame:
     return lookup_ends(materialize(pairs), sizes).selectExpr(
         "i AS j1", "j AS j2", "n_both", "n_both / (n_i + n_j - n_both) AS jaccard"
     )
+
+
+def _longest_row(cells: DataFrame) -> tuple[int | None, bool | None]:
+    """The longest row, and whether it has more pairs of cells than all other rows together."""
+    pairs = cells.groupBy("i").agg(F.expr("pow(count(*), 2)").alias("pairs"))
+    return pairs.selectExpr("max(struct(pairs, i)).i", "2 * max(pairs) > sum(pairs)").first()
+
+
+def _cosines(inner_products: DataFrame, norms: DataFrame) -> DataFrame:
+    return lookup_ends(inner_products, norms).selectExpr("i", "j", "v / (norm_i * norm_j) AS v")
+
+
+def _best(cosines: DataFrame, count: int) -> DataFrame:
+    return top_per_group(cosines.where("v > 0"), ["i"], [billionths(F.col("v")).desc(), "j"], count)
+
+
+def _best_around_row(cells: DataFrame, norms: DataFrame, row: int, count: int) -> DataFrame:
+    """The best cosines, with the pairs that meet only in ``row`` replaced by a few offers.
+
+    A column whose best include a bound on what it was not offered is multiplied out in full.
+    """
+    in_row = cells.where(F.col("i") == row).selectExpr("j AS i", "v AS x")
+    elsewhere = materialize(sparse_gram(cells.where(F.col("i") != row)).where("i < j"))
+    completed = lookup_ends(elsewhere, in_row, "left").selectExpr(
+        "i", "j", "v + coalesce(x_i * x_j, 0) AS v"
+    )
+    paired = mirror(_cosines(materialize(completed), norms)).withColumn("is_bound", F.lit(False))
+    offers = _offers(materialize(in_row.join(norms, "i").selectExpr("i", "x / norm AS share")))
+    unpaired = offers.join(paired, ["i", "j", "is_bound"], "left_anti")
+    tentative = materialize(_best(paired.unionByName(unpaired), count))
+
+    unsettled = tentative.where("is_bound").select("i").distinct()
+    their_cells = materialize(lookup(transpose(cells), unsettled, ["i"], "left_semi"))
+    in_full = materialize(multiply_cells(their_cells, cells).where("i <> j"))
+    settled = tentative.join(unsettled, "i", "left_anti").drop("is_bound")
+    return settled.unionByName(_best(_cosines(in_full, norms), count))
+
+
+def _offers(shares: DataFrame) -> DataFrame:
+    """Cosines through one row, from the ``share`` of each column's norm that lies in it.
+
+    Such a cosine is the product of two shares, so every column's best partners are the same few:
+    those with the largest shares of its sign, and among equals the smallest indices. The first
+    ones left out are marked ``is_bound``, for nothing that is left out can rank above them.
+    """
+    signed = shares.withColumn("is_positive", F.col("share") > 0)
+    by_size = Window.partitionBy("is_positive").orderBy(F.abs("share").desc())
+    firsts = top_per_group(signed, ["share"], ["i"], _OFFERS + 1)
+    ranked = firsts.withColumn("level", F.dense_rank().over(by_size))
+    leaders = ranked.where(F.col("level") <= _OFFERS + 1).select(
+        "is_positive",
+        F.when(F.col("level") > _OFFERS, _LOWEST_INDEX).otherwise(F.col("i")).alias("j"),
+        F.col("share").alias("theirs"),
+        (F.greatest("level", "place") > _OFFERS).alias("is_bound"),
+    )
+    offers = signed.join(F.broadcast(leaders), "is_positive").where("i <> j OR is_bound")
+    return offers.selectExpr("i", "j", "share * theirs AS v", "is_bound")

@@ -73,13 +73,14 @@ def personalised_scores(
     The walks are a matrix, a row per source, multiplied by the transitions at each move. Exact
     rows would fill up to the whole graph, so small chances are gathered into grains of a fixed
     size. A row then has about ``1 / grain`` cells at most on any graph, and the noise this brings
-    stays well within ``tolerance``.
+    stays well within ``tolerance``. The transitions are treated alike, so that a hub does not
+    cost all its links for every source that reaches it.
 
     A walk that returns from a dead end to its source simply starts afresh. Letting those walks
     vanish and rescaling each row at the end is therefore the same as following them.
     """
     grain = 3 * tolerance**2
-    transitions = materialize(normalise_rows(links))
+    transitions = materialize(_in_grains(normalise_rows(links), grain, seed=f"{seed}/links"))
     walks = [sources.selectExpr("i", "i AS j", "1D AS v")]
     # After these moves, less than the tolerance is still walking.
     for move in range(math.ceil(math.log(0.8 * tolerance, damping))):
