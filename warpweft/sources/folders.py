@@ -59,15 +59,9 @@ class Folder:
     def set_aside(self) -> None:
         """Free the path of an unfinished write, keeping its files in ``<path>.unfinished-<id>``."""
         self.require_resumable()
-        if self.exists():
-            self.rename(f"{self._full_name()}.unfinished-{uuid.uuid4().hex[:8]}")
-
-    def create(self) -> None:
-        self._files.mkdirs(self._path)
-
-    def rename(self, path: str) -> None:
-        if not self._files.rename(self._path, self._make_path(path)):
-            raise OSError(f"could not rename {self.path} to {path}")
+        kept = self._path.suffix(f".unfinished-{uuid.uuid4().hex[:8]}")
+        if self.exists() and not self._files.rename(self._path, kept):
+            raise OSError(f"could not set the unfinished {self.path} aside")
 
     def _full_name(self) -> str:
         return self._files.makeQualified(self._path).toString()
