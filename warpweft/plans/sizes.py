@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 _BYTES_PER_PARTITION = 16 * 2**20
 
 # Part files are numbered with five digits; beyond that, name order is not partition order.
-_MOST_PARTITIONS = 100_000
+MOST_PARTITIONS = 100_000
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -27,7 +27,7 @@ def is_small(frame: DataFrame) -> bool:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions for a shuffle of large data: as configured, and no core idle."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(configured, spark.sparkContext.defaultParallelism), _MOST_PARTITIONS)
+    return min(max(configured, spark.sparkContext.defaultParallelism), MOST_PARTITIONS)
 
 
 def partitions_for(frame: DataFrame) -> int:
