@@ -1,0 +1,43 @@
+"""Sorted keys with a count each, packed small for the way through a shuffle.
+
+A corpus has about as many distinct n-grams as words. As rows they would shuffle several times the
+bytes of the text; as the compressed differences of sorted hashes they take under six bytes each.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+
+from warpweft.llm.batches import apply_kernel, bounds_of, lists_between
+
+
+def pack_run(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Pack 64-bit keys and counts. Any order is kept, and ascending keys take the least room."""
+    numbers = np.array([np.diff(keys.astype(np.int64), prepend=0), counts], "<i8")
+    # The same byte of every number is alike, so each such plane is compressed by itself.
+    planes = numbers.view(np.uint8).reshape(2, -1, 8).swapaxes(1, 2).reshape(16, -1)
+    frames = (pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes if plane.any())
+    return b"".join([len(keys).to_bytes(4, "little"), np.packbits(planes.any(axis=1)), *frames])
+
+
+def unpack_run(run: bytes) -> np.ndarray:
+    """Two rows of signed numbers: the keys and their counts."""
+    n_keys = int.from_bytes(run[:4], "little")
+    stored = np.flatnonzero(np.unpackbits(np.frombuffer(run, np.uint8, 2, 4)))
+    planes = np.zeros((16, n_keys), np.uint8)
+    content = pa.decompress(run[6:], len(stored) * n_keys, "zstd")
+    planes[stored] = np.frombuffer(content, np.uint8).reshape(len(stored), n_keys)
+    return planes.reshape(2, 8, -1).swapaxes(1, 2).copy().view("<i8").reshape(2, -1)
+
+
+def unpacked(run: Column) -> Column:
+    """A run as an array of ``(key, count)``, ready to be exploded."""
+
+    def unpack(runs: pa.Array) -> pa.Array:
+        each = list(map(unpack_run, runs.to_pylist()))
+        pairs = pa.StructArray.from_arrays(list(np.hstack(each)), ["key", "count"])
+        return lists_between(pairs, bounds_of([numbers.shape[1] for numbers in each]))
+
+    return apply_kernel(unpack, "array<struct<key: long, count: long>>", run)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warpweft.llm.backoff import backoff_scores
 from warpweft.llm.decontamination import find_contamination
 from warpweft.llm.documents import read_corpus_table
 from warpweft.llm.exact_dedup import exact_duplicate_groups
+from warpweft.llm.language import fit_languages, identify_languages
 from warpweft.llm.mixing import mix_sources
+from warpweft.llm.quality import fit_quality, score_quality
 from warpweft.llm.recipe import (
     CONTEXT_TOKENS,
     COUNTING_TOKENIZER,
@@ -93,6 +96,19 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _with_fold(score_toxicity(docs, fit_toxicity(docs, labels)))
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is good, from its text and its recorded length."""
+    docs = _documents(spark, sf_dir)
+    labels = training_labels(read_corpus_table(spark, sf_dir, "labels"), "quality")
+    return _with_fold(score_quality(docs, fit_quality(docs, labels, metadata=["n_chars"])))
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by a model of the documents outside the held-out fold."""
+    docs = _documents(spark, sf_dir)
+    return _with_fold(identify_languages(docs, fit_languages(docs, training_labels(docs, "lang"))))
+
+
 EXACT_DUPLICATES_SQL = r"""
 WITH normalised AS (
     SELECT doc_id, length(coalesce(text, '')) AS n_chars,
@@ -116,6 +132,11 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix_sources(_documents(spark, sf_dir), SOURCE_WEIGHTS).usage()
 
 
+def trigram_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the words, pairs and triples of all other documents predict each document."""
+    return backoff_scores(_documents(spark, sf_dir))
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_corpus_table(spark, sf_dir, "documents")
 
