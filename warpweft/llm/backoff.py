@@ -22,9 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from warpweft.llm import ngram_transport as transport
 from warpweft.llm.batches import bounds_of, byte_batches, owners, run_sums, scramble
-from warpweft.llm.documents import whole_text
-from warpweft.llm.ngram_runs import pack_run, unpack_run, unpacked
+from warpweft.llm.documents import texts_of, whole_text
 from warpweft.llm.words import NOT_ALPHANUMERIC, Words, word_count
 from warpweft.plans.sizes import MOST_PARTITIONS
 
@@ -32,7 +32,7 @@ ORDER = 3
 BACKOFF = 0.4
 BATCH_WORDS = 2**21
 
-_RUN_SCHEMA = "batch int, part int, n int, run binary"
+_RUN_SCHEMA = f"batch int, part int, n int, {transport.RUN_FIELDS}"
 _SCORE_SCHEMA = "doc_id long, n_words long, n_unseen long, n_backed_off long, log10_score double"
 _GRAM = ["part", "n", "gram"]
 
@@ -69,19 +69,19 @@ def backoff_scores(
     batches = _in_batches(docs, n_batches)
     grams = _exploded_ngrams(batches, model)
     if reference is None:
-        # A batch already knows the count of an n-gram that no other batch has.
-        counts = _count_table(grams).where("n_batches > 1")
+        # A batch knows its own counts, and needs to hear only of the other batches.
+        counts, elsewhere = _count_table(grams).where("n_batches > 1"), F.expr("total - count")
     else:
-        counts = _count_table(_exploded_ngrams(_in_batches(reference, n_batches), model))
+        counted = _exploded_ngrams(_in_batches(reference, n_batches), model)
+        counts, elsewhere = _count_table(counted), F.col("total")
     # A partition of the table is no larger than a batch, unless the partitions ran out.
     found = grams.join(counts.hint("shuffle_hash" if n_parts < MOST_PARTITIONS else "merge"), _GRAM)
-    answer = F.arrow_udf(_pack_answers, "binary")(F.collect_list("slot"), F.collect_list("total"))
-    answers = found.groupBy("part", "n", "batch").agg(answer.alias("run"))
-    answers = answers.toDF("part", "n", "asker", "run")
+    answer = transport.packed_answers(F.collect_list("slot"), F.collect_list(elsewhere))
+    answers = found.groupBy("part", "n", "batch").agg(answer).toDF("part", "n", "asker", "answer")
     answers = answers.repartitionById(min(n_batches, MOST_PARTITIONS), "asker")
 
     together = batches.groupBy("batch").cogroup(answers.groupBy("asker"))
-    scores = together.applyInArrow(lambda texts, runs: model.scores(texts, runs), _SCORE_SCHEMA)
+    scores = together.applyInArrow(lambda texts, heard: model.scores(texts, heard), _SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
 
 
@@ -90,21 +90,18 @@ def _count_words(docs: DataFrame) -> int:
 
 
 def _in_batches(docs: DataFrame, n_batches: int) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    batch = F.pmod(F.xxhash64("doc_id", "text"), n_batches).cast("int")
-    return texts.withColumn("batch", batch).repartitionById(min(n_batches, MOST_PARTITIONS), "batch")
+    texts = texts_of(docs).select(
+        F.col("doc_id").cast("long"),
+        transport.packed_text(F.col("text")).alias("packed"),
+        F.pmod(F.xxhash64("doc_id", "text"), n_batches).cast("int").alias("batch"),
+    )
+    return texts.repartitionById(min(n_batches, MOST_PARTITIONS), "batch")
 
 
 def _exploded_ngrams(batches: DataFrame, model: _Model) -> DataFrame:
-    """A row for each n-gram of each batch, in the n-gram's partition; ``slot`` is its place."""
+    """A row for each distinct n-gram of each batch, in the n-gram's partition."""
     runs = batches.groupBy("batch").applyInArrow(lambda batch: model.runs(batch), _RUN_SCHEMA)
-    entries = F.posexplode(unpacked(F.col("run"))).alias("slot", "entry")
-    return (
-        runs.dropna(subset=["part", "n"])
-        .repartitionById(model.n_parts, "part")
-        .select("part", "n", "batch", entries)
-        .select("part", "n", F.col("entry.key").alias("gram"), "entry.count", "batch", "slot")
-    )
+    return transport.explode_runs(runs.repartitionById(model.n_parts, "part"), "part", "n", "batch")
 
 
 def _count_table(grams: DataFrame) -> DataFrame:
@@ -113,11 +110,6 @@ def _count_table(grams: DataFrame) -> DataFrame:
     )
 
 
-def _pack_answers(slots: pa.Array, totals: pa.Array) -> pa.Array:
-    runs = (pack_run(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(slots, totals))
-    return pa.array(runs, pa.binary())
-
-
 @dataclass(frozen=True)
 class _Model:
     """What both ends of a batch's round trip must agree on."""
@@ -131,18 +123,17 @@ class _Model:
     def runs(self, batch: pa.Table) -> pa.Table:
         """The distinct n-grams of a batch, as one sorted run per length and partition."""
         number, runs = batch["batch"][0].as_py(), []
-        for n, _, hashes in self._ngrams(*_hashed_words(batch["text"])):
+        for n, _, hashes in self._ngrams(*_hashed_words(batch)):
             grams, counts = np.unique(hashes, return_counts=True)
-            for part, (first, stop) in enumerate(pairwise(self._part_bounds(grams))):
-                if first < stop:
-                    run = pack_run(grams[first:stop], counts[first:stop])
-                    runs.append({"batch": number, "part": part, "n": n, "run": run})
-        types = {"batch": pa.int32(), "part": pa.int32(), "n": pa.int32(), "run": pa.binary()}
-        return pa.Table.from_pylist(runs, pa.schema(types))
+            bounds = self._part_bounds(grams)
+            parts = np.flatnonzero(np.diff(bounds)).astype(np.int32)
+            keys = {"batch": np.full_like(parts, number), "part": parts, "n": np.full_like(parts, n)}
+            runs.append(pa.table(keys | transport.run_columns(grams, counts, np.unique(bounds))))
+        return pa.concat_tables(runs)
 
     def scores(self, batch: pa.Table, answers: pa.Table) -> pa.Table:
         """Score every word from the unigram up; a longer n-gram that is known takes over."""
-        words, bounds = _hashed_words(batch["text"])
+        words, bounds = _hashed_words(batch)
         rows, n_words = owners(bounds), np.diff(bounds)
         contexts = (self.n_counted - n_words * self.leaves_one_out)[rows]
         scores, backed_off = 1 / (contexts + 1), np.zeros(len(words), bool)
@@ -179,9 +170,9 @@ class _Model:
         grams, numbers, totals = np.unique(hashes, return_inverse=True, return_counts=True)
         totals *= self.leaves_one_out
         firsts = self._part_bounds(grams)
-        for part, run in zip(answers["part"].to_pylist(), answers["run"].to_pylist()):
-            slots, found = unpack_run(run)
-            totals[firsts[part] + slots] = found
+        for part, answer in zip(answers["part"].to_pylist(), answers["answer"].to_pylist()):
+            slots, elsewhere = transport.unpack_answer(answer)
+            totals[firsts[part] + slots] += elsewhere
         if not self.leaves_one_out:
             return totals[numbers]
         _, pairs, own = np.unique(rows << 32 | numbers, return_inverse=True, return_counts=True)
@@ -193,10 +184,10 @@ class _Model:
         return np.searchsorted(parts, np.arange(self.n_parts + 1, dtype=np.uint64))
 
 
-def _hashed_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _hashed_words(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     hashes, sizes = [], []
-    for some in byte_batches(texts.combine_chunks()):
-        words = Words.of(some, NOT_ALPHANUMERIC)
+    for packed in byte_batches(batch["packed"].combine_chunks()):
+        words = Words.of(transport.unpack_texts(packed), NOT_ALPHANUMERIC)
         hashes.append(words.hashes())
         sizes.append(np.diff(words.bounds))
     return np.concatenate(hashes), bounds_of(np.concatenate(sizes))
