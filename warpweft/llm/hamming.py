@@ -94,7 +94,7 @@ def _forest(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
         rows, columns = np.divmod(near, len(right))
         roots = _unite(roots, first + rows, len(left) + columns)
     links = np.stack([nodes, nodes[roots]])
-    return links[:, links[0] != links[1]]
+    return np.unique(links[:, links[0] != links[1]], axis=1)
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
