@@ -51,10 +51,9 @@ def reachable_within(links: DataFrame, sources: DataFrame, max_hops: int) -> Dat
     All sources advance together: a hop multiplies the newly reached pairs by the links.
     """
     links = materialize(links)
-    reached = sources.selectExpr("i", "i AS j", "0 AS v")
+    reached = Stored(sources.selectExpr("i", "i AS j", "0 AS v"))
     for hops in range(1, max_hops + 1):
-        reached = materialize(reached) if hops > 1 else reached
-        onward = cell_pairs(reached.where(F.col("v") == hops - 1), links)
-        found = reached.unionByName(onward.select("i", "j", F.lit(hops).alias("v")))
-        reached = found.groupBy("i", "j").agg(F.min("v").alias("v"))
-    return reached.toDF("source_i", "i", "hops")
+        onward = cell_pairs(reached.frame.where(F.col("v") == hops - 1), links)
+        found = reached.frame.unionByName(onward.select("i", "j", F.lit(hops).alias("v")))
+        reached.replace(found.groupBy("i", "j").agg(F.min("v").alias("v")))
+    return reached.frame.toDF("source_i", "i", "hops")

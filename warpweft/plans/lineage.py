@@ -7,8 +7,11 @@ the next step of a loop is planned from facts instead of from compounded estimat
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache, reduce
+from pathlib import Path
 from typing import Any
 from weakref import WeakSet
 
@@ -22,6 +25,7 @@ from warpweft.sources.folders import OwnFolder
 STEPS_PER_WRITE = 5
 
 _materialized: WeakSet[DataFrame] = WeakSet()
+_scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
 
 class NotConvergedError(RuntimeError):
@@ -34,10 +38,14 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="warpweft-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="warpweft-")).as_uri()
 
 
 def new_path(spark: SparkSession, label: str) -> str:
@@ -78,6 +86,12 @@ class Stored:
         self._measures = observation.get if measures else {}
         self.frame = spark.read.schema(frame.schema).parquet(folder.path)
 
+    def append(self, frame: DataFrame) -> None:
+        """Add rows without rewriting those that are there. The measures stay as they were."""
+        schema = self.frame.schema
+        frame.select(*schema.names).write.parquet(self._folder.path, mode="append")
+        self.frame = frame.sparkSession.read.schema(schema).parquet(self._folder.path)
+
     def __getitem__(self, measure: str) -> Any:
         return self._measures[measure]
 
@@ -93,13 +107,27 @@ class Stored:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, for use until the application ends. A second call writes nothing."""
+    """Compute a frame once; a second call writes nothing.
+
+    The table lasts until the enclosing :func:`scratch_tables` block, or else the application, ends.
+    """
     if frame not in _materialized:
-        frame = Stored(frame).frame
+        stored = Stored(frame)
+        if (scratch := _scratch.get()) is not None:
+            scratch.enter_context(stored)
+        frame = stored.frame
         _materialized.add(frame)
     return frame
 
 
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Remove what is materialized within the block at its end. A :class:`Stored` outlives it."""
+    with ExitStack() as scratch:
+        scratch.callback(_scratch.reset, _scratch.set(scratch))
+        yield
+
+
 def store_if_large(frame: DataFrame) -> DataFrame:
     """Materialize a frame that is too large to broadcast, and so will be read twice by a join."""
     return frame if is_small(frame) else materialize(frame)
