@@ -22,6 +22,7 @@ from warpweft.jobs.ingest import read_ingested
 from warpweft.plans.sizes import literal_frame
 from warpweft.sources.tables import ENTRY_SCHEMA
 from warpweft.sources.terms import UnfinishedStoreError, read_terms
+from warpweft.streaming.assembly import TextAssembly
 
 
 def as_output(entries: str) -> str:
@@ -66,6 +67,21 @@ def test_the_stages_run_alone_and_the_terms_stay_unchanged(spark, either_plan, j
     assert fingerprint(job.terms) == stored and read_terms(spark, job.terms).count() == 8
 
 
+@pytest.mark.parametrize("places", [("a.txt", "sub/b.txt"), ("2025/01/a.txt", "value=1/b.txt")])
+def test_every_command_reads_the_files_in_subfolders(spark, tmp_path, places):
+    for place, lines in zip(places, ("0,0,2", "1,0,3")):
+        write_lines(tmp_path / "m" / place, lines)
+    left, right = str(tmp_path / "m"), write_lines(tmp_path / "n" / "n.txt", "0,0,5")
+    terms, output, table, quarantine, store, report = (str(tmp_path / name) for name in "abcdef")
+    assert cli.main(["multiply", left, right, terms, output], spark) == 0
+    assert written_text(output) == as_output("0,0,10.0 1,0,15.0")
+    assert cli.main(["ingest", left, right, table, quarantine], spark) == 0
+    assert cli.main(["follow-text", left, str(tmp_path / "n"), store], spark) == 0
+    assert read_ingested(spark, table).count() == TextAssembly(spark, store).read().count() == 3
+    write_lines(tmp_path / "m" / "deep" / "er" / "c.txt", "oops")
+    assert cli.main(["check", left, report], spark) == 1
+
+
 @pytest.mark.parametrize("existing", ["terms", "output"])
 def test_an_existing_target_is_refused_before_any_work(spark, tmp_path, job, existing):
     (tmp_path / existing).mkdir()

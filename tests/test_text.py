@@ -63,7 +63,9 @@ def test_files_split_at_any_line_ending(spark):
 
 def test_values_print_with_the_fewest_digits_that_read_back(spark):
     values = np.random.default_rng(0).integers(0, 2**64, 3000, dtype=np.uint64).view(np.float64)
-    values = [2e23, 1e23, 2.0**-44, *values[np.isfinite(values)].tolist()]
+    short = np.rint(10 ** np.random.default_rng(1).uniform(0, 13.1, 30_000)) / 1e6
+    values = [2e23, 1e23, *values[np.isfinite(values)].tolist(), *short.tolist()]
+    values += [2.0**power for power in range(-50, 30)]
     frame = literal_frame(spark, [(value,) for value in values], "v double")
     for value, text in frame.select("v", format_value(F.col("v"))).collect():
         assert Decimal(text) == Decimal(repr(value))
@@ -90,6 +92,13 @@ def test_reading_a_file_a_folder_and_a_glob(spark, tmp_path):
     assert [read_matrix(spark, path).count() for path in paths] == [1, 2, 3]
 
 
+def test_a_byte_order_mark_may_begin_a_file_but_no_other_line(spark, tmp_path):
+    first = read_matrix(spark, write_lines(tmp_path / "first.txt", "\ufeff0,0,1 1,1,2"))
+    assert rows(first) == [(0, 0, 1.0), (1, 1, 2.0)]
+    with pytest.raises(PySparkException, match="bad_row_index"):
+        read_matrix(spark, write_lines(tmp_path / "second.txt", "1,1,2 \ufeff0,0,1")).collect()
+
+
 @pytest.mark.parametrize("line", ["9,9,oops", "oops,9,1", "9,oops,1"])
 def test_a_malformed_line_fails_a_product_even_if_it_matches_nothing(
     spark, either_plan, tmp_path, line

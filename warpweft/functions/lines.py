@@ -64,7 +64,10 @@ def split_lines(text: Column) -> Column:
 
 def format_value(value: Column) -> Column:
     """The shortest text that reads back as the same double: ``19.0``, ``1.0E7``, ``NaN``."""
-    return F.reflect(F.lit(_SHORTEST_DOUBLE_PRINTER), F.lit("toString"), value, F.lit(True))
+    # A cast is right for a number of few digits, and much faster than a call by reflection.
+    has_few_digits = (F.abs(value) < 1e7) & (F.rint(value * 1e6) / 1e6 == value)
+    printed = F.reflect(F.lit(_SHORTEST_DOUBLE_PRINTER), F.lit("toString"), value, F.lit(True))
+    return F.when(has_few_digits, value.cast("string")).otherwise(printed)
 
 
 def format_entry(separator: str) -> Column:

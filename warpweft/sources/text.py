@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warpweft.functions.lines import format_entry, is_well_formed, parse_lines
 from warpweft.plans.lineage import materialize
-from warpweft.plans.sizes import literal_frame
 from warpweft.sources.folders import Folder, marked_writer
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob, as ``line_text`` with the ``file_path`` of each."""
-    return with_file_path(spark.read.text(path))
+    """The lines of a file, folder or glob, as ``line_text`` with the ``file_path`` of each.
+
+    A folder is read with all folders below it. A byte-order mark at the very start of a file
+    names its encoding and is no part of the first line; anywhere else it is ordinary text.
+    """
+    return with_file_path(_text_files(spark, path))
 
 
 def with_file_path(text: DataFrame) -> DataFrame:
@@ -45,21 +46,21 @@ def read_in_file_order(spark: SparkSession, path: str, separator: str = "\t") ->
     task's running number into a global one and no entry is sorted.
     """
     split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(
+    lines = _text_files(spark, path).select(
         *(f"_metadata.{name}" for name in split),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
     entries = materialize(_strict_entries(lines, separator).drop("line_text", "reason"))
-    splits = sorted(entries.groupBy(*split).agg(F.min("serial"), F.count("*")).collect())
-    starts = accumulate((size for *_, size in splits), initial=1)
-    shifts = literal_frame(
-        spark,
-        [(file, block, start - first) for (file, block, first, _), start in zip(splits, starts)],
-        "file_path string, file_block_start long, shift long",
-    )
+    splits = entries.groupBy(*split).agg(F.max("serial").alias("last"), F.count("*").alias("size"))
+    last_position = F.sum("size").over(Window.orderBy(*split))
+    shifts = splits.select(*split, (last_position - F.col("last")).alias("shift"))
     position = F.col("serial") + F.col("shift")
-    return entries.join(shifts, split).select(position.alias("pos"), "i", "j", "v")
+    return entries.join(materialize(shifts), split).select(position.alias("pos"), "i", "j", "v")
+
+
+def _text_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True)
 
 
 def _strict_entries(lines: DataFrame, separator: str) -> DataFrame:
