@@ -22,6 +22,9 @@ _RIGHT_SIDE_BIAS = 8
 # The few partners of a key this frequent may all be missing from the sample, so it is granted one.
 _FREQUENT_IN_SAMPLE = 32
 
+# What one task should pair, and the size of two sides that cannot keep many tasks so busy.
+_PAIRS_PER_PARTITION, _BYTES_OF_FEW_PAIRS = 2**22, 2**15
+
 
 def pair_rows(
     left: DataFrame, right: DataFrame, keys: Sequence[str], together: Sequence[str] = ()
@@ -37,13 +40,31 @@ def pair_rows(
     if a group has one row per key, for then it makes no more pairs than ``right`` has rows.
     """
     keys = list(keys)
-    if is_small(right) and estimated_bytes(right) <= _RIGHT_SIDE_BIAS * estimated_bytes(left):
+    if broadcasts_right(left, right):
         return _broadcast_pairs(left, right, keys, together)
     if is_small(left):
         return _broadcast_pairs(right, left, keys, ())
     return Tiling.of(left, right, keys).join(left, right)
 
 
+def broadcasts_right(left: DataFrame, right: DataFrame) -> bool:
+    """Whether :func:`pair_rows` sends all of ``right`` to the rows of ``left``."""
+    return is_small(right) and estimated_bytes(right) <= _RIGHT_SIDE_BIAS * estimated_bytes(left)
+
+
+def partitions_for_pairs(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> int:
+    """Enough partitions, up to the shuffle width, for the pairs of ``rows`` with a small side.
+
+    The pairs are counted only where the answer could be more than the size of ``rows`` asks for.
+    """
+    least, most = partitions_for(rows), shuffle_width(rows.sparkSession)
+    if least == most or max(map(estimated_bytes, (rows, small))) < _BYTES_OF_FEW_PAIRS:
+        return least
+    partners = F.broadcast(small.groupBy(*keys).agg(F.count("*").alias("_partners")))
+    n_pairs = rows.join(partners, list(keys)).agg(F.sum("_partners")).first()[0] or 0
+    return min(max(n_pairs // _PAIRS_PER_PARTITION, least), most)
+
+
 @dataclass(frozen=True)
 class Tiling:
     """For each heavy key, a grid that cuts its pairs into tiles for different tasks.
@@ -90,7 +111,7 @@ class Tiling:
         keys, partitions = list(self.keys), shuffle_width(left.sparkSession)
         if self.grids is None:
             left, right = (side.repartition(partitions, *keys) for side in (left, right))
-            return left.join(right, keys)
+            return left.join(right.hint("merge"), keys)
 
         grids = F.broadcast(self.grids.select(*keys, "_down", "_across"))
         down, across = F.coalesce("_down", F.lit(1)), F.coalesce("_across", F.lit(1))
@@ -107,18 +128,17 @@ class Tiling:
             .repartitionById(partitions, "_task")
             for side, lines, tiles in ((left, down, grid_row), (right, across, grid_column))
         )
-        return left.join(right, [*keys, "_tile", "_task"]).drop("_tile", "_task")
+        return left.join(right.hint("merge"), [*keys, "_tile", "_task"]).drop("_tile", "_task")
 
 
 def _broadcast_pairs(
     rows: DataFrame, small: DataFrame, keys: list[str], together: Sequence[str]
 ) -> DataFrame:
     """Spread ``rows`` before they multiply: those of a heavy key may all lie in one file."""
-    partitions = partitions_for(rows)
-    if not is_small(rows):
-        rows = rows.join(F.broadcast(small), keys, "left_semi")
+    partitions = partitions_for_pairs(rows, small, keys)
+    matched = rows if is_small(rows) else rows.join(F.broadcast(small), keys, "left_semi")
     if together:
-        rows = rows.repartition(partitions, *together)
+        spread = matched.repartition(partitions, *together)
     else:
-        rows = rows.withColumn("_place", scatter(rows)).repartition(partitions, "_place")
-    return rows.join(F.broadcast(small), keys).drop("_place")
+        spread = matched.withColumn("_place", scatter(rows)).repartition(partitions, "_place")
+    return spread.join(F.broadcast(small), keys).drop("_place")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from functools import lru_cache
+
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,6 +16,13 @@ _BYTES_PER_PARTITION = 16 * 2**20
 # Part files are numbered with five digits; beyond that, name order is not partition order.
 MOST_PARTITIONS = 100_000
 
+# Ordinary Parquet grows by less than this factor when it is decoded; regular data grows far more.
+_USUAL_EXPANSION = 8
+
+# Below the first size, even the best compression hides few rows. Above the second number of
+# files, their footers are not worth reading for a broadcast.
+_BYTES_WORTH_COUNTING, _MOST_FILES_COUNTED = 2**16, 1000
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's size estimate: file sizes for a scan, and the worst case after a join."""
@@ -19,9 +30,25 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether the frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    """Whether the frame is within ``spark.sql.autoBroadcastJoinThreshold``, in memory as well.
+
+    Spark's estimate is the compressed size, and a few megabytes can hold a hundred million
+    regular entries. The rows of the files, times their width, must therefore be in proportion.
+    """
+    size, threshold = estimated_bytes(frame), _broadcast_threshold(frame)
+    if size > threshold or size < _BYTES_WORTH_COUNTING:
+        return size <= threshold
+    files = tuple(name for name in frame.inputFiles() if name.endswith(".parquet"))
+    if len(files) > _MOST_FILES_COUNTED:
+        return False
+    n_rows = _stored_rows(frame.sparkSession.sparkContext, files, size)
+    return n_rows * frame._jdf.schema().defaultSize() <= _USUAL_EXPANSION * threshold
+
+
+def for_shuffled_join(frame: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a frame that only its compressed size makes look small."""
+    looks_small = estimated_bytes(frame) <= _broadcast_threshold(frame)
+    return frame.hint("merge") if looks_small and not is_small(frame) else frame
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -49,3 +76,22 @@ def literal_frame(spark: SparkSession, rows: list[tuple], schema: StructType | s
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _broadcast_threshold(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+@lru_cache(maxsize=256)
+def _stored_rows(context: SparkContext, files: tuple[str, ...], size: int) -> int:
+    """The rows of Parquet files, by their footers. ``size`` tells rewritten files apart."""
+    apache, settings = context._jvm.org.apache, context._jsc.hadoopConfiguration()
+    to_path, to_file = apache.hadoop.fs.Path, apache.parquet.hadoop.util.HadoopInputFile.fromPath
+    to_uri, open_file = context._jvm.java.net.URI, apache.parquet.hadoop.ParquetFileReader.open
+    options = apache.parquet.HadoopReadOptions.builder(settings).build()
+
+    def rows_of(name: str) -> int:
+        with closing(open_file(to_file(to_path(to_uri(name)), settings), options)) as reader:
+            return reader.getRecordCount()
+
+    return sum(map(rows_of, files))

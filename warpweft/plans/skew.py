@@ -7,6 +7,7 @@ only decide where rows go: however wrong they are, every row is joined.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import IntegralType
 
 from warpweft.plans.sizes import (
     estimated_bytes,
+    for_shuffled_join,
     is_small,
     literal_frame,
     partitions_for,
@@ -33,6 +35,9 @@ _BYTES_TO_COUNT, _LEAST_FRACTION = 2**20, 1 / 32
 # Above this size it is cheaper for a loop to cache its rows than to broadcast them at every step.
 _BYTES_WORTH_CACHING = 2**20
 
+# The steps of a logical plan that give a repeated task its rows in the same order.
+_STEPS_OF_FIXED_ORDER = {"Relation", "LocalRelation", "Range", "Filter", "Project", "Union"}
+
 
 def key_sample(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, float]:
     """Enough of a frame's keys to show the frequent ones, and the rows that each stands for."""
@@ -57,10 +62,15 @@ def heavy_keys(loads: DataFrame) -> DataFrame | None:
 def scatter(frame: DataFrame) -> Column:
     """A hash that spreads the frame's rows evenly, and in the same way when a task is retried.
 
-    Only integer columns take part: a sum of doubles may come out with other low bits the second
-    time, and a row that changed its place would be lost or doubled. The input partition takes
-    part too, so that even identical rows do not all go to one place.
+    Stored rows are read in the same order every time, so each is known by its place, and even
+    identical rows part. After a shuffle the order may change, and only the partition and the
+    integer columns are used: a sum of doubles may come out with other low bits the second time,
+    and a row that changed its place would be lost or doubled. Store such a frame first if many
+    of its rows agree in all their integers.
     """
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    if _STEPS_OF_FIXED_ORDER.issuperset(re.findall(r"^[ :+-]*(\S+)", plan, re.MULTILINE)):
+        return F.xxhash64(F.monotonically_increasing_id())
     integers = [field.name for field in frame.schema if isinstance(field.dataType, IntegralType)]
     return F.xxhash64(*integers, F.spark_partition_id())
 
@@ -97,7 +107,8 @@ class HotKeys:
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a table that has one row, or very few, per key."""
-        return self.salt(rows).join(self.replicate(table), self.salted_keys, how).drop("_piece")
+        replicated = for_shuffled_join(self.replicate(table))
+        return self.salt(rows).join(replicated, self.salted_keys, how).drop("_piece")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
