@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from tests.support import configured, matrix, plan_of, rows
 from warpweft import multiply
 from warpweft.inputs import raw_operands
+from warpweft.operators.product import entry_pairs, multiply_in_order
 from warpweft.operators.queries import returned_goods_product, row_major_sort
-from warpweft.plans.lineage import Stored, shared_folder, step_groups
+from warpweft.plans.lineage import Stored, materialize, scratch_tables, shared_folder, step_groups
 from warpweft.plans.ordering import number_rows, top_per_group
-from warpweft.plans.pairing import Tiling, pair_rows
-from warpweft.plans.skew import HotKeys, RepeatedLookup, lookup, with_totals
+from warpweft.plans.pairing import Tiling, pair_rows, partitions_for_pairs
+from warpweft.plans.sizes import estimated_bytes, is_small
+from warpweft.plans.skew import HotKeys, RepeatedLookup, lookup, scatter, with_totals
 
 
 def busiest_task_share(frame) -> float:
@@ -58,6 +60,33 @@ def test_identical_rows_are_spread_too(spark, shuffled):
     assert pairs.count() == 4000 and busiest_task_share(pairs) < 0.5
 
 
+@pytest.mark.parametrize("value", ["1D", "double(id)"])
+def test_the_copies_of_one_coordinate_in_one_file_are_spread(spark, either_plan, value):
+    copies = spark.range(2000, numPartitions=1).selectExpr("0L AS i", "0L AS j", f"{value} AS v")
+    with Stored(copies) as stored:
+        pairs = entry_pairs(stored.frame, stored.frame)
+        assert pairs.count() == 4_000_000 and busiest_task_share(pairs) < 0.33
+
+
+def test_only_rows_that_are_read_in_a_fixed_order_are_salted_by_their_place(spark):
+    assert "monotonically" in str(scatter(skewed(spark).where("x > 5")))
+    assert "monotonically" not in str(scatter(skewed(spark).repartition("x").where("x > 5")))
+
+
+def test_many_entries_in_few_compressed_bytes_are_not_broadcast(spark):
+    ones = spark.range(2_000_000).selectExpr("id DIV 2000 AS i", "id % 2000 AS j", "1D AS v")
+    with Stored(ones) as stored, configured(spark, "spark.sql.autoBroadcastJoinThreshold", "2MB"):
+        assert estimated_bytes(stored.frame) < 2**21 and not is_small(stored.frame)
+        assert "SortMergeJoin" in plan_of(multiply(stored.frame, stored.frame))
+        assert "SortMergeJoin" in plan_of(lookup(stored.frame, stored.frame, ["i", "j"]))
+
+
+def test_small_operands_with_many_terms_get_more_tasks_than_cores(spark):
+    side = spark.range(10_000).selectExpr("id DIV 100000 AS k")
+    with configured(spark, "spark.sql.shuffle.partitions", "200"):
+        assert partitions_for_pairs(side, side, ["k"]) == 10**8 // 2**22
+
+
 def test_only_frequent_keys_are_hot(spark, shuffled):
     assert [row.k for row in HotKeys.of(skewed(spark), ["k"]).pieces.collect()] == [0]
     assert [row.k for row in HotKeys.of(skewed(spark, 5_000_000), ["k"]).pieces.collect()] == [0]
@@ -95,6 +124,22 @@ def test_numbering_cuts_through_a_hot_group(spark):
     assert busiest_task_share(numbered) < 0.4
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 3, 5000])
+def test_numbering_takes_one_shuffle_even_through_identical_rows(spark, n_rows):
+    entries = spark.range(n_rows, numPartitions=9).selectExpr("least(id, 2) AS k", "0 AS x")
+    numbered = number_rows(entries, ["k"], ["x"])
+    assert plan_of(numbered).count("- Exchange") == 1
+    assert rows(numbered) == [(n + 1, min(n, 2), 0, min(n, 2) + 1) for n in range(n_rows)]
+
+
+def test_an_ordered_product_is_not_joined_again_to_sample_it(spark, either_plan, sample_dir):
+    ordered = multiply_in_order(*raw_operands(spark, sample_dir))
+    _, sampled = plan_of(ordered).split("rangepartitioning")
+    assert "Join" not in sampled.split("Exchange")[0]
+    cells = [(i, j) for i, j, _ in ordered.collect()]
+    assert cells == rows(multiply(*raw_operands(spark, sample_dir)).drop("v"))
+
+
 def test_row_major_files_hold_the_entries_in_order(spark, sample_dir):
     files = sorted(row_major_sort(spark, sample_dir).inputFiles())
     positions = [pos for name in files for pos in pq.read_table(name)["pos"].to_pylist()]
@@ -145,6 +190,14 @@ def test_a_stored_frame_lies_in_the_shared_folder_until_it_is_replaced(spark):
     assert not any(map(Path.exists, files(stored)))
 
 
+def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
+    with scratch_tables():
+        passing = materialize(spark.range(5))
+        lasting = Stored(passing).frame
+    assert not any(Path(urlparse(name).path).exists() for name in passing.inputFiles())
+    assert lasting.count() == materialize(spark.range(5)).count() == 5
+
+
 def test_a_retried_task_is_stored_and_measured_once(spark):
     def fail_at_first(batches):
         yield from batches
@@ -156,14 +209,21 @@ def test_a_retried_task_is_stored_and_measured_once(spark):
         assert stored["n"] == stored.frame.count() == 100
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)
     assert shared_folder(named) == "/shared"
 
 
+def test_a_local_session_gets_a_folder_and_is_itself_left_unchanged():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(local) == shared_folder(local) and local.conf == {}
+
+
 def test_step_groups_cover_every_step_once():
     assert [list(group) for group in step_groups(7, size=3)] == [[1, 2, 3], [4, 5, 6], [7]]
     assert step_groups(0) == []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -53,6 +55,20 @@ def test_terms_are_counted_and_sum_to_the_product(spark):
     assert rows(sum_cells(product_terms(left, right))) == rows(expected)
 
 
+@pytest.mark.parametrize(("single", "repeated"), [(1e300, 1e8), (1e8, 1e300), (1e-8, 1.7e308)])
+def test_repeats_near_overflow_cancel_under_either_plan(spark, either_plan, single, repeated):
+    right = matrix(spark, [(0, 0, sign * repeated) for sign in (1, -1, 1, -1)]).coalesce(1)
+    assert rows(multiply(matrix(spark, [(0, 0, single)]), right)) == [(0, 0, 0.0)]
+
+
+def test_merged_repeats_give_what_their_terms_give_for_every_special_value(spark):
+    values = [0.0, 1.0, -0.5, 2.0**900, -(2.0**899), np.inf, -np.inf, np.nan]
+    pairs = list(combinations_with_replacement(values, 2))
+    left = matrix(spark, [(i, 0, v) for i, v in enumerate(values)])
+    right = matrix(spark, [(0, j, v) for j, pair in enumerate(pairs) for v in pair])
+    assert repr(rows(multiply(left, right))) == repr(rows(sum_cells(product_terms(left, right))))
+
+
 def test_copies_on_both_sides_are_not_paired_one_by_one(spark, either_plan):
     copies = spark.range(1, 200_001).selectExpr("least(id, 0) i", "least(id, 0) j", "0.5D v")
     assert rows(multiply_counting(copies, copies)) == [(0, 0, 1e10, 4 * 10**10)]

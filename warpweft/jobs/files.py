@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from warpweft.operators.entries import sum_cells
-from warpweft.operators.product import multiply, product_terms
+from warpweft.operators.product import multiply_in_order, product_terms
 from warpweft.plans.lineage import Stored
 from warpweft.plans.ordering import sort_for_files
 from warpweft.sources.folders import Folder
@@ -52,7 +52,7 @@ def multiply_files(
         return
     if terms_path is None:
         with _checked_operands(spark, left, right) as operands:
-            _write_result(multiply(*operands), output_path, resume)
+            _write_result(multiply_in_order(*operands), output_path, resume)
     else:
         store_terms(spark, left, right, terms_path, resume)
         sum_terms(spark, terms_path, output_path, resume)
@@ -80,7 +80,8 @@ def sum_terms(spark: SparkSession, terms_path: str, output_path: str, resume: bo
     """The second stage: sum completely stored terms per cell and write the ordered result."""
     _check_targets(spark, [terms_path], [output_path], resume)
     if not Folder(spark, output_path).is_finished():
-        _write_result(sum_cells(read_terms(spark, terms_path)), output_path, resume)
+        cells = sum_cells(read_terms(spark, terms_path))
+        _write_result(sort_for_files(cells, ["i", "j"]), output_path, resume)
 
 
 def multiply_file_chain(
@@ -136,7 +137,7 @@ def _checked_operands(
         yield stored_left.frame, stored_right.frame
 
 
-def _write_result(cells: DataFrame, output_path: str, resume: bool) -> None:
+def _write_result(ordered: DataFrame, output_path: str, resume: bool) -> None:
     if resume:
-        Folder(cells.sparkSession, output_path).set_aside()
-    write_matrix(sort_for_files(cells, ["i", "j"]), output_path, RESULT_SEPARATOR)
+        Folder(ordered.sparkSession, output_path).set_aside()
+    write_matrix(ordered, output_path, RESULT_SEPARATOR)

@@ -53,7 +53,7 @@ def add_blocks(first: DataFrame, second: DataFrame, width: int) -> DataFrame:
 
 def times_vector(entries: DataFrame, vector: DataFrame) -> DataFrame:
     """A matrix times a vector, both of raw entries. A row that meets no element is absent."""
-    elements = merge_repeats(vector, ["i"]).selectExpr("i AS j", "v AS x", "copies")
+    elements = merge_repeats(vector, ["i"]).withColumnsRenamed({"i": "j", "v": "x"})
     terms = lookup(entries, elements, ["j"])
     return terms.groupBy("i").agg(F.sum(merged_term("v", "x")).alias("v"))
 

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from warpweft.operators.alignment import LEFT_TAG, tag_operands
 from warpweft.operators.entries import transpose
 from warpweft.plans.lineage import materialize
-from warpweft.plans.pairing import Tiling, pair_rows
+from warpweft.plans.ordering import sort_for_files
+from warpweft.plans.pairing import Tiling, broadcasts_right, pair_rows, partitions_for_pairs
 from warpweft.plans.sizes import is_small
 from warpweft.plans.skew import HotKeys
 
-# However many values below this size are added, their sum stays far from overflow.
-_SAFE_TO_ADD = 1e100
+# However many values below this size are added, their sum stays far from overflow. Larger ones
+# are added in units of a power of two, which changes none of their digits.
+_SAFE_TO_ADD, _HUGE_UNIT = 1e100, 2.0**200
 
 # From this many entries on both sides, an index makes far more terms than it has entries.
 _LONG_SIDE = 256
@@ -92,6 +94,20 @@ def multiply_counting(left: DataFrame, right: DataFrame, by: Sequence[str] = ())
     )
 
 
+def multiply_in_order(left: DataFrame, right: DataFrame) -> DataFrame:
+    """:func:`multiply` for stored operands, ordered by row and column across its partitions.
+
+    A sort samples its input first, and so repeats all work since the last shuffle. Between small
+    operands that would be the join, so there the left rows are cut into ranges before it.
+    """
+    rows, merged = key_by_column(left), key_by_row(merge_repeats(right, ["i", "j"]))
+    if not (is_small(rows) and broadcasts_right(rows, merged)):
+        return sort_for_files(multiply(left, right), ["i", "j"])
+    ranges = rows.repartitionByRange(partitions_for_pairs(rows, merged, ["k"]), "i")
+    cells = ranges.join(F.broadcast(merged), "k").groupBy("i", "j")
+    return cells.agg(F.sum(merged_term("mv", "nv")).alias("v")).sortWithinPartitions("i", "j")
+
+
 def multiply_cells(left: DataFrame, right: DataFrame) -> DataFrame:
     """The product of two matrices of cells, which have no repeats to merge."""
     return cell_pairs(left, right).groupBy("i", "j").agg(F.sum(term()).alias("v"))
@@ -110,28 +126,33 @@ def multiply_for_rows(left: DataFrame, right: DataFrame) -> tuple[DataFrame, Hot
 
 
 def merge_repeats(entries: DataFrame, coordinate: Sequence[str]) -> DataFrame:
-    """Merge the entries of a coordinate into a few rows, counted in ``repeats``.
+    """Merge the entries of a coordinate into one row, counted in ``repeats``.
 
-    Without this, a coordinate repeated on both sides makes a quadratic number of terms. Only
-    values of one sign are added, for ``(1 - 0.5) × ∞`` is infinite while ``∞ - 0.5 × ∞`` is NaN.
-    Huge values are counted instead of added, so that no sum overflows ahead of a small factor.
-    Multiply the result with :func:`merged_term`.
+    Without this, a coordinate repeated on both sides makes a quadratic number of terms. A sum
+    alone would not do: ``(1 - 0.5) × ∞`` is infinite while ``∞ - 0.5 × ∞`` is NaN, and huge
+    values could overflow ahead of a small factor. Multiply the result with :func:`merged_term`.
     """
-    value = F.col("v")
-    kind = F.when(F.abs(value) < _SAFE_TO_ADD, F.signum(value)).otherwise(value).alias("_kind")
-    merged = entries.groupBy(*coordinate, kind).agg(F.sum("v").alias("v"), F.count("*").alias("n"))
-    is_added = F.abs("_kind") <= 1
-    return merged.select(
-        *coordinate,
-        F.when(is_added, value).otherwise(F.col("_kind")).alias("v"),
-        F.when(is_added, 1).otherwise(F.col("n")).alias("copies"),
-        F.col("n").alias("repeats"),
+    is_safe = f"abs(v) < {_SAFE_TO_ADD}D"
+    return entries.groupBy(*coordinate).agg(
+        F.expr(f"sum(if({is_safe}, v, 0)) AS v"),
+        F.expr(f"sum(if({is_safe}, 0, v / {_HUGE_UNIT}D)) AS huge"),
+        F.expr("min(v) AS lowest"),
+        F.expr("max(v) AS highest"),
+        F.expr("bool_or(v = 0) AS has_zero"),
+        F.expr("count(*) AS repeats"),
     )
 
 
 def merged_term(plain: str, merged: str) -> Column:
-    """All terms between an entry's value and a row of :func:`merge_repeats`, added up."""
-    return F.col(plain) * F.col(merged) * F.col("copies")
+    """All terms between an entry's value and a row of :func:`merge_repeats`, added up.
+
+    If the terms of the lowest and the highest value are finite, all are. If not, those two and
+    a stored zero decide the sum, as they would among the unmerged terms.
+    """
+    return F.expr(f"""if(
+        greatest(abs({plain} * lowest), abs({plain} * highest)) < double('Infinity'),
+        {plain} * {merged} + {plain} * huge * {_HUGE_UNIT}D,
+        {plain} * lowest + {plain} * highest + if(has_zero, {plain} * 0, 0))""")
 
 
 def shared_index_counts(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from warpweft.plans.lineage import materialize
+from warpweft.plans.lineage import Stored
 from warpweft.plans.sizes import literal_frame, partitions_for
 
+# Rows that are sampled to find the bounds of ranges, as many as Spark's own sort takes.
+_SAMPLES_PER_RANGE, _MOST_SAMPLES = 100, 1_000_000
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
@@ -32,48 +35,65 @@ def number_rows(rows: DataFrame, group: Sequence[str], within: Sequence[str]) ->
     """Sort by ``group`` and then ``within``, and number all rows from 1 in ``pos``.
 
     ``group_start`` is the ``pos`` of the group's first row. The rows are cut into ranges of
-    equal size, straight through large groups and runs of equal rows, and each range is numbered
-    by itself. The partitions of the result are in order, ready to be written.
+    equal size, straight through large groups and runs of equal rows. The ranges are counted
+    where the rows lie, so one shuffle both sorts and numbers them. The partitions of the result
+    are in order, ready to be written.
     """
-    order = [*group, *within]
-    n_ranges = partitions_for(rows)
-    # Range bounds come from a sample, so the ranges are stored before they are counted.
-    ranged = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(n_ranges, *order, "_origin")
-        .select(*rows.columns, F.spark_partition_id().alias("_range"))
-    )
+    order, n_ranges = [*group, *within], partitions_for(rows)
+    # The count and the shuffle must agree on each row's range, so what parts equal rows is stored.
+    stored = Stored(rows.withColumn("_origin", F.spark_partition_id()), n=F.count("*"))
+    ranged = _in_ranges(stored.frame, stored["n"], group, [*order, "_origin"], n_ranges)
     in_range = Window.partitionBy("_range")
-    carried = F.when(F.col("_start") == 1, F.col("_carried")).otherwise(0)
     return (
         ranged.repartitionById(n_ranges, "_range")
         .withColumn("_place", F.row_number().over(in_range.orderBy(*order)))
         .withColumn("_start", F.rank().over(in_range.orderBy(*group)))
-        .join(F.broadcast(_range_offsets(ranged, group)), "_range")
+        .join(F.broadcast(_range_offsets(ranged)), "_range", "left")
         .sortWithinPartitions("_place")
         .select(
-            (F.col("_before") + F.col("_place")).alias("pos"),
+            F.expr("_before + _place AS pos"),
             *rows.columns,
-            (F.col("_before") + F.col("_start") - carried).alias("group_start"),
+            F.expr("_before + _start - if(_began_earlier, _carried, 0) AS group_start"),
         )
     )
 
 
-def _range_offsets(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row per range: the rows before it, and how many of them share its first group."""
-    summaries = (
-        ranged.groupBy("_range", *group)
-        .agg(F.count("*").alias("n"))
-        .select("_range", F.struct(*group).alias("key"), "n")
-        .groupBy("_range")
-        .agg(F.sum("n"), F.min("key"), F.max("key"), F.max_by("n", "key"))
-        .collect()
+def _in_ranges(
+    rows: DataFrame, n_rows: int, group: Sequence[str], order: Sequence[str], n_ranges: int
+) -> DataFrame:
+    """Add each row's ``_range``, and whether its group touches the range's lower or upper bound."""
+    n_samples = min(_SAMPLES_PER_RANGE * n_ranges, _MOST_SAMPLES)
+    sample = rows.sample(min(n_samples / max(n_rows, 1), 1.0), seed=0)
+    every = -(-min(n_samples, n_rows + 1) // n_ranges)
+    in_order = F.sort_array(F.collect_list(F.struct(*order)))
+    spaced = F.filter(in_order, lambda _, place: (place + 1) % every == 0)
+    found = sample.agg(F.slice(spaced, 1, n_ranges - 1).alias("bounds"))
+    bounds = rows.sparkSession.createDataFrame(found.toArrow(), found.schema).scalar()
+
+    # A binary search for the number of bounds below the row.
+    ranged, number = rows.withColumn("_range", F.lit(0)), F.col("_range")
+    for power in reversed(range((n_ranges - 1).bit_length())):
+        is_above = F.get(bounds, number + 2**power - 1) < F.struct(*order)
+        ranged = ranged.withColumn("_range", number + F.when(is_above, 2**power).otherwise(0))
+
+    def shares_group(bound: Column) -> Column:
+        same = F.struct(*(bound[name].alias(name) for name in group)) == F.struct(*group)
+        return bound.isNotNull() & same
+
+    return ranged.withColumns(
+        {
+            "_began_earlier": shares_group(F.get(bounds, number - 1)),
+            "_may_go_on": shares_group(F.get(bounds, number)),
+        }
     )
-    offsets, before, open_group, open_rows = [], 0, None, 0
-    for number, size, first_group, last_group, last_rows in sorted(summaries):
-        carried = open_rows if first_group == open_group else 0
+
+
+def _range_offsets(ranged: DataFrame) -> DataFrame:
+    """One row per range: the rows before it, and how many of them are of the last group there."""
+    counts = F.count("*"), F.count_if("_began_earlier"), F.count_if("_may_go_on")
+    offsets, before, carried = [], 0, 0
+    for number, size, continued, last in sorted(ranged.groupBy("_range").agg(*counts).collect()):
         offsets.append((number, before, carried))
         before += size
-        open_rows = last_rows + (carried if first_group == last_group else 0)
-        open_group = last_group
+        carried = last + (carried if continued == size else 0)
     return literal_frame(ranged.sparkSession, offsets, "_range int, _before long, _carried long")
