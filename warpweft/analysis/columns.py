@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from warpweft.functions.numbers import billionths
-from warpweft.operators.entries import mirror, transpose
+from warpweft.operators.entries import mirror, rescale, transpose
 from warpweft.operators.gram import column_pairs, sparse_gram
 from warpweft.operators.product import multiply_cells
-from warpweft.plans.lineage import materialize
+from warpweft.plans.lineage import materialize, store_if_large
 from warpweft.plans.ordering import top_per_group
 from warpweft.plans.skew import lookup, lookup_ends, with_totals
 
@@ -23,7 +23,7 @@ def cosine_neighbours(cells: DataFrame, count: int) -> DataFrame:
 
     A row that would make more pairs than all others together is not paired with itself.
     """
-    cells = materialize(cells.where("v <> 0"))
+    cells = materialize(rescale(store_if_large(cells.where("v <> 0")), "j"))
     by_column = cells.groupBy(F.col("j").alias("i"))
     norms = materialize(by_column.agg(F.expr("sqrt(sum(v * v))").alias("norm")))
     longest, is_dominant = _longest_row(cells)

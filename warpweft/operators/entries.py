@@ -87,6 +87,16 @@ def indices(entries: DataFrame) -> DataFrame:
     return mirror(entries).select("i").distinct()
 
 
+def rescale(cells: DataFrame, index: str) -> DataFrame:
+    """Divide the non-zero cells of each row ``i`` or column ``j`` so that the largest is about 1.
+
+    Its squares then neither overflow nor vanish. The divisor is a power of two, so no digit
+    changes, and terms that cancelled exactly still do.
+    """
+    peaked = with_totals(cells, [index], peak=F.max(F.abs("v")))
+    return peaked.selectExpr("i", "j", "v / pow(2, least(round(log2(peak)), 1023)) AS v")
+
+
 def normalise_rows(cells: DataFrame) -> DataFrame:
     """Divide positive cells by the total of their row."""
     totalled = with_totals(cells, ["i"], total=F.sum("v"))
