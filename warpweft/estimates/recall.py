@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,17 @@ class RecallAudit:
 
     def recall(self, found: DataFrame) -> float:
         """The share of those partners that ``found`` has, counting any partner as good."""
+        return self._hits(found).count() / self._possible if self._possible else 1.0
+
+    def assured_recall(self, found: DataFrame) -> float:
+        """A recall that the rows outside the audit reach too, at 99% confidence."""
         if not self._possible:
             return 1.0
-        audited = found.join(F.broadcast(self._bars), "i")
-        return audited.where("v >= bar - 1e-10 * abs(bar)").count() / self._possible
+        per_row = self._bars.join(self._hits(found).groupBy("i").count(), "i", "left")
+        hits, partners = np.array(per_row.select("count", "partners").fillna(0).collect()).T
+        recall = hits.sum() / self._possible
+        standard_error = np.linalg.norm(hits - recall * partners) / self._possible
+        return recall - NormalDist().inv_cdf(0.99) * standard_error
+
+    def _hits(self, found: DataFrame) -> DataFrame:
+        return found.join(F.broadcast(self._bars), "i").where("v >= bar - 1e-10 * abs(bar)")

@@ -6,52 +6,64 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from warpweft.estimates.recall import RecallAudit, pick_rows
-from warpweft.operators.entries import transpose
+from warpweft.operators.entries import rescale, sum_cells, transpose
 from warpweft.operators.masked import multiply_at
 from warpweft.operators.product import cell_pairs, term
-from warpweft.plans.lineage import NotConvergedError, Stored, materialize, store_if_large
+from warpweft.plans.lineage import Stored, materialize, scratch_tables, store_if_large, union_all
 from warpweft.plans.ordering import top_per_group
-from warpweft.plans.sizes import partitions_for
+from warpweft.plans.sizes import literal_frame, partitions_for
 from warpweft.plans.skew import HotKeys, lookup, with_totals
+from warpweft.sources.tables import ENTRY_SCHEMA
 
-_AUDIT_ROWS = 64
+_AUDIT_ROWS = 128
 
-# Cells of a row that are compared inside the join; a longer row is scored again afterwards.
-_CELLS_COMPARED = 16
+# Two rows of up to this many cells travel whole and are multiplied where they meet.
+_SHORT_ROW = 16
 
 # A cosine below this may be the floating-point residue of an inner product that is zero.
 _LEAST_COSINE = 1e-12
 
 
-def similar_rows(
-    cells: DataFrame, count: int, recall: float = 0.85, max_depth: int = 1000, seed: int = 0
-) -> DataFrame:
-    """For each row ``i``, up to ``count`` others of high positive ``cosine``, which is exact.
+def similar_rows(cells: DataFrame, count: int, recall: float = 0.8, seed: int = 0) -> DataFrame:
+    """For each row ``i``, up to ``count`` others of high positive ``cosine`` over whole rows.
 
     Pairing all rows of a hot column is quadratic. But the rows that gain most from sharing a
     column are those that put the most of their length into it, so a row meets only the leaders
-    of each of its columns. How many is not fixed: the depth doubles until an exact audit of a few
-    rows against the whole matrix shows the ``recall``.
+    of each of its columns. Their number doubles until an exact audit of some rows against the
+    whole matrix shows the ``recall`` with confidence. Each doubling scores only the new pairs.
+    The depth has no limit, and in the end the search is exact.
     """
-    non_zero = store_if_large(cells.where("v <> 0"))
-    totalled = with_totals(non_zero, ["i"], squares=F.expr("sum(v * v)"))
-    unit = materialize(totalled.where("squares > 0").selectExpr("i", "j", "v / sqrt(squares) AS v"))
-
-    depth = 2 * count + 2
-    found = Stored(_search(unit, count, depth))
-    audit = RecallAudit(_exact_neighbours(unit, found.frame, count, seed))
-    while audit.recall(found.frame) < recall:
-        depth *= 2
-        if depth > max_depth:
-            raise NotConvergedError(f"a depth of {max_depth} did not reach a recall of {recall}")
-        found.replace(_search(unit, count, depth))
-    return found.frame.selectExpr("i", "j AS neighbour", "v AS cosine")
+    scaled = store_if_large(rescale(store_if_large(cells.where("v <> 0")), "i"))
+    totalled = with_totals(scaled, ["i"], squares=F.expr("sum(v * v)"), n=F.count("*"))
+    nothing = literal_frame(cells.sparkSession, [], ENTRY_SCHEMA)
+    found = Stored(nothing)
+    with (
+        Stored(totalled.selectExpr("i", "j", "v / sqrt(squares) AS v", "n")) as counted,
+        Stored(_bucket_members(counted.frame), n=F.count("*")) as members,
+        Stored(nothing) as overlaps,
+        Stored(nothing) as long_cosines,
+    ):
+        unit, audit = counted.frame.drop("n"), None
+        hot = HotKeys.of(members.frame, ["bucket"])
+        places = range(1, 2 * count + 3)
+        while True:
+            with scratch_tables():
+                short, long = _meet_leaders(members.frame, hot, places)
+                overlaps.replace(sum_cells(overlaps.frame.unionByName(long)))
+                likely = top_per_group(overlaps.frame, ["i"], [F.desc("v"), "j"], places[-1] // 2)
+                unscored = materialize(likely.join(long_cosines.frame, ["i", "j"], "left_anti"))
+                long_cosines.append(multiply_at(unscored, unit, transpose(unit)))
+                found.replace(_best(union_all([found.frame, short, long_cosines.frame]), count))
+                audit = audit or RecallAudit(_exact_neighbours(unit, found.frame, count, seed))
+            if places[-1] >= 2 * members["n"] or audit.assured_recall(found.frame) >= recall:
+                return found.frame.selectExpr("i", "j AS neighbour", "v AS cosine")
+            places = range(places.stop, 2 * places[-1] + 1)
 
 
 def _exact_neighbours(unit: DataFrame, found: DataFrame, count: int, seed: int) -> DataFrame:
     """The true neighbours of a few rows. What they were ``found`` to have sets a floor for them."""
-    rows = Stored(unit.select("i").distinct(), n=F.count("*"))
-    audited = materialize(pick_rows(rows.frame, rows["n"], _AUDIT_ROWS, seed))
+    with Stored(unit.select("i").distinct(), n=F.count("*")) as rows:
+        audited = materialize(pick_rows(rows.frame, rows["n"], _AUDIT_ROWS, seed))
     floor = F.when(F.count("*") == count, F.min("v") - _LEAST_COSINE).alias("floor")
     floors = found.join(F.broadcast(audited), "i").groupBy("i").agg(floor)
     probes = unit.join(F.broadcast(audited), "i").join(F.broadcast(floors), "i", "left")
@@ -63,60 +75,64 @@ def _exact_neighbours(unit: DataFrame, found: DataFrame, count: int, seed: int)
     return _best(transpose(cosines.where("i <> j AND v >= coalesce(floor, 0)")), count)
 
 
-def _search(unit: DataFrame, count: int, depth: int) -> DataFrame:
-    """Shortlist each row's best leaders, and complete the scores that came from partial rows."""
-    # A pair that meets in several buckets has the same score each time, and so one dense rank.
-    standing = F.dense_rank().over(Window.partitionBy("i").orderBy(F.desc("v"), "j"))
-    ranked = _scores_against_leaders(unit, depth).withColumn("standing", standing)
-    shortlist = materialize(ranked.where(F.col("standing") <= depth // 2).distinct())
-    rescored = multiply_at(materialize(shortlist.where("NOT is_exact")), unit, transpose(unit))
-    exact = shortlist.where("is_exact").select("i", "j", "v")
-    return _best(exact.unionByName(rescored.drop("n_terms")), count)
-
-
-def _scores_against_leaders(unit: DataFrame, depth: int) -> DataFrame:
-    """Each row against the ``depth`` leaders of each of its buckets, by their largest cells."""
-    head_size = max(depth, _CELLS_COMPARED)
-    members = _bucket_members(materialize(_row_heads(unit, head_size)))
-    leaders = top_per_group(members, ["bucket"], [F.desc("strength"), "i"], depth).selectExpr(
-        "bucket", "i AS j", "map_from_arrays(js, vs) AS theirs"
-    )
-    hot = HotKeys.of(members, ["bucket"])
-    seekers = hot.salt(members).repartition(partitions_for(unit), *hot.salted_keys)
-    # Spark's size estimate ignores that rows were exploded into buckets, and would broadcast.
-    pairs = seekers.join(hot.replicate(leaders).hint("merge"), hot.salted_keys).where("i <> j")
-    inner_product = " + ".join(
-        f"coalesce(get(vs, {place}) * try_element_at(theirs, get(js, {place})), 0)"
-        for place in range(_CELLS_COMPARED)
-    )
-    both_whole = f"size(js) < {_CELLS_COMPARED} AND size(theirs) < {head_size}"
-    return pairs.selectExpr("i", "j", f"{inner_product} AS v", f"{both_whole} AS is_exact")
-
+def _bucket_members(unit: DataFrame) -> DataFrame:
+    """Each row once per ``bucket`` that it is in, with the share of its length that lies there.
 
-def _row_heads(unit: DataFrame, size: int) -> DataFrame:
-    """Each row's ``size`` largest cells as ``js`` and ``vs``, those of common columns first."""
+    There is a bucket for each column and sign. A short row carries its cells as ``js`` and ``vs``.
+    It is also in a bucket for its two commonest columns and the direction it takes in their
+    plane, since the leaders of a single hot column have nothing else in them and are poor
+    partners for a row that mixes two.
+    """
+    in_column = "struct(xxhash64(j, v > 0) AS bucket, abs(v) AS strength)"
+    in_plane = """if(size(js) < 2, array(), array(struct(
+        xxhash64(js[0], js[1], floor(atan2(vs[0], vs[1]) * 16 / pi())) AS bucket,
+        hypot(vs[0], vs[1]) AS strength)))"""
+    is_short = F.col("n") <= _SHORT_ROW
     frequencies = unit.groupBy("j").agg(F.count("*").alias("frequency"))
-    rated = lookup(unit, frequencies, ["j"])
-    largest = top_per_group(rated, ["i"], [F.abs("v").desc(), "j"], size)
-    head = F.sort_array(F.collect_list(F.struct("frequency", "j", "v")), asc=False)
-    return largest.groupBy("i").agg(head.alias("head")).selectExpr("i", "head.j js", "head.v vs")
+    commonest_first = F.sort_array(F.collect_list(F.struct("frequency", "j", "v")), asc=False)
+    short = (
+        lookup(unit.where(is_short), frequencies, ["j"])
+        .groupBy("i")
+        .agg(commonest_first["j"].alias("js"), commonest_first["v"].alias("vs"))
+        .selectExpr("*", f"inline(concat(zip_with(js, vs, (j, v) -> {in_column}), {in_plane}))")
+    )
+    long = unit.where(~is_short).selectExpr("i", f"inline(array({in_column}))")
+    return short.unionByName(long, allowMissingColumns=True)
 
 
-def _bucket_members(heads: DataFrame) -> DataFrame:
-    """Each row once per ``bucket`` that it is in, with the share of its length that lies there.
+def _meet_leaders(members: DataFrame, hot: HotKeys, places: range) -> tuple[DataFrame, DataFrame]:
+    """Each row against the leaders at ``places`` of each of its buckets.
 
-    There is a bucket for each column and sign. A row is also in one for its two commonest columns
-    and the direction it takes in their plane, since the leaders of a single hot column have
-    nothing else in them and are poor partners for a row that mixes two.
+    Two short rows give their cosine. Any other pair gives its term in that bucket's column.
     """
-    by_column = """zip_with(js, vs, (j, v) -> struct(
-        xxhash64(j, v > 0) AS bucket, abs(v) AS strength))"""
-    by_plane = """if(size(js) < 2, array(), array(struct(
-        xxhash64(js[0], js[1], floor(atan2(vs[0], vs[1]) * 16 / pi())) AS bucket,
-        hypot(vs[0], vs[1]) AS strength)))"""
-    return heads.selectExpr("*", f"inline(concat({by_column}, {by_plane}))")
+    ranked = top_per_group(members, ["bucket"], [F.desc("strength"), "i"], places[-1])
+    leaders = materialize(
+        ranked.where(F.col("place") >= places[0]).selectExpr(
+            "bucket", "i AS j", "strength AS lead", "map_from_arrays(js, vs) AS theirs"
+        )
+    )
+
+    def pairs(seekers: DataFrame, sought: DataFrame) -> DataFrame:
+        spread = hot.salt(seekers).repartition(partitions_for(members), *hot.salted_keys)
+        return spread.join(hot.replicate(sought).hint("merge"), hot.salted_keys).where("i <> j")
+
+    inner_product = " + ".join(
+        f"coalesce(get(vs, {place}) * try_element_at(theirs, get(js, {place})), 0)"
+        for place in range(_SHORT_ROW)
+    )
+    short = pairs(members.where("js IS NOT NULL"), leaders.where("theirs IS NOT NULL"))
+    long = pairs(
+        members.selectExpr("bucket", "i", "strength", "js IS NULL AS is_long"),
+        leaders.selectExpr("bucket", "j", "lead", "theirs IS NULL AS leads_long"),
+    )
+    return (
+        short.selectExpr("i", "j", f"{inner_product} AS v"),
+        long.where("is_long OR leads_long").selectExpr("i", "j", "strength * lead AS v"),
+    )
 
 
 def _best(cosines: DataFrame, count: int) -> DataFrame:
-    positive = cosines.where(F.col("v") > _LEAST_COSINE)
-    return top_per_group(positive, ["i"], [F.desc("v"), "j"], count)
+    """A pair that meets in several buckets has the same cosine each time, and so one dense rank."""
+    standing = F.dense_rank().over(Window.partitionBy("i").orderBy(F.desc("v"), "j"))
+    ranked = cosines.where(F.col("v") > _LEAST_COSINE).withColumn("standing", standing)
+    return ranked.where(F.col("standing") <= count).select("i", "j", "v").distinct()
