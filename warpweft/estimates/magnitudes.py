@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.operators.product import multiply_cells
-from warpweft.plans.lineage import Stored, materialize
-from warpweft.plans.sizes import literal_frame
+from warpweft.plans.lineage import Stored, materialize, scratch_tables, store_if_large
 from warpweft.plans.skew import lookup
 
-# Cells are classed by size in eighths of an octave, down to 2**-64 of the largest, and each class
-# is dealt into slots so that a mass of equal cells can be dropped in part: 16,416 bins at most.
-_CLASSES_PER_OCTAVE, _OCTAVES, _SLOTS = 8, 64, 32
+# Values are classed by size in eighths of an octave, down to 2**-64 of the largest. The class at
+# which the dropping ends is dealt into slots, so that a mass of equal cells can go in part.
+_CLASSES_PER_OCTAVE, _OCTAVES, _SLOTS = 8, 64, 1024
+
+# The share of the allowed squared error that may be spent on rows which are never multiplied, and
+# a first guess at how far the squared bounds of rows exceed their squared norms.
+_SHARE_FOR_ROWS, _USUAL_OVERESTIMATE = 0.25, 4
 
 
 def magnitude_quantiles(
@@ -54,24 +59,75 @@ def heaviest_cells(left: DataFrame, right: DataFrame, count: int) -> DataFrame:
     return heaviest_of(bounds.where(F.col("bound") >= floor))
 
 
-def sparsify(cells: DataFrame, relative_error: float) -> DataFrame:
-    """The largest cells, dropping as many as ``relative_error`` in the Frobenius norm allows.
+def sparse_product(left: DataFrame, right: DataFrame, relative_error: float) -> DataFrame:
+    """The largest cells of a product of cells, within ``relative_error`` in the Frobenius norm.
 
-    A histogram of the squared values decides what goes, so the bound is certain and the cells are
-    never sorted. Kept cells are unchanged.
+    Rows too light to matter are left out before multiplying, and the rest of the allowance goes
+    to the smallest cells of the others. Histograms of squared values decide both, so the bound is
+    certain and nothing is sorted. Kept cells are exact.
     """
-    stored = Stored(cells.where("v <> 0"), peak=F.max(F.abs("v")))
-    share = F.abs("v") / (stored["peak"] or 1.0)
-    octaves = F.greatest(F.log2(share), F.lit(-_OCTAVES))
+    with scratch_tables():
+        cells, classes, skipped = _multiply_heavy_rows(left, right, relative_error)
+    allowance = relative_error**2 * classes.total - (skipped / classes.unit) ** 2
+    boundary, spent = classes.first_beyond(allowance)
+
     slot = F.pmod(F.xxhash64("i", "j"), F.lit(_SLOTS))
-    binned = stored.frame.withColumn("bin", F.floor(octaves * _CLASSES_PER_OCTAVE) * _SLOTS + slot)
-    energies = sorted(binned.groupBy("bin").agg(F.sum(share * share)).collect())
+    slots = cells.where(classes.number == boundary).groupBy(slot).agg(classes.energy).collect()
+    first_slot, _ = _first_beyond(sorted(slots), allowance - spent)
+    return cells.where(classes.number * _SLOTS + slot >= boundary * _SLOTS + first_slot)
+
 
-    allowance = relative_error**2 * sum(energy for _, energy in energies)
-    dropped = []
+def _multiply_heavy_rows(
+    left: DataFrame, right: DataFrame, relative_error: float
+) -> tuple[DataFrame, _SizeClasses, float]:
+    """The non-zero cells of most rows, their classes, and a bound on the norm of the other rows.
+
+    Row ``i`` has a norm of at most ``Σ |M[i, k]| × ‖N[k, :]‖``. If the first guess leaves out too
+    much for the norm that is found, more rows are multiplied, which can only raise that norm.
+    """
+    left, right = materialize(left), materialize(right)
+    # Where squares would overflow or vanish, a looser bound stands in for the norm.
+    norm = """if(max(abs(v)) BETWEEN 1e-140 AND 1e140,
+        sqrt(sum(v * v)), max(abs(v)) * sqrt(count(*))) AS norm"""
+    norms = right.groupBy(F.col("i").alias("j")).agg(F.expr(norm))
+    bound = F.least(F.expr("sum(abs(v) * norm)"), F.lit(sys.float_info.max)).alias("v")
+    bounds = materialize(lookup(left, norms, ["j"]).groupBy("i").agg(bound))
+    rows, share = _SizeClasses(bounds), _SHARE_FOR_ROWS * relative_error**2
+
+    def product_of(chosen: Column) -> DataFrame:
+        their_cells = lookup(left, bounds.where(chosen).select("i"), ["i"], "left_semi")
+        return multiply_cells(store_if_large(their_cells), right).where("v <> 0")
+
+    guess, skipped = rows.first_beyond(share * rows.total / _USUAL_OVERESTIMATE)
+    product = Stored(product_of(rows.number >= guess))
+    cells = _SizeClasses(product.frame)
+    if skipped > (allowed := share * cells.total * (cells.unit / rows.unit) ** 2):
+        lightest, skipped = rows.first_beyond(allowed)
+        product.append(product_of(rows.number.between(lightest, guess - 1)))
+        cells = _SizeClasses(product.frame)
+    return product.frame, cells, math.sqrt(skipped) * rows.unit
+
+
+class _SizeClasses:
+    """The summed squares of stored values ``v`` by size, measured in the largest, the ``unit``."""
+
+    def __init__(self, values: DataFrame) -> None:
+        self.unit = values.agg(F.max(F.abs("v"))).first()[0] or 1.0
+        share = F.abs("v") / self.unit
+        self.number = F.floor(F.greatest(F.log2(share), F.lit(-_OCTAVES)) * _CLASSES_PER_OCTAVE)
+        self.energy = F.sum(share * share)
+        self._energies = sorted(values.groupBy(self.number).agg(self.energy).collect())
+        self.total = sum(energy for _, energy in self._energies)
+
+    def first_beyond(self, allowance: float) -> tuple[int, float]:
+        return _first_beyond(self._energies, allowance)
+
+
+def _first_beyond(energies: Sequence[tuple[int, float]], allowance: float) -> tuple[int, float]:
+    """The first bin that ``allowance`` does not cover, and the energy of those before it."""
+    following, spent = 0, 0.0
     for number, energy in energies:
-        if energy < allowance:
-            allowance -= energy
-            dropped.append((number,))
-    dropped_bins = F.broadcast(literal_frame(cells.sparkSession, dropped, "bin long"))
-    return binned.join(dropped_bins, "bin", "left_anti").select("i", "j", "v")
+        if spent + energy >= allowance:
+            return number, spent
+        following, spent = number + 1, spent + energy
+    return following, spent

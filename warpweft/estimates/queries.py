@@ -31,7 +31,7 @@ def row_random_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """A much sparser product, whose error is at most a fifth of the product's norm."""
-    return magnitudes.sparsify(multiply_cells(*operand_cells(spark, data_dir)), relative_error=0.2)
+    return magnitudes.sparse_product(*operand_cells(spark, data_dir), relative_error=0.2)
 
 
 def product_heavy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
