@@ -6,6 +6,8 @@ shuffle, so a hot column is no larger than any other by the time it is solved.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +24,16 @@ from warpweft.functions.vectors import (
 from warpweft.operators.algebra import scale
 from warpweft.operators.dense import BLOCK_SCHEMA, MatrixOperator
 from warpweft.operators.entries import transpose
-from warpweft.plans.lineage import Stored
+from warpweft.plans.lineage import NotConvergedError, Stored
 from warpweft.plans.sizes import literal_frame
 from warpweft.plans.skew import lookup
 from warpweft.sources.folders import Folder, marked_writer
 
 _SUMMARY_SCHEMA = "unit double, typical_row array<double>, typical_column array<double>"
 
+# A change of the loss by this share of the squared values is floating-point noise.
+_NOISE_LEVEL = 1e-12
+
 
 def is_held_out(every: int = 10) -> Column:
     """True for the cells whose ``i + j`` is divisible by ``every``, without overflowing the sum."""
@@ -40,21 +45,24 @@ def fit_factors(
     path: str,
     rank: int = 4,
     regularisation: float = 1.0,
-    iterations: int = 4,
+    tolerance: float = 0.03,
+    max_sweeps: int = 200,
     seed: int = 0,
 ) -> None:
     """Learn a vector per row and per column and store them under ``path``, which must not exist.
 
     Values are measured in standard deviations. Vectors are drawn not towards zero but towards a
     typical row and a typical column, whose product is the mean. A row with few cells thus falls
-    back on the column means, and the first factor does the work of offsets.
+    back on the column means, and the first factor does the work of offsets. The fit ends once a
+    sweep lowers the penalised squared error by less than ``tolerance`` of it.
     """
     spark = cells.sparkSession
     Folder(spark, path).require_absent()
-    known = Stored(cells, mean=F.avg("v"), spread=F.stddev_pop("v"))
+    known = Stored(cells, mean=F.avg("v"), spread=F.stddev_pop("v"), n=F.count("*"))
     unit = known["spread"] or 1.0
     mean = (known["mean"] or 0.0) / unit
     values = scale(known.frame, 1 / unit)
+    squares = known["n"] * (mean**2 + bool(known["spread"]))
     typical_row = np.eye(rank)[0]
     typical_column = mean * typical_row
 
@@ -69,11 +77,18 @@ def fit_factors(
         Stored() as rows,
         Stored(start) as columns,
     ):
-        for _ in range(iterations):
-            rows.replace(_fit_side(by_row, columns.frame, typical_row, regularisation))
-            columns.replace(_fit_side(by_column, rows.frame, typical_column, regularisation))
-        marked_writer(rows.frame).parquet(f"{path}/rows")
-        marked_writer(columns.frame).parquet(f"{path}/columns")
+        loss, totals = math.inf, {"explained": F.sum("explained"), "penalty": F.sum("penalty")}
+        for _ in range(max_sweeps):
+            rows.replace(_fit_side(by_row, columns.frame, typical_row, regularisation), **totals)
+            fitted = _fit_side(by_column, rows.frame, typical_column, regularisation)
+            columns.replace(fitted, **totals)
+            before, loss = loss, squares - (columns["explained"] or 0) + (rows["penalty"] or 0)
+            if before - loss <= tolerance * loss + _NOISE_LEVEL * squares:
+                break
+        else:
+            raise NotConvergedError(f"the fit still improves after {max_sweeps} sweeps")
+        marked_writer(rows.frame.select("i", "vec")).parquet(f"{path}/rows")
+        marked_writer(columns.frame.select("i", "vec")).parquet(f"{path}/columns")
     summary = [(unit, typical_row.tolist(), typical_column.tolist())]
     marked_writer(literal_frame(spark, summary, _SUMMARY_SCHEMA)).parquet(f"{path}/summary")
 
@@ -95,14 +110,23 @@ def predict(coordinates: DataFrame, path: str) -> DataFrame:
 def _fit_side(
     matrix: MatrixOperator, other: DataFrame, typical: np.ndarray, regularisation: float
 ) -> DataFrame:
-    """Solve the small ridge regression of each matrix row on the ``other`` side's vectors."""
+    """Solve the small ridge regression of each matrix row on the ``other`` side's vectors.
+
+    A row's squared error plus its ``penalty`` is the sum of its squared values less ``explained``.
+    """
     rank = len(typical)
 
     def solve(sums: np.ndarray) -> np.ndarray:
         targets = sums[:, :rank] + regularisation * typical
         grams = unpack_symmetric(sums[:, rank:], rank) + regularisation * np.eye(rank)
-        return np.linalg.solve(grams, targets[..., None])[..., 0]
+        vectors = np.linalg.solve(grams, targets[..., None])[..., 0]
+        explained = (vectors * targets).sum(axis=1) - regularisation * typical @ typical
+        penalty = regularisation * ((vectors - typical) ** 2).sum(axis=1)
+        return np.column_stack([explained, penalty, vectors])
 
     sums = F.concat(weighted_sum("v", "vec", rank), outer_product_sum("vec", rank))
-    equations = matrix.join(other.toDF("j", "vec")).groupBy("i").agg(sums.alias("sums"))
-    return equations.select("i", map_vectors(solve, "sums", rank * (rank + 3) // 2).alias("vec"))
+    equations = matrix.join(other.selectExpr("i AS j", "vec")).groupBy("i").agg(sums.alias("sums"))
+    solved = equations.withColumn("fit", map_vectors(solve, "sums", rank * (rank + 3) // 2))
+    return solved.selectExpr(
+        "i", f"slice(fit, 3, {rank}) AS vec", "fit[0] AS explained", "fit[1] AS penalty"
+    )

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from warpweft.functions.vectors import map_vectors, outer_product_sum, unpack_symmetric
 from warpweft.operators.dense import MatrixOperator, block_cells, random_block
 from warpweft.operators.entries import transpose
-from warpweft.plans.lineage import Stored, materialize, union_all
+from warpweft.plans.lineage import NotConvergedError, Stored, materialize, union_all
 
 _COORDINATE_SWEEPS = 20
 
 
 def factorize(
-    cells: DataFrame, rank: int, tolerance: float = 0.01, max_iterations: int = 50, seed: int = 0
+    cells: DataFrame, rank: int, tolerance: float = 0.01, max_iterations: int = 200, seed: int = 0
 ) -> DataFrame:
     """Non-negative ``W`` and ``H`` with ``W × H`` close to positive cells; absent ones are zero.
 
@@ -36,6 +36,8 @@ def factorize(
             before, explained = explained, np.sum(grams[0] * grams[1])
             if explained <= before * (1 + tolerance):
                 break
+        else:
+            raise NotConvergedError(f"the fit still improves after {max_iterations} iterations")
     return union_all(
         block_cells(factors.frame).selectExpr(
             f"'{side}' AS side", "i AS idx", "j + 1 AS component", "v AS weight"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from warpweft.operators.algebra import coarsen
 from warpweft.operators.entries import indices, mirror
-from warpweft.plans.lineage import Stored, union_all
+from warpweft.plans.lineage import NotConvergedError, Stored, union_all
 from warpweft.plans.skew import lookup, lookup_ends, with_totals
 from warpweft.sources.folders import Folder, marked_writer
 from warpweft.sources.tables import read_entries
@@ -18,7 +18,7 @@ def build_hierarchy(
     path: str,
     strength: float = 0.25,
     coarsest_couplings: int = 200,
-    max_levels: int = 30,
+    max_levels: int = 100,
 ) -> int:
     """Store a system matrix and ever coarser versions of it under ``path``; return how many.
 
@@ -26,7 +26,7 @@ def build_hierarchy(
     ``aggregates/level=n`` assigns each of its indices to a ``block``, an index of the next level.
     With that assignment as ``P``, the next matrix is ``Pᵀ × S × P``, which keeps symmetry and the
     sum of all cells. Coarsening ends once at most ``coarsest_couplings`` cells lie off the
-    diagonal, few enough for a direct solver. ``path`` is marked finished after the last level.
+    diagonal, few enough for a direct solver. Only then is ``path`` marked finished.
     """
     spark = cells.sparkSession
     root = Folder(spark, path)
@@ -35,14 +35,14 @@ def build_hierarchy(
         marked_writer(cells.select("i", "j", "v")).parquet(_matrix_path(path, level))
         cells = read_entries(spark, _matrix_path(path, level))
         couplings = cells.where("i <> j AND v <> 0")
-        if level == max_levels - 1 or couplings.count() <= coarsest_couplings:
-            break
+        if couplings.count() <= coarsest_couplings:
+            root.mark_finished()
+            return level + 1
         with Stored(_strong_couplings(couplings, strength)) as strong:
             blocks = _aggregate(indices(cells), strong.frame, seed=level)
             marked_writer(blocks).parquet(_blocks_path(path, level))
         cells = coarsen(cells, _read_blocks(spark, path, level))
-    root.mark_finished()
-    return level + 1
+    raise NotConvergedError(f"the matrix is not yet coarse after {max_levels} levels")
 
 
 def read_hierarchy(spark: SparkSession, path: str) -> DataFrame:
