@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,17 +12,22 @@ from tests import brute_force
 from tests.hard_cases import barely_dominant_ring
 from tests.odd_tables import write_tables
 from tests.support import from_numpy, matrix, rows
-from warpweft import multiply
+from warpweft import multiply, transpose
+from warpweft.analysis.columns import cosine_neighbours
 from warpweft.estimates.magnitudes import magnitude_quantiles
 from warpweft.estimates.sketches import project_rows
+from warpweft.estimates.sparse_neighbours import similar_rows
 from warpweft.estimates.verification import find_wrong_rows
 from warpweft.graphs.triangles import truss
 from warpweft.learning import queries as learning
-from warpweft.learning.graph_models import spectral_clusters, spread_classes
-from warpweft.plans.lineage import NotConvergedError
+from warpweft.learning.completion import fit_factors
+from warpweft.learning.graph_models import spectral_clusters, spectral_embedding, spread_classes
+from warpweft.learning.nonnegative import factorize
+from warpweft.plans.lineage import NotConvergedError, Stored
 from warpweft.plans.sizes import literal_frame
 from warpweft.solvers.eigen import power_iteration
 from warpweft.solvers.linear import solve_dominant
+from warpweft.solvers.multigrid import build_hierarchy
 
 
 @pytest.mark.parametrize("k", [3, 7])
@@ -32,6 +38,56 @@ def test_other_trusses(spark, k):
     assert rows(found) == brute_force.truss_of(edges, k) != []
 
 
+def test_a_peel_writes_the_triangles_that_die_and_not_those_that_stand(spark):
+    side, written, replace = 6, [], Stored.replace
+    points = [(x, y) for x in range(side) for y in range(side)]
+    near = [(a, b) for a, b in combinations(points, 2) if {b[0] - a[0], b[1] - a[1]} <= {0, 1}]
+    edges = {(points.index(a), points.index(b)) for a, b in near}
+    edges.update(combinations(range(35, 55), 2))
+
+    def counting(stored, frame, **measures):
+        replace(stored, frame, **measures)
+        written.append(stored.frame.count())
+
+    with mock.patch.object(Stored, "replace", counting):
+        found = truss(matrix(spark, [(i, j, 1) for i, j in edges]), 4)
+    assert rows(found) == brute_force.truss_of(edges, 4)
+    while_peeling = written[written.index(0) :]
+    assert len(while_peeling) > side and max(while_peeling) <= 8 * side < max(written) / 50
+
+
+@pytest.mark.parametrize("factor", [2.0**520, 2.0**-560])
+def test_scaling_a_column_or_a_row_beyond_the_range_of_squares_changes_no_cosine(spark, factor):
+    values = np.array([[1.0, 2, 3], [2, 1, 1], [5, 1, 2], [1, 0, 4]])
+    plain, scaled = (from_numpy(spark, each) for each in (values, values * [1, factor, 1]))
+    for search in (cosine_neighbours, lambda cells, count: similar_rows(transpose(cells), count)):
+        found, expected = (np.array(rows(search(cells, 5))) for cells in (scaled, plain))
+        assert len(found) == 6 and np.allclose(found, expected, rtol=1e-12)
+
+
+def test_classes_reach_the_far_end_of_a_chain(spark):
+    known = literal_frame(spark, [(0, "b"), (50, "a"), (60, "a")], "i long, class_name string")
+    links = matrix(spark, [(i + 1, i, 1) for i in range(12)] + [(13, 14, 1), (50, 60, 1)])
+    found = spread_classes(links, known, spark.range(1, 16).toDF("i"))
+    assert [predicted for _, predicted in rows(found)] == ["b"] * 12 + ["a"] * 3
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [
+        lambda cells, path: factorize(cells, 2, max_iterations=1),
+        lambda cells, path: spectral_embedding(cells, 2, max_cycles=1),
+        lambda cells, path: build_hierarchy(cells, path, coarsest_couplings=2, max_levels=1),
+        lambda cells, path: fit_factors(cells, path, max_sweeps=1),
+    ],
+    ids=["factorization", "embedding", "hierarchy", "completion"],
+)
+def test_a_loop_that_runs_out_of_steps_raises_and_finishes_no_store(spark, tmp_path, fit):
+    with pytest.raises(NotConvergedError):
+        fit(from_numpy(spark, np.random.default_rng(0).random((6, 6))), str(tmp_path / "model"))
+    assert not any((tmp_path / "model" / name).exists() for name in ("_SUCCESS", "summary"))
+
+
 def test_power_iteration_with_huge_and_with_vanishing_products(spark):
     assert rows(power_iteration(matrix(spark, "0,0,-1e100"), 15)) == [(0, 1.0, 1e100)]
     assert rows(power_iteration(matrix(spark, "0,1,2"), 15)) == [(0, 0.0, 0.0), (1, 0.0, 0.0)]

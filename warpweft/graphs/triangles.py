@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from warpweft.graphs.links import undirected_edges
 from warpweft.operators.entries import mirror
 from warpweft.plans.lineage import Stored, materialize
-from warpweft.plans.skew import lookup_ends
+from warpweft.plans.skew import lookup, lookup_ends
 
 
 def count_triangles(links: DataFrame) -> DataFrame:
@@ -30,23 +30,33 @@ def count_triangles(links: DataFrame) -> DataFrame:
 def truss(links: DataFrame, k: int) -> DataFrame:
     """The largest set of edges ``i < j`` in which each has a ``support`` of ``k - 2`` triangles.
 
-    Triangles are listed once and then peeled. The aggregate that finds a weak edge also names
-    its first and last triangle, which are all it has when ``k`` is at most 5. Removal is by
-    triangle, a unique key, so an edge between two hubs is never a hot join key.
+    Triangles and supports are stored once and never rewritten. A peel looks up the triangles of
+    the edges that have just become too weak, and notes them as lost to their other edges. It
+    shuffles and writes only those notes, and only for as long as their edge stands.
     """
     if k < 3:
         raise ValueError("k must be at least 3")
-    edges = materialize(undirected_edges(links))
-    alive = Stored(_list_triangles(edges, _degrees(edges)), n=F.count("*"))
-    n_before = None
-    while alive["n"] != n_before:
-        n_before = alive["n"]
-        weak = _supports(alive.frame).where(F.col("support") < k - 2)
-        doomed = weak.selectExpr("i", "j", "explode(array(first_apex, last_apex)) AS apex").select(
-            F.sort_array(F.array("i", "j", "apex")).alias("corners")
-        )
-        alive.replace(alive.frame.join(doomed, "corners", "left_anti"), n=F.count("*"))
-    return _supports(alive.frame).select("i", "j", "support")
+    edges, edge = materialize(undirected_edges(links)), ["i", "j"]
+    sides = materialize(_sides(_list_triangles(edges, _degrees(edges))))
+    supports = materialize(sides.groupBy(*edge).agg(F.count("*").alias("support")))
+
+    def too_weak(remaining: DataFrame) -> DataFrame:
+        return remaining.where(F.col("support") < k - 2).select(*edge)
+
+    def after_losses(lost: DataFrame, how: str) -> DataFrame:
+        counted = supports.join(lost.groupBy(*edge).count(), edge, how)
+        return counted.selectExpr(*edge, "support - coalesce(count, 0) AS support")
+
+    lost, removed = Stored(sides.limit(0)), Stored(edges.limit(0))
+    with Stored(too_weak(supports), n=F.count("*")) as weak:
+        while weak["n"]:
+            removed.append(weak.frame)
+            standing = lookup(sides, weak.frame, edge, "left_semi").subtract(lost.frame)
+            dying = standing.select(F.sort_array(F.array("i", "j", "apex")).alias("corners"))
+            losses = lost.frame.unionByName(_sides(dying.distinct()))
+            lost.replace(losses.join(weak.frame, edge, "left_anti"))
+            weak.replace(too_weak(after_losses(lost.frame, "inner")), n=F.count("*"))
+    return after_losses(lost.frame, "left").join(removed.frame, edge, "left_anti")
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -72,11 +82,7 @@ def _list_triangles(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     return apexes.select(F.sort_array(F.array("i", "j", "apex")).alias("corners"))
 
 
-def _supports(triangles: DataFrame) -> DataFrame:
+def _sides(triangles: DataFrame) -> DataFrame:
+    """Each triangle three times, as an edge and the ``apex`` opposite it."""
     corners = triangles.selectExpr("corners[0] AS a", "corners[1] AS b", "corners[2] AS c")
-    sides = corners.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (i, j, apex)")
-    return sides.groupBy("i", "j").agg(
-        F.count("*").alias("support"),
-        F.min("apex").alias("first_apex"),
-        F.max("apex").alias("last_apex"),
-    )
+    return corners.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (i, j, apex)")
