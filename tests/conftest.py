@@ -31,6 +31,8 @@ def spark() -> SparkSession:
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.ui.explainMode": "simple",
+            "spark.ui.retainedJobs": "5000",
+            "spark.ui.retainedStages": "10000",
             "spark.ui.showConsoleProgress": "false",
         }
     )

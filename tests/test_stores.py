@@ -5,12 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tests.logs import edit, stopped_before_finishing, update
-from tests.support import configured, fingerprint, matrix, plan_of, rows
+from tests.support import configured, fingerprint, matrix, plan_of, records_read, rows
 from warpweft.jobs.appends import GrowingProduct
 from warpweft.jobs.edits import EditedMatrix, EditedProduct
 from warpweft.plans.sizes import literal_frame
 from warpweft.sources.tables import EDIT_SCHEMA, UPDATE_SCHEMA
-from warpweft.sources.versioned import KeyedTable
+from warpweft.sources.versioned import ChangeLog, KeyedTable
 
 
 @pytest.fixture
@@ -46,6 +46,34 @@ def test_many_changes_are_folded_into_a_snapshot(spark, tmp_path, table):
     assert rows(table.read(version=3)) == [(2, 1.0), (3, 1.0)]
 
 
+def test_a_long_log_is_read_from_few_folders_and_other_readers_follow_it(spark, tmp_path):
+    log, reader = (ChangeLog(spark, str(tmp_path), "k long", ["k"]) for _ in range(2))
+    for number in range(1, 75):
+        log.append(literal_frame(spark, [(number,)], "k long"))
+        assert reader.version == number
+    assert len({name.rpartition("/")[0] for name in reader.history().inputFiles()}) == 4
+    assert rows(reader.history()) == [(number,) for number in range(1, 75)]
+    assert rows(reader.changes(7, 66)) == [(number,) for number in range(7, 67)]
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, tmp_path):
+    def scattered(i, j):
+        return spark.range(600_000).selectExpr(f"xxhash64({i}) i", f"xxhash64({j}) j", "1D v")
+
+    left, right = scattered("id DIV 2", "id"), scattered("id", "id % 1000")
+    cells = list(enumerate(left.where("pmod(i, 100) = 0").take(10)))
+    updates = [update(n, "M", i, k, 2.0) for n, (i, k, _) in cells]
+    updates += [update(-n, "N", k, 7, 2.0) for n, (_, k, _) in cells]
+    updates = literal_frame(spark, updates, UPDATE_SCHEMA)
+    edits = literal_frame(spark, [edit(n, i, k, 5.0, 1) for n, (i, k, _) in cells], EDIT_SCHEMA)
+
+    growing = GrowingProduct(spark, str(tmp_path / "growing"), left, right)
+    edited = EditedProduct(spark, str(tmp_path / "edited"), right, left)
+    assert 0 < records_read(spark, lambda: growing.append(updates)) < 60_000
+    assert 0 < records_read(spark, lambda: edited.refresh(edits)) < 60_000
+    assert growing.read().where("v = 3").count() == edited.read().where("v = 5").count() == 10
+
+
 def test_a_stopped_merge_leaves_the_earlier_matrix_readable(spark, tmp_path):
     stored = EditedMatrix(spark, str(tmp_path), matrix(spark, "0,0,1 0,1,2"))
     edits = literal_frame(spark, [edit(1, 0, 0, None, 1), edit(2, 5, 5, 0.0, 1)], EDIT_SCHEMA)
@@ -73,6 +101,10 @@ def test_a_resumed_or_repeated_append_adds_no_update_twice(spark, tmp_path):
         left, right = matrix(spark, "0,0,1 7,7,1"), matrix(spark, "0,0,10 7,7,1")
         return GrowingProduct(spark, str(tmp_path), left, right)
 
+    with stopped_before_finishing(f"{tmp_path}/product"), pytest.raises(InterruptedError):
+        opened()
+    assert rows(opened().read()) == [(0, 0, 10.0, 1), (7, 7, 1.0, 1)]
+
     first = [update(1, "M", 0, 0, 2.0, made=None), update(2, "N", 0, 1, 100.0)]
     with stopped_before_finishing(f"{tmp_path}/updates"), pytest.raises(InterruptedError):
         opened().append(literal_frame(spark, first, UPDATE_SCHEMA))

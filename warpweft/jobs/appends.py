@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from warpweft.operators.entries import complete
 from warpweft.operators.product import multiply_counting
 from warpweft.plans.lineage import union_all
-from warpweft.plans.sizes import literal_frame
-from warpweft.sources.tables import ENTRY_SCHEMA, LEFT, OPERANDS, RIGHT, UPDATE_SCHEMA
+from warpweft.sources.tables import LEFT, OPERANDS, RIGHT, UPDATE_SCHEMA
 from warpweft.sources.versioned import ChangeLog, SumTable
 
 # Rows that agree on these columns are deliveries of the same update.
@@ -26,20 +25,21 @@ def usable_updates(updates: DataFrame, operands: Sequence[str] = OPERANDS) -> Da
 class UpdateLedger(ChangeLog):
     """Every update that was ever accepted, once, in the batch that first delivered it.
 
-    Unlike a watermark, the ledger recognises a redelivery however late it comes. Only the part
-    within a batch's range of ids is compared, so with rising ids old files are skipped.
+    Unlike a watermark, the ledger recognises a redelivery however late it comes. It is kept by
+    shared index ``k``, so a batch reads only what lies at its own indices and among its own ids.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, identity: Sequence[str] = UPDATE_IDENTITY
     ) -> None:
-        super().__init__(spark, path, UPDATE_SCHEMA)
-        self._identity = list(identity)
+        super().__init__(spark, path, f"{UPDATE_SCHEMA}, k long", ["k", "operand", "update_id"])
+        self._identity = ["k", *identity]
 
     def record(self, updates: DataFrame) -> None:
         """Append the updates that are new, if there are any."""
+        updates = _with_shared_index(updates)
         low, high = updates.agg(F.min("update_id"), F.max("update_id")).first()
-        known = self.changes().where(F.col("update_id").between(low, high))
+        known = self.history(near=updates).where(F.col("update_id").between(low, high))
         batch = updates.groupBy(*self._identity).agg(F.min("arrived_at").alias("first_arrival"))
         same = [batch[name].eqNullSafe(known[name]) for name in self._identity]
         fresh = batch.join(known, same, "left_anti")
@@ -63,16 +63,19 @@ class GrowingProduct:
     ) -> None:
         """Open the store, and write the first product if it is not there yet.
 
-        ``left`` and ``right`` are the entries before any update, empty if omitted; they must be
-        the same each time the store is opened. Only the ``growing`` operands accept updates.
+        ``left`` and ``right`` are the entries before any update, none if omitted. They are copied
+        to the ledger, where a batch finds its partners without a scan of either. Only the
+        ``growing`` operands accept updates.
         """
-        empty = literal_frame(spark, [], ENTRY_SCHEMA)
-        self._first = {
-            operand: empty if entries is None else entries.select("i", "j", "v")
+        first = [
+            entries.select("i", "j", "v", F.lit(operand).alias("operand"))
             for operand, entries in zip(OPERANDS, (left, right))
-        }
+            if entries is not None
+        ]
         self._growing = growing
         self._ledger = UpdateLedger(spark, f"{path}/updates")
+        if first:
+            self._ledger.initialise(lambda: _with_shared_index(union_all(first)))
         self._product = SumTable(spark, f"{path}/product", "i long, j long")
         if left is not None and right is not None:
             self._product.initialise(lambda: multiply_counting(left, right))
@@ -92,20 +95,24 @@ class GrowingProduct:
 
     def _new_terms(self, version: int) -> DataFrame:
         """``ΔM × (N + ΔN) + M × ΔN``: every pair that has an entry of this version, once."""
-        new_left, new_right = (self._appended(operand, version, version) for operand in OPERANDS)
-        factors = {
-            LEFT: (new_left, self._operand(RIGHT, version)),
-            RIGHT: (self._operand(LEFT, version - 1), new_right),
-        }
+        new = self._ledger.changes(version, version)
+
+        def terms_of(operand: str) -> DataFrame:
+            own = new.where(F.col("operand") == operand)
+            partners = self._ledger.history(version if operand == LEFT else version - 1, near=own)
+            left, right = (own, partners) if operand == LEFT else (partners, own)
+            return multiply_counting(_entries(left, LEFT), _entries(right, RIGHT))
+
         return (
-            union_all(multiply_counting(*factors[operand]) for operand in self._growing)
+            union_all(map(terms_of, self._growing))
             .groupBy("i", "j")
             .agg(F.sum("v").alias("v"), F.sum("n_terms").alias("n_terms"))
         )
 
-    def _appended(self, operand: str, first: int, last: int) -> DataFrame:
-        updates = self._ledger.changes(first, last)
-        return updates.where(F.col("operand") == operand).select("i", "j", "v")
 
-    def _operand(self, operand: str, version: int) -> DataFrame:
-        return self._first[operand].unionByName(self._appended(operand, 1, version))
+def _with_shared_index(updates: DataFrame) -> DataFrame:
+    return updates.withColumn("k", F.expr(f"if(operand = '{LEFT}', j, i)"))
+
+
+def _entries(updates: DataFrame, operand: str) -> DataFrame:
+    return updates.where(F.col("operand") == operand).select("i", "j", "v")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpweft.functions.numbers import is_finite
+from warpweft.operators.entries import transpose
 from warpweft.operators.product import cell_pairs, multiply_cells, term
 from warpweft.plans.lineage import Stored
 from warpweft.sources.tables import EDIT_SCHEMA, ENTRY_SCHEMA
@@ -32,7 +33,7 @@ class EditedMatrix:
         """
         schema = f"{ENTRY_SCHEMA}, edited_at timestamp, edit_id long"
         self.table = KeyedTable(spark, f"{path}/cells", schema, ["i", "j"])
-        self._quarantine = ChangeLog(spark, f"{path}/quarantine", EDIT_SCHEMA)
+        self._quarantine = ChangeLog(spark, f"{path}/quarantine", EDIT_SCHEMA, ["edit_id"])
         self._finite_only = finite_only
         if cells is not None:
             self.table.initialise(lambda: cells)
@@ -40,7 +41,7 @@ class EditedMatrix:
     def merge(self, edits: DataFrame) -> None:
         """Apply the valid edits that are newer than their cells, and quarantine the invalid."""
         invalid = edits.where(~self._is_valid()).select(*self._quarantine.columns).distinct()
-        self._quarantine.append(invalid.subtract(self._quarantine.changes()))
+        self._quarantine.append(invalid.subtract(self._quarantine.history(near=invalid)))
 
         value = F.when(F.col("edit_kind") == "set", F.col("v")).alias("v")
         latest = (
@@ -79,15 +80,15 @@ class EditedProduct:
         self, spark: SparkSession, path: str, right: DataFrame, left: DataFrame | None = None
     ) -> None:
         """Open the store. ``left`` holds the cells before any edit, none if omitted."""
-        self._right = right
+        self._right = ChangeLog(spark, f"{path}/right", ENTRY_SCHEMA, ["i", "j"])
+        self._right.initialise(lambda: right)
         self.matrix = EditedMatrix(spark, f"{path}/matrix", left, finite_only=True)
         self._product = KeyedTable(
             spark, f"{path}/product", f"{ENTRY_SCHEMA}, old_v double", ["i", "j"], "v IS NULL"
         )
         if left is not None:
-            self._product.initialise(
-                lambda: multiply_cells(self.matrix.read(version=0).drop("edit_id"), right)
-            )
+            first = self.matrix.table.history(version=0).select("i", "j", "v")
+            self._product.initialise(lambda: multiply_cells(first, self._right.history()))
 
     def refresh(self, edits: DataFrame) -> DataFrame:
         """Merge edits in, and return the changes as ``(i, j, old_v, new_v, change_kind)``."""
@@ -115,7 +116,7 @@ class EditedProduct:
         live = rows.where("v IS NOT NULL").select("i", "j", "v")
         with Stored(live.unionByName(edited, allowMissingColumns=True)) as left:
             sums = (
-                cell_pairs(left.frame, self._right)
+                cell_pairs(left.frame, self._right.history(near=transpose(left.frame)))
                 .groupBy("i", "j")
                 .agg(F.sum(term()).alias("v"), F.bool_or(F.isnull("mv")).alias("is_touched"))
             )

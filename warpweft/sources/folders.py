@@ -39,9 +39,9 @@ class Folder:
     def mark_finished(self) -> None:
         self._files.create(self._make_path(self._path, _FINISHED_MARKER)).close()
 
-    def finished_children(self) -> list[str]:
+    def finished_children(self, glob: str = "*") -> list[str]:
         """The sorted names of the finished folders directly inside this one."""
-        markers = self._files.globStatus(self._make_path(self._path, f"*/{_FINISHED_MARKER}"))
+        markers = self._files.globStatus(self._make_path(self._path, f"{glob}/{_FINISHED_MARKER}"))
         return sorted(marker.getPath().getParent().getName() for marker in markers or [])
 
     def contains(self, other: Folder) -> bool:

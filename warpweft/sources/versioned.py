@@ -3,12 +3,17 @@
 A change is a new folder ``<version>-changes-<id>``, which counts only once it is marked as
 finished. No finished folder is ever altered, and every earlier version stays readable. A table
 has one writer at a time.
+
+Files are sorted by key and have short pages, so Parquet's page index leads a small batch to just
+the rows it names. Runs of changes are merged as they pile up, so few folders are ever read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,14 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warpweft.plans.lineage import Stored
+from warpweft.plans.ordering import sort_for_files
 from warpweft.plans.sizes import estimated_bytes
 from warpweft.plans.skew import lookup
 from warpweft.sources.folders import Folder, OwnFolder
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# The kinds of folder. A merged one is followed by the first of its versions, as in ``from9``.
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "from", "snapshot"
+
+# This many changes are merged into one folder, this many of those into another, and so on.
+_FOLDERS_MERGED = 8
+
+_PAGE_ROWS = 1000
 
-# Fewer change folders than this are cheap to read and never worth a new snapshot.
-_CHANGES_BEFORE_SNAPSHOT = 8
+# Keys are named to Parquet in lists of ten, beyond which Spark would pass on only their range.
+# That pays for a limited number of keys, and for a table that is not tiny.
+_KEYS_PER_LIST, _MOST_KEYS_NAMED, _BYTES_WORTH_SKIPPING = 10, 200, 2**18
 
 
 class _Part(NamedTuple):
@@ -31,57 +44,123 @@ class _Part(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def first_version(self) -> int:
+        if self.kind.startswith(_MERGED):
+            return int(self.kind.removeprefix(_MERGED))
+        return self.version if self.kind == _CHANGES else 0
+
 
 class ChangeLog:
     """An append-only table whose batches of rows are numbered from version 1."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        """Files are sorted by ``keys``, the first of which is the one that rows are sought by."""
+        self.spark, self.path, self.keys = spark, path, list(keys)
         self._schema = StructType.fromDDL(f"{schema}, _version int")
         self.columns = self._schema.names[:-1]
+        self._known: dict[int, list[_Part]] = {}
 
     @property
     def version(self) -> int:
         """The latest finished version, or 0 before the first change."""
-        return max((part.version for part in self._parts()), default=0)
+        return next(reversed(self._parts()), 0)
+
+    def initialise(self, rows: Callable[[], DataFrame]) -> None:
+        """Store ``rows()`` as version 0. A table that has any version is left as it is."""
+        if not self._parts():
+            self._write_in_ranges(self._stamped(rows(), 0), 0, _SNAPSHOT)
 
     def append(self, rows: DataFrame, keep_empty: bool = False) -> None:
         """Add rows as the next version. No rows make no version, unless ``keep_empty``."""
-        self._write(rows, self.version + 1, _CHANGES, keep_empty)
+        version = self.version + 1
+        in_order = self._stamped(rows, version).sortWithinPartitions(*self.keys)
+        if self._write(in_order, version, _CHANGES, keep_empty) and not version % _FOLDERS_MERGED:
+            self._compact(version)
 
     def changes(self, first: int = 1, last: int | None = None) -> DataFrame:
         """The rows added by the versions from ``first`` to ``last``, both included."""
-        parts = [p for p in self._parts(last) if p.kind == _CHANGES and p.version >= first]
-        return self._read(parts).drop("_version")
-
-    def _parts(self, last: int | None = None) -> list[_Part]:
-        parts = []
-        for name in Folder(self.spark, self.path).finished_children():
+        return self._read(self._cover(first, last)).drop("_version")
+
+    def history(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """All rows up to a version. Those whose first key is not in ``near`` may be left out."""
+        return self._read(self._cover(0, version), near).drop("_version")
+
+    def _compact(self, version: int) -> None:
+        """Merge the last 8 versions, or the last 64 at every 64th: a row is rewritten rarely."""
+        span = _FOLDERS_MERGED
+        while not version % (span * _FOLDERS_MERGED):
+            span *= _FOLDERS_MERGED
+        parts = [part for part in self._cover(0, version) if part.first_version > version - span]
+        self._write_in_ranges(self._read(parts), version, f"{_MERGED}{parts[0].first_version}")
+
+    def _parts(self) -> dict[int, list[_Part]]:
+        """The finished folders by rising version. All are listed once, and later only new ones."""
+        while True:
+            wanted = f"{next(reversed(self._known)) + 1:08d}-*" if self._known else "*"
+            names = Folder(self.spark, self.path).finished_children(wanted)
+            if not names:
+                return self._known
+            self._note(names)
+
+    def _note(self, names: Sequence[str]) -> None:
+        found: dict[int, list[_Part]] = {}
+        for name in names:
             version, kind, _ = name.split("-")
+            parts = found.setdefault(int(version), [])
+            if any(part.kind == kind for part in parts):
+                raise RuntimeError(f"two writers have changed {self.path} at the same time")
             parts.append(_Part(int(version), kind, f"{self.path}/{name}"))
-        if len({part[:2] for part in parts}) < len(parts):
-            raise RuntimeError(f"two writers have changed {self.path} at the same time")
-        return [part for part in parts if last is None or part.version <= last]
-
-    def _read(self, parts: list[_Part]) -> DataFrame:
+        self._known |= found
+
+    def _cover(self, first: int, last: int | None) -> list[_Part]:
+        """The fewest folders that hold the versions from ``first`` to ``last``, oldest first."""
+        latest, cover = self.version, []
+        version = latest if last is None else min(last, latest)
+        while version >= first and version in self._known:
+            fitting = (part for part in self._known[version] if part.first_version >= first)
+            cover.append(min(fitting, key=lambda part: part.first_version))
+            version = cover[-1].first_version - 1
+        return cover[::-1]
+
+    def _read(self, parts: list[_Part], near: DataFrame | None = None) -> DataFrame:
         rows = self.spark.read.schema(self._schema).parquet(*(part.path for part in parts))
-        return rows if parts else rows.limit(0)
-
-    def _write(self, rows: DataFrame, version: int, kind: str, keep_empty: bool = True) -> None:
-        """Write the table's columns; any that ``rows`` lacks are null."""
+        if not parts:
+            return rows.limit(0)
+        if near is None or estimated_bytes(rows) < _BYTES_WORTH_SKIPPING:
+            return rows
+        lead = F.col(self.keys[0])
+        named = [key for (key,) in near.select(lead).distinct().take(_MOST_KEYS_NAMED + 1)]
+        if len(named) > _MOST_KEYS_NAMED:
+            return rows
+        lists = (named[at : at + _KEYS_PER_LIST] for at in range(0, len(named), _KEYS_PER_LIST))
+        return rows.where(reduce(or_, map(lead.isin, lists), lead.isNull()))
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        """The table's columns; any that ``rows`` lacks are null."""
+        return rows.withColumn("_version", F.lit(version)).to(self._schema)
+
+    def _write_in_ranges(self, rows: DataFrame, version: int, kind: str) -> None:
+        """Give each file a range of keys of its own. The sort samples the rows, so store them."""
+        with Stored(rows) as stored:
+            self._write(sort_for_files(stored.frame, self.keys), version, kind)
+
+    def _write(self, rows: DataFrame, version: int, kind: str, keep_empty: bool = True) -> bool:
+        """Write a folder, and tell whether it was kept."""
         folder = OwnFolder(self.spark, self.path, f"{version:08d}-{kind}")
         written = Observation()
         (
-            rows.withColumn("_version", F.lit(version))
-            .to(self._schema)
-            .observe(written, F.count("*").alias("rows"))
+            rows.observe(written, F.count("*").alias("rows"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .option("parquet.page.row.count.limit", _PAGE_ROWS)
             .parquet(folder.path)
         )
-        if keep_empty or written.get["rows"]:
-            folder.mark_finished()
-        else:
+        if not (keep_empty or written.get["rows"]):
             folder.remove()
+            return False
+        folder.mark_finished()
+        self._note(Folder(self.spark, self.path).finished_children(f"{version:08d}-*"))
+        return True
 
 
 class KeyedTable(ChangeLog):
@@ -101,24 +180,12 @@ class KeyedTable(ChangeLog):
         deleted_if: str = "false",
     ) -> None:
         """``deleted_if`` is the SQL condition under which a changed row deletes its key."""
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        super().__init__(spark, path, schema, keys)
         self._deleted_if = deleted_if
 
-    def initialise(self, rows: Callable[[], DataFrame]) -> None:
-        """Store ``rows()`` as version 0. A table that has any version is left as it is."""
-        if not self._parts():
-            self._write(rows(), 0, _SNAPSHOT)
-
     def upsert(self, rows: DataFrame, keep_empty: bool = False) -> None:
         """Insert, replace or delete the keys of ``rows``, which holds each of them once."""
         self.append(rows, keep_empty)
-        snapshot, changes = self._current_parts(None)
-        if len(changes) < _CHANGES_BEFORE_SNAPSHOT:
-            return
-        if estimated_bytes(self._read(changes)) > estimated_bytes(self._read(snapshot)):
-            folded = self.read().sortWithinPartitions(*self.keys)
-            self._write(folded, changes[-1].version, _SNAPSHOT)
 
     def unseen_versions(self, source: ChangeLog) -> range:
         """The versions still to apply, for a table that makes one version per one of ``source``.
@@ -131,12 +198,12 @@ class KeyedTable(ChangeLog):
     def read(self, version: int | None = None, within: DataFrame | None = None) -> DataFrame:
         """The table at a version, by default the latest.
 
-        ``within`` holds distinct values of some or all key columns and keeps only their rows.
-        If it is small, the table is scanned but not shuffled.
+        ``within`` holds distinct values of the first or of all key columns and keeps only their
+        rows. If it is small, only their pages are read, and nothing else is shuffled.
         """
         snapshot, changes = self._current_parts(version)
         if within is not None:
-            rows = self._read(snapshot + changes)
+            rows = self._read(snapshot + changes, near=within)
             if set(within.columns) == set(self.keys):
                 rows = rows.join(within, self.keys, "left_semi")
             else:
@@ -159,11 +226,17 @@ class KeyedTable(ChangeLog):
             present = named.where(lead.between(batch["low"], batch["high"]))
             yield batch.frame.join(present.selectExpr(*self.keys, *stored), self.keys, "left")
 
+    def _compact(self, version: int) -> None:
+        snapshot, changes = self._current_parts(version)
+        if estimated_bytes(self._read(changes)) > estimated_bytes(self._read(snapshot)):
+            self._write_in_ranges(self._stamped(self.read(), version), version, _SNAPSHOT)
+        else:
+            super()._compact(version)
+
     def _current_parts(self, version: int | None) -> tuple[list[_Part], list[_Part]]:
-        parts = self._parts(version)
-        snapshot = [part for part in parts if part.kind == _SNAPSHOT][-1:]
-        since = snapshot[0].version if snapshot else 0
-        return snapshot, [part for part in parts if part.version > since]
+        parts = self._cover(0, version)
+        snapshot = [part for part in parts if part.kind == _SNAPSHOT]
+        return snapshot, parts[len(snapshot) :]
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [F.max_by(c, "_version").alias(c) for c in self.columns if c not in self.keys]

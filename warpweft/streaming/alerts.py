@@ -47,19 +47,19 @@ class FanoutAlerts:
     def _open_arrivals(self, version: int) -> DataFrame:
         """All first arrivals of the indices whose alert this version can raise or change."""
         touched = (
-            _by_shared_index(self._deliveries.changes(version, version))
+            self._deliveries.changes(version, version)
             .groupBy("k")
             .agg(F.min("arrived_at").alias("earliest"))
         )
         raised = self._alerts.read(within=touched.select("k")).withColumnRenamed("k", "alerted")
         is_settled = F.expr("k = alerted AND alert_at < earliest")
         still_open = touched.join(raised, is_settled, "left_anti")
-        history = _by_shared_index(self._deliveries.changes(last=version))
+        history = self._deliveries.history(version, near=still_open)
         return (
             lookup(history, still_open.select("k"), ["k"], "left_semi")
-            .groupBy("k", "is_left", *UPDATE_IDENTITY)
+            .groupBy("k", *UPDATE_IDENTITY)
             .agg(F.min("arrived_at").alias("arrived_at"))
-            .select("k", "is_left", "arrived_at")
+            .select("k", (F.col("operand") == LEFT).alias("is_left"), "arrived_at")
         )
 
 
@@ -84,9 +84,3 @@ def first_crossings(arrivals: DataFrame, threshold: int) -> DataFrame:
         .groupBy("k", "alert_at")
         .agg(n_left.alias("n_left"), n_right.alias("n_right"))
     )
-
-
-def _by_shared_index(updates: DataFrame) -> DataFrame:
-    is_left = F.col("operand") == LEFT
-    shared = F.when(is_left, F.col("j")).otherwise(F.col("i"))
-    return updates.withColumns({"is_left": is_left, "k": shared})
