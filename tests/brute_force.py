@@ -120,6 +120,28 @@ def check_k_truss(tables: Tables, result: pd.DataFrame) -> None:
     assert rows_of(result) == truss_of(_edges(tables), 4)
 
 
+def check_betweenness_centrality(tables: Tables, result: pd.DataFrame) -> float:
+    links = np.array(tables.sql(f"SELECT i, j FROM {LINKS_SQL}").fetchall())
+    nodes, ends = np.unique(links, return_inverse=True)
+    (tails, heads), n = ends.reshape(-1, 2).T, len(nodes)
+    true = np.zeros(n)
+    for source in range(n):
+        paths, shares, hops = np.zeros(n), np.zeros(n), []
+        paths[source] = 1
+        while len(hop := np.flatnonzero((paths[tails] > 0) & (paths[heads] == 0))):
+            np.add.at(paths, heads[hop], paths[tails[hop]])
+            hops.append((tails[hop], heads[hop]))
+        for near, far in reversed(hops[1:]):
+            np.add.at(shares, near, paths[near] / paths[far] * (1 + shares[far]))
+        true += shares / ((n - 1) * (n - 2))
+    found = result.sort_values("i")
+    assert list(found.i) == list(nodes) and not found.score[true == 0].any()
+    assert math.isclose(found.score.sum(), true.sum(), rel_tol=0.1 if n > 1024 else 1e-9)
+    worst = (np.abs(found.score - true) / (0.01 + 0.2 * true)).max()
+    assert worst <= 1
+    return worst
+
+
 def check_personalized_pagerank(tables: Tables, result: pd.DataFrame) -> float:
     sources = _sources(tables)
     weights = dense(tables, LINKS_SQL, square=True)
@@ -155,6 +177,18 @@ def check_linear_system_solve(tables: Tables, result: pd.DataFrame) -> float:
     return residual
 
 
+def check_sparse_approximate_inverse(tables: Tables, result: pd.DataFrame) -> float:
+    system = dense(tables, MESH_CELLS_SQL, square=True)
+    free = system.index[2 * np.abs(np.diag(system)) > system.abs().sum(axis=1)]
+    system = system.loc[free, free].values
+    found = result.pivot(index="i", columns="j", values="v").fillna(0.0)
+    assert list(found.index) == list(found.columns) == list(free) and result.v.all()
+    assert np.abs(found.values @ system - np.eye(len(free))).sum(axis=1).max() <= 0.1
+    growth = len(result) / np.count_nonzero(system)
+    assert growth <= 10
+    return growth
+
+
 def check_multigrid_hierarchy(tables: Tables, result: pd.DataFrame) -> list[int]:
     expected = tables.sql(f"FROM {MESH_CELLS_SQL}").df().set_index(["i", "j"]).v.sort_index()
     levels = [cells for _, cells in result.groupby("level")]

@@ -42,6 +42,16 @@ def a_system_on_which_plain_sweeps_would_take_thousands_of_steps():
     return solvers.linear_system_solve, {"mesh_entries": ring, "vector_entries": right_side}
 
 
+def an_inverse_that_plain_steps_would_take_thousands_to_reach():
+    return solvers.sparse_approximate_inverse, {"mesh_entries": barely_dominant_ring()}
+
+
+def bottlenecks_of_a_graph_with_more_indices_than_sources():
+    spokes = [link for i in range(10, 1300) for link in ((i, i % 7, 1.0), (i, i % 3, 1.0))]
+    onward = [(0, j, 1.0) for j in range(1, 300)]
+    return graphs.betweenness_centrality, {"link_entries": spokes + onward}
+
+
 def singular_values_of_a_matrix_of_rank_two():
     rng = np.random.default_rng(4)
     values = rng.integers(-3, 4, (30, 2)) @ rng.integers(-3, 4, (2, 20))
@@ -83,6 +93,27 @@ def neighbours_when_every_column_is_hot():
     return estimates.approximate_row_neighbours, {"left_entries": _entries_of(values)}
 
 
+def neighbours_of_long_rows_without_leading_cells():
+    rng = np.random.default_rng(12)
+    values = np.zeros((1500, 3000))
+    for row in values:
+        row[rng.choice(3000, 60, replace=False)] = rng.uniform(0.5, 1.5, 60)
+    return estimates.approximate_row_neighbours, {"left_entries": _entries_of(values)}
+
+
+def a_product_whose_allowance_runs_out_early_in_a_mass_of_equal_cells():
+    left = [(i, 0, 1.0 if i < 1000 else 0.5) for i in range(1039)]
+    right = [(0, j, 1.0) for j in range(1000)]
+    return estimates.approximate_product, {"left_entries": left, "right_entries": right}
+
+
+def a_product_whose_heaviest_looking_rows_cancel():
+    cancelling = [(i, k, v) for i in range(20) for k, v in ((0, 1e4), (1, -1e4))]
+    left = cancelling + [(i, 0, 1.05**i / 1e4) for i in range(20, 200)]
+    right = [(k, j, 1.0 + j) for k in range(2) for j in range(5)]
+    return estimates.approximate_product, {"left_entries": left, "right_entries": right}
+
+
 def a_product_of_equal_cells_can_still_be_thinned():
     left, right = [(i, 0, 1.0) for i in range(30)], [(0, j, 1.0) for j in range(30)]
     return estimates.approximate_product, {"left_entries": left, "right_entries": right}
@@ -100,6 +131,8 @@ HARD_CASES = [
     a_long_way_that_is_shorter_than_the_direct_steps,
     walks_that_scatter_widely_and_then_gather_in_a_loop,
     a_system_on_which_plain_sweeps_would_take_thousands_of_steps,
+    an_inverse_that_plain_steps_would_take_thousands_to_reach,
+    bottlenecks_of_a_graph_with_more_indices_than_sources,
     singular_values_of_a_matrix_of_rank_two,
     singular_values_far_below_the_first,
     components_of_rows_far_from_the_origin,
@@ -107,6 +140,9 @@ HARD_CASES = [
     partners_among_vectors_of_equal_length,
     partners_among_fewer_than_six_rows,
     neighbours_when_every_column_is_hot,
+    neighbours_of_long_rows_without_leading_cells,
+    a_product_whose_allowance_runs_out_early_in_a_mass_of_equal_cells,
+    a_product_whose_heaviest_looking_rows_cancel,
     a_product_of_equal_cells_can_still_be_thinned,
     heavy_cells_in_rows_that_did_not_look_promising,
 ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from warpweft.graphs import components, flow, paths, triangles, walks
+from warpweft.graphs import betweenness, components, flow, paths, triangles, walks
 from warpweft.inputs import (
     DENSE_WIDTH,
     read_dense_block,
@@ -124,6 +124,11 @@ def k_truss(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangles.truss(read_link_entries(spark, data_dir), k=4)
 
 
+def betweenness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated share of all shortest paths that runs through each linked index."""
+    return betweenness.betweenness(read_link_entries(spark, data_dir))
+
+
 def markov_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attractor of each linked index after six iterations of Markov clustering."""
     return flow.markov_clusters(read_links(spark, data_dir), iterations=6, prune_ratio=0.01)

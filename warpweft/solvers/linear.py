@@ -28,7 +28,7 @@ def solve_dominant(
     """
     cells = materialize(cells)
     unknowns = Stored(
-        _row_summary(cells).join(right_side.selectExpr("i", "v AS b"), "i", "left"),
+        row_summary(cells).join(right_side.selectExpr("i", "v AS b"), "i", "left"),
         squares=F.expr("coalesce(sum(if(pinned, 0, b * b)), 0)"),
     )
     free = unknowns.frame.where("NOT pinned")
@@ -61,7 +61,7 @@ def solve_dominant(
     return solved.selectExpr("i", "pinned", "if(pinned, 0D, y / diagonal) AS x")
 
 
-def _row_summary(cells: DataFrame) -> DataFrame:
+def row_summary(cells: DataFrame) -> DataFrame:
     """Each index's ``diagonal`` and whether it is ``pinned``; a mere column is, as an empty row."""
     rows = cells.selectExpr("stack(2, i, i = j, v, j, false, 0D) AS (i, on_diagonal, v)")
     diagonal = F.expr("sum(if(on_diagonal, v, 0))")

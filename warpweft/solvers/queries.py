@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from warpweft.inputs import read_cells
 from warpweft.operators.entries import assemble_vector
 from warpweft.plans.lineage import new_path
-from warpweft.solvers import balancing, eigen, linear, multigrid
-from warpweft.sources.tables import read_table
+from warpweft.solvers import balancing, eigen, inverse, linear, multigrid
+from warpweft.sources.folders import marked_writer
+from warpweft.sources.tables import read_entries, read_table
 from warpweft.statements import MESH_CELLS_SQL, RIGHT_CELLS_SQL
 
 
@@ -39,6 +40,13 @@ def linear_system_solve(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.solve_dominant(read_cells(spark, data_dir, "mesh_entries"), right_side, 1e-5)
 
 
+def sparse_approximate_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sparse matrix that undoes the mesh system to within a tenth in every row."""
+    path, mesh = new_path(spark, "inverse"), read_cells(spark, data_dir, "mesh_entries")
+    marked_writer(inverse.approximate_inverse(mesh, tolerance=0.1)).parquet(path)
+    return read_entries(spark, path)
+
+
 def matrix_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The right operand's magnitudes after ten alternating row and column scalings."""
     return balancing.balance(read_cells(spark, data_dir, "right_entries"), iterations=10)
