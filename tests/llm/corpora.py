@@ -59,7 +59,7 @@ def odd_rows() -> list[tuple]:
         "x",
         "two words",
         "TWO\nwords ",
-        "ÉCOLE école İstanbul ǅ 東京 😀 a b  c　 d▁ e \x00 \x1c f",
+        "ÉCOLE école İstanbul ǅ 東京 😀 a\u00a0b\u2003 c\u3000 d▁ e \x00 \x1c f",
         "12345 !!! ...",
         "<|endoftext|> <s> it's  </s>\n\n<unk><|endoftext|>\n",
         prose(1, 60_000),

@@ -43,8 +43,8 @@ def library_encoder(name: str):
 
 
 def token_counts(rows: list[tuple], name: str) -> list[tuple]:
-    texts = [(doc_id, text or "") for doc_id, text, *_ in rows]
-    return [(doc_id, len(text.encode()), len(library_encoder(name)(text))) for doc_id, text in texts]
+    encode, texts = library_encoder(name), [(doc_id, text or "") for doc_id, text, *_ in rows]
+    return [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts]
 
 
 def token_stream(rows: list[tuple], name: str, end_id: int) -> list[tuple]:
@@ -54,7 +54,8 @@ def token_stream(rows: list[tuple], name: str, end_id: int) -> list[tuple]:
     stream, start = [], 0
     for doc_id, text, *_ in sorted(rows, key=place):
         ids = [*library_encoder(name)(text or ""), end_id]
-        stream.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), ids))
+        checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        stream.append((doc_id, start, len(ids), checksum, ids))
         start += len(ids)
     return stream
 

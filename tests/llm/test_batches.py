@@ -15,7 +15,7 @@ from warpweft.llm.batches import balanced_slices, flat_bytes, run_sums, strings_
 from warpweft.llm.documents import texts_of
 from warpweft.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words
 
-TEXTS = st.lists(st.text("aZ9é _\n\v\x00\x1c ", max_size=12), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("aZ9é _\n\v\x00\x1c\u00a0", max_size=12), min_size=1, max_size=6)
 
 
 @settings(deadline=None)
@@ -52,4 +52,4 @@ def test_empty_runs_sum_to_zero():
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Deliberately corrupted for the test.
     broken = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF62') AS text")
-    assert rows(texts_of(broken)) == [(0, "a�b")]
+    assert rows(texts_of(broken)) == [(0, "a\ufffdb")]

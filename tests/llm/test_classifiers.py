@@ -76,11 +76,11 @@ def test_the_held_out_fold_follows_the_checksum_of_the_id(odd_docs):
 def test_a_sample_keeps_to_both_limits_however_the_rows_are_partitioned(spark):
     def sampled(docs, limits):
         with training_sample(docs, labelled(spark, [(n, 1) for n in range(90)]), limits) as sample:
-            return rows(sample)
+            return [text for _, text, _ in rows(sample)]
 
     docs = documents(spark, [f"{n:010d}" for n in range(100)])
     by_rows = sampled(docs, SampleLimits(rows=30))
-    assert len(by_rows) == 30 and all(int(text) < 90 for _, text, _ in by_rows)
+    assert len(by_rows) == 30 and all(int(text) < 90 for text in by_rows)
     assert sampled(docs.union(docs).repartition(5), SampleLimits(text_bytes=205)) == by_rows[:20]
 
 
@@ -93,7 +93,7 @@ def test_unseen_insults_are_caught_and_clean_texts_are_left_alone(spark, toxicit
 def test_every_stretch_of_a_long_text_counts_alike_for_toxicity(spark, toxicity):
     filler, passage = "the " * 50_000, insulting(prose(1, 4000))
     texts = [f"the the {passage} {filler * 2}", f"{filler} {passage} the the {filler}", filler * 2]
-    first, middle, none = (row[1] for row in rows(score_toxicity(documents(spark, texts), toxicity)))
+    _, (first, middle, none), _ = zip(*rows(score_toxicity(documents(spark, texts), toxicity)))
     assert first == pytest.approx(middle) and first > 1.5 * none
 
 
@@ -137,7 +137,8 @@ def test_a_label_that_only_a_pair_of_features_explains_is_learned(spark):
 
 
 def test_quality_of_odd_rows_and_of_none(odd_docs, no_docs, quality):
-    assert_one_sound_score_per_odd_row(score_quality(odd_docs.withColumn("source", F.lit(None)), quality))
+    without_sources = odd_docs.withColumn("source", F.lit(None))
+    assert_one_sound_score_per_odd_row(score_quality(without_sources, quality))
     assert score_quality(no_docs, quality).isEmpty()
 
 
@@ -179,7 +180,11 @@ def test_languages_of_odd_rows_and_of_none(odd_docs, no_docs, languages):
 
 @pytest.mark.parametrize(
     ("fit", "score"),
-    [(fit_toxicity, score_toxicity), (fit_quality, score_quality), (fit_languages, identify_languages)],
+    [
+        (fit_toxicity, score_toxicity),
+        (fit_quality, score_quality),
+        (fit_languages, identify_languages),
+    ],
 )
 def test_odd_rows_and_labels_can_be_learned_from(spark, odd_docs, fit, score):
     labels = [(row[0], [0, 1, None][n % 3]) for n, row in enumerate(odd_rows() * 2)] + [(999, 1)]

@@ -46,7 +46,7 @@ def test_packed_token_ids(spark, sample_dir, corpus):
 
 
 def test_simhash_groups(spark, sample_dir, corpus):
-    expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in plain.simhash_groups(corpus)]
+    expected = [(n, f"{bits:016x}", first) for n, bits, first in plain.simhash_groups(corpus)]
     assert rows(queries.simhash_groups(spark, sample_dir)) == sorted(expected)
 
 
@@ -73,7 +73,7 @@ def test_trigram_scores(spark, sample_dir, corpus):
         (queries.languages, "documents", "lang", "lang_pred"),
     ],
 )
-def test_every_label_is_recalled_in_the_held_out_fold(spark, sample_dir, query, table, label, predicted):
+def test_every_held_out_label_is_recalled(spark, sample_dir, query, table, label, predicted):
     larger = sample_dir.removesuffix("0.001") + "0.1"
     truth = spark.read.parquet(f"{larger}/{table}.parquet")
     held_out = query(spark, larger).where("held_out").join(truth, "doc_id")
@@ -86,9 +86,14 @@ def test_held_out_labels_and_sources_influence_no_score(spark, sample_dir, tmp_p
     def is_held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
-    docs = [(n, text, "xx" if is_held_out(n) else lang, None, size) for n, text, lang, _, size in corpus]
+    def scores(data_dir):
+        return dict(query(spark, data_dir).select("doc_id", "score").collect())
+
+    docs = [
+        (doc_id, text, "xx" if is_held_out(doc_id) else lang, None, n_chars)
+        for doc_id, text, lang, _, n_chars in reversed(corpus)
+    ]
     labels = read_rows(sample_dir, "labels")
     labels = [(n, good ^ is_held_out(n), toxic ^ is_held_out(n)) for n, good, toxic in labels]
-    altered = write_corpus(tmp_path, documents=docs[::-1], labels=labels)
-    first, second = (dict(query(spark, d).select("doc_id", "score").collect()) for d in (sample_dir, altered))
-    assert first == pytest.approx(second)
+    altered = write_corpus(tmp_path, documents=docs, labels=labels)
+    assert scores(altered) == pytest.approx(scores(sample_dir))

@@ -16,12 +16,12 @@ from warpweft.llm.token_counts import count_tokens
 from warpweft.llm.tokenizing import TokenizerFile, safe_cuts
 
 NAMES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
-SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["᠎", "▁"]
+SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["\u180e", "▁"]
 
 
 def awkward_texts() -> list[str]:
     """Random mixes of everything that a tokenizer treats specially near white space."""
-    parts = [" ", " ", "\n", "a", "the", "'s", "'", "é", "東", "7", ".", ";\r", "<s>", "<|endoftext|>"]
+    parts = [*"  \na'é東7.", "the", "'s", ";\r", "<s>", "<|endoftext|>"]
     draw = random.Random(0)
     return ["".join(draw.choices(parts * 6 + SPACES, k=draw.randrange(30))) for _ in range(3000)]
 

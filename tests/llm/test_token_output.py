@@ -21,7 +21,7 @@ NAME = "byte_bpe_50k.json"
 
 NEAR_POWERS = st.builds(lambda bits, less: 2**bits - less, st.integers(1, 63), st.integers(0, 2))
 RUNS = st.tuples(NEAR_POWERS | st.integers(0, 2**64 - 1), st.sampled_from([1, 2, 7, 130, 500]))
-NUMBERS = st.lists(RUNS, max_size=8).map(lambda runs: [n for n, times in runs for _ in range(times)])
+NUMBERS = st.lists(RUNS, max_size=8).map(lambda runs: [n for n, size in runs for _ in range(size)])
 
 
 def greedy_words(numbers: list[int]) -> list[int]:

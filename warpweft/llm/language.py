@@ -26,7 +26,7 @@ _WINDOWS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageClassifier:
     """The languages that were learned, in sorted order, and the network that tells them apart."""
 
     languages: Sequence[str]
@@ -60,7 +60,7 @@ def fit_languages(
     limits: SampleLimits = SampleLimits(),
     filters_per_width: int = FILTERS_PER_WIDTH,
     steps: int = TRAINING_STEPS,
-) -> LanguageModel:
+) -> LanguageClassifier:
     """Learn from random windows of a sample of the documents whose language is in ``labels``.
 
     The sample, and each step's windows, are spread evenly over the languages. Texts without a
@@ -90,10 +90,10 @@ def fit_languages(
 
     if len(languages) > 1:
         descend(network, gradients, steps, _RATE)
-    return LanguageModel(languages.tolist(), network)
+    return LanguageClassifier(languages.tolist(), network)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every row, without a shuffle.
 
     A text that is null, empty or without a letter is ``und`` with a score of 0, as is every text

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from warpweft.functions.numbers import hashed_uniform
 from warpweft.llm.documents import whole_text
 from warpweft.plans.lineage import Stored, materialize
 from warpweft.plans.skew import lookup
@@ -56,16 +57,23 @@ def training_sample(
     until a limit is reached, so the sample does not depend on how the tables are partitioned.
     With ``balanced``, all labels are taken at the same pace until the rare ones run out.
 
-    Rows with a null id or label are not learned from. An id with several labels has the greatest,
-    and one with several texts the least.
+    Rows with a null id or label are not learned from. An id with several labels or texts is
+    learned from once, with its greatest label and its least text.
     """
-    known = labels.select("doc_id", "label").dropna().groupBy("doc_id")
-    known = known.agg(F.max("label").alias("label"))
-    rank = F.shiftrightunsigned(F.xxhash64("doc_id"), 11).cast("double")
+    known = labels.select("doc_id", "label").dropna()
     if balanced:
         known = lookup(known, materialize(known.groupBy("label").count()), ["label"])
-        rank *= F.col("count")
-    chosen = known.select("doc_id", "label", rank.alias("rank")).orderBy("rank").limit(limits.rows)
+    else:
+        known = known.withColumn("count", F.lit(known.count()))
+    # A rank is about a row's place among those it was counted with, so few are left to be sorted.
+    rank = hashed_uniform("doc_id", seed=0) * F.col("count")
+    chosen = (
+        known.where(rank < 2 * limits.rows + 50)
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"), F.min(rank).alias("rank"))
+        .orderBy("rank")
+        .limit(limits.rows)
+    )
     examples = (
         docs.select("doc_id", F.struct(whole_text().alias("text"), *extra).alias("example"))
         .join(F.broadcast(chosen), "doc_id")
