@@ -20,7 +20,7 @@ from warpweft.llm.token_output import read_token_ids, write_token_ids
 from warpweft.llm.tokenizing import TokenizerFile
 from warpweft.llm.toxicity import drop_toxic, fit_toxicity
 from warpweft.llm.training import training_labels
-from warpweft.plans.lineage import Stored, new_path
+from warpweft.plans.lineage import Stored, new_path, scratch_tables
 from warpweft.session import build_session
 from warpweft.sources.folders import Folder
 
@@ -75,7 +75,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_corpus_table(spark, sf_dir, "documents")
     with Stored() as kept:
         for _, stage in selecting:
-            kept.replace(stage(spark, docs, sf_dir))
+            with scratch_tables():
+                kept.replace(stage(spark, docs, sf_dir))
             docs = kept.frame
         return write(spark, docs, sf_dir, output)
 
