@@ -15,6 +15,7 @@ from tests.llm.corpora import SCHEMAS, read_rows, write_corpus
 from tests.support import plan_of, rows
 from warpweft.catalog import statement_of
 from warpweft.llm import queries
+from warpweft.llm.__main__ import main
 from warpweft.llm.recipe import COUNTING_TOKENIZER, OUTPUT_TOKENIZER
 
 CLASSIFIERS = [queries.toxicity_scores, queries.quality_scores, queries.languages]
@@ -35,9 +36,10 @@ def test_query_returns_what_its_statement_says(spark, sample_dir, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(found))
 
 
-def test_token_counts(spark, sample_dir, corpus):
+def test_token_counts_from_the_command_line(spark, sample_dir, tmp_path, corpus):
+    main(["token_counts", sample_dir, str(tmp_path / "counts")], spark)
     expected = [(*row, row[2] > 4096) for row in plain.token_counts(corpus, COUNTING_TOKENIZER)]
-    assert rows(queries.token_counts(spark, sample_dir)) == sorted(expected)
+    assert rows(spark.read.parquet(str(tmp_path / "counts"))) == sorted(expected)
 
 
 def test_packed_token_ids(spark, sample_dir, corpus):
