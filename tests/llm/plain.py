@@ -123,7 +123,7 @@ def exact_groups(rows: list[tuple]) -> list[tuple]:
     return found
 
 
-def backoff_scores(rows: list[tuple], reference=None, order: int = 3) -> list[tuple]:
+def backoff_scores(rows: list[tuple], training=None, order: int = 3) -> list[tuple]:
     def ngrams(words: list[bytes]) -> Counter:
         counts = Counter({(): len(words)})
         for n in range(1, order + 1):
@@ -131,7 +131,7 @@ def backoff_scores(rows: list[tuple], reference=None, order: int = 3) -> list[tu
         return counts
 
     corpus, scored = Counter(), []
-    for _, text, *_ in rows if reference is None else reference:
+    for _, text, *_ in rows if training is None else training:
         corpus.update(ngrams(alphanumeric_words(text)))
 
     def score(gram: tuple, own: Counter) -> float:
@@ -143,7 +143,7 @@ def backoff_scores(rows: list[tuple], reference=None, order: int = 3) -> list[tu
 
     for doc_id, text, *_ in rows:
         words = alphanumeric_words(text)
-        own = ngrams(words) if reference is None else Counter()
+        own = ngrams(words) if training is None else Counter()
         grams = [tuple(words[max(at + 1 - order, 0) : at + 1]) for at in range(len(words))]
         n_unseen = sum(corpus[gram[-1:]] == own[gram[-1:]] for gram in grams)
         n_backed_off = sum(corpus[gram] == own[gram] for gram in grams)

@@ -46,10 +46,10 @@ def test_any_order_and_batch_size_agree_with_plain_counts(spark, order, batch_wo
     assert found == Counter(plain.backoff_scores(list(enumerate(TEXTS)), order=order))
 
 
-@pytest.mark.parametrize("reference", [TEXTS, []], ids=["filled", "empty"])
-def test_a_reference_corpus_supplies_all_the_counts(spark, odd_docs, reference):
-    expected = plain.backoff_scores(odd_rows(), list(enumerate(reference)))
-    assert scores_of(odd_docs, documents(spark, reference)) == Counter(expected)
+@pytest.mark.parametrize("training", [TEXTS, []], ids=["filled", "empty"])
+def test_a_training_corpus_supplies_all_the_counts(spark, odd_docs, training):
+    expected = plain.backoff_scores(odd_rows(), list(enumerate(training)))
+    assert scores_of(odd_docs, documents(spark, training)) == Counter(expected)
 
 
 def test_texts_ngrams_and_answers_are_each_shuffled_once(spark, sample_dir):

@@ -14,11 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,21 +30,21 @@ ORDER = 3
 BACKOFF = 0.4
 BATCH_WORDS = 2**21
 
-_RUN_SCHEMA = f"batch int, part int, n int, {transport.RUN_FIELDS}"
+_RUN_SCHEMA = f"batch int, part int, {transport.RUN_FIELDS}"
 _SCORE_SCHEMA = "doc_id long, n_words long, n_unseen long, n_backed_off long, log10_score double"
-_GRAM = ["part", "n", "gram"]
+_GRAM = ["part", "gram"]
 
 
 def backoff_scores(
     docs: DataFrame,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     order: int = ORDER,
     backoff: float = BACKOFF,
     batch_words: int = BATCH_WORDS,
 ) -> DataFrame:
     """``(doc_id, n_words, n_unseen, n_backed_off, log10_score, perplexity)`` for every row.
 
-    The counts are those of all n-grams up to ``order`` in ``reference``. Without one, each row is
+    The counts are those of all n-grams up to ``order`` in ``training``. Without one, each row is
     scored by the counts of all the other rows, for by its own it would never back off.
 
     A word scores the count of its longest known n-gram over the count of that n-gram's context,
@@ -61,26 +59,26 @@ def backoff_scores(
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_words = _count_words(docs)
-    n_counted = n_words if reference is None else _count_words(reference)
+    n_counted = n_words if training is None else _count_words(training)
     n_batches = max(max(n_words, n_counted) // batch_words + 1, cores)
-    n_parts = min(n_batches * order, MOST_PARTITIONS)
-    model = _Model(order, backoff, n_parts, n_counted, leaves_one_out=reference is None)
+    parts_wanted = max(2 * max(n_words, n_counted) // batch_words, cores // order) + 1
+    n_parts = min(parts_wanted, MOST_PARTITIONS // order)
+    model = _Model(order, backoff, n_parts, n_counted, leaves_one_out=training is None)
 
     batches = _in_batches(docs, n_batches)
     grams = _exploded_ngrams(batches, model)
-    if reference is None:
+    if training is None:
         # A batch knows its own counts, and needs to hear only of the other batches.
-        counts, elsewhere = _count_table(grams).where("n_batches > 1"), F.expr("total - count")
+        counts, elsewhere = _count_table(grams).where("n_batches > 1"), "total - count AS count"
     else:
-        counted = _exploded_ngrams(_in_batches(reference, n_batches), model)
-        counts, elsewhere = _count_table(counted), F.col("total")
-    # A partition of the table is no larger than a batch, unless the partitions ran out.
-    found = grams.join(counts.hint("shuffle_hash" if n_parts < MOST_PARTITIONS else "merge"), _GRAM)
-    answer = transport.packed_answers(F.collect_list("slot"), F.collect_list(elsewhere))
-    answers = found.groupBy("part", "n", "batch").agg(answer).toDF("part", "n", "asker", "answer")
-    answers = answers.repartitionById(min(n_batches, MOST_PARTITIONS), "asker")
-
-    together = batches.groupBy("batch").cogroup(answers.groupBy("asker"))
+        counted = _exploded_ngrams(_in_batches(training, n_batches), model)
+        counts, elsewhere = _count_table(counted), "total AS count"
+    # A partition of the table is smaller than a batch, unless the partitions ran out.
+    found = grams.join(counts.hint("shuffle_hash" if n_parts == parts_wanted else "merge"), _GRAM)
+    answers = transport.packed_answers(found.selectExpr("part", "batch", "slot", elsewhere))
+    answers = answers.repartitionById(min(n_batches, MOST_PARTITIONS), "batch")
+
+    together = batches.groupBy("batch").cogroup(answers.groupBy("batch"))
     scores = together.applyInArrow(lambda texts, heard: model.scores(texts, heard), _SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
 
@@ -92,7 +90,7 @@ def _count_words(docs: DataFrame) -> int:
 def _in_batches(docs: DataFrame, n_batches: int) -> DataFrame:
     texts = texts_of(docs).select(
         F.col("doc_id").cast("long"),
-        transport.packed_text(F.col("text")).alias("packed"),
+        transport.packed_words(F.col("text"), NOT_ALPHANUMERIC).alias("packed"),
         F.pmod(F.xxhash64("doc_id", "text"), n_batches).cast("int").alias("batch"),
     )
     return texts.repartitionById(min(n_batches, MOST_PARTITIONS), "batch")
@@ -101,7 +99,8 @@ def _in_batches(docs: DataFrame, n_batches: int) -> DataFrame:
 def _exploded_ngrams(batches: DataFrame, model: _Model) -> DataFrame:
     """A row for each distinct n-gram of each batch, in the n-gram's partition."""
     runs = batches.groupBy("batch").applyInArrow(lambda batch: model.runs(batch), _RUN_SCHEMA)
-    return transport.explode_runs(runs.repartitionById(model.n_parts, "part"), "part", "n", "batch")
+    placed = runs.repartitionById(model.order * model.n_parts, "part")
+    return transport.explode_runs(placed, "part", "batch")
 
 
 def _count_table(grams: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def _count_table(grams: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Model:
-    """What both ends of a batch's round trip must agree on."""
+    """What both ends of a batch's round trip agree on. Each length has ``n_parts`` partitions."""
 
     order: int
     backoff: float
@@ -127,19 +126,19 @@ class _Model:
             grams, counts = np.unique(hashes, return_counts=True)
             bounds = self._part_bounds(grams)
             parts = np.flatnonzero(np.diff(bounds)).astype(np.int32)
-            keys = {"batch": np.full_like(parts, number), "part": parts, "n": np.full_like(parts, n)}
+            keys = {"batch": np.full_like(parts, number), "part": parts * self.order + n - 1}
             runs.append(pa.table(keys | transport.run_columns(grams, counts, np.unique(bounds))))
         return pa.concat_tables(runs)
 
     def scores(self, batch: pa.Table, answers: pa.Table) -> pa.Table:
         """Score every word from the unigram up; a longer n-gram that is known takes over."""
         words, bounds = _hashed_words(batch)
-        rows, n_words = owners(bounds), np.diff(bounds)
+        rows, n_words = owners(bounds).astype(np.int32), np.diff(bounds)
         contexts = (self.n_counted - n_words * self.leaves_one_out)[rows]
         scores, backed_off = 1 / (contexts + 1), np.zeros(len(words), bool)
         for n, fits, hashes in self._ngrams(words, bounds):
             counts = np.zeros(len(words), np.int64)
-            counts[fits] = self._counts(hashes, rows[fits], answers.filter(pc.field("n") == n))
+            counts[fits] = self._counts(n, hashes, rows[fits], answers)
             unknown = fits & (counts == 0)
             np.divide(counts, contexts, out=scores, where=(counts > 0) & (contexts > 0))
             np.multiply(scores, self.backoff, out=scores, where=unknown)
@@ -165,23 +164,51 @@ class _Model:
             hashes, fits = scramble(np.roll(hashes, 1)) + words, np.roll(fits, 1)
             fits[bounds[bounds < len(words)]] = False
 
-    def _counts(self, hashes: np.ndarray, rows: np.ndarray, answers: pa.Table) -> np.ndarray:
-        """The model's count for each of a batch's n-grams of one length."""
-        grams, numbers, totals = np.unique(hashes, return_inverse=True, return_counts=True)
-        totals *= self.leaves_one_out
-        firsts = self._part_bounds(grams)
+    def _counts(
+        self, n: int, hashes: np.ndarray, rows: np.ndarray, answers: pa.Table
+    ) -> np.ndarray:
+        """The model's count for each of a batch's n-grams of length ``n``."""
+        places, hashes = _sort_hashes(hashes)
+        is_new_gram = _differs_from_previous(hashes)
+        in_batch = _run_lengths(is_new_gram)
+        totals, firsts = in_batch * self.leaves_one_out, self._part_bounds(hashes[is_new_gram])
         for part, answer in zip(answers["part"].to_pylist(), answers["answer"].to_pylist()):
-            slots, elsewhere = transport.unpack_answer(answer)
-            totals[firsts[part] + slots] += elsewhere
-        if not self.leaves_one_out:
-            return totals[numbers]
-        _, pairs, own = np.unique(rows << 32 | numbers, return_inverse=True, return_counts=True)
-        return totals[numbers] - own[pairs]
+            if part % self.order == n - 1:
+                slots, elsewhere = transport.unpack_answer(answer)
+                totals[firsts[part // self.order] + slots] += elsewhere
+        totals = totals.repeat(in_batch)
+        if self.leaves_one_out:
+            in_text = _run_lengths(is_new_gram | _differs_from_previous(rows[places]))
+            totals -= in_text.repeat(in_text)
+        counts = np.empty_like(totals)
+        counts[places] = totals
+        return counts
 
     def _part_bounds(self, grams: np.ndarray) -> np.ndarray:
         """A partition is a range of hashes, and so a stretch of any sorted list of them."""
-        parts = (grams >> 32) * self.n_parts >> 32
-        return np.searchsorted(parts, np.arange(self.n_parts + 1, dtype=np.uint64))
+        lowest = np.arange(self.n_parts, dtype=np.uint64) * np.uint64((2**64 - 1) // self.n_parts)
+        return np.append(np.searchsorted(grams, lowest), len(grams))
+
+
+def _sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order of hashes, and the hashes in it.
+
+    Plain numbers sort many times faster than indices, so each place rides in the low bits of its
+    hash. That leaves the second sort almost nothing to do.
+    """
+    mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    places = (np.sort(hashes & ~mask | np.arange(len(hashes), dtype=np.uint64)) & mask).view(int)
+    hashes = hashes[places]
+    exact = np.argsort(hashes, kind="stable")
+    return places[exact], hashes[exact]
+
+
+def _differs_from_previous(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
+def _run_lengths(begins_run: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(np.append(begins_run, True)))
 
 
 def _hashed_words(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:

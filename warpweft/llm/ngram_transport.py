@@ -1,17 +1,21 @@
 """The compact forms in which texts, n-grams and their counts pass through a shuffle.
 
 A corpus has more distinct n-grams than words. A row for each would shuffle several times the bytes
-of the text, so they travel in sorted runs, at little over six bytes each, and become rows on arrival.
+of the text, so they travel in sorted runs, at about six bytes each, and become rows on arrival.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.llm.batches import apply_kernel, lists_between
+from warpweft.llm.words import Words
 
 # A hash is sent in three pieces. In a sorted run the first repeats, and the shuffle compresses it.
 RUN_FIELDS = "high array<short>, middle array<short>, low array<int>, count array<int>"
@@ -30,19 +34,22 @@ def run_columns(grams: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> di
 
 def explode_runs(runs: DataFrame, *kept: str) -> DataFrame:
     """A row for each ``gram`` of each run, with its ``count`` and its ``slot`` in the run."""
-    entries = F.posexplode(F.arrays_zip("high", "middle", "low", "count")).alias("slot", "entry")
-    gram = "shiftleft(bigint(entry.high), 48) ^ shiftleft(bigint(entry.middle), 32) ^ entry.low"
-    return runs.select(*kept, entries).selectExpr(*kept, "slot", f"{gram} AS gram", "entry.count")
+    gram = "shiftleft(bigint(high[slot]), 48) ^ shiftleft(bigint(middle[slot]), 32) ^ last AS gram"
+    entries = runs.select("*", F.posexplode("low").alias("slot", "last"))
+    return entries.selectExpr(*kept, "slot", gram, "count[slot] AS count")
 
 
-def packed_answers(slots: Column, counts: Column) -> Column:
-    """Two lists of equal length as one small value, for :func:`unpack_answer`."""
+def packed_answers(found: DataFrame) -> DataFrame:
+    """Pack the successive rows ``(part, batch, slot, count)`` of a run into one ``answer``."""
 
-    def pack(slots: pa.Array, counts: pa.Array) -> pa.Array:
-        lists = zip(slots, counts)
-        return pa.array([pack_answer(a.values.to_numpy(), b.values.to_numpy()) for a, b in lists])
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            parts, askers, slots, counts = (column.to_numpy() for column in rows.columns)
+            cuts = np.flatnonzero(np.diff(parts) | np.diff(askers)) + 1
+            answers = pa.array(map(pack_answer, np.split(slots, cuts), np.split(counts, cuts)))
+            yield rows.select(["part", "batch"]).take([0, *cuts]).append_column("answer", answers)
 
-    return F.arrow_udf(pack, "binary")(slots, counts)
+    return found.mapInArrow(pack, "part int, batch int, answer binary")
 
 
 def pack_answer(slots: np.ndarray, counts: np.ndarray) -> bytes:
@@ -66,11 +73,12 @@ def unpack_answer(answer: bytes) -> tuple[np.ndarray, np.ndarray]:
     return steps.cumsum(), counts
 
 
-def packed_text(text: Column) -> Column:
-    """A text compressed a third smaller than a shuffle's default codec would make it."""
+def packed_words(text: Column, separators: bytes) -> Column:
+    """Just the words of a text, a third smaller than a shuffle's default codec would make them."""
 
     def pack(texts: pa.Array) -> pa.Array:
-        each = texts.cast(pa.large_binary()).to_pylist()
+        words = Words.of(texts, separators)
+        each = [words.data[start:stop] for start, stop in pairwise(words.gaps[words.bounds])]
         frames = (pa.compress(text, "zstd", asbytes=True) for text in each)
         return pa.array([len(text).to_bytes(4, "little") + z for text, z in zip(each, frames)])
 
