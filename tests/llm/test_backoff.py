@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -46,6 +47,13 @@ def test_any_order_and_batch_size_agree_with_plain_counts(spark, order, batch_wo
     assert found == Counter(plain.backoff_scores(list(enumerate(TEXTS)), order=order))
 
 
+def test_partitions_too_large_for_a_hash_table_are_joined_by_sorting(spark):
+    with mock.patch("warpweft.llm.backoff.MOST_PARTITIONS", 6):
+        assert "SortMergeJoin" in plan_of(backoff_scores(documents(spark, TEXTS), batch_words=300))
+        found = scores_of(documents(spark, TEXTS), batch_words=300)
+    assert found == Counter(plain.backoff_scores(list(enumerate(TEXTS))))
+
+
 @pytest.mark.parametrize("training", [TEXTS, []], ids=["filled", "empty"])
 def test_a_training_corpus_supplies_all_the_counts(spark, odd_docs, training):
     expected = plain.backoff_scores(odd_rows(), list(enumerate(training)))

@@ -45,6 +45,12 @@ def test_words_are_those_of_a_plain_split(texts):
     assert split(NOT_ALPHANUMERIC) == list(map(plain.alphanumeric_words, texts))
 
 
+def test_every_byte_and_the_length_of_a_word_reach_its_hash():
+    words = {"\0" * n for n in range(1, 30)}
+    words |= {"a" * at + "b" + "a" * (n - at) for n in range(30) for at in range(n + 1)}
+    assert len(set(Words.of(pa.array(words), WHITE_SPACE).hashes() >> 32)) == len(words)
+
+
 def test_empty_runs_sum_to_zero():
     assert run_sums(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 3, 0]
 

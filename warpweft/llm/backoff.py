@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from warpweft.llm import ngram_transport as transport
 from warpweft.llm.batches import bounds_of, byte_batches, owners, run_sums, scramble
 from warpweft.llm.documents import texts_of, whole_text
-from warpweft.llm.words import NOT_ALPHANUMERIC, Words, word_count
+from warpweft.llm.words import NOT_ALPHANUMERIC, word_count
 from warpweft.plans.sizes import MOST_PARTITIONS
 
 ORDER = 3
@@ -32,7 +32,9 @@ BATCH_WORDS = 2**21
 
 _RUN_SCHEMA = f"batch int, part int, {transport.RUN_FIELDS}"
 _SCORE_SCHEMA = "doc_id long, n_words long, n_unseen long, n_backed_off long, log10_score double"
-_GRAM = ["part", "gram"]
+
+# Spark counts much faster while its hash table is a few megabytes, so partitions are kept small.
+_PARTS_PER_BATCH = 8
 
 
 def backoff_scores(
@@ -60,9 +62,9 @@ def backoff_scores(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_words = _count_words(docs)
     n_counted = n_words if training is None else _count_words(training)
-    n_batches = max(max(n_words, n_counted) // batch_words + 1, cores)
-    parts_wanted = max(2 * max(n_words, n_counted) // batch_words, cores // order) + 1
-    n_parts = min(parts_wanted, MOST_PARTITIONS // order)
+    most_words = max(n_words, n_counted)
+    n_batches = max(most_words // batch_words + 1, cores)
+    n_parts = min(_PARTS_PER_BATCH * most_words // batch_words + 1, MOST_PARTITIONS // order)
     model = _Model(order, backoff, n_parts, n_counted, leaves_one_out=training is None)
 
     batches = _in_batches(docs, n_batches)
@@ -73,9 +75,9 @@ def backoff_scores(
     else:
         counted = _exploded_ngrams(_in_batches(training, n_batches), model)
         counts, elsewhere = _count_table(counted), "total AS count"
-    # A partition of the table is smaller than a batch, unless the partitions ran out.
-    found = grams.join(counts.hint("shuffle_hash" if n_parts == parts_wanted else "merge"), _GRAM)
-    answers = transport.packed_answers(found.selectExpr("part", "batch", "slot", elsewhere))
+    found = _join_counts(grams, counts, fits_memory=most_words <= n_parts * batch_words)
+    found = found.selectExpr("part", "batch", "slot", elsewhere).coalesce(n_batches)
+    answers = transport.packed_answers(found)
     answers = answers.repartitionById(min(n_batches, MOST_PARTITIONS), "batch")
 
     together = batches.groupBy("batch").cogroup(answers.groupBy("batch"))
@@ -104,11 +106,23 @@ def _exploded_ngrams(batches: DataFrame, model: _Model) -> DataFrame:
 
 
 def _count_table(grams: DataFrame) -> DataFrame:
-    return grams.groupBy(*_GRAM).agg(
+    return grams.groupBy("part", "gram").agg(
         F.sum("count").alias("total"), F.count("batch").alias("n_batches")
     )
 
 
+def _join_counts(grams: DataFrame, counts: DataFrame, fits_memory: bool) -> DataFrame:
+    """Join within each partition: by hash if it is no larger than a batch, and else by sorting.
+
+    Spark's fastest join takes keys of eight bytes in all, so the rest of a hash is compared after.
+    """
+    short = F.expr("int(gram & 2147483647)")
+    table = counts.withColumn("short", short).withColumnRenamed("gram", "counted")
+    table = table.hint("shuffle_hash" if fits_memory else "merge")
+    joined = grams.withColumn("short", short).join(table, ["part", "short"])
+    return joined.where("gram ^ counted = 0")
+
+
 @dataclass(frozen=True)
 class _Model:
     """What both ends of a batch's round trip agree on. Each length has ``n_parts`` partitions."""
@@ -214,7 +228,7 @@ def _run_lengths(begins_run: np.ndarray) -> np.ndarray:
 def _hashed_words(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     hashes, sizes = [], []
     for packed in byte_batches(batch["packed"].combine_chunks()):
-        words = Words.of(transport.unpack_texts(packed), NOT_ALPHANUMERIC)
+        words = transport.unpack_words(packed)
         hashes.append(words.hashes())
         sizes.append(np.diff(words.bounds))
     return np.concatenate(hashes), bounds_of(np.concatenate(sizes))

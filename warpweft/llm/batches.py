@@ -55,6 +55,11 @@ def strings_between(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
 
 
+def octets_of(text: bytes) -> np.ndarray:
+    """For every position, the eight bytes from there on as one number."""
+    return np.ndarray(len(text), "<u8", text + bytes(8), strides=1)
+
+
 def lists_between(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """One list for each pair of successive bounds."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
@@ -86,6 +91,9 @@ def run_sums(values: np.ndarray, bounds: np.ndarray, dtype: type | None = None)
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit numbers, with the constants of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed

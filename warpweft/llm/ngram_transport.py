@@ -7,7 +7,6 @@ of the text, so they travel in sorted runs, at about six bytes each, and become
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -77,14 +76,13 @@ def packed_words(text: Column, separators: bytes) -> Column:
     """Just the words of a text, a third smaller than a shuffle's default codec would make them."""
 
     def pack(texts: pa.Array) -> pa.Array:
-        words = Words.of(texts, separators)
-        each = [words.data[start:stop] for start, stop in pairwise(words.gaps[words.bounds])]
+        each = Words.of(texts, separators).spaced_texts()
         frames = (pa.compress(text, "zstd", asbytes=True) for text in each)
         return pa.array([len(text).to_bytes(4, "little") + z for text, z in zip(each, frames)])
 
     return apply_kernel(pack, "binary", text)
 
 
-def unpack_texts(packed: pa.Array) -> pa.Array:
+def unpack_words(packed: pa.Array) -> Words:
     sized = ((text[4:], int.from_bytes(text[:4], "little")) for text in packed.to_pylist())
-    return pa.array([pa.decompress(frame, size, "zstd", asbytes=True) for frame, size in sized])
+    return Words.of_spaced([pa.decompress(z, size, "zstd", asbytes=True) for z, size in sized])

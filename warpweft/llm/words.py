@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from xxhash import xxh64_intdigest
 
-from warpweft.llm.batches import apply_kernel, flat_bytes, strings_between
+from warpweft.llm.batches import apply_kernel, bounds_of, flat_bytes, octets_of, scramble
 
 SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -40,12 +41,27 @@ class Words:
         data = data.compress(kept)
         return cls(data, np.flatnonzero(data == SPACE), bounds)
 
+    @classmethod
+    def of_spaced(cls, texts: list[bytes]) -> Words:
+        """The reverse of :meth:`spaced_texts`."""
+        data = np.frombuffer(b"".join([*texts, b" "]), np.uint8)
+        gaps = np.flatnonzero(data == SPACE)
+        return cls(data, gaps, np.searchsorted(gaps, bounds_of(list(map(len, texts)))))
+
+    def spaced_texts(self) -> list[bytes]:
+        """Each text as its words, with one space before each."""
+        return [self.data[start:stop].tobytes() for start, stop in pairwise(self.gaps[self.bounds])]
+
     def hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash of every word."""
-        coded = strings_between(self.data, self.gaps).dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[coded.indices.to_numpy()]
+        """An unsigned 64-bit hash of every word. Up to 16 bytes, a word is read as two numbers."""
+        text, starts, stops = self.data.tobytes(), self.gaps[:-1] + 1, self.gaps[1:]
+        octets, lengths = octets_of(text), (stops - starts).view(np.uint64)
+        hashes = scramble(octets[starts] << 8 * (8 - np.minimum(lengths, 8))) + lengths
+        longer, longest = np.flatnonzero(lengths > 8), np.flatnonzero(lengths > 16)
+        hashes[longer] = scramble(hashes[longer]) + octets[stops[longer] - 8]
+        spans = zip(starts[longest].tolist(), stops[longest].tolist())
+        hashes[longest] = np.array([xxh64_intdigest(text[a:b]) for a, b in spans], np.uint64)
+        return scramble(hashes)
 
 
 def word_count(text: Column, separators: bytes) -> Column:

@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from warpweft.llm.batches import octets_of
+
 # Patterns are searched in classes that begin at these lengths, so that one short pattern does not
 # take the long jumps from all the others.
 _LENGTH_CLASSES = [8, 16, 32]
@@ -31,7 +33,7 @@ class WuManber:
 
     def find(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The position of each occurrence, and the number of its pattern."""
-        octets = _octets(text)
+        octets = octets_of(text)
         found = (each for tables in self._tables for each in tables.find(text, octets))
         positions, numbers = np.fromiter(found, np.dtype((np.int64, 2))).T
         return positions, numbers
@@ -48,7 +50,7 @@ class _Tables:
         n_blocks = len(numbers) * (self._last_block + 1)
         self._bits = min(max((16 * n_blocks).bit_length(), 16), 26)
 
-        heads = _octets(b"".join(patterns[number][: self._window] for number in numbers))
+        heads = octets_of(b"".join(patterns[number][: self._window] for number in numbers))
         starts = np.arange(len(numbers)) * self._window
         self._shifts = np.full(2**self._bits, self._last_block + 1, np.uint8)
         # Later blocks allow smaller shifts, so the smallest one is written last.
@@ -90,11 +92,6 @@ class _Tables:
         return self._slots(octets[starts + self._last_block]) << 32 | prefixes
 
 
-def _octets(text: bytes) -> np.ndarray:
-    """For every position, the eight bytes from there on as one number."""
-    return np.ndarray(len(text), "<u8", text + bytes(8), strides=1)
-
-
 def _hash(octets: np.ndarray, n_bytes: int, bits: int) -> np.ndarray:
     """A hash of the first ``n_bytes`` of each octet."""
     return ((octets & np.uint64(256**n_bytes - 1)) * _GOLDEN_RATIO >> (64 - bits)).view(np.int64)
