@@ -42,7 +42,7 @@ _SMOOTHING = 4 * _RATE_UNITS / (100 + _EXTRA_WORDS)
 # The model keeps this many n-grams times the root of the number of examples of the rarer label.
 _GRAMS_PER_ROOT_EXAMPLE = 48
 
-_PENALTY, _STEPS, _RATE = 0.1, 300, 0.3
+_PENALTY, _STEPS, _RATE = 0.02, 300, 0.3
 
 
 @dataclass(frozen=True)
@@ -70,10 +70,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a sample of the documents in ``labels``, where ``label`` 1 means toxic.
 
-    Spark counts the n-grams of both classes and keeps those whose rates differ most surely. Only
-    their features are collected for the fit. Without examples of both labels there is nothing
-    to learn, and the model gives every text the smoothed share of toxic examples, or a third if
-    there are no examples at all.
+    Spark counts the n-grams of both classes and keeps those that most surely lean toxic, so that
+    no polite word can cancel an insult. Only their features are collected for the fit. Without
+    examples of both labels there is nothing to learn, and the model gives every text the smoothed
+    share of toxic examples, or a third if there are no examples at all.
     """
     with training_sample(docs, labels, limits) as sample:
         sample = sample.select("rank", "text", (F.col("label").cast("int") == 1).alias("toxic"))
@@ -180,7 +180,7 @@ def _class_rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _log_count_ratios(sample: DataFrame, n_grams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``n_grams`` slots with the highest likelihood-ratio statistic, and their ratios."""
+    """The ``n_grams`` toxic slots of highest likelihood-ratio statistic, and their ratios."""
     sums = {label: F.sum(label) for label in ("clean", "toxic")}
     by_task = sample.mapInArrow(_class_rates, "slot long, clean long, toxic long")
     by_slot = by_task.groupBy("slot").agg(*(total.alias(label) for label, total in sums.items()))
@@ -193,9 +193,9 @@ def _log_count_ratios(sample: DataFrame, n_grams: int) -> tuple[np.ndarray, np.n
             expected = (F.col("clean") + F.col("toxic")) * share
             evidence += F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
             smoothed[label] = seen / share + _SMOOTHING
-        telling = rates.frame.orderBy(evidence.desc(), "slot").limit(n_grams)
-        ratio = F.log(smoothed["toxic"] / smoothed["clean"]).alias("ratio")
-        kept = telling.select("slot", ratio).toArrow().sort_by("slot")
+        ratio = F.log(smoothed["toxic"] / smoothed["clean"])
+        telling = rates.frame.where(ratio > 0).orderBy(evidence.desc(), "slot").limit(n_grams)
+        kept = telling.select("slot", ratio.alias("ratio")).toArrow().sort_by("slot")
     return kept["slot"].to_numpy(), kept["ratio"].to_numpy()
 
 
@@ -209,7 +209,7 @@ def _fit_weights(examples: pa.Table, n_grams: int) -> tuple[np.ndarray, float]:
     def gradients() -> list[np.ndarray]:
         errors = sigmoid(run_sums(values * (shared + own)[grams], bounds) + bias) - toxic
         by_gram = np.bincount(grams, values * np.repeat(errors, np.diff(bounds)), n_grams)
-        return [by_gram + _PENALTY * own, by_gram.sum() + _PENALTY**2 * shared, errors.sum()]
+        return [by_gram + _PENALTY * own, by_gram.sum() + _PENALTY * shared, errors.sum()]
 
     descend([own, shared, bias], gradients, _STEPS, _RATE)
     return shared + own, float(bias[0])
