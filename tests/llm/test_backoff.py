@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import plain
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, prose, table
 from tests.support import plan_of
 from warpweft.llm.backoff import backoff_scores
 from warpweft.llm.ngram_transport import pack_answer, unpack_answer
@@ -60,6 +61,12 @@ def test_a_training_corpus_supplies_all_the_counts(spark, odd_docs, training):
     assert scores_of(odd_docs, documents(spark, training)) == Counter(expected)
 
 
+def test_the_repeats_of_one_row_are_shared_among_batches(spark):
+    scores = backoff_scores(table(spark, "documents", [(7, "a b")] * 1000))
+    by_task = scores.groupBy(F.spark_partition_id(), "perplexity").count().collect()
+    assert all(n < 400 and perplexity == pytest.approx(2**0.5) for _, perplexity, n in by_task)
+
+
 def test_texts_ngrams_and_answers_are_each_shuffled_once(spark, sample_dir):
     scores = backoff_scores(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     scores.collect()

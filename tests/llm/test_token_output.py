@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from tests.llm import plain
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, prose, table
 from tests.support import written_text
 from warpweft.llm import simple8b
 from warpweft.llm.token_file import TokenFileReader, TokenFileWriter
@@ -100,6 +100,14 @@ def test_a_task_that_dies_while_writing_leaves_no_trace_in_the_result(spark, tmp
     assert read_back(spark, tmp_path / "ids") == plain.token_stream(list(enumerate(texts)), NAME, 0)
 
 
+def test_the_repeats_of_one_row_are_shared_among_files(spark, tmp_path):
+    repeats = [(7, "the same")] * 1000
+    docs = table(spark, "documents", repeats)
+    write_token_ids(docs, str(tmp_path / "ids"), TokenizerFile.read(NAME), end_id=0)
+    assert len(list(tmp_path.glob("ids/part-*"))) == spark.sparkContext.defaultParallelism
+    assert read_back(spark, tmp_path / "ids") == plain.token_stream(repeats, NAME, 0)
+
+
 def test_an_empty_table_gives_a_finished_folder_without_files(spark, tmp_path, no_docs):
     write_token_ids(no_docs, str(tmp_path / "ids"), TokenizerFile.read(NAME), end_id=0)
     assert read_back(spark, tmp_path / "ids") == [] and written_text(tmp_path / "ids") == ""

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from warpweft.llm import ngram_transport as transport
 from warpweft.llm.batches import bounds_of, byte_batches, owners, run_sums, scramble
-from warpweft.llm.documents import texts_of, whole_text
+from warpweft.llm.documents import on_all_cores, whole_text
 from warpweft.llm.words import NOT_ALPHANUMERIC, word_count
 from warpweft.plans.sizes import MOST_PARTITIONS
+from warpweft.plans.skew import scatter
 
 ORDER = 3
 BACKOFF = 0.4
@@ -90,12 +91,12 @@ def _count_words(docs: DataFrame) -> int:
 
 
 def _in_batches(docs: DataFrame, n_batches: int) -> DataFrame:
-    texts = texts_of(docs).select(
-        F.col("doc_id").cast("long"),
-        transport.packed_words(F.col("text"), NOT_ALPHANUMERIC).alias("packed"),
-        F.pmod(F.xxhash64("doc_id", "text"), n_batches).cast("int").alias("batch"),
-    )
-    return texts.repartitionById(min(n_batches, MOST_PARTITIONS), "batch")
+    """The packed words of each row, in its ``batch``. Even repeats of one row are spread."""
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    batch = F.pmod(F.xxhash64("text", scatter(texts)), n_batches).cast("int")
+    packed = transport.packed_words(F.col("text"), NOT_ALPHANUMERIC).alias("packed")
+    batches = on_all_cores(texts.withColumn("batch", batch)).select("doc_id", packed, "batch")
+    return batches.repartitionById(min(n_batches, MOST_PARTITIONS), "batch")
 
 
 def _exploded_ngrams(batches: DataFrame, model: _Model) -> DataFrame:

@@ -25,6 +25,7 @@ from warpweft.llm.documents import whole_text
 from warpweft.llm.token_file import SUFFIX, TokenFileReader, TokenFileWriter
 from warpweft.llm.tokenizing import TokenizerFile
 from warpweft.plans.sizes import partitions_for
+from warpweft.plans.skew import scatter
 from warpweft.sources.folders import Folder, marked_writer
 
 MANIFEST_SCHEMA = "name string, n_docs long, n_ids long"
@@ -51,8 +52,8 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: TokenizerFile, end_id
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = [F.asc_nulls_last("doc_id"), "content"]
     ordered = (
-        texts.withColumn("content", F.xxhash64("text"))
-        .repartitionByRange(partitions_for(docs), *order)
+        texts.withColumns({"content": F.xxhash64("text"), "repeat": scatter(texts)})
+        .repartitionByRange(partitions_for(docs), *order, "repeat")
         .sortWithinPartitions(*order)
     )
     write = partial(_write_range, folder=folder.uri, tokenizer=tokenizer, end_id=end_id)
