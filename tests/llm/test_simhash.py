@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm import plain
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import rows
+from tests.support import plan_of, rows
 from warpweft.llm.hamming import hamming_links
 from warpweft.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from warpweft.plans.sizes import literal_frame
@@ -63,5 +63,10 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
     assert Counter((plain.simhash(row[1]), row[0]) for row in rows(kept)) == Counter(groups)
 
 
+def test_keeping_rows_shuffles_their_text_once(odd_docs, shuffled):
+    plan = plan_of(drop_near_duplicates(odd_docs))
+    assert plan.count("Exchange hashpartitioning(key") == 2 and "hashpartitioning(cast" not in plan
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty()

@@ -50,9 +50,11 @@ def row_key(*also: Column) -> Column:
 def repeat_rows(docs: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
     """One row of each ``key`` in ``copies``, ``n_copies`` times and with all of its columns.
 
-    The row travels as a single struct, so none of its names can meet one of ours.
+    The row travels as a single struct, so none of its names can meet one of ours. Repeats are
+    merged before the one shuffle, which serves the join too once both keys have the same type.
     """
+    key = key.cast(copies.schema["key"].dataType)
     packed = docs.select(key.alias("key"), F.struct(docs["*"]).alias("row"))
-    chosen = packed.join(copies, "key").dropDuplicates(["key"])
+    chosen = packed.dropDuplicates(["key"]).join(copies, "key")
     repeated = chosen.select("row", F.explode(F.array_repeat(F.lit(0), F.col("n_copies"))))
     return repeated.select("row.*")
