@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import plain
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import rows
 from warpweft.llm.token_counts import count_tokens
 from warpweft.llm.tokenizing import TokenizerFile, safe_cuts
@@ -41,9 +41,10 @@ def test_cutting_at_every_safe_place_changes_no_count(spark, name):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_encoding_each_distinct_piece_once_changes_no_id(name):
-    texts, encoder = awkward_texts(), TokenizerFile.read(name).load()
-    assert encoder.encode(pa.array(texts)).tolist() == list(map(plain.library_encoder(name), texts))
-    assert encoder.encode(pa.array(["", ""])).tolist() == [[], []]
+    encoder = TokenizerFile.read(name).load()
+    for texts in (awkward_texts(), ["", ""], [prose(1, 90_000), "other", prose(2, 200_000), ""]):
+        found = pa.chunked_array(encoder.encode(pa.array(texts))).to_pylist()
+        assert found == list(map(plain.library_encoder(name), texts))
 
 
 def test_only_tokenizers_that_are_known_to_bear_it_get_cut_texts():

@@ -14,13 +14,12 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from warpweft.llm.batches import balanced_slices, lists_between
+from warpweft.llm.batches import balanced_slices, byte_batches, lists_between
 from warpweft.llm.documents import whole_text
 from warpweft.llm.token_file import SUFFIX, TokenFileReader, TokenFileWriter
 from warpweft.llm.tokenizing import TokenizerFile
@@ -98,12 +97,12 @@ def _write_range(
     with files.open_output_stream(unfinished) as sink:
         writer = TokenFileWriter(sink)
         for batch in chain([first], batches):
-            sizes = pc.binary_length(batch["text"]).to_numpy()
-            for rows in balanced_slices(sizes, _BYTES_ENCODED_AT_ONCE):
-                encoded = encoder.encode(batch["text"][rows])
+            doc_ids, texts = batch["doc_id"], byte_batches(batch["text"], _BYTES_ENCODED_AT_ONCE)
+            for encoded in chain.from_iterable(map(encoder.encode, texts)):
                 ends = encoded.offsets.to_numpy()[1:]
                 ids = np.insert(encoded.values.to_numpy(), ends, end_id)
-                writer.append(batch["doc_id"][rows], ids, ends + np.arange(1, len(ends) + 1))
+                writer.append(doc_ids[: len(ends)], ids, ends + np.arange(1, len(ends) + 1))
+                doc_ids = doc_ids[len(ends) :]
         writer.finish()
     files.move(unfinished, f"{folder}/{name}")
     yield pa.record_batch({"name": [name], "n_docs": [writer.n_docs], "n_ids": [writer.n_ids]})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -35,6 +36,8 @@ _NOT_NORMAL = "x  \u00a0\ufb01\u200b\x7f\nY"
 # A call of the tokenizer costs as much as encoding a word, so this many words share one.
 _PIECES_PER_CALL = 128
 
+_BYTES_CUT_AT_ONCE = 2**19
+
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
     """The positions in UTF-8 bytes where a space or line feed follows a visible character."""
@@ -93,14 +96,12 @@ class Encoder:
         *counts, lead_in = self.lengths([*led_in, _LEAD_IN])
         return np.array(counts, np.int64) - lead_in * continues
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, as unsigned 32-bit numbers."""
-        encoded = []
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text as unsigned 32-bit numbers, for a few texts at a time."""
         for batch in byte_batches(texts):
             ids = self.ids(batch.tolist())
             flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-            encoded.append(lists_between(flat, bounds_of(list(map(len, ids)))))
-        return pa.concat_arrays(encoded)
+            yield lists_between(flat, bounds_of(list(map(len, ids))))
 
 
 class _PieceEncoder(Encoder):
@@ -148,23 +149,34 @@ class _JsonEncoder(Encoder):
     def lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self._model.encode_batch_fast(texts, add_special_tokens=False)))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """Cut at every safe place and encode each distinct piece once: most words are repeats."""
-        data, bounds = flat_bytes(texts)
-        if not self.can_cut or not len(data):
-            return super().encode(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = is_cut[safe_cuts(data)] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = strings_between(data, cuts).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
-        return lists_between(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
+        if not self.can_cut:
+            yield from super().encode(texts)
+            return
+        pieces, bounds = zip(*map(_cut_everywhere, byte_batches(texts, _BYTES_CUT_AT_ONCE)))
+        pieces = pa.chunked_array(pieces).dictionary_encode().chunks
+        known = self._encode_pieces(pieces[0].dictionary)
+        for coded, first_pieces in zip(pieces, bounds):
+            ids = known.take(coded.indices)
+            yield lists_between(ids.values, ids.offsets.to_numpy()[first_pieces])
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Encode pieces that meet at a safe cut as one text, and part the ids by their bytes."""
         data, bounds = flat_bytes(pieces)
         ends_call = ~np.isin(bounds, safe_cuts(data), kind="table")
         ends_call[::_PIECES_PER_CALL] = True
-        ids = super().encode(strings_between(data, bounds[ends_call])).values
+        calls = strings_between(data, bounds[ends_call])
+        ids = pa.concat_arrays([some.values for some in super().encode(calls)])
         token_bounds = bounds_of(self._token_bytes[ids.to_numpy()])
         return lists_between(ids, np.searchsorted(token_bounds, bounds))
+
+
+def _cut_everywhere(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces between safe cuts, after an empty one, and the bounds of each text's pieces."""
+    data, bounds = flat_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = is_cut[safe_cuts(data)] = True
+    cuts = np.flatnonzero(is_cut)
+    # Arrow would drop a chunk without any piece, and with it the empty texts that it stands for.
+    return strings_between(data, np.append(0, cuts)), 1 + np.searchsorted(cuts, bounds)
