@@ -73,7 +73,7 @@ def test_the_held_out_fold_follows_the_checksum_of_the_id(odd_docs):
         assert held_out == (doc_id is None or zlib.crc32(str(doc_id).encode()) % 5 == 0)
 
 
-def test_a_sample_keeps_to_both_limits_however_the_rows_are_partitioned(spark):
+def test_a_sample_keeps_to_its_limits_however_the_rows_are_partitioned(spark):
     def sampled(docs, limits):
         with training_sample(docs, labelled(spark, [(n, 1) for n in range(90)]), limits) as sample:
             return [text for _, text, _ in rows(sample)]
@@ -82,6 +82,7 @@ def test_a_sample_keeps_to_both_limits_however_the_rows_are_partitioned(spark):
     by_rows = sampled(docs, SampleLimits(rows=30))
     assert len(by_rows) == 30 and all(int(text) < 90 for text in by_rows)
     assert sampled(docs.union(docs).repartition(5), SampleLimits(text_bytes=205)) == by_rows[:20]
+    assert sampled(docs, SampleLimits(longest_text=9)) == []
 
 
 def test_unseen_insults_are_caught_and_clean_texts_are_left_alone(spark, toxicity):

@@ -26,10 +26,14 @@ _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
 @dataclass(frozen=True)
 class SampleLimits:
-    """The most labelled documents, and bytes of their text, that a model is fitted on."""
+    """The most labelled documents, and bytes of their text, that a model is fitted on.
+
+    A text of over ``longest_text`` bytes would crowd out many others, and is not learned from.
+    """
 
     rows: int = 20_000
     text_bytes: int = 2**26
+    longest_text: int = 2**20
 
 
 def is_held_out() -> Column:
@@ -75,12 +79,12 @@ def training_sample(
         .limit(limits.rows)
     )
     examples = (
-        docs.select("doc_id", F.struct(whole_text().alias("text"), *extra).alias("example"))
+        docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= limits.longest_text)
+        .select("doc_id", F.struct(whole_text().alias("text"), *extra).alias("example"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("rank")
         .agg(F.min(F.struct("example.*", "label")).alias("example"))
         .select("rank", "example.*")
-        .where(F.octet_length("text") <= limits.text_bytes)
     )
     with Stored(examples) as stored:
         sizes = np.array(sorted(stored.frame.select("rank", F.octet_length("text")).collect()))
