@@ -62,14 +62,15 @@ def heavy_keys(loads: DataFrame) -> DataFrame | None:
 def scatter(frame: DataFrame) -> Column:
     """A hash that spreads the frame's rows evenly, and in the same way when a task is retried.
 
-    Stored rows are read in the same order every time, so each is known by its place, and even
+    Rows of files are read in the same order every time, so each is known by its place, and even
     identical rows part. After a shuffle the order may change, and only the partition and the
     integer columns are used: a sum of doubles may come out with other low bits the second time,
     and a row that changed its place would be lost or doubled. Store such a frame first if many
     of its rows agree in all their integers.
     """
     plan = frame._jdf.queryExecution().optimizedPlan().toString()
-    if _STEPS_OF_FIXED_ORDER.issuperset(re.findall(r"^[ :+-]*(\S+)", plan, re.MULTILINE)):
+    steps = re.findall(r"^[ :+-]*(\S+)", plan, re.MULTILINE)
+    if _STEPS_OF_FIXED_ORDER.issuperset(steps) and "JDBCRelation" not in plan:
         return F.xxhash64(F.monotonically_increasing_id())
     integers = [field.name for field in frame.schema if isinstance(field.dataType, IntegralType)]
     return F.xxhash64(*integers, F.spark_partition_id())
