@@ -68,7 +68,7 @@ def languages(spark):
     return fit_languages(docs, labels, SampleLimits(rows=12), steps=200)
 
 
-def test_the_held_out_fold_follows_the_checksum_of_the_id(odd_docs):
+def test_the_held_out_fold_follows_the_crc_of_the_id(odd_docs):
     for doc_id, held_out in odd_docs.select("doc_id", is_held_out()).collect():
         assert held_out == (doc_id is None or zlib.crc32(str(doc_id).encode()) % 5 == 0)
 
