@@ -31,7 +31,7 @@ MANIFEST_SCHEMA = "name string, n_docs long, n_ids long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 # Words repeat within this much text, and each distinct one is encoded once.
-_BYTES_ENCODED_AT_ONCE = 2**24
+_BYTES_ENCODED_AT_ONCE = 2**25
 _IDS_DECODED_AT_ONCE = 2**18
 
 
