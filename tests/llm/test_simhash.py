@@ -6,12 +6,14 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.llm import plain
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import plan_of, rows
-from warpweft.llm.hamming import hamming_links
+from warpweft.llm import hamming
+from warpweft.llm.hamming import LANE_SIZE, hamming_links, lane_masks
 from warpweft.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from warpweft.plans.sizes import literal_frame
 
@@ -26,6 +28,17 @@ def links_of(spark, fingerprints, *parameters) -> list[tuple]:
     return rows(hamming_links(frame, *parameters))
 
 
+def chains_of_fingerprints() -> set[int]:
+    """Random walks whose steps are just within three bits, or just beyond."""
+    draw, fingerprints = random.Random(1), {0, 7, -1, -8}
+    for _ in range(250):
+        value = draw.getrandbits(64)
+        for _ in range(5):
+            value ^= sum(1 << bit for bit in draw.sample(range(64), draw.choice([1, 3, 3, 4])))
+            fingerprints.add(plain.signed(value))
+    return fingerprints
+
+
 def test_odd_rows_are_grouped_as_all_pairs_would_group_them(odd_docs, either_plan):
     assert unsigned_groups(odd_docs) == Counter(plain.simhash_groups(odd_rows()))
 
@@ -40,16 +53,28 @@ def test_edited_copies_are_chained_under_other_parameters(spark):
 
 @pytest.mark.parametrize(("lane_size", "tile_size"), [(2**14, 2**11), (2**14, 30), (40, 4)])
 def test_no_lane_or_tile_size_loses_or_invents_a_link(spark, lane_size, tile_size):
-    draw, fingerprints = random.Random(1), {0, 7, -1, -8}
-    for _ in range(250):
-        value = draw.getrandbits(64)
-        for _ in range(5):
-            value ^= sum(1 << bit for bit in draw.sample(range(64), draw.choice([1, 3, 3, 4])))
-            fingerprints.add(plain.signed(value))
+    fingerprints = chains_of_fingerprints()
     links = links_of(spark, fingerprints, 3, lane_size, tile_size)
     assert plain.components(links) == plain.hamming_components(fingerprints, 3)
 
 
+@pytest.mark.parametrize("n_fingerprints", [0, 10**4, 10**6, 10**9, 5 * 10**10, 10**13])
+@pytest.mark.parametrize("radius", [0, 1, 3])
+def test_lanes_stay_short_at_any_size_and_no_flipped_bits_escape_them(n_fingerprints, radius):
+    masks = lane_masks(n_fingerprints, radius)
+    assert max(n_fingerprints >> mask.bit_count() for mask in masks) <= 4 * LANE_SIZE
+    flips = [sum(1 << bit for bit in bits) for bits in combinations(range(64), radius)]
+    touched = np.array(flips, np.uint64)[:, None] & np.array(masks, np.uint64)
+    assert (touched == 0).any(axis=1).all()
+
+
+def test_the_lanes_of_a_huge_corpus_give_the_same_groups(spark, monkeypatch):
+    masks, fingerprints = lane_masks(10**13, 3), chains_of_fingerprints()
+    monkeypatch.setattr(hamming, "lane_masks", lambda *_: masks)
+    links = links_of(spark, fingerprints, 3)
+    assert len(masks) == 20 and plain.components(links) == plain.hamming_components(fingerprints, 3)
+
+
 def test_a_dense_group_gives_a_forest_and_not_all_its_pairs(spark):
     two_bits = [1 << a | 1 << b for a, b in combinations(range(60), 2)]
     links = links_of(spark, two_bits, 3)

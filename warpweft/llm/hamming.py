@@ -5,14 +5,16 @@ many bits as their counts do, so tile pairs whose counts are further apart than
 never formed. Every other pair is compared in full, by exclusive-or and bit count.
 
 That alone would still be quadratic, so a long list is first dealt into lanes that are tiled one
-by one. Cut into radius + 1 fields, two linked fingerprints agree in a whole field; each one goes
-to a lane for each field, named by a few of that field's bits, and every link lies in some lane.
+by one. Cut into radius + k fields, two linked fingerprints agree in k whole fields (Manku and
+others, 2007). Each one goes to a lane for each choice of k fields, named by some of their bits, and
+every link lies in some lane. A longer list takes a greater k, which keeps its lanes short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, combinations, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ TILE_SIZE = 2**11
 
 _COMPARISONS_AT_ONCE = 2**16
 
+# Each lane that a fingerprint joins is another shuffled copy of it.
+_MOST_LANES_JOINED = 128
+
 
 def hamming_links(
     fingerprints: DataFrame, radius: int, lane_size: int = LANE_SIZE, tile_size: int = TILE_SIZE
@@ -36,12 +41,12 @@ def hamming_links(
 
     ``fingerprints`` is a stored frame of distinct values of ``fingerprint``. A tile pair gives a
     spanning forest of its pairs, so a dense group makes few links. Lanes have about ``lane_size``
-    members until the fields run out of bits, and a crowded count is split into tiles of about
-    ``tile_size`` for different tasks. Neither size changes what is connected.
+    members, and a crowded count is split into tiles of about ``tile_size`` for different tasks.
+    Neither size changes what is connected.
     """
     placed = fingerprints.select(
         "fingerprint",
-        F.explode(_lanes(fingerprints.count(), radius, lane_size)).alias("lane"),
+        F.explode(_lanes(lane_masks(fingerprints.count(), radius, lane_size))).alias("lane"),
         F.bit_count("fingerprint").alias("ones"),
     )
     n_parts = F.ceil(F.max("count") / tile_size).alias("n_parts")
@@ -65,15 +70,32 @@ def hamming_links(
     return pairs.select("visitor", "tile").mapInArrow(compare, "i long, j long")
 
 
-def _lanes(n_fingerprints: int, radius: int, lane_size: int) -> Column:
-    """The lanes of a fingerprint: just one, unless several smaller ones are less work."""
-    n_fields = radius + 1
-    field_bits = 64 // n_fields
-    bits = min((n_fingerprints // lane_size).bit_length(), field_bits)
-    if 2**bits <= n_fields:
-        return F.array(F.lit(0))
-    fields = (F.shiftrightunsigned("fingerprint", field * field_bits) for field in range(n_fields))
-    return F.array(*(F.pmod(field, 2**bits) * n_fields + n for n, field in enumerate(fields)))
+def lane_masks(n_fingerprints: int, radius: int, lane_size: int = LANE_SIZE) -> list[int]:
+    """Sets of bits such that fingerprints within ``radius`` agree in all bits of at least one.
+
+    Fields are added as long as that saves comparisons. A short list has the empty set alone.
+    """
+    n_bits, best = (n_fingerprints // lane_size).bit_length(), [0]
+    for n_agreeing in count(1):
+        n_fields = radius + n_agreeing
+        fields = [range(first, 64, n_fields) for first in range(n_fields)]
+        choices = combinations(fields, n_agreeing)
+        masks = [sum(1 << bit for bit in islice(chain(*chosen), n_bits)) for chosen in choices]
+        if len(masks) > _MOST_LANES_JOINED or _share_compared(masks) >= _share_compared(best):
+            return best
+        best = masks
+
+
+def _share_compared(masks: list[int]) -> float:
+    """How often two unrelated fingerprints meet in a lane."""
+    return sum(0.5 ** mask.bit_count() for mask in masks)
+
+
+def _lanes(masks: list[int]) -> Column:
+    """A fingerprint's lane under each mask. Lanes whose names collide merge, and lose no link."""
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    kept = (F.col("fingerprint").bitwiseAND(mask) for mask in signed)
+    return F.array(*(F.xxhash64(F.lit(number), bits) for number, bits in enumerate(kept)))
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
