@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.corpora import odd_rows, table
@@ -104,6 +105,19 @@ def test_odd_rows_all_take_part_and_weights_repeat_over_sources_by_name(odd_docs
     assert mixed.dtypes == odd_docs.dtypes and set() < set(rows(mixed)) < set(rows(odd_docs))
 
 
+def test_the_repeats_of_one_row_are_all_mixed_and_by_several_tasks(spark, shuffled):
+    others = [(n, "x y", None, "s") for n in range(50)]
+    repeats = [(None, "a b c", None, "s")] * 20_000 + [(None, " ", None, "s")] * 1025
+    mix = mix_sources(table(spark, "documents", others + repeats), [1], share=2, block_words=64)
+    usage = Counter(rows(mix.usage().select("size", "taken")))
+    assert usage == {(3, 6): 20_000, (2, 4): 50, (0, 0): 1025}
+    words = Counter(word for row in mix.blocks().collect() for word in row.words)
+    assert words == {"a": 40_000, "b": 40_000, "c": 40_000, "x": 100, "y": 100}
+    texts, tasks = zip(*mix.documents().select("text", F.spark_partition_id()).collect())
+    assert Counter(texts) == {"a b c": 40_000, "x y": 100}
+    assert max(Counter(tasks).values()) < 0.5 * len(tasks)
+
+
 def test_an_empty_table_gives_an_empty_mix(no_docs):
     mix = mix_sources(no_docs, [5, 2, 1])
     assert mix.usage().isEmpty() and mix.blocks().isEmpty()

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warpweft.plans.sizes import estimated_bytes
+from warpweft.plans.sizes import estimated_bytes, shuffle_width
 from warpweft.sources.tables import table_path
 
 # Below this much stored input per core, a table may be one row group that a single task reads.
 _BYTES_PER_CORE = 4 * 2**20
 
+# More copies of one row than this are made in lots of this size, by different tasks.
+_LOT_SIZE = 2**10
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels`` or ``benchmark`` from a folder of Parquet tables."""
@@ -47,7 +50,7 @@ def row_key(*also: Column) -> Column:
     )
 
 
-def repeat_rows(docs: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
+def repeat_rows(docs: DataFrame, key: Column, copies: DataFrame, most_copies: int = 1) -> DataFrame:
     """One row of each ``key`` in ``copies``, ``n_copies`` times and with all of its columns.
 
     The row travels as a single struct, so none of its names can meet one of ours. Repeats are
@@ -56,5 +59,23 @@ def repeat_rows(docs: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
     key = key.cast(copies.schema["key"].dataType)
     packed = docs.select(key.alias("key"), F.struct(docs["*"]).alias("row"))
     chosen = packed.dropDuplicates(["key"]).join(copies, "key")
-    repeated = chosen.select("row", F.explode(F.array_repeat(F.lit(0), F.col("n_copies"))))
-    return repeated.select("row.*")
+    return numbered_copies(chosen, most_copies).select("row.*")
+
+
+def numbered_copies(rows: DataFrame, most_copies: int) -> DataFrame:
+    """Each row, which has a ``key``, its positive ``n_copies`` times, with ``copy`` from 0.
+
+    ``most_copies`` is the greatest count to plan for, and changes no result.
+    """
+    last = F.col("n_copies") - 1
+    every_copy = F.explode(F.sequence(F.lit(0), last))
+    if most_copies <= _LOT_SIZE:
+        return rows.withColumn("copy", every_copy)
+    in_lot = F.explode(F.sequence("lot", F.least(F.col("lot") + _LOT_SIZE - 1, last)))
+    many = (
+        rows.where(last >= _LOT_SIZE)
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), last, F.lit(_LOT_SIZE))))
+        .repartition(shuffle_width(rows.sparkSession), "key", "lot")
+        .select(*rows.columns, in_lot.alias("copy"))
+    )
+    return rows.where(last < _LOT_SIZE).withColumn("copy", every_copy).unionByName(many)

@@ -15,11 +15,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from warpweft.llm.documents import on_all_cores, repeat_rows, row_key, whole_text
+from warpweft.llm.documents import numbered_copies, on_all_cores, repeat_rows, row_key, whole_text
 from warpweft.llm.mix_schedule import Schedule, source_targets
 from warpweft.llm.words import WHITE_SPACE, word_count
 from warpweft.plans.lineage import materialize
 from warpweft.plans.sizes import literal_frame, shuffle_width
+from warpweft.plans.skew import lookup
 
 MAX_EPOCHS = 3
 BLOCK_WORDS = 1024
@@ -57,13 +58,14 @@ def mix_sources(
     spark = docs.sparkSession
     size = word_count(whole_text(), WHITE_SPACE).alias("size")
     rows = on_all_cores(docs.select("doc_id", "text", "source"))
-    rows = materialize(rows.select(_key().alias("key"), _source().alias("source"), size))
+    rows = rows.select(_key().alias("key"), _source().alias("source"), size)
+    rows = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies")))
 
-    found = rows.groupBy("source").agg(F.sum("size"))
+    found = rows.groupBy("source").agg(_all_words(), F.max("n_copies").alias("n_copies"))
     found = found.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
     if len(found) > MAX_SOURCES:
         raise ValueError(f"a mix takes at most {MAX_SOURCES} sources")
-    names, sizes = [name for name, _ in found], [size for _, size in found]
+    names, sizes = [row.source for row in found], [row.words for row in found]
     if isinstance(weights, Mapping):
         weights = [weights.get(name, 0) for name in names]
     weights = list(islice(cycle(weights), len(names)))
@@ -77,16 +79,22 @@ def mix_sources(
     rows = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     quotas = np.round(targets).astype(np.int64)
     schedule = Schedule(np.array(sizes, np.int64), quotas, block_words, shard_blocks, seed)
-    return Mixture(docs, rows, schedule)
+    most_copies = max(max_epochs, 1) * max((row.n_copies for row in found), default=0)
+    return Mixture(docs, rows, schedule, most_copies)
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A drawn mix, to be read as blocks, as spans, as whole documents or as a report."""
+    """A drawn mix, to be read as blocks, as spans, as whole documents or as a report.
+
+    ``sized_rows`` has one row for all ``n_copies`` repeats of a document. They part only when
+    their places are known, so that no task sorts or gathers them all.
+    """
 
     docs: DataFrame
     sized_rows: DataFrame
     schedule: Schedule
+    most_copies: int
 
     def spans(self) -> DataFrame:
         """Which words of which document lie at which ``offset`` of each ``(shard, slot)``."""
@@ -96,13 +104,14 @@ class Mixture:
     def blocks(self) -> DataFrame:
         """``(shard, slot, source, words)``. Only the last block of an epoch can be short."""
         span = F.struct("shard", "slot", "source", "offset", "first_word", "n_words")
-        wanted = self._spans().where("n_words > 0").groupBy("key").agg(F.collect_list(span))
-        texts = self.docs.select(_key().alias("key"), whole_text().alias("text"))
+        by_row = self._spans().where("n_words > 0").groupBy("key", "start")
+        wanted = materialize(by_row.agg(F.collect_list(span).alias("spans")))
+        key = _key().cast(wanted.schema["key"].dataType)
+        texts = self.docs.select(key.alias("key"), whole_text().alias("text"))
         piece = F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("words")
         in_order = F.sort_array(F.collect_list(F.struct("offset", piece)))
         return (
-            texts.join(wanted.toDF("key", "spans"), "key")
-            .dropDuplicates(["key"])
+            lookup(wanted, texts.dropDuplicates(["key"]), ["key"])
             .select("spans", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words"))
             .select("words", F.inline("spans"))
             .groupBy("shard", "slot", "source")
@@ -115,7 +124,8 @@ class Mixture:
         none = F.lit(0).cast("long")
         with_words = self._spans().groupBy(*described, "source", "start")
         with_words = with_words.agg(F.coalesce(F.sum("n_words"), none).alias("taken"))
-        empty = self.sized_rows.where("size = 0").select(*described, none.alias("taken"), "source")
+        empty = numbered_copies(self.sized_rows.where("size = 0"), self.most_copies)
+        empty = empty.select(*described, none.alias("taken"), "source")
         return empty.unionByName(with_words.drop("start"))
 
     def documents(self) -> DataFrame:
@@ -125,8 +135,8 @@ class Mixture:
         """
         middle = F.expr("size div 2 - first_word")
         taken = self._spans().where((middle >= 0) & (middle < F.col("n_words")))
-        copies = taken.groupBy("key").agg(F.count("*").cast("int").alias("n_copies"))
-        return repeat_rows(self.docs, _key(), copies)
+        copies = taken.groupBy("key").agg(F.count("*").alias("n_copies"))
+        return repeat_rows(self.docs, _key(), copies, self.most_copies)
 
     def _spans(self) -> DataFrame:
         """Every piece of a document in a block, once per slot that takes the block or with none."""
@@ -156,15 +166,21 @@ class Mixture:
         rows = self.sized_rows.where("size > 0")
         rows = rows.withColumns({"order": order, "bucket": F.shiftright(order, 64 - bits)})
         bucket = ["source_no", "bucket"]
-        in_source = _words_before(["source_no"], ["bucket"]).alias("bucket_start")
-        buckets = rows.groupBy(*bucket).agg(F.sum("size").alias("size")).select(*bucket, in_source)
-        start = F.col("bucket_start") + _words_before(bucket, ["order", "key"])
-        return rows.join(buckets, bucket).withColumn("start", start)
+        in_source = _sum_before(F.col("words"), ["source_no"], ["bucket"]).alias("bucket_start")
+        buckets = rows.groupBy(*bucket).agg(_all_words()).select(*bucket, in_source)
+        in_bucket = _sum_before(F.expr("size * n_copies"), bucket, ["order", "key"])
+        placed = rows.join(buckets, bucket).withColumn("start", F.col("bucket_start") + in_bucket)
+        copies = numbered_copies(placed, self.most_copies)
+        return copies.withColumn("start", F.expr("start + copy * size"))
+
+
+def _all_words() -> Column:
+    return F.expr("sum(size * n_copies)").alias("words")
 
 
-def _words_before(group: Sequence[str], order: Sequence[str]) -> Column:
+def _sum_before(value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("size").over(so_far) - F.col("size")
+    return F.sum(value).over(so_far) - value
 
 
 def _source() -> Column:
