@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 
 from tests.llm import plain
 from tests.llm.corpora import documents, odd_rows, prose, table
-from tests.support import written_text
+from tests.support import configured, written_text
 from warpweft.llm import simple8b
 from warpweft.llm.token_file import TokenFileReader, TokenFileWriter
 from warpweft.llm.token_output import read_token_ids, write_token_ids
@@ -65,6 +66,7 @@ def test_any_range_of_a_file_is_read_through_its_block_offsets(texts, data):
     for doc_id, ids in enumerate(texts):
         writer.append(pa.array([-doc_id]), np.array(ids, np.uint64), np.array([len(ids)]))
     writer.finish()
+    assert writer.n_bytes == sink.tell()
     reader, stream = TokenFileReader(pa.BufferReader(sink.getvalue())), sum(texts, [])
     start, stop = sorted(data.draw(st.integers(0, len(stream))) for _ in range(2))
     assert reader.ids(start, stop).tolist() == stream[start:stop]
@@ -100,6 +102,37 @@ def test_a_task_that_dies_while_writing_leaves_no_trace_in_the_result(spark, tmp
     assert read_back(spark, tmp_path / "ids") == plain.token_stream(list(enumerate(texts)), NAME, 0)
 
 
+def test_a_long_range_fills_several_files_even_if_its_task_dies_between_them(spark, tmp_path):
+    real = TokenizerFile.read(NAME)
+
+    class FailsMidway:
+        def load(self):
+            self.encoder, self.n_calls = real.load(), 0
+            return self
+
+        def encode(self, texts):
+            self.n_calls += 1
+            if self.n_calls == 8 and not TaskContext.get().attemptNumber():
+                raise OSError("a failure made up for the test")
+            return self.encoder.encode(texts)
+
+    texts, folder = [prose(seed, 40) for seed in range(200)], tmp_path / "ids"
+    with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
+        write_token_ids(documents(spark, texts), str(folder), FailsMidway(), 0, file_bytes=3000)
+    sizes = [file.stat().st_size for file in folder.glob("part-*")]
+    assert len(sizes) > 2 * spark.sparkContext.defaultParallelism and max(sizes) < 6000
+    assert read_back(spark, folder) == plain.token_stream(list(enumerate(texts)), NAME, 0)
+
+
+def test_a_file_that_the_manifest_does_not_describe_is_refused(spark, tmp_path):
+    for name, text in {"short": "one", "long": "one two three"}.items():
+        write_token_ids(documents(spark, [text]), str(tmp_path / name), TokenizerFile.read(NAME), 0)
+    (short,), (long,) = tmp_path.glob("short/part-*"), tmp_path.glob("long/part-*")
+    short.write_bytes(long.read_bytes())
+    with pytest.raises(PythonException, match="not the file that the manifest lists"):
+        read_back(spark, tmp_path / "short")
+
+
 def test_the_repeats_of_one_row_are_shared_among_files(spark, tmp_path):
     repeats = [(7, "the same")] * 1000
     docs = table(spark, "documents", repeats)

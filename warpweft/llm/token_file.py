@@ -45,6 +45,12 @@ class TokenFileWriter:
     def n_docs(self) -> int:
         return sum(map(len, self._doc_ids))
 
+    @property
+    def n_bytes(self) -> int:
+        """The size of the file if it were finished now."""
+        n_offsets = sum(map(len, self._offsets)) + 1
+        return 8 * int(self._written[1:].sum() + 3 * n_offsets + 2 * self.n_docs) + _TRAILER_BYTES
+
     def append(self, doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray) -> None:
         """Add documents, whose ``ids`` lie end to end and stop at ``ends``."""
         self._doc_ids.append(doc_ids.fill_null(0).to_numpy().copy())

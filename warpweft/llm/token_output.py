@@ -1,6 +1,6 @@
 """Writing a corpus as packed token ids, in the order of its ids, and reading it back.
 
-A folder holds ``part-NNNNN.s8b`` files (see :mod:`warpweft.llm.token_file`) and a Parquet
+A folder holds ``part-RANGE-NUMBER.s8b`` files (see :mod:`warpweft.llm.token_file`) and a Parquet
 ``manifest`` of them. Spark commits the manifest last, so a folder without one is unfinished.
 """
 
@@ -23,24 +23,29 @@ from warpweft.llm.batches import balanced_slices, byte_batches, lists_between
 from warpweft.llm.documents import whole_text
 from warpweft.llm.token_file import SUFFIX, TokenFileReader, TokenFileWriter
 from warpweft.llm.tokenizing import TokenizerFile
-from warpweft.plans.sizes import partitions_for
+from warpweft.plans.sizes import MOST_PARTITIONS, partitions_for
 from warpweft.plans.skew import scatter
 from warpweft.sources.folders import Folder, marked_writer
 
 MANIFEST_SCHEMA = "name string, n_docs long, n_ids long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
+FILE_BYTES = 2**28
+
 # Words repeat within this much text, and each distinct one is encoded once.
 _BYTES_ENCODED_AT_ONCE = 2**25
 _IDS_DECODED_AT_ONCE = 2**18
 
 
-def write_token_ids(docs: DataFrame, path: str, tokenizer: TokenizerFile, end_id: int) -> None:
+def write_token_ids(
+    docs: DataFrame, path: str, tokenizer: TokenizerFile, end_id: int, file_bytes: int = FILE_BYTES
+) -> None:
     """Encode every text, append ``end_id``, and write the ids by ascending ``doc_id``.
 
     ``path`` must not exist, and must be on a file system that both Spark and PyArrow reach. The
-    texts are shuffled once, into ranges of ids, and each task streams its range into one file.
-    A file gets its name only when it is complete, and a repeated task writes the same bytes.
+    texts are shuffled once, into ranges of ids, and each task streams its range into files of
+    about ``file_bytes``, which bounds the tables that a writer or reader holds. No document is
+    split. A file gets its name only when it is complete, and a repeated task writes the same bytes.
 
     A null or empty text is written as ``end_id`` alone. Every repeated row is written; rows with
     the same id are ordered by the XXH64 of their text, and null ids come last. Other columns are
@@ -55,7 +60,11 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: TokenizerFile, end_id
         .repartitionByRange(partitions_for(docs), *order, "repeat")
         .sortWithinPartitions(*order)
     )
-    write = partial(_write_range, folder=folder.uri, tokenizer=tokenizer, end_id=end_id)
+    uri = folder.uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _write_files(_encode_documents(batches, tokenizer, end_id), uri, file_bytes)
+
     marked_writer(ordered.mapInArrow(write, MANIFEST_SCHEMA)).parquet(f"{path}/manifest")
 
 
@@ -63,18 +72,19 @@ def read_token_ids(spark: SparkSession, path: str, with_ids: bool = True) -> Dat
     """Decode a folder into ``(doc_id, start, n_tokens, ids_crc32)`` and, if wanted, ``ids``.
 
     ``start`` is the number of ids before the document in the whole folder, and ``ids_crc32`` the
-    checksum of its ids as little-endian 32-bit numbers. Both counts include the end ids.
+    checksum of its ids as little-endian 32-bit numbers. Both counts include the end ids. A file
+    that does not hold the documents and ids that the manifest counts raises an error.
     """
     if not Folder(spark, f"{path}/manifest").is_finished():
         raise FileNotFoundError(f"{path} holds no finished token files")
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
-    # The manifest has one row per writing task, which is few enough for a single window.
+    # The manifest has one short row per file, which is few enough for a single window.
     by_name = Window.orderBy("name")
     files = manifest.select(
-        "name",
+        "*",
         (F.sum("n_ids").over(by_name) - F.col("n_ids")).alias("start"),
         (F.row_number().over(by_name) - 1).alias("number"),
-    ).repartitionById(max(manifest.count(), 1), "number")
+    ).repartitionById(min(max(manifest.count(), 1), MOST_PARTITIONS), "number")
     read = partial(_read_files, folder=Folder(spark, path).uri, with_ids=with_ids)
     schema = f"{DOCUMENT_SCHEMA}, ids array<long>" if with_ids else DOCUMENT_SCHEMA
     return files.mapInArrow(read, schema)
@@ -84,28 +94,36 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _write_range(
-    batches: Iterator[pa.RecordBatch], folder: str, tokenizer: TokenizerFile, end_id: int
-) -> Iterator[pa.RecordBatch]:
-    first = next(batches, None)
-    if first is None:
-        return
-    encoder = tokenizer.load()
+def _encode_documents(
+    batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile, end_id: int
+) -> Iterator[tuple]:
+    """Runs of a few documents, as :meth:`TokenFileWriter.append` takes them."""
+    encoder = None
+    for batch in batches:
+        encoder = encoder or tokenizer.load()
+        doc_ids, texts = batch["doc_id"], byte_batches(batch["text"], _BYTES_ENCODED_AT_ONCE)
+        for encoded in chain.from_iterable(map(encoder.encode, texts)):
+            ends = encoded.offsets.to_numpy()[1:]
+            ids = np.insert(encoded.values.to_numpy(), ends, end_id)
+            yield doc_ids[: len(ends)], ids, ends + np.arange(1, len(ends) + 1)
+            doc_ids = doc_ids[len(ends) :]
+
+
+def _write_files(runs: Iterator[tuple], folder: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Fill one file after another from ``runs``, and give a row of the manifest for each."""
     files, folder = _open_folder(folder)
-    name = f"part-{TaskContext.get().partitionId():05d}{SUFFIX}"
-    unfinished = f"{folder}/_{uuid.uuid4().hex}.unfinished"
-    with files.open_output_stream(unfinished) as sink:
-        writer = TokenFileWriter(sink)
-        for batch in chain([first], batches):
-            doc_ids, texts = batch["doc_id"], byte_batches(batch["text"], _BYTES_ENCODED_AT_ONCE)
-            for encoded in chain.from_iterable(map(encoder.encode, texts)):
-                ends = encoded.offsets.to_numpy()[1:]
-                ids = np.insert(encoded.values.to_numpy(), ends, end_id)
-                writer.append(doc_ids[: len(ends)], ids, ends + np.arange(1, len(ends) + 1))
-                doc_ids = doc_ids[len(ends) :]
-        writer.finish()
-    files.move(unfinished, f"{folder}/{name}")
-    yield pa.record_batch({"name": [name], "n_docs": [writer.n_docs], "n_ids": [writer.n_ids]})
+    for number, first in enumerate(runs):
+        name = f"part-{TaskContext.get().partitionId():05d}-{number:06d}{SUFFIX}"
+        unfinished = f"{folder}/_{uuid.uuid4().hex}.unfinished"
+        with files.open_output_stream(unfinished) as sink:
+            writer = TokenFileWriter(sink)
+            for run in chain([first], runs):
+                writer.append(*run)
+                if writer.n_bytes >= file_bytes:
+                    break
+            writer.finish()
+        files.move(unfinished, f"{folder}/{name}")
+        yield pa.record_batch({"name": [name], "n_docs": [writer.n_docs], "n_ids": [writer.n_ids]})
 
 
 def _read_files(
@@ -114,7 +132,10 @@ def _read_files(
     files, folder = _open_folder(folder)
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_file(f"{folder}/{file['name']}") as source:
-            yield from _read_documents(TokenFileReader(source), file["start"], with_ids)
+            reader = TokenFileReader(source)
+            if (len(reader.doc_ids), reader.bounds[-1]) != (file["n_docs"], file["n_ids"]):
+                raise ValueError(f"{file['name']} is not the file that the manifest lists")
+            yield from _read_documents(reader, file["start"], with_ids)
 
 
 def _read_documents(
