@@ -161,3 +161,18 @@ def with_a_dominant_row(shares: str) -> dict[str, list[tuple]]:
         values[0], values[60:] = 1, np.diag(np.arange(400) / 8)
         values[1, :30], values[1, 399] = 0.125, -16
     return {"left_entries": _entries_of(values)}
+
+
+def with_several_dominant_rows(overlap: str) -> dict[str, list[tuple]]:
+    """A left matrix of 400 columns whose first three rows are long, and ``overlap`` in some way."""
+    rng = np.random.default_rng(13)
+    values = np.zeros((60, 400))
+    values[3:, :200] = rng.integers(-4, 5, (57, 200)) * (rng.random((57, 200)) < 0.04)
+    if overlap == "slight":
+        for row, first in zip(values, (0, 125, 250)):
+            row[first : first + 150] = rng.choice([-3, -1, 1, 2, 8], 150)
+    elif overlap == "identical":
+        values[:3] = 1
+    elif overlap == "unrelated values":
+        values[:3] = rng.integers(-50, 50, (3, 400)) * (rng.random((3, 400)) < 0.7)
+    return {"left_entries": _entries_of(values)}

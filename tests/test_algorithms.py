@@ -13,7 +13,7 @@ from tests.hard_cases import barely_dominant_ring
 from tests.odd_tables import write_tables
 from tests.support import from_numpy, matrix, rows
 from warpweft import multiply, transpose
-from warpweft.analysis.columns import cosine_neighbours
+from warpweft.analysis.columns import cooccurrence, cosine_neighbours
 from warpweft.estimates.magnitudes import magnitude_quantiles
 from warpweft.estimates.sketches import project_rows
 from warpweft.estimates.sparse_neighbours import similar_rows
@@ -65,6 +65,28 @@ def test_scaling_a_column_or_a_row_beyond_the_range_of_squares_changes_no_cosine
         assert len(found) == 6 and np.allclose(found, expected, rtol=1e-12)
 
 
+def test_three_rows_with_billions_of_pairs_are_not_paired_with_themselves(spark):
+    length = 30_000
+    # Each row has its last two columns in common with the next.
+    long_rows = spark.range(3 * length).selectExpr(
+        f"id DIV {length} AS i", f"id - 2 * (id DIV {length}) AS j", "1D AS v"
+    )
+    with Stored(long_rows) as stored:
+        shared = [(j, j + 1, 2, 1.0) for j in (length - 2, 2 * length - 4)]
+        assert rows(cooccurrence(stored.frame)) == shared
+        best = rows(cosine_neighbours(stored.frame, 1))
+    assert len(best) == 3 * length - 4 and np.allclose([cosine for *_, cosine in best], 1)
+    assert [best[j][2] for j in (0, 9, length - 2, length + 9)] == [1, 0, length - 1, length]
+
+
+def test_columns_whose_terms_cancel_across_long_rows_are_not_neighbours(spark):
+    values = np.zeros((4, 20))
+    values[:3], values[:, 0] = [[1], [2], [3]], [-5, 7, -3, 11]
+    values[:, 1:] *= np.arange(1, 20)
+    found = rows(cosine_neighbours(from_numpy(spark, values), 19))
+    assert len(found) == 19 * 18 and all(0 not in (j, neighbour) for j, _, neighbour, _ in found)
+
+
 def test_classes_reach_the_far_end_of_a_chain(spark):
     known = literal_frame(spark, [(0, "b"), (50, "a"), (60, "a")], "i long, class_name string")
     links = matrix(spark, [(i + 1, i, 1) for i in range(12)] + [(13, 14, 1), (50, 60, 1)])

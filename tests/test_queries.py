@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests import brute_force
-from tests.hard_cases import HARD_CASES, with_a_dominant_row
+from tests.hard_cases import HARD_CASES, with_a_dominant_row, with_several_dominant_rows
 from tests.support import assert_matches_sql, open_tables, plan_of
 from warpweft.analysis import queries as analysis
 from warpweft.catalog import QUERIES, statement_of
@@ -51,6 +51,18 @@ def test_leaving_a_dominant_row_unpaired_changes_no_result(query, outcome):
     assert_matches_sql(outcome, statement_of(query))
 
 
+@pytest.mark.parametrize("query", [analysis.column_cosine_neighbours, analysis.column_cooccurrence])
+@pytest.mark.parametrize(
+    "tables",
+    [
+        pytest.param(with_several_dominant_rows(overlap), id=overlap)
+        for overlap in ("slight", "identical", "unrelated values")
+    ],
+)
+def test_leaving_several_dominant_rows_unpaired_changes_no_result(query, outcome):
+    assert_matches_sql(outcome, statement_of(query))
+
+
 @pytest.mark.parametrize("query", UNSTATED)
 @pytest.mark.parametrize("tables", ["empty"])
 def test_empty_tables_give_an_empty_result(query, outcome):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from warpweft.functions.numbers import billionths
+from warpweft.functions.vectors import dot, vector_of
 from warpweft.operators.entries import mirror, rescale, transpose
 from warpweft.operators.gram import column_pairs, sparse_gram
 from warpweft.operators.product import multiply_cells
@@ -17,18 +20,21 @@ from warpweft.plans.skew import lookup, lookup_ends, with_totals
 _OFFERS = 12
 _LOWEST_INDEX = -(2**63)
 
+# This many rows can be spared their own pairs. All others are paired in full, in balanced tiles.
+_MOST_LONG_ROWS = 32
+
 
 def cosine_neighbours(cells: DataFrame, count: int) -> DataFrame:
     """For each column ``j``, the ``count`` others of highest positive cosine, exactly.
 
-    A row that would make more pairs than all others together is not paired with itself.
+    A row that would make more pairs than all shorter ones together is not paired with itself, and
+    neither is any longer row.
     """
     cells = materialize(rescale(store_if_large(cells.where("v <> 0")), "j"))
     by_column = cells.groupBy(F.col("j").alias("i"))
     norms = materialize(by_column.agg(F.expr("sqrt(sum(v * v))").alias("norm")))
-    longest, is_dominant = _longest_row(cells)
-    if is_dominant:
-        best = _best_around_row(cells, norms, longest, count)
+    if dominant := _dominant_rows(cells):
+        best = _best_around_rows(cells, norms, dominant, count)
     else:
         inner_products = materialize(sparse_gram(cells).where("i < j AND v > 0"))
         best = _best(mirror(_cosines(inner_products, norms)), count)
@@ -38,19 +44,22 @@ def cosine_neighbours(cells: DataFrame, count: int) -> DataFrame:
 def cooccurrence(entries: DataFrame) -> DataFrame:
     """The pairs of columns that at least two rows contain, with their count and Jaccard index.
 
-    Such a pair always has a row besides the matrix's longest. That row is therefore not paired
-    with itself; it is added to the pairs that the others give.
+    A long row pairs only those of its columns that a longer row has too: any other two of them
+    need a shorter row to count, and are found there. Each column carries a bit for each long row
+    that contains it, from which the long rows of a pair are counted.
     """
     pattern = materialize(entries.select("i", "j").distinct())
-    longest, _ = _longest_row(pattern)
-    is_longest = F.col("i").eqNullSafe(longest)
-    marked = with_totals(pattern, ["j"], v=F.bool_or(is_longest))
-    others = materialize(marked.where(~is_longest))
+    long_rows = [row.i for row in _longest_rows(pattern)]
+    rank = F.array_position(F.lit(long_rows).cast("array<long>"), F.col("i")).cast("int")
+    bit = F.shiftright(F.call_function("shiftleft", F.lit(1).cast("long"), rank), 1)
+    marked = with_totals(pattern.withColumn("bit", bit), ["j"], v=F.bit_or("bit"))
+    paired = materialize(marked.where("bit = 0 OR (v & (bit - 1)) <> 0").drop("bit"))
+    in_long_rows = F.expr("bit_count(max(mv & nv))")
     pairs = (
-        column_pairs(others, others)
+        column_pairs(paired, paired)
         .where("i < j")
         .groupBy("i", "j")
-        .agg(F.expr("count(*) + int(bool_or(mv AND nv))").alias("n_both"))
+        .agg((F.count_if(~F.col("k").isin(long_rows)) + in_long_rows).alias("n_both"))
         .where("n_both >= 2")
     )
     sizes = pattern.groupBy(F.col("j").alias("i")).agg(F.count("*").alias("n"))
@@ -59,10 +68,20 @@ def cooccurrence(entries: DataFrame) -> DataFrame:
     )
 
 
-def _longest_row(cells: DataFrame) -> tuple[int | None, bool | None]:
-    """The longest row, and whether it has more pairs of cells than all other rows together."""
+def _longest_rows(cells: DataFrame) -> list[Row]:
+    """The few longest rows ``i``, with their ``pairs`` of cells and the ``total`` of all rows."""
     pairs = cells.groupBy("i").agg(F.expr("pow(count(*), 2)").alias("pairs"))
-    return pairs.selectExpr("max(struct(pairs, i)).i", "2 * max(pairs) > sum(pairs)").first()
+    pairs = pairs.withColumn("total", pairs.agg(F.sum("pairs")).scalar())
+    worthwhile = pairs.where(F.col("pairs") > _OFFERS**2)
+    return worthwhile.orderBy(F.desc("pairs"), "i").take(_MOST_LONG_ROWS)
+
+
+def _dominant_rows(cells: DataFrame) -> list[int]:
+    """The longest rows, down to the last that has more pairs than all shorter rows together."""
+    longest = _longest_rows(cells)
+    so_far = zip(longest, accumulate(row.pairs for row in longest))
+    ends = (n for n, (row, pairs) in enumerate(so_far, 1) if row.pairs > row.total - pairs)
+    return [row.i for row in longest[: max(ends, default=0)]]
 
 
 def _cosines(inner_products: DataFrame, norms: DataFrame) -> DataFrame:
@@ -73,18 +92,19 @@ def _best(cosines: DataFrame, count: int) -> DataFrame:
     return top_per_group(cosines.where("v > 0"), ["i"], [billionths(F.col("v")).desc(), "j"], count)
 
 
-def _best_around_row(cells: DataFrame, norms: DataFrame, row: int, count: int) -> DataFrame:
-    """The best cosines, with the pairs that meet only in ``row`` replaced by a few offers.
+def _best_around_rows(cells: DataFrame, norms: DataFrame, rows: list[int], count: int) -> DataFrame:
+    """The best cosines, with the pairs that meet only in ``rows`` replaced by a few offers.
 
     A column whose best include a bound on what it was not offered is multiplied out in full.
     """
-    in_row = cells.where(F.col("i") == row).selectExpr("j AS i", "v AS x")
-    elsewhere = materialize(sparse_gram(cells.where(F.col("i") != row)).where("i < j"))
-    completed = lookup_ends(elsewhere, in_row, "left").selectExpr(
-        "i", "j", "v + coalesce(x_i * x_j, 0) AS v"
-    )
+    is_dominant, width = F.col("i").isin(rows), len(rows)
+    by_row = vector_of(f"sum(if(j = {row}, v, 0))" for row in rows).alias("x")
+    in_rows = materialize(transpose(cells.where(is_dominant)).groupBy("i").agg(by_row))
+    elsewhere = materialize(sparse_gram(cells.where(~is_dominant)).where("i < j"))
+    whole = F.col("v") + F.coalesce(dot("x_i", "x_j", width), F.lit(0))
+    completed = lookup_ends(elsewhere, in_rows, "left").select("i", "j", whole.alias("v"))
     paired = mirror(_cosines(materialize(completed), norms)).withColumn("is_bound", F.lit(False))
-    offers = _offers(materialize(in_row.join(norms, "i").selectExpr("i", "x / norm AS share")))
+    offers = _offers(materialize(in_rows.join(norms, "i")), width)
     unpaired = offers.join(paired, ["i", "j", "is_bound"], "left_anti")
     tentative = materialize(_best(paired.unionByName(unpaired), count))
 
@@ -95,22 +115,32 @@ def _best_around_row(cells: DataFrame, norms: DataFrame, row: int, count: int) -
     return settled.unionByName(_best(_cosines(in_full, norms), count))
 
 
-def _offers(shares: DataFrame) -> DataFrame:
-    """Cosines through one row, from the ``share`` of each column's norm that lies in it.
+def _offers(columns: DataFrame, width: int) -> DataFrame:
+    """Cosines through a few rows, from each column's cells ``x`` in them and its ``norm``.
 
-    Such a cosine is the product of two shares, so every column's best partners are the same few:
-    those with the largest shares of its sign, and among equals the smallest indices. The first
-    ones left out are marked ``is_bound``, for nothing that is left out can rank above them.
+    A row adds the product of two cells' shares of their norms, so within it every column's best
+    partners are the same few: those with the largest shares of its sign, and among equals the
+    smallest indices. The first ones left out are marked ``is_bound`` and raised by the most that
+    the column's other rows could add. Nothing that was never offered can rank above them.
     """
-    signed = shares.withColumn("is_positive", F.col("share") > 0)
-    by_size = Window.partitionBy("is_positive").orderBy(F.abs("share").desc())
-    firsts = top_per_group(signed, ["share"], ["i"], _OFFERS + 1)
+    by_row = columns.select("*", F.posexplode("x").alias("row", "cell")).where("cell <> 0")
+    signed = by_row.selectExpr("*", "cell / norm AS share", "cell > 0 AS is_positive")
+    side = ["row", "is_positive"]
+    by_size = Window.partitionBy(*side).orderBy(F.abs("share").desc())
+    firsts = top_per_group(signed, ["row", "share"], ["i"], _OFFERS + 1)
     ranked = firsts.withColumn("level", F.dense_rank().over(by_size))
     leaders = ranked.where(F.col("level") <= _OFFERS + 1).select(
-        "is_positive",
+        *side,
         F.when(F.col("level") > _OFFERS, _LOWEST_INDEX).otherwise(F.col("i")).alias("j"),
-        F.col("share").alias("theirs"),
+        F.struct("x", "norm", "share").alias("theirs"),
         (F.greatest("level", "place") > _OFFERS).alias("is_bound"),
     )
-    offers = signed.join(F.broadcast(leaders), "is_positive").where("i <> j OR is_bound")
-    return offers.selectExpr("i", "j", "share * theirs AS v", "is_bound")
+    met = signed.join(F.broadcast(materialize(leaders)), side)
+    cosine = dot("x", "theirs.x", width) / F.expr("norm * theirs.norm")
+    offers = met.where("i <> j AND NOT is_bound").withColumn("v", cosine)
+
+    bounds = met.where("is_bound").withColumn("v", F.expr("share * theirs.share"))
+    highest = bounds.groupBy("i", "row").agg(F.max("v").alias("most"))
+    others = highest.selectExpr("i", "row", "sum(most) OVER (PARTITION BY i) - most AS others")
+    bounds = bounds.join(others, ["i", "row"]).selectExpr("i", "j", "v + others AS v", "is_bound")
+    return offers.select(*bounds.columns).dropDuplicates(["i", "j"]).unionByName(bounds)
