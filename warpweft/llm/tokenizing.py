@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -69,7 +70,13 @@ class TokenizerFile:
         return cls(path.suffix, path.read_bytes())
 
     def load(self) -> Encoder:
-        return (_PieceEncoder if self.suffix == ".model" else _JsonEncoder)(self.content)
+        """The encoder, built once per process: a reused worker grows with each one it builds."""
+        return _encoder_of(self)
+
+
+@lru_cache(maxsize=1)
+def _encoder_of(file: TokenizerFile) -> Encoder:
+    return (_PieceEncoder if file.suffix == ".model" else _JsonEncoder)(file.content)
 
 
 class Encoder:
