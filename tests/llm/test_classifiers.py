@@ -28,6 +28,11 @@ def junk(seed: int) -> str:
     return [" $$ ".join(words), " ".join(words[:2] * 40), "!! ".join(words).upper()][seed % 3]
 
 
+def nagging(text: str) -> str:
+    """Abuse that is made up for the test: one and the same insult after every twentieth word."""
+    return " ".join(word if n % 20 else f"{word} rotter" for n, word in enumerate(text.split()))
+
+
 def assert_gradients(parameters, gradients, loss):
     """The largest entries of each gradient against the slope of the loss."""
     for parameter, gradient in zip(parameters, gradients):
@@ -98,6 +103,22 @@ def test_every_stretch_of_a_long_text_counts_alike_for_toxicity(spark, toxicity)
     assert first == pytest.approx(middle) and first > 1.5 * none
 
 
+def test_texts_of_megabytes_are_toxic_only_if_they_insult(spark, toxicity):
+    clean = [prose(1, 200_000), prose(2, 1_000_000)]
+    assert min(map(len, clean)) > 2**20
+    docs = documents(spark, clean + [nagging(text) for text in clean])
+    assert [row[2] for row in rows(score_toxicity(docs, toxicity))] == [0, 0, 1, 1]
+    assert rows(drop_toxic(docs, toxicity).select("doc_id")) == [(0,), (1,)]
+
+
+def test_a_toxic_passage_is_caught_wherever_it_lies_in_a_clean_text(spark, toxicity):
+    words, passage = prose(1, 20_099).split(), nagging(prose(2, 140))
+    places = [0, *range(9_000, 9_300, 30), len(words)]
+    texts = [" ".join([*words[:at], passage, *words[at:]]) for at in places]
+    docs = documents(spark, [*texts, None, " ".join(words)])
+    assert [row[2] for row in rows(score_toxicity(docs, toxicity))] == [1] * len(texts) + [0, 0]
+
+
 def test_toxicity_of_odd_rows_and_of_none(odd_docs, no_docs, toxicity):
     assert_one_sound_score_per_odd_row(score_toxicity(odd_docs, toxicity))
     rude = odd_docs.withColumn("text", F.lit(insulting(prose(0))))

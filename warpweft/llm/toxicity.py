@@ -3,6 +3,9 @@
 This is the classifier of Wang and Manning ("Baselines and bigrams", 2012) with a logistic loss.
 An n-gram's feature is its damped count times its ratio, divided by the root of the text's length.
 All n-grams share one weight, which alone would be naive Bayes, and each may depart from it.
+
+Those features fade as a text grows, however dense its insults. A long text is therefore scored in
+overlapping windows that cover all of it, and is as toxic as its worst window.
 """
 
 from __future__ import annotations
@@ -17,7 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warpweft.llm.batches import apply_kernel, byte_batches, lists_between, owners, run_sums
+from warpweft.llm.batches import (
+    KERNEL_BYTES,
+    apply_kernel,
+    balanced_slices,
+    bounds_of,
+    byte_batches,
+    lists_between,
+    owners,
+    run_sums,
+)
 from warpweft.llm.documents import on_all_cores, texts_of, whole_text
 from warpweft.llm.training import SampleLimits, descend, prior_log_odds, sigmoid, training_sample
 from warpweft.llm.words import NOT_ALPHANUMERIC, SPACE, Words
@@ -33,6 +45,11 @@ _CHARACTERS_AT_ONCE = 2**17
 # Every text counts as this many words longer, so that one word cannot decide a very short one.
 _EXTRA_WORDS = 100
 
+# A window is about as long as a typical document, which is what the weights are fitted on.
+# Windows overlap by half, so any passage of up to half a window lies whole in one of them.
+_WINDOW_WORDS = 300
+_WINDOW_STEP = _WINDOW_WORDS // 2
+
 # Class counts are rates per word in these units. Whole numbers add up alike in any order.
 _RATE_UNITS = 2**20
 
@@ -55,12 +72,17 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column) -> Column:
-        """The probability that a text, which must not be null, is toxic."""
+        """The probability that the worst window of a text, which must not be null, is toxic."""
         features = _Features(self.slots, self.ratios)
 
+        def margins(windows: pa.Array) -> np.ndarray:
+            grams, values, bounds = features.of(windows)
+            return run_sums(values * self.weights[grams], bounds) + self.bias
+
         def probabilities(texts: pa.Array) -> pa.Array:
-            grams, values, bounds = features.of(texts)
-            return pa.array(sigmoid(run_sums(values * self.weights[grams], bounds) + self.bias))
+            batches, bounds = _cut_windows(texts)
+            by_window = np.concatenate([margins(windows) for windows in batches])
+            return pa.array(sigmoid(np.maximum.reduceat(by_window, bounds[:-1])))
 
         return apply_kernel(probabilities, "double", text)
 
@@ -129,6 +151,27 @@ class _Features:
         return apply_kernel(listed, "array<struct<gram: int, value: float>>", text)
 
 
+def _cut_windows(texts: pa.Array) -> tuple[Iterator[pa.Array], np.ndarray]:
+    """The windows of all texts, in small batches, and each text's bounds among them.
+
+    A short or empty text is one window. A longer one has only full windows, the last of which
+    ends with its last word.
+    """
+    words = Words.of(texts, NOT_ALPHANUMERIC)
+    beyond_first = np.maximum(np.diff(words.bounds) - _WINDOW_WORDS, 0)
+    bounds = bounds_of(1 + (beyond_first + _WINDOW_STEP - 1) // _WINDOW_STEP)
+    rows = owners(bounds)
+    offsets = (np.arange(len(rows)) - bounds[rows]) * _WINDOW_STEP
+    stops = np.minimum(words.bounds[rows] + offsets + _WINDOW_WORDS, words.bounds[rows + 1])
+    starts = np.maximum(stops - _WINDOW_WORDS, words.bounds[rows])
+    data, starts, stops = words.data.tobytes(), words.gaps[starts], words.gaps[stops]
+    batches = (
+        pa.array([data[a:b] for a, b in zip(starts[run], stops[run])], pa.large_string())
+        for run in balanced_slices(stops - starts, KERNEL_BYTES)
+    )
+    return batches, bounds
+
+
 def _count_grams(texts: pa.Array, is_kept: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, slot and damped count of each kept n-gram of each text, and the texts' lengths.
 
