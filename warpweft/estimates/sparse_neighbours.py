@@ -2,27 +2,43 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from warpweft.estimates.leaders import best_leaders
 from warpweft.estimates.recall import RecallAudit, pick_rows
 from warpweft.operators.entries import rescale, sum_cells, transpose
 from warpweft.operators.masked import multiply_at
 from warpweft.operators.product import cell_pairs, term
 from warpweft.plans.lineage import Stored, materialize, scratch_tables, store_if_large, union_all
 from warpweft.plans.ordering import top_per_group
-from warpweft.plans.sizes import literal_frame, partitions_for
-from warpweft.plans.skew import HotKeys, lookup, with_totals
+from warpweft.plans.pairing import pair_rows
+from warpweft.plans.sizes import is_small, literal_frame, partitions_for_entries
+from warpweft.plans.skew import lookup, with_totals
 from warpweft.sources.tables import ENTRY_SCHEMA
 
 _AUDIT_ROWS = 128
 
-# Two rows of up to this many cells travel whole and are multiplied where they meet.
-_SHORT_ROW = 16
+# Short rows travel whole to each of their columns and are multiplied where they meet. Rows count
+# as short up to this length, as long as their copies stay within this multiple of the matrix.
+_LONGEST_SHORT_ROW, _MOST_COPIES = 1024, 32
+
+# Short rows meet this many times as many leaders as long ones, whose pairs cost far more.
+_SHORT_DEPTH = 4
+
+# A row is strong in a bucket that holds this much of it, measured in the row's largest cell.
+_STRONG = 0.6
+
+# Half a plane is cut into this many sectors at least, and into one for this many of its rows.
+_FEWEST_SECTORS, _ROWS_PER_SECTOR = 16, 1024
 
 # A cosine below this may be the floating-point residue of an inner product that is zero.
 _LEAST_COSINE = 1e-12
 
+_IN_COLUMN = "struct(xxhash64(j, v > 0) AS bucket, abs(v) AS strength)"
+
 
 def similar_rows(cells: DataFrame, count: int, recall: float = 0.8, seed: int = 0) -> DataFrame:
     """For each row ``i``, up to ``count`` others of high positive ``cosine`` over whole rows.
@@ -31,104 +47,131 @@ def similar_rows(cells: DataFrame, count: int, recall: float = 0.8, seed: int =
     column are those that put the most of their length into it, so a row meets only the leaders
     of each of its columns. Their number doubles until an exact audit of some rows against the
     whole matrix shows the ``recall`` with confidence. Each doubling scores only the new pairs.
-    The depth has no limit, and in the end the search is exact.
+    In a large matrix, rows first try the buckets they are strong in, and all others if the audit
+    is not met. The depth has no limit, and in the end the search is exact.
     """
+    spark = cells.sparkSession
     scaled = store_if_large(rescale(store_if_large(cells.where("v <> 0")), "i"))
     totalled = with_totals(scaled, ["i"], squares=F.expr("sum(v * v)"), n=F.count("*"))
-    nothing = literal_frame(cells.sparkSession, [], ENTRY_SCHEMA)
+    sizes = {"n_cells": F.count("*"), "n_rows": F.expr("sum(1 / n)"), "longest": F.max("n")}
+    nothing = literal_frame(spark, [], ENTRY_SCHEMA)
     found = Stored(nothing)
     with (
-        Stored(totalled.selectExpr("i", "j", "v / sqrt(squares) AS v", "n")) as counted,
-        Stored(_bucket_members(counted.frame), n=F.count("*")) as members,
+        Stored(totalled.selectExpr("i", "j", "v / sqrt(squares) AS v", "n"), **sizes) as counted,
+        Stored() as short_rows,
         Stored(nothing) as overlaps,
         Stored(nothing) as long_cosines,
     ):
-        unit, audit = counted.frame.drop("n"), None
-        hot = HotKeys.of(members.frame, ["bucket"])
-        places = range(1, 2 * count + 3)
-        while True:
+        unit, audit, n_cells = counted.frame.drop("n"), None, counted["n_cells"]
+        limit = _short_row_limit(counted.frame, n_cells)
+        short_rows.replace(_short_rows(counted.frame, limit, round(counted["n_rows"] or 1)))
+        members = _bucket_members(short_rows.frame)
+        long_cells = counted.frame.where(F.col("n") > limit)
+        partitions = partitions_for_entries(spark, count * n_cells)
+        places, met, everywhere = range(1, 2 * count + 3), 0, is_small(unit)
+        while n_cells:
             with scratch_tables():
-                short, long = _meet_leaders(members.frame, hot, places)
-                overlaps.replace(sum_cells(overlaps.frame.unionByName(long)))
-                likely = top_per_group(overlaps.frame, ["i"], [F.desc("v"), "j"], places[-1] // 2)
-                unscored = materialize(likely.join(long_cosines.frame, ["i", "j"], "left_anti"))
-                long_cosines.append(multiply_at(unscored, unit, transpose(unit)))
-                found.replace(_best(union_all([found.frame, short, long_cosines.frame]), count))
+                if counted["longest"] > limit:
+                    long = _long_overlaps(members, long_cells, places)
+                    overlaps.replace(sum_cells(overlaps.frame.unionByName(long)))
+                    _score_likely(overlaps.frame, places[-1] // 2, unit, long_cosines)
+                depth = _SHORT_DEPTH * places[-1]
+                seekers = members if everywhere else members.where(f"strength >= {_STRONG} * peak")
+                short = best_leaders(seekers, range(met + 1, depth + 1), count)
+                cosines = union_all([found.frame, short, long_cosines.frame])
+                found.replace(_best(cosines.repartition(partitions, "i"), count))
                 audit = audit or RecallAudit(_exact_neighbours(unit, found.frame, count, seed))
-            if places[-1] >= 2 * members["n"] or audit.assured_recall(found.frame) >= recall:
-                return found.frame.selectExpr("i", "j AS neighbour", "v AS cosine")
+            is_exact = everywhere and places[-1] >= 2 * n_cells
+            if is_exact or audit.assured_recall(found.frame) >= recall:
+                break
+            met, everywhere = depth if everywhere else 0, True
             places = range(places.stop, 2 * places[-1] + 1)
+    return found.frame.selectExpr("i", "j AS neighbour", "v AS cosine")
 
 
 def _exact_neighbours(unit: DataFrame, found: DataFrame, count: int, seed: int) -> DataFrame:
-    """The true neighbours of a few rows. What they were ``found`` to have sets a floor for them."""
+    """The true neighbours of a few rows. What they were ``found`` to have sets a floor for them.
+
+    A row that could reach no floor, even with the best of them in every column, is not multiplied.
+    """
     with Stored(unit.select("i").distinct(), n=F.count("*")) as rows:
         audited = materialize(pick_rows(rows.frame, rows["n"], _AUDIT_ROWS, seed))
     floor = F.when(F.count("*") == count, F.min("v") - _LEAST_COSINE).alias("floor")
     floors = found.join(F.broadcast(audited), "i").groupBy("i").agg(floor)
     probes = unit.join(F.broadcast(audited), "i").join(F.broadcast(floors), "i", "left")
+    probes = materialize(transpose(probes))
+    gain = F.max(F.abs("v") / F.greatest("floor", F.lit(_LEAST_COSINE))).alias("gain")
+    met = lookup(unit, probes.groupBy(F.col("i").alias("j")).agg(gain), ["j"])
+    bounded = with_totals(materialize(met), ["i"], reach=F.expr("sum(abs(v) * gain)"))
     cosines = (
-        cell_pairs(unit, materialize(transpose(probes)))
+        cell_pairs(materialize(bounded.where("reach >= 1 - 1e-9").select("i", "j", "v")), probes)
         .groupBy("i", "j", "floor")
         .agg(F.sum(term()).alias("v"))
     )
     return _best(transpose(cosines.where("i <> j AND v >= coalesce(floor, 0)")), count)
 
 
-def _bucket_members(unit: DataFrame) -> DataFrame:
-    """Each row once per ``bucket`` that it is in, with the share of its length that lies there.
+def _short_row_limit(unit: DataFrame, n_cells: int) -> int:
+    """The greatest length, a power of two, up to which rows can afford to travel whole."""
+    by_length = unit.where(F.col("n") <= _LONGEST_SHORT_ROW).groupBy(F.ceil(F.log2("n")))
+    copies = dict(sorted(by_length.agg(F.sum("n")).collect()))
+    so_far = zip(copies, accumulate(copies.values()))
+    return max((2**power for power, total in so_far if total <= _MOST_COPIES * n_cells), default=0)
+
 
-    There is a bucket for each column and sign. A short row carries its cells as ``js`` and ``vs``.
-    It is also in a bucket for its two commonest columns and the direction it takes in their
-    plane, since the leaders of a single hot column have nothing else in them and are poor
-    partners for a row that mixes two.
+def _short_rows(unit: DataFrame, limit: int, n_rows: int) -> DataFrame:
+    """Each short row with its cells as ``js`` and ``vs``, commonest column first.
+
+    The ``sectors`` of the plane of its first two columns grow with the rows to be expected there,
+    so that a larger matrix needs no deeper search to find the nearest directions.
     """
-    in_column = "struct(xxhash64(j, v > 0) AS bucket, abs(v) AS strength)"
-    in_plane = """if(size(js) < 2, array(), array(struct(
-        xxhash64(js[0], js[1], floor(atan2(vs[0], vs[1]) * 16 / pi())) AS bucket,
-        hypot(vs[0], vs[1]) AS strength)))"""
-    is_short = F.col("n") <= _SHORT_ROW
     frequencies = unit.groupBy("j").agg(F.count("*").alias("frequency"))
     commonest_first = F.sort_array(F.collect_list(F.struct("frequency", "j", "v")), asc=False)
-    short = (
-        lookup(unit.where(is_short), frequencies, ["j"])
+    in_plane = f"cells[0].frequency / {n_rows} * get(cells, 1).frequency"
+    sectors = f"greatest({_FEWEST_SECTORS}, floor({in_plane} / {_ROWS_PER_SECTOR})) AS sectors"
+    return (
+        lookup(unit.where(F.col("n") <= limit), frequencies, ["j"])
         .groupBy("i")
-        .agg(commonest_first["j"].alias("js"), commonest_first["v"].alias("vs"))
-        .selectExpr("*", f"inline(concat(zip_with(js, vs, (j, v) -> {in_column}), {in_plane}))")
+        .agg(commonest_first.alias("cells"), F.max(F.abs("v")).alias("peak"))
+        .selectExpr("i", "cells.j AS js", "cells.v AS vs", "peak", sectors)
     )
-    long = unit.where(~is_short).selectExpr("i", f"inline(array({in_column}))")
-    return short.unionByName(long, allowMissingColumns=True)
 
 
-def _meet_leaders(members: DataFrame, hot: HotKeys, places: range) -> tuple[DataFrame, DataFrame]:
-    """Each row against the leaders at ``places`` of each of its buckets.
+def _bucket_members(short_rows: DataFrame) -> DataFrame:
+    """Each short row once per ``bucket`` that it is in, with the share of its length lying there.
 
-    Two short rows give their cosine. Any other pair gives its term in that bucket's column.
+    There is a bucket for each column and sign. A row is also in a bucket for its two commonest
+    columns and the direction it takes in their plane, since the leaders of a single hot column
+    have nothing else in them and are poor partners for a row that mixes two.
     """
-    ranked = top_per_group(members, ["bucket"], [F.desc("strength"), "i"], places[-1])
+    in_plane = """if(size(js) < 2, array(), array(struct(
+        xxhash64(js[0], js[1], floor(atan2(vs[0], vs[1]) * sectors / pi())) AS bucket,
+        hypot(vs[0], vs[1]) AS strength)))"""
+    buckets = f"inline(concat(zip_with(js, vs, (j, v) -> {_IN_COLUMN}), {in_plane}))"
+    return short_rows.selectExpr("i", "js", "vs", "peak", buckets)
+
+
+def _long_overlaps(members: DataFrame, long_cells: DataFrame, places: range) -> DataFrame:
+    """The terms between rows and the leaders at ``places`` of their columns, if either is long."""
+    long = long_cells.selectExpr("i", f"inline(array({_IN_COLUMN}))", "true AS is_long")
+    short = members.selectExpr("i", "bucket", "strength", "false AS is_long")
+    beside_long = lookup(short, long.select("bucket").distinct(), ["bucket"], "left_semi")
+    seekers = materialize(long.unionByName(beside_long))
+    ranked = top_per_group(seekers, ["bucket"], [F.desc("strength"), "i"], places[-1])
     leaders = materialize(
         ranked.where(F.col("place") >= places[0]).selectExpr(
-            "bucket", "i AS j", "strength AS lead", "map_from_arrays(js, vs) AS theirs"
+            "bucket", "i AS j", "strength AS lead", "is_long AS leads_long"
         )
     )
+    pairs = pair_rows(seekers, leaders, ["bucket"]).where("i <> j AND (is_long OR leads_long)")
+    return pairs.selectExpr("i", "j", "strength * lead AS v")
 
-    def pairs(seekers: DataFrame, sought: DataFrame) -> DataFrame:
-        spread = hot.salt(seekers).repartition(partitions_for(members), *hot.salted_keys)
-        return spread.join(hot.replicate(sought).hint("merge"), hot.salted_keys).where("i <> j")
 
-    inner_product = " + ".join(
-        f"coalesce(get(vs, {place}) * try_element_at(theirs, get(js, {place})), 0)"
-        for place in range(_SHORT_ROW)
-    )
-    short = pairs(members.where("js IS NOT NULL"), leaders.where("theirs IS NOT NULL"))
-    long = pairs(
-        members.selectExpr("bucket", "i", "strength", "js IS NULL AS is_long"),
-        leaders.selectExpr("bucket", "j", "lead", "theirs IS NULL AS leads_long"),
-    )
-    return (
-        short.selectExpr("i", "j", f"{inner_product} AS v"),
-        long.where("is_long OR leads_long").selectExpr("i", "j", "strength * lead AS v"),
-    )
+def _score_likely(overlaps: DataFrame, count: int, unit: DataFrame, cosines: Stored) -> None:
+    """Add the missing ``cosines`` of each row with the ``count`` others that it overlaps most."""
+    likely = top_per_group(overlaps, ["i"], [F.desc("v"), "j"], count)
+    unscored = materialize(likely.join(cosines.frame, ["i", "j"], "left_anti"))
+    cosines.append(multiply_at(unscored, unit, transpose(unit)))
 
 
 def _best(cosines: DataFrame, count: int) -> DataFrame:
