@@ -5,9 +5,12 @@ from __future__ import annotations
 from unittest import mock
 
 import numpy as np
+import pytest
 
-from tests.support import from_numpy, rows
+from tests.support import configured, from_numpy, rows, to_numpy
 from warpweft.estimates import leaders, sparse_neighbours
+from warpweft.jobs.appends import GrowingProduct
+from warpweft.operators.product import multiply
 from warpweft.plans.sizes import literal_frame
 
 
@@ -40,3 +43,19 @@ def test_rows_of_a_few_dozen_cells_are_not_scored_cell_by_cell(spark, shuffled):
     cosines = unit @ unit.T - np.eye(40)
     assert all(np.isclose(cosine, cosines[i, j]) for i, j, cosine in found)
     assert sum(j in np.argsort(cosines[i])[-5:] for i, j, _ in found) >= 0.8 * 5 * 40
+
+
+@pytest.fixture
+def small_tasks(spark, shuffled):
+    """Tasks of 128 entries."""
+    with configured(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "4096"):
+        yield
+
+
+def test_a_large_product_is_summed_and_stored_by_more_tasks(spark, small_tasks, tmp_path):
+    values = sparse_values(2)
+    cells = from_numpy(spark, values)
+    assert multiply(cells, cells).rdd.getNumPartitions() > 8
+    stored = GrowingProduct(spark, str(tmp_path), cells, cells).read()
+    assert len(stored.inputFiles()) > 8
+    assert np.allclose(to_numpy(stored, values.shape), values @ values)

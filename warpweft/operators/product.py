@@ -16,7 +16,13 @@ from warpweft.operators.alignment import LEFT_TAG, tag_operands
 from warpweft.operators.entries import transpose
 from warpweft.plans.lineage import materialize
 from warpweft.plans.ordering import sort_for_files
-from warpweft.plans.pairing import Tiling, broadcasts_right, pair_rows, partitions_for_pairs
+from warpweft.plans.pairing import (
+    Tiling,
+    broadcasts_right,
+    pair_rows,
+    partitions_for_groups,
+    partitions_for_pairs,
+)
 from warpweft.plans.sizes import is_small
 from warpweft.plans.skew import HotKeys
 
@@ -84,7 +90,11 @@ def multiply_counting(left: DataFrame, right: DataFrame, by: Sequence[str] = ())
     if not is_small(right):
         tiling = Tiling.of(keyed_left, key_by_row(right), keys)
         if not tiling.has_key_with(rows_per_side=_LONG_SIDE):
-            pairs = tiling.join(keyed_left, key_by_row(right))
+            sides, row = (keyed_left, key_by_row(right)), [*by, "i"]
+            if partitions := partitions_for_groups(*sides, keys, row):
+                pairs = tiling.join_in_groups(*sides, row, partitions)
+            else:
+                pairs = tiling.join(*sides)
             return pairs.groupBy(*cell).agg(F.sum(term()).alias("v"), F.count("*").alias("n_terms"))
     # Repeats make a row of entries as long as they like, so only small rows are kept together.
     together = [*by, "i"] if is_small(left) else ()

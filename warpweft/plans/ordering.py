@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warpweft.plans.lineage import Stored
-from warpweft.plans.sizes import literal_frame, partitions_for
+from warpweft.plans.sizes import literal_frame, partitions_for, partitions_for_entries
 
 # Rows that are sampled to find the bounds of ranges, as many as Spark's own sort takes.
 _SAMPLES_PER_RANGE, _MOST_SAMPLES = 100, 1_000_000
@@ -26,9 +26,13 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def sort_for_files(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Order rows so that the written files, taken in name order, hold them in order."""
-    return rows.repartitionByRange(partitions_for(rows), *order).sortWithinPartitions(*order)
+def sort_for_files(rows: DataFrame, order: Sequence[str], n_rows: int = 0) -> DataFrame:
+    """Order rows so that the written files, taken in name order, hold them in order.
+
+    Given ``n_rows``, the tasks grow in number and not in size.
+    """
+    partitions = max(partitions_for(rows), partitions_for_entries(rows.sparkSession, n_rows))
+    return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], within: Sequence[str]) -> DataFrame:

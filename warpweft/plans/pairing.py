@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warpweft.plans.sizes import estimated_bytes, is_small, partitions_for, shuffle_width
+from warpweft.plans.sizes import (
+    entries_per_task,
+    estimated_bytes,
+    is_small,
+    partitions_for,
+    partitions_for_entries,
+    shuffle_width,
+)
 from warpweft.plans.skew import heavy_keys, key_sample, scatter
 
 # Of two small sides the right one is broadcast, unless it is this many times the larger; a left
@@ -25,6 +32,12 @@ _FREQUENT_IN_SAMPLE = 32
 # What one task should pair, and the size of two sides that cannot keep many tasks so busy.
 _PAIRS_PER_PARTITION, _BYTES_OF_FEW_PAIRS = 2**22, 2**15
 
+# A group of more left rows has many in each task, so its sums may shrink before their shuffle.
+_LONG_GROUP = 256
+
+# A task can hand on this many times the pairs that it could sum in the same memory.
+_PARTITIONS_FED_PER_TASK = 4
+
 
 def pair_rows(
     left: DataFrame, right: DataFrame, keys: Sequence[str], together: Sequence[str] = ()
@@ -47,6 +60,33 @@ def pair_rows(
     return Tiling.of(left, right, keys).join(left, right)
 
 
+def partitions_for_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], together: Sequence[str]
+) -> int | None:
+    """The partitions that hold the pairs in whole groups of ``together``, a task's worth each.
+
+    None if a group could be too much for one task, or if most pairs lie in long groups and are
+    better summed where they are made. The estimate only decides where pairs go.
+    """
+    sample, weight = key_sample(left, list(dict.fromkeys([*keys, *together])))
+    partners = right.groupBy(*keys).agg(F.count("*").alias("_partners"))
+    groups = sample.join(partners.hint("merge"), list(keys)).groupBy(*together)
+    loads = groups.agg(
+        (F.sum("_partners") * weight).alias("load"),
+        (1 + (F.count("*") - 1) * weight > _LONG_GROUP).alias("is_long"),
+    )
+    # A left row that the sample missed may have the most partners of all.
+    unseen = partners.agg(F.max("_partners") * weight).scalar()
+    summary = loads.agg(
+        F.sum("load"), F.expr("sum(load) FILTER (WHERE is_long)"), F.max("load")
+    ).select("*", unseen)
+    total, in_long_groups, *largest = (value or 0 for value in summary.first())
+    spark = left.sparkSession
+    if max(largest) > entries_per_task(spark) or 2 * in_long_groups > total:
+        return None
+    return partitions_for_entries(spark, total)
+
+
 def broadcasts_right(left: DataFrame, right: DataFrame) -> bool:
     """Whether :func:`pair_rows` sends all of ``right`` to the rows of ``left``."""
     return is_small(right) and estimated_bytes(right) <= _RIGHT_SIDE_BIAS * estimated_bytes(left)
@@ -103,12 +143,19 @@ class Tiling:
         is_long = F.least("p", "q") >= rows_per_side
         return self.grids is not None and not self.grids.where(is_long).isEmpty()
 
-    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+    def join_in_groups(
+        self, left: DataFrame, right: DataFrame, together: Sequence[str], partitions: int
+    ) -> DataFrame:
+        """The pairs, dealt to ``partitions`` by ``together`` as soon as they are made."""
+        pairs = self.join(left, right, partitions // _PARTITIONS_FED_PER_TASK)
+        return pairs.repartition(partitions, *together)
+
+    def join(self, left: DataFrame, right: DataFrame, least_partitions: int = 1) -> DataFrame:
         """Shuffle both sides by key, and deal the tiles of a heavy key to successive tasks.
 
         Given a partition count, Spark does not merge partitions that are small before the join.
         """
-        keys, partitions = list(self.keys), shuffle_width(left.sparkSession)
+        keys, partitions = list(self.keys), max(shuffle_width(left.sparkSession), least_partitions)
         if self.grids is None:
             left, right = (side.repartition(partitions, *keys) for side in (left, right))
             return left.join(right.hint("merge"), keys)

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from warpweft.plans.lineage import Stored
 from warpweft.plans.ordering import sort_for_files
-from warpweft.plans.sizes import estimated_bytes
+from warpweft.plans.sizes import estimated_bytes, in_bounded_tasks, is_small
 from warpweft.plans.skew import lookup
 from warpweft.sources.folders import Folder, OwnFolder
 
@@ -142,8 +142,8 @@ class ChangeLog:
 
     def _write_in_ranges(self, rows: DataFrame, version: int, kind: str) -> None:
         """Give each file a range of keys of its own. The sort samples the rows, so store them."""
-        with Stored(rows) as stored:
-            self._write(sort_for_files(stored.frame, self.keys), version, kind)
+        with Stored(rows, n=F.count("*")) as stored:
+            self._write(sort_for_files(stored.frame, self.keys, stored["n"]), version, kind)
 
     def _write(self, rows: DataFrame, version: int, kind: str, keep_empty: bool = True) -> bool:
         """Write a folder, and tell whether it was kept."""
@@ -205,6 +205,7 @@ class KeyedTable(ChangeLog):
         if within is not None:
             rows = self._read(snapshot + changes, near=within)
             if set(within.columns) == set(self.keys):
+                rows = rows if is_small(within) else in_bounded_tasks(rows, self.keys)
                 rows = rows.join(within, self.keys, "left_semi")
             else:
                 rows = lookup(rows, within, within.columns, "left_semi")
