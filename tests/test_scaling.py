@@ -6,11 +6,13 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import configured, from_numpy, rows, to_numpy
+from tests.support import configured, from_numpy, matrix, plan_of, rows, to_numpy
+from warpweft.analysis.cells import multiply_and_prune
 from warpweft.estimates import leaders, sparse_neighbours
 from warpweft.jobs.appends import GrowingProduct
-from warpweft.operators.product import multiply
+from warpweft.operators.product import multiply, pairs_by_row
 from warpweft.plans.sizes import literal_frame
 
 
@@ -59,3 +61,25 @@ def test_a_large_product_is_summed_and_stored_by_more_tasks(spark, small_tasks,
     stored = GrowingProduct(spark, str(tmp_path), cells, cells).read()
     assert len(stored.inputFiles()) > 8
     assert np.allclose(to_numpy(stored, values.shape), values @ values)
+
+
+def assert_one_shuffle_by_row(spark, operator):
+    """Between large operands the terms are shuffled once, and the result is that of small ones."""
+    left, right = (from_numpy(spark, np.round(8 * sparse_values(seed))) for seed in (3, 4))
+    expected = rows(operator(left, right))
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        result = operator(left, right)
+        above_the_join, _ = plan_of(result).split("SortMergeJoin")
+        _, shuffle = above_the_join.split("Exchange")
+        assert "Aggregate" not in shuffle and rows(result) == expected != []
+
+
+def test_a_product_is_pruned_where_it_is_summed(spark):
+    assert_one_shuffle_by_row(spark, lambda left, right: multiply_and_prune(left, right, 0.25))
+
+
+def test_a_row_with_too_many_terms_is_not_gathered_in_one_task(spark, small_tasks):
+    left = matrix(spark, [(0, k, 1) for k in range(100)])
+    right = matrix(spark, [(k, 10 * k + j, 1) for k in range(100) for j in range(10)])
+    per_task = rows(pairs_by_row(left, right).groupBy(F.spark_partition_id()).count())
+    assert max(n for _, n in per_task) < 500

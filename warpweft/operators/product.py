@@ -19,6 +19,7 @@ from warpweft.plans.ordering import sort_for_files
 from warpweft.plans.pairing import (
     Tiling,
     broadcasts_right,
+    pair_in_groups,
     pair_rows,
     partitions_for_groups,
     partitions_for_pairs,
@@ -60,6 +61,12 @@ def cell_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return pair_rows(key_by_column(left), key_by_row(right), ["k"], together=["i"])
 
 
+def pairs_by_row(left: DataFrame, right: DataFrame) -> DataFrame:
+    """:func:`cell_pairs` that go straight into an aggregate by cell, with one shuffle at most."""
+    pairs, _ = pair_in_groups(key_by_column(left), key_by_row(right), ["k"], ["i"])
+    return pairs
+
+
 def product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
     """The unsummed terms ``(i, j, v)``, one for every pair of entries."""
     return entry_pairs(left, right).select("i", "j", term().alias("v"))
@@ -120,16 +127,18 @@ def multiply_in_order(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def multiply_cells(left: DataFrame, right: DataFrame) -> DataFrame:
     """The product of two matrices of cells, which have no repeats to merge."""
-    return cell_pairs(left, right).groupBy("i", "j").agg(F.sum(term()).alias("v"))
+    return _sum_terms(pairs_by_row(left, right))
 
 
 def multiply_for_rows(left: DataFrame, right: DataFrame) -> tuple[DataFrame, HotKeys]:
     """The product of cells together with its hot rows, for work that needs whole rows.
 
     No row of a product has more cells than the right operand, so a small one rules them out.
+    Rows that were each summed in one task are used there, and the product is not stored.
     """
-    product = multiply_cells(left, right)
-    if is_small(right):
+    pairs, in_whole_rows = pair_in_groups(key_by_column(left), key_by_row(right), ["k"], ["i"])
+    product = _sum_terms(pairs)
+    if in_whole_rows or is_small(right):
         return product, HotKeys(["i"])
     product = materialize(product)
     return product, HotKeys.of(product, ["i"])
@@ -178,5 +187,9 @@ def count_terms(left: DataFrame, right: DataFrame) -> float:
     return shared_index_counts(left, right).agg(total).first()[0] or 0.0
 
 
+def _sum_terms(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("i", "j").agg(F.sum(term()).alias("v"))
+
+
 def _extras(entries: DataFrame) -> list[str]:
     return [name for name in entries.columns if name not in ("i", "j", "v")]

@@ -60,6 +60,20 @@ def pair_rows(
     return Tiling.of(left, right, keys).join(left, right)
 
 
+def pair_in_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], together: Sequence[str]
+) -> tuple[DataFrame, bool]:
+    """:func:`pair_rows` for pairs that are grouped next, and whether each group lies in one task.
+
+    If so, sums, windows and rankings within the groups of ``together`` need no further shuffle.
+    """
+    if broadcasts_right(left, right):
+        return pair_rows(left, right, keys, together), True
+    if is_small(left) or not (partitions := partitions_for_groups(left, right, keys, together)):
+        return pair_rows(left, right, keys), False
+    return Tiling.of(left, right, keys).join_in_groups(left, right, together, partitions), True
+
+
 def partitions_for_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], together: Sequence[str]
 ) -> int | None:
