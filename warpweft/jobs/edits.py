@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from warpweft.functions.numbers import is_finite
 from warpweft.operators.entries import transpose
-from warpweft.operators.product import cell_pairs, multiply_cells, term
+from warpweft.operators.product import multiply_cells, pairs_by_row, term
 from warpweft.plans.lineage import Stored
 from warpweft.sources.tables import EDIT_SCHEMA, ENTRY_SCHEMA
 from warpweft.sources.versioned import ChangeLog, KeyedTable
@@ -116,7 +116,7 @@ class EditedProduct:
         live = rows.where("v IS NOT NULL").select("i", "j", "v")
         with Stored(live.unionByName(edited, allowMissingColumns=True)) as left:
             sums = (
-                cell_pairs(left.frame, self._right.history(near=transpose(left.frame)))
+                pairs_by_row(left.frame, self._right.history(near=transpose(left.frame)))
                 .groupBy("i", "j")
                 .agg(F.sum(term()).alias("v"), F.bool_or(F.isnull("mv")).alias("is_touched"))
             )
