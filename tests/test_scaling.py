@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import configured, from_numpy, matrix, plan_of, rows, to_numpy
-from warpweft.analysis.cells import multiply_and_prune
+from warpweft.analysis.cells import explain_cells, multiply_and_prune
 from warpweft.estimates import leaders, sparse_neighbours
 from warpweft.jobs.appends import GrowingProduct
 from warpweft.operators.product import multiply, pairs_by_row
@@ -83,3 +83,7 @@ def test_a_row_with_too_many_terms_is_not_gathered_in_one_task(spark, small_task
     right = matrix(spark, [(k, 10 * k + j, 1) for k in range(100) for j in range(10)])
     per_task = rows(pairs_by_row(left, right).groupBy(F.spark_partition_id()).count())
     assert max(n for _, n in per_task) < 500
+
+
+def test_cells_are_explained_after_one_shuffle_of_plain_terms(spark):
+    assert_one_shuffle_by_row(spark, explain_cells)

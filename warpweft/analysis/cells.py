@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warpweft.operators.product import cell_pairs, multiply_cells, multiply_for_rows, term
+from warpweft.operators.product import multiply_cells, multiply_for_rows, pairs_by_row, term
 from warpweft.plans.lineage import store_if_large
 from warpweft.plans.ordering import top_per_group
 
@@ -17,7 +17,7 @@ def explain_cells(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     ranked = F.struct(-F.abs(term()), F.col("k").alias("main_k"), term().alias("main_term"))
     return (
-        cell_pairs(left, right)
+        pairs_by_row(left, right)
         .groupBy("i", "j")
         .agg(
             F.sum(term()).alias("v"),
@@ -50,7 +50,7 @@ def recommend_unseen(cells: DataFrame, links: DataFrame, count: int) -> DataFram
     """
     self_links = cells.select("j").distinct().withColumn("i", F.col("j"))
     scores = (
-        cell_pairs(cells, store_if_large(links.unionByName(self_links, allowMissingColumns=True)))
+        pairs_by_row(cells, store_if_large(links.unionByName(self_links, allowMissingColumns=True)))
         .groupBy("i", "j")
         .agg(F.sum(term()).alias("score"), F.bool_or(F.isnull("nv")).alias("seen"))
         .where("score > 0 AND NOT seen")
