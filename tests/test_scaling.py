@@ -12,6 +12,7 @@ from tests.support import configured, from_numpy, matrix, plan_of, rows, to_nump
 from warpweft.analysis.cells import explain_cells, multiply_and_prune
 from warpweft.estimates import leaders, sparse_neighbours
 from warpweft.jobs.appends import GrowingProduct
+from warpweft.operators.algebra import multiply_chain
 from warpweft.operators.product import multiply, pairs_by_row
 from warpweft.plans.sizes import literal_frame
 
@@ -87,3 +88,7 @@ def test_a_row_with_too_many_terms_is_not_gathered_in_one_task(spark, small_task
 
 def test_cells_are_explained_after_one_shuffle_of_plain_terms(spark):
     assert_one_shuffle_by_row(spark, explain_cells)
+
+
+def test_the_last_product_of_a_chain_shuffles_its_terms_once(spark):
+    assert_one_shuffle_by_row(spark, lambda left, right: multiply_chain([left, right, left]))
