@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import configured, from_numpy, matrix, plan_of, rows, to_numpy
 from warpweft.analysis.cells import explain_cells, multiply_and_prune
+from warpweft.analysis.profiles import profile_matrices
 from warpweft.estimates import leaders, sparse_neighbours
 from warpweft.jobs.appends import GrowingProduct
 from warpweft.operators.algebra import multiply_chain
@@ -92,3 +93,10 @@ def test_cells_are_explained_after_one_shuffle_of_plain_terms(spark):
 
 def test_the_last_product_of_a_chain_shuffles_its_terms_once(spark):
     assert_one_shuffle_by_row(spark, lambda left, right: multiply_chain([left, right, left]))
+
+
+def test_a_profile_deals_out_all_but_hot_coordinates_before_it_sums_them(spark, small_tasks):
+    entries = matrix(spark, [(i, i % 7, 1) for i in range(1, 301)] + [(0, 0, 0)] * 340)
+    profile = profile_matrices({"m": entries})
+    assert ", 20), REPARTITION_BY_NUM" in plan_of(profile)
+    assert rows(profile) == [("m", 640, 0, 0, 340, 301, 301, 7, 0, 300, 0, 6, 340, 382, 300**0.5)]

@@ -11,8 +11,10 @@ from warpweft.functions.numbers import is_finite
 from warpweft.operators.entries import is_complete, transpose
 from warpweft.operators.product import shared_index_counts
 from warpweft.plans.lineage import union_all
-from warpweft.plans.sizes import literal_frame
-from warpweft.plans.skew import lookup
+from warpweft.plans.sizes import is_small, literal_frame, partitions_for_entries
+from warpweft.plans.skew import HotKeys, lookup
+
+_CELL = ("matrix", "i", "j")
 
 # Aggregates over one row per matrix row and one per matrix column. Entries with a null form a
 # line of their own, whose index is null.
@@ -37,7 +39,7 @@ _PROFILE = {
 def profile_matrices(matrices: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named matrix of raw entries: extent, repeats, dirt, skew and norm.
 
-    All matrices share one scan and one chain of aggregates: by cell, by line, by matrix.
+    All matrices share one chain of aggregates: by cell, by line, by matrix.
     """
     entries = union_all(
         matrix.select(
@@ -46,11 +48,14 @@ def profile_matrices(matrices: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, matrix in matrices.items()
     )
-    cells = entries.groupBy("matrix", "i", "j").agg(
-        F.count("*").alias("n"),
-        F.count_if(~is_finite("v")).alias("n_non_finite"),
-        F.count_if(F.col("v") == 0).alias("n_zero"),
-        F.sum(F.when(is_finite("v"), F.col("v"))).alias("v"),
+    cells = union_all(
+        part.groupBy(*_CELL).agg(
+            F.count("*").alias("n"),
+            F.count_if(~is_finite("v")).alias("n_non_finite"),
+            F.count_if(F.col("v") == 0).alias("n_zero"),
+            F.sum(F.when(is_finite("v"), F.col("v"))).alias("v"),
+        )
+        for part in _dealt_by_cell(entries)
     )
     lines = (
         cells.selectExpr("*", "stack(2, true, i, false, j) AS (is_row, idx)")
@@ -69,6 +74,22 @@ def profile_matrices(matrices: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _dealt_by_cell(entries: DataFrame) -> list[DataFrame]:
+    """The entries in parts that share no cell, and that give a task a bounded number of cells.
+
+    A file split can hold any number of cells, so entries are shuffled before they are summed.
+    Only the few coordinates that repeat very often are summed where they lie.
+    """
+    if is_small(entries):
+        return [entries]
+    hashed = entries.withColumn("_cell", F.xxhash64(*_CELL))
+    ordinary, repeated = HotKeys.of(hashed, ["_cell"]).split(hashed)
+    # For an entry, a task may keep two sums of its cell, one of its row and one of its column.
+    partitions = partitions_for_entries(entries.sparkSession, 4 * entries.count())
+    dealt = ordinary.drop("_cell").repartition(partitions, *_CELL)
+    return [dealt] if repeated is None else [dealt, repeated]
+
+
 def profile_shared_index(left: DataFrame, right: DataFrame) -> DataFrame:
     """Per shared index: its part of the product's work, and whether its entries will vanish."""
     counts = shared_index_counts(left, right).withColumn("n_terms", F.expr("n_left * n_right"))
