@@ -12,6 +12,7 @@ from tests.support import configured, from_numpy, matrix, plan_of, rows, to_nump
 from warpweft.analysis.cells import explain_cells, multiply_and_prune
 from warpweft.analysis.profiles import profile_matrices
 from warpweft.estimates import leaders, sparse_neighbours
+from warpweft.jobs import files
 from warpweft.jobs.appends import GrowingProduct
 from warpweft.operators.algebra import multiply_chain
 from warpweft.operators.product import multiply, pairs_by_row
@@ -100,3 +101,14 @@ def test_a_profile_deals_out_all_but_hot_coordinates_before_it_sums_them(spark,
     profile = profile_matrices({"m": entries})
     assert ", 20), REPARTITION_BY_NUM" in plan_of(profile)
     assert rows(profile) == [("m", 640, 0, 0, 340, 301, 301, 7, 0, 300, 0, 6, 340, 382, 300**0.5)]
+
+
+@pytest.mark.parametrize(("repeats", "shuffles"), [(1, 1), (10, 2)])
+def test_terms_that_hardly_combine_are_shuffled_once(spark, shuffled, tmp_path, repeats, shuffles):
+    cells = [(i, j) for i in range(-10, 10) for j in range(10)]
+    matrix(spark, [(i, j, 1) for i, j in cells[::-1]] * repeats).write.parquet(f"{tmp_path}/terms")
+    with mock.patch.object(files, "write_matrix") as write:
+        files.sum_terms(spark, f"{tmp_path}/terms", f"{tmp_path}/sums")
+    ordered = write.call_args.args[0]
+    assert plan_of(ordered).count("Exchange") == shuffles
+    assert ordered.collect() == [(i, j, repeats) for i, j in cells]

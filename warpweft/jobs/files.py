@@ -15,11 +15,14 @@ from itertools import permutations, product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from warpweft.operators.entries import sum_cells
 from warpweft.operators.product import multiply_in_order, product_terms
 from warpweft.plans.lineage import Stored
 from warpweft.plans.ordering import sort_for_files
+from warpweft.plans.sizes import is_small, partitions_for_entries
+from warpweft.plans.skew import HotKeys
 from warpweft.sources.folders import Folder
 from warpweft.sources.terms import read_terms, write_terms
 from warpweft.sources.text import read_matrix, write_matrix
@@ -80,8 +83,7 @@ def sum_terms(spark: SparkSession, terms_path: str, output_path: str, resume: bo
     """The second stage: sum completely stored terms per cell and write the ordered result."""
     _check_targets(spark, [terms_path], [output_path], resume)
     if not Folder(spark, output_path).is_finished():
-        cells = sum_cells(read_terms(spark, terms_path))
-        _write_result(sort_for_files(cells, ["i", "j"]), output_path, resume)
+        _write_result(_ordered_sums(read_terms(spark, terms_path)), output_path, resume)
 
 
 def multiply_file_chain(
@@ -137,6 +139,22 @@ def _checked_operands(
         yield stored_left.frame, stored_right.frame
 
 
+def _ordered_sums(terms: DataFrame) -> DataFrame:
+    """The cells of stored terms, ordered across their partitions.
+
+    Where summing hardly shrinks the terms, one shuffle into ranges both sums and orders them.
+    """
+    cell = ["i", "j"]
+    if not is_small(terms):
+        counts = terms.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*cell)))
+        n_terms, n_cells = counts.first()
+        if n_terms < 2 * n_cells and HotKeys.of(terms, cell).pieces is None:
+            partitions = partitions_for_entries(terms.sparkSession, n_terms)
+            ranges = terms.repartitionByRange(partitions, *cell)
+            return sum_cells(ranges).sortWithinPartitions(*cell)
+    return sort_for_files(sum_cells(terms), cell)
+
+
 def _write_result(ordered: DataFrame, output_path: str, resume: bool) -> None:
     if resume:
         Folder(ordered.sparkSession, output_path).set_aside()
