@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import configured, from_numpy, matrix, plan_of, rows, to_numpy
-from warpweft.analysis.cells import explain_cells, multiply_and_prune
+from warpweft.analysis.cells import explain_cells, highest_per_row, multiply_and_prune
 from warpweft.analysis.profiles import profile_matrices
 from warpweft.estimates import leaders, sparse_neighbours
 from warpweft.jobs import files
@@ -112,3 +112,7 @@ def test_terms_that_hardly_combine_are_shuffled_once(spark, shuffled, tmp_path,
     ordered = write.call_args.args[0]
     assert plan_of(ordered).count("Exchange") == shuffles
     assert ordered.collect() == [(i, j, repeats) for i, j in cells]
+
+
+def test_the_highest_cells_of_a_row_are_chosen_where_it_is_summed(spark):
+    assert_one_shuffle_by_row(spark, lambda left, right: highest_per_row(left, right, 5))
