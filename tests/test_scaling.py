@@ -14,7 +14,7 @@ from warpweft.analysis.profiles import profile_matrices
 from warpweft.estimates import leaders, sparse_neighbours
 from warpweft.jobs import files
 from warpweft.jobs.appends import GrowingProduct
-from warpweft.operators.algebra import multiply_chain
+from warpweft.operators.algebra import min_plus, multiply_chain
 from warpweft.operators.product import multiply, pairs_by_row
 from warpweft.plans.sizes import literal_frame
 
@@ -116,3 +116,7 @@ def test_terms_that_hardly_combine_are_shuffled_once(spark, shuffled, tmp_path,
 
 def test_the_highest_cells_of_a_row_are_chosen_where_it_is_summed(spark):
     assert_one_shuffle_by_row(spark, lambda left, right: highest_per_row(left, right, 5))
+
+
+def test_cheapest_routes_are_chosen_after_one_shuffle_of_plain_terms(spark):
+    assert_one_shuffle_by_row(spark, min_plus)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.operators.entries import sum_cells
-from warpweft.operators.product import cell_pairs, count_terms, multiply_cells
+from warpweft.operators.product import count_terms, multiply_cells, pairs_by_row
 from warpweft.plans.lineage import materialize, store_if_large
 from warpweft.plans.skew import lookup_ends
 
@@ -62,7 +62,7 @@ def min_plus(left: DataFrame, right: DataFrame) -> DataFrame:
     cheapest = (side.groupBy("i", "j").agg(F.min("v").alias("v")) for side in (left, right))
     left, right = map(store_if_large, cheapest)
     route = F.struct((F.col("mv") + F.col("nv")).alias("v"), F.col("k").alias("via"))
-    best = cell_pairs(left, right).groupBy("i", "j").agg(F.min(route).alias("best"))
+    best = pairs_by_row(left, right).groupBy("i", "j").agg(F.min(route).alias("best"))
     return best.select("i", "j", "best.*")
 
 
