@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+from concurrent.futures import wait
 from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.logs import edit
 from tests.support import configured, from_numpy, matrix, plan_of, rows, to_numpy
 from warpweft.analysis.cells import explain_cells, highest_per_row, multiply_and_prune
 from warpweft.analysis.profiles import profile_matrices
 from warpweft.estimates import leaders, sparse_neighbours
 from warpweft.jobs import files
 from warpweft.jobs.appends import GrowingProduct
+from warpweft.jobs.edits import EditedProduct
 from warpweft.operators.algebra import min_plus, multiply_chain
 from warpweft.operators.product import multiply, pairs_by_row
+from warpweft.plans.pairing import Tiling
 from warpweft.plans.sizes import literal_frame
+from warpweft.sources.tables import EDIT_SCHEMA
+
+
+@pytest.fixture(autouse=True)
+def no_background_queries(query_runs):
+    """The patches below reach every thread."""
+    wait(query_runs.values())
 
 
 def sparse_values(seed: int, shape=(60, 60), density=0.1) -> np.ndarray:
@@ -88,6 +99,15 @@ def test_a_row_with_too_many_terms_is_not_gathered_in_one_task(spark, small_task
     assert max(n for _, n in per_task) < 500
 
 
+def test_edited_rows_are_summed_again_in_whole_rows(spark, shuffled, tmp_path):
+    product = EditedProduct(spark, str(tmp_path), matrix(spark, "0,5,2"), matrix(spark, "1,0,3"))
+    edits = literal_frame(spark, [edit(1, 1, 0, 4.0, 0)], EDIT_SCHEMA)
+    join = Tiling.join_in_groups
+    with mock.patch.object(Tiling, "join_in_groups", autospec=True, side_effect=join) as by_row:
+        assert rows(product.refresh(edits)) == [(1, 5, 6.0, 8.0, "update")]
+    by_row.assert_called_once()
+
+
 def test_cells_are_explained_after_one_shuffle_of_plain_terms(spark):
     assert_one_shuffle_by_row(spark, explain_cells)
 
