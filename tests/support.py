@@ -86,6 +86,18 @@ def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
 
 def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """The rows that the jobs of ``work`` take from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def with_traffic(spark: SparkSession, work: Callable[[], DataFrame]) -> tuple[list[tuple], int]:
+    """The rows of ``work``, and the bytes that are shuffled, spilled and written to get them."""
+    found = []
+    stages = _stages_of(spark, lambda: found.extend(rows(work())))
+    moved = (s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
+    return found, sum(moved)
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -96,7 +108,7 @@ def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
     status.listenerBus().waitUntilEmpty(120_000)
     jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(status.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [status.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
