@@ -9,6 +9,7 @@ from warpweft.plans.lineage import NotConvergedError, Stored, materialize, union
 from warpweft.plans.pairing import pair_rows
 from warpweft.plans.skew import lookup, lookup_ends, with_totals
 from warpweft.solvers.linear import row_summary
+from warpweft.solvers.neighbourhoods import settle_nearby
 
 # After this many steps with rows of the system itself, the slow rows draw on the inverse so far.
 _PLAIN_STEPS = 12
@@ -27,6 +28,8 @@ def approximate_inverse(
     row, which dominance guarantees to shrink the rest, and a row leaves the loop as soon as it is
     good enough. Barely dominant rows would take thousands of such steps, so later steps use the
     rows found so far in place of those of ``F``, as the Newton-Schulz iteration does.
+
+    Short rows take their steps within one task. Only long and slow ones are shuffled at each step.
     """
     cells = materialize(cells)
     free = materialize(row_summary(cells).where("NOT pinned").select("i", "diagonal"))
@@ -38,18 +41,22 @@ def approximate_inverse(
     )
     size = F.abs("r")
     # The margin covers the drift of a residual that is updated and not recomputed.
-    is_open = F.col("error") > tolerance * (1 - 1e-6)
-    done, rows = Stored(first.limit(0)), first
+    bar = tolerance * (1 - 1e-6)
+    is_open = F.col("error") > bar
+    settled = settle_nearby(first, bar, _WORTH_A_CELL, min(_PLAIN_STEPS, max_steps - 1))
+    rows = materialize(lookup(first, settled.where("i = j").select("i"), ["i"], "left_anti"))
+    done = Stored(first.limit(0))
     with Stored() as judged, Stored() as corrected:
         for step in range(max_steps):
             rated = with_totals(rows, ["i"], error=F.sum(size), mean=F.avg(size))
             judged.replace(rated, n_open=F.count_if(is_open))
             done.append(judged.frame.where(~is_open))
+            finished = done.frame.unionByName(settled)
             if not judged["n_open"]:
-                found = lookup(done.frame, free.withColumnRenamed("i", "j"), ["j"])
+                found = lookup(finished.where("x <> 0"), free.withColumnRenamed("i", "j"), ["j"])
                 return found.selectExpr("i", "j", "x / diagonal AS v").where("v <> 0")
             open_rows = judged.frame.where(is_open)
-            so_far = done.frame.unionByName(open_rows.select(*first.columns))
+            so_far = finished.unionByName(open_rows.select(*first.columns))
             corrected.replace(_correct(open_rows, first if step < _PLAIN_STEPS else so_far))
             rows = corrected.frame
     raise NotConvergedError(f"some rows are not within {tolerance} after {max_steps} steps")
