@@ -3,21 +3,36 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warpweft.functions.numbers import hashed_uniform
-from warpweft.graphs.links import with_self_links
+from warpweft.functions.runs import Columns, Runs, sum_by
+from warpweft.graphs.links import link_counts, with_self_links
 from warpweft.operators.algebra import scale
 from warpweft.operators.dense import MatrixOperator
 from warpweft.operators.entries import indices, normalise_rows, sum_cells, transpose
 from warpweft.operators.product import multiply_cells
-from warpweft.plans.lineage import Stored, materialize, step_groups, store_if_large, union_all
-from warpweft.plans.skew import lookup_ends
+from warpweft.plans.bands import apply_in_bands, band_of
+from warpweft.plans.lineage import (
+    CompactStored,
+    Stored,
+    materialize,
+    step_groups,
+    store_if_large,
+    union_all,
+)
+from warpweft.plans.sizes import partitions_for_entries
+from warpweft.plans.skew import RepeatedLookup, lookup, lookup_ends
 
 _STRANDS_PER_ROW = 32
 
+# A hub's links are joined in parts of about this many, as every source may stand on it at once.
+_LINKS_PER_PART = 32
+
 
 def two_step_probabilities(links: DataFrame) -> DataFrame:
     """The chance of getting from ``i`` to ``j`` in two moves; a dead end passes nothing on."""
@@ -81,18 +96,47 @@ def personalised_scores(
     """
     grain = 3 * tolerance**2
     transitions = materialize(_in_grains(normalise_rows(links), grain, seed=f"{seed}/links"))
-    walks = [sources.selectExpr("i", "i AS j", "1D AS v")]
-    # After these moves, less than the tolerance is still walking.
-    for move in range(math.ceil(math.log(0.8 * tolerance, damping))):
-        moved = scale(multiply_cells(walks[-1], transitions), damping)
-        walking = Stored(_in_grains(moved, grain, seed=f"{seed}/{move}"), n=F.count("*"))
-        if not walking["n"]:
-            break
-        walks.append(walking.frame)
+    degrees = materialize(link_counts(transitions).drop("n_in"))
+    part = f"pmod(xxhash64(j), ceil(n_out_i / {_LINKS_PER_PART})) AS part"
+    steps = lookup_ends(transitions, degrees).selectExpr(
+        "i AS k", part, "j", "n_out_j AS n_out", "v AS chance"
+    )
+    starts = lookup(sources.select("i"), degrees, ["i"], "left").fillna(0, "n_out")
+    n_terms = F.sum("n_out")
+    walking = Stored(starts.selectExpr("i", "i AS j", "1D AS v", "n_out"), n_terms=n_terms)
+    walks = [walking.frame]
+    with RepeatedLookup(materialize(steps), ["k", "part"]) as outgoing:
+        # After these moves, less than the tolerance is still walking.
+        for move in range(math.ceil(math.log(0.8 * tolerance, damping))):
+            if not walking["n_terms"]:
+                break
+            moved = _keep_grains(_move(walking, outgoing, damping, grain), grain, f"{seed}/{move}")
+            walking = CompactStored(moved, n_terms=n_terms)
+            walks.append(walking.frame)
     scores = normalise_rows(store_if_large(sum_cells(union_all(walks))))
     return scores.where(F.col("v") >= least_score).toDF("source_i", "i", "score")
 
 
+def _move(walking: Stored, outgoing: RepeatedLookup, damping: float, grain: float) -> DataFrame:
+    """The walks times the transitions, each strand summed and laid end to end in one task."""
+
+    def lay_out(terms: Columns) -> Iterator[Columns]:
+        terms["v"] = terms["v"] * terms.pop("chance")
+        cells = sum_by(terms, ["i", "strand", "j"], ["v"])
+        cells["v"] *= damping
+        length = np.fmin(cells["v"] / grain, 1.0)
+        strands, ends = Runs(cells["i"], cells["strand"]), np.cumsum(length)
+        yield cells | {"so_far": ends - (ends - length)[strands.starts][strands.number]}
+
+    parts = f"explode(sequence(0L, ceil(n_out / {_LINKS_PER_PART}) - 1)) AS part"
+    leaving = walking.frame.where("n_out > 0").selectExpr("i", "j AS k", "v", parts)
+    n_bands = partitions_for_entries(leaving.sparkSession, walking["n_terms"])
+    onward = outgoing.join(leaving).withColumn("strand", _strand())
+    terms = onward.drop("k", "part").select("*", band_of(n_bands, "i", "strand"))
+    schema = "i long, j long, v double, n_out long, strand long, so_far double"
+    return apply_in_bands(lay_out, schema, n_bands, terms)
+
+
 def _in_grains(cells: DataFrame, grain: float, seed: str) -> DataFrame:
     """Turn each cell below ``grain`` into one grain or nothing.
 
@@ -100,9 +144,20 @@ def _in_grains(cells: DataFrame, grain: float, seed: str) -> DataFrame:
     counted from a random start, are kept. That keeps each cell's expected value and, unlike
     independent draws, the row's total. A row is cut into strands, so that no window holds it all.
     """
-    stranded = cells.withColumn("strand", F.pmod(F.xxhash64("j"), F.lit(_STRANDS_PER_ROW)))
-    so_far = Window.partitionBy("i", "strand").orderBy("j")
-    length = F.least(F.col("v") / grain, F.lit(1.0))
-    end = hashed_uniform("i", "strand", seed=seed) + F.sum(length).over(so_far)
-    kept = stranded.withColumn("end", end).where(F.col("end") % 1 < length)
-    return kept.select("i", "j", F.greatest("v", F.lit(grain)).alias("v"))
+    so_far = F.sum(_length(grain)).over(Window.partitionBy("i", "strand").orderBy("j"))
+    stranded = cells.withColumn("strand", _strand())
+    return _keep_grains(stranded.withColumn("so_far", so_far), grain, seed)
+
+
+def _keep_grains(laid_out: DataFrame, grain: float, seed: str) -> DataFrame:
+    end = hashed_uniform("i", "strand", seed=seed) + F.col("so_far")
+    kept = laid_out.where(end % 1 < _length(grain)).drop("strand", "so_far")
+    return kept.withColumn("v", F.greatest("v", F.lit(grain)))
+
+
+def _strand() -> Column:
+    return F.pmod(F.xxhash64("j"), F.lit(_STRANDS_PER_ROW))
+
+
+def _length(grain: float) -> Column:
+    return F.least(F.col("v") / grain, F.lit(1.0))
