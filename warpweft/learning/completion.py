@@ -1,20 +1,24 @@
 """Matrix completion: low-rank factors fitted to the known cells only, by alternating least squares.
 
-The normal equations of a row or column are plain sums over its cells. They combine before the
-shuffle, so a hot column is no larger than any other by the time it is solved.
+The normal equations of a row or column are plain sums over its cells. A cell's part in them is
+several times the size of its vector, so the vectors are shuffled and the parts made afterwards.
+Only the sums of a hot row or column combine before the shuffle, to keep it as small as any other.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.functions.numbers import hashed_signs
+from warpweft.functions.runs import Columns, Runs, sort_by
 from warpweft.functions.vectors import (
     dot,
+    from_matrix,
     map_vectors,
     outer_product_sum,
     unpack_symmetric,
@@ -24,9 +28,10 @@ from warpweft.functions.vectors import (
 from warpweft.operators.algebra import scale
 from warpweft.operators.dense import BLOCK_SCHEMA, MatrixOperator
 from warpweft.operators.entries import transpose
+from warpweft.plans.bands import apply_in_bands, band_of
 from warpweft.plans.lineage import NotConvergedError, Stored
-from warpweft.plans.sizes import literal_frame
-from warpweft.plans.skew import lookup
+from warpweft.plans.sizes import literal_frame, partitions_for_entries
+from warpweft.plans.skew import HotKeys, lookup
 from warpweft.sources.folders import Folder, marked_writer
 
 _SUMMARY_SCHEMA = "unit double, typical_row array<double>, typical_column array<double>"
@@ -72,8 +77,8 @@ def fit_factors(
     start = transpose(values).groupBy("i").agg(vector_of(first + others).alias("vec"))
     with (
         known,
-        MatrixOperator(values) as by_row,
-        MatrixOperator(transpose(values)) as by_column,
+        _NormalEquations(values, known["n"]) as by_row,
+        _NormalEquations(transpose(values), known["n"]) as by_column,
         Stored() as rows,
         Stored(start) as columns,
     ):
@@ -107,8 +112,36 @@ def predict(coordinates: DataFrame, path: str) -> DataFrame:
     return joined.select(*coordinates.columns, predicted.alias("predicted"))
 
 
+class _NormalEquations(MatrixOperator):
+    """Stored cells, of which there are ``n_cells``, whose rows are fitted again and again."""
+
+    def __init__(self, cells: DataFrame, n_cells: int) -> None:
+        super().__init__(cells)
+        self._hot_rows = HotKeys.of(cells, ["i"])
+        self._n_bands = partitions_for_entries(cells.sparkSession, n_cells)
+
+    def sums(self, other: DataFrame, rank: int) -> DataFrame:
+        """For each row, the ``sums`` of ``v × vec`` and of the outer products of the ``vec``."""
+
+        def add_up(cells: Columns) -> Iterator[Columns]:
+            cells = sort_by(cells, cells["i"])
+            runs, vec = Runs(cells["i"]), [cells[f"x{p}"] for p in range(rank)]
+            found = [runs.sums(cells["v"] * x) for x in vec]
+            found += [runs.sums(vec[p] * vec[q]) for p, q in zip(*np.triu_indices(rank))]
+            yield {"i": cells["i"][runs.starts], "sums": from_matrix(np.column_stack(found))}
+
+        ordinary, hot = self._hot_rows.split(self.join(other.selectExpr("i AS j", "vec")))
+        elements = (F.col("vec")[p].alias(f"x{p}") for p in range(rank))
+        dealt = ordinary.select("i", "v", *elements, band_of(self._n_bands, "i"))
+        equations = apply_in_bands(add_up, "i long, sums array<double>", self._n_bands, dealt)
+        if hot is None:
+            return equations
+        sums = F.concat(weighted_sum("v", "vec", rank), outer_product_sum("vec", rank))
+        return equations.unionByName(hot.groupBy("i").agg(sums.alias("sums")))
+
+
 def _fit_side(
-    matrix: MatrixOperator, other: DataFrame, typical: np.ndarray, regularisation: float
+    matrix: _NormalEquations, other: DataFrame, typical: np.ndarray, regularisation: float
 ) -> DataFrame:
     """Solve the small ridge regression of each matrix row on the ``other`` side's vectors.
 
@@ -124,8 +157,7 @@ def _fit_side(
         penalty = regularisation * ((vectors - typical) ** 2).sum(axis=1)
         return np.column_stack([explained, penalty, vectors])
 
-    sums = F.concat(weighted_sum("v", "vec", rank), outer_product_sum("vec", rank))
-    equations = matrix.join(other.selectExpr("i AS j", "vec")).groupBy("i").agg(sums.alias("sums"))
+    equations = matrix.sums(other, rank)
     solved = equations.withColumn("fit", map_vectors(solve, "sums", rank * (rank + 3) // 2))
     return solved.selectExpr(
         "i", f"slice(fit, 3, {rank}) AS vec", "fit[0] AS explained", "fit[1] AS penalty"
