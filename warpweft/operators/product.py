@@ -7,13 +7,15 @@ one. Indices are opaque labels, so shapes are never checked. Operands must be fr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from warpweft.functions.runs import Columns, sum_by
 from warpweft.operators.alignment import LEFT_TAG, tag_operands
 from warpweft.operators.entries import transpose
+from warpweft.plans.bands import BAND, apply_in_bands, band_of
 from warpweft.plans.lineage import materialize
 from warpweft.plans.ordering import sort_for_files
 from warpweft.plans.pairing import (
@@ -26,6 +28,7 @@ from warpweft.plans.pairing import (
 )
 from warpweft.plans.sizes import is_small
 from warpweft.plans.skew import HotKeys
+from warpweft.sources.tables import ENTRY_SCHEMA
 
 # However many values below this size are added, their sum stays far from overflow. Larger ones
 # are added in units of a power of two, which changes none of their digits.
@@ -127,7 +130,49 @@ def multiply_in_order(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def multiply_cells(left: DataFrame, right: DataFrame) -> DataFrame:
     """The product of two matrices of cells, which have no repeats to merge."""
-    return _sum_terms(pairs_by_row(left, right))
+    if not has_plain_entries(left, right):
+        return _sum_terms(pairs_by_row(left, right))
+    if n_bands := bands_for_rows(left, right):
+        return multiply_in_bands(left, right, n_bands)
+    return _sum_terms(cell_pairs(left, right))
+
+
+def has_plain_entries(*matrices: DataFrame) -> bool:
+    """Whether all indices are 64-bit integers and all values doubles."""
+    plain = {("i", "bigint"), ("j", "bigint"), ("v", "double")}
+    return all(plain.issubset(matrix.dtypes) for matrix in matrices)
+
+
+def bands_for_rows(left: DataFrame, right: DataFrame) -> int | None:
+    """The bands for :func:`multiply_in_bands`, or None if a side is small or a row too long."""
+    sides = key_by_column(left), key_by_row(right)
+    if not has_plain_entries(left, right) or broadcasts_right(*sides) or is_small(sides[0]):
+        return None
+    return partitions_for_groups(*sides, ["k"], ["i"])
+
+
+def multiply_in_bands(
+    left: DataFrame,
+    right: DataFrame,
+    n_bands: int,
+    finish: Callable[[Columns], Columns] | None = None,
+    schema: str = ENTRY_SCHEMA,
+) -> DataFrame:
+    """The product of large matrices of cells, each row summed in the task of its band.
+
+    ``finish`` gets the cells of whole rows, ordered by row and column, and returns ``schema``.
+    ``left`` may name the band of each row itself.
+    """
+
+    def add_up(pairs: Columns) -> Iterator[Columns]:
+        pairs["v"] = pairs.pop("mv") * pairs.pop("nv")
+        cells = sum_by(pairs, ["i", "j"], ["v"])
+        yield finish(cells) if finish else cells
+
+    sides = key_by_column(left), key_by_row(right)
+    band = BAND if BAND in left.columns else band_of(n_bands, "i")
+    pairs = Tiling.of(*sides, ["k"]).join_to_feed(*sides, n_bands)
+    return apply_in_bands(add_up, schema, n_bands, pairs.select("i", "mv", "j", "nv", band))
 
 
 def multiply_for_rows(left: DataFrame, right: DataFrame) -> tuple[DataFrame, HotKeys]:

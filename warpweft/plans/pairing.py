@@ -161,8 +161,11 @@ class Tiling:
         self, left: DataFrame, right: DataFrame, together: Sequence[str], partitions: int
     ) -> DataFrame:
         """The pairs, dealt to ``partitions`` by ``together`` as soon as they are made."""
-        pairs = self.join(left, right, partitions // _PARTITIONS_FED_PER_TASK)
-        return pairs.repartition(partitions, *together)
+        return self.join_to_feed(left, right, partitions).repartition(partitions, *together)
+
+    def join_to_feed(self, left: DataFrame, right: DataFrame, partitions: int) -> DataFrame:
+        """The pairs, made by enough tasks to fill so many ``partitions`` in the next shuffle."""
+        return self.join(left, right, partitions // _PARTITIONS_FED_PER_TASK)
 
     def join(self, left: DataFrame, right: DataFrame, least_partitions: int = 1) -> DataFrame:
         """Shuffle both sides by key, and deal the tiles of a heavy key to successive tasks.
