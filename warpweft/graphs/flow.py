@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.functions.numbers import billionths
+from warpweft.functions.runs import Columns, Runs, take
 from warpweft.graphs.links import with_self_links
 from warpweft.operators.entries import indices, normalise_rows
-from warpweft.operators.product import multiply_for_rows
+from warpweft.operators.product import bands_for_rows, multiply_for_rows, multiply_in_bands
+from warpweft.plans.bands import band_of
 from warpweft.plans.lineage import Stored, materialize
 from warpweft.plans.ordering import top_per_group
+from warpweft.plans.sizes import literal_frame
+from warpweft.plans.skew import key_sample
+
+# A row's ``kin`` is the least hash of its columns, which rows with like columns tend to share.
+_FLOW_SCHEMA = "i long, j long, v double, kin long"
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+# Kin that would fill more than this share of a band is dealt to several.
+_SHARE_OF_A_BAND = 1 / 8
 
 
 def markov_clusters(links: DataFrame, iterations: int = 6, prune_ratio: float = 0.01) -> DataFrame:
@@ -28,7 +42,39 @@ def markov_clusters(links: DataFrame, iterations: int = 6, prune_ratio: float =
 
 
 def _expand_and_sharpen(flows: DataFrame, prune_ratio: float) -> DataFrame:
-    expanded, hot_rows = multiply_for_rows(flows, flows)
+    cells = flows.select("i", "j", "v")
+    if n_bands := bands_for_rows(cells, cells):
+        left = _with_kin_together(flows, n_bands) if "kin" in flows.columns else cells
+        sharpen = partial(_sharpen_rows, prune_ratio=prune_ratio)
+        return multiply_in_bands(left, cells, n_bands, sharpen, _FLOW_SCHEMA)
+    expanded, hot_rows = multiply_for_rows(cells, cells)
     sharpened = hot_rows.with_totals(expanded.selectExpr("i", "j", "v * v AS v"), peak=F.max("v"))
     kept = sharpened.where(billionths(F.expr("v / peak")) >= billionths(F.lit(prune_ratio)))
     return hot_rows.with_totals(kept, total=F.sum("v")).selectExpr("i", "j", "v / total AS v")
+
+
+def _with_kin_together(flows: DataFrame, n_bands: int) -> DataFrame:
+    """Give rows of one kin the same band. They meet the same rows, whose copies compress away.
+
+    The terms of all kin add up to the total, so a few per band at most are large and collected.
+    """
+    sample, _ = key_sample(flows, ["kin", "j"])
+    lengths = flows.groupBy(F.col("i").alias("j")).count()
+    loads = sample.join(lengths.hint("merge"), "j").groupBy("kin").agg(F.sum("count").alias("load"))
+    share = F.col("load") / loads.agg(F.sum("load")).scalar() * n_bands
+    large = loads.select("kin", F.ceil(share / _SHARE_OF_A_BAND).alias("parts")).where("parts > 1")
+    parts = F.broadcast(literal_frame(flows.sparkSession, large.collect(), large.schema))
+    part = F.pmod(F.xxhash64("i"), F.coalesce("parts", F.lit(1)))
+    return flows.join(parts, "kin", "left").select("i", "j", "v", band_of(n_bands, "kin", part))
+
+
+def _sharpen_rows(cells: Columns, prune_ratio: float) -> Columns:
+    """Square, prune and normalise whole rows in the task that summed them."""
+    rows, squares = Runs(cells["i"]), cells["v"] * cells["v"]
+    ratios = squares / np.maximum.reduceat(squares, rows.starts)[rows.number]
+    is_weak = np.floor(ratios * 1e9 + 0.5) < np.floor(prune_ratio * 1e9 + 0.5)
+    kept = take(cells | {"v": squares}, ~is_weak & ~np.isnan(ratios))
+    rows = Runs(kept["i"])
+    hashes = ((kept["j"] + 1).view(np.uint64) * _HASH_FACTOR >> np.uint64(32)).astype(np.int64)
+    kin = np.minimum.reduceat(hashes, rows.starts)[rows.number]
+    return kept | {"v": kept["v"] / rows.totals(kept["v"]), "kin": kin}
