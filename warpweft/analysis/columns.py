@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from warpweft.functions.numbers import billionths
+from warpweft.functions.runs import Columns, Runs, sort_by, sum_by, take
 from warpweft.functions.vectors import dot, vector_of
 from warpweft.operators.entries import mirror, rescale, transpose
 from warpweft.operators.gram import column_pairs, sparse_gram
 from warpweft.operators.product import multiply_cells
-from warpweft.plans.lineage import materialize, store_if_large
+from warpweft.plans.bands import apply_in_bands, band_of
+from warpweft.plans.lineage import materialize, store_if_large, union_all
 from warpweft.plans.ordering import top_per_group
-from warpweft.plans.skew import lookup, lookup_ends, with_totals
+from warpweft.plans.pairing import pair_rows
+from warpweft.plans.sizes import entries_per_task, partitions_for_entries
+from warpweft.plans.skew import HotKeys, lookup, lookup_ends, with_totals
 
 # Through a dominant row, a column is offered this many columns for each of this many top values.
 _OFFERS = 12
@@ -23,6 +30,9 @@ _LOWEST_INDEX = -(2**63)
 # This many rows can be spared their own pairs. All others are paired in full, in balanced tiles.
 _MOST_LONG_ROWS = 32
 
+# A column is cut into parts that can fill no more than this share of a task.
+_SHARE_OF_A_TASK = 0.5
+
 
 def cosine_neighbours(cells: DataFrame, count: int) -> DataFrame:
     """For each column ``j``, the ``count`` others of highest positive cosine, exactly.
@@ -30,14 +40,12 @@ def cosine_neighbours(cells: DataFrame, count: int) -> DataFrame:
     A row that would make more pairs than all shorter ones together is not paired with itself, and
     neither is any longer row.
     """
-    cells = materialize(rescale(store_if_large(cells.where("v <> 0")), "j"))
-    by_column = cells.groupBy(F.col("j").alias("i"))
-    norms = materialize(by_column.agg(F.expr("sqrt(sum(v * v))").alias("norm")))
-    if dominant := _dominant_rows(cells):
-        best = _best_around_rows(cells, norms, dominant, count)
+    measured = materialize(_with_column_totals(store_if_large(cells.where("v <> 0"))))
+    dominant, n_pairs = _dominant_rows(measured)
+    if dominant:
+        best = _best_around_rows(measured, dominant, n_pairs, count)
     else:
-        inner_products = materialize(sparse_gram(cells).where("i < j AND v > 0"))
-        best = _best(mirror(_cosines(inner_products, norms)), count)
+        best = _best(_contenders(measured.withColumn("apart", F.lit(False)), n_pairs, count), count)
     return best.selectExpr("i AS j", "place", "j AS neighbour", "v AS cosine")
 
 
@@ -68,6 +76,17 @@ def cooccurrence(entries: DataFrame) -> DataFrame:
     )
 
 
+def _with_column_totals(cells: DataFrame) -> DataFrame:
+    """Rescaled cells with their column's ``squares`` and ``length``, from a single shuffle."""
+    hot_columns = HotKeys.of(cells, ["j"])
+    totals = {"squares": F.expr("sum(v * v)"), "length": F.count("*")}
+    return union_all(
+        hot.with_totals(rescale(part, "j", hot), **totals)
+        for part, hot in zip(hot_columns.split(cells), (HotKeys(["j"]), hot_columns))
+        if part is not None
+    )
+
+
 def _longest_rows(cells: DataFrame) -> list[Row]:
     """The few longest rows ``i``, with their ``pairs`` of cells and the ``total`` of all rows."""
     pairs = cells.groupBy("i").agg(F.expr("pow(count(*), 2)").alias("pairs"))
@@ -76,12 +95,45 @@ def _longest_rows(cells: DataFrame) -> list[Row]:
     return worthwhile.orderBy(F.desc("pairs"), "i").take(_MOST_LONG_ROWS)
 
 
-def _dominant_rows(cells: DataFrame) -> list[int]:
-    """The longest rows, down to the last that has more pairs than all shorter rows together."""
+def _dominant_rows(cells: DataFrame) -> tuple[list[int], float]:
+    """The longest rows, down to the last that has more pairs than all shorter rows together.
+
+    With them comes the number of pairs in the other rows.
+    """
     longest = _longest_rows(cells)
     so_far = zip(longest, accumulate(row.pairs for row in longest))
     ends = (n for n, (row, pairs) in enumerate(so_far, 1) if row.pairs > row.total - pairs)
-    return [row.i for row in longest[: max(ends, default=0)]]
+    dominant = [row.i for row in longest[: max(ends, default=0)]]
+    if longest:
+        return dominant, longest[0].total - sum(row.pairs for row in longest[: len(dominant)])
+    return dominant, float(_OFFERS * cells.count())
+
+
+def _contenders(cells: DataFrame, n_pairs: float, count: int) -> DataFrame:
+    """The ``count`` highest cosines within each part of a column, found where they are summed.
+
+    Cells carry their column's ``squares`` and ``length``. Two columns that are both ``apart`` are
+    not paired. By Cauchy-Schwarz a column has at most ``sqrt(length × n_pairs)`` terms.
+    """
+    add_up = partial(sum_by, keys=["i", "j"], values=["v"])
+
+    def highest(terms: Columns) -> Iterator[Columns]:
+        pairs = add_up(terms)
+        pairs["v"] /= np.sqrt(pairs.pop("squares_i")) * np.sqrt(pairs.pop("squares_j"))
+        pairs = take(pairs, pairs["v"] > 0)
+        ranked = sort_by(pairs, pairs["i"], -np.floor(pairs["v"] * 1e9 + 0.5))
+        yield take(ranked, Runs(ranked["i"]).places() <= count)
+
+    spark = cells.sparkSession
+    left = cells.selectExpr("i AS k", "j AS i", "v", "squares AS squares_i", "length", "apart")
+    right = cells.selectExpr("i AS k", "j", "v AS w", "squares AS squares_j", "apart AS apart_too")
+    pairs = pair_rows(left, right, ["k"], ["i"]).where("i <> j AND NOT (apart AND apart_too)")
+    n_bands = partitions_for_entries(spark, n_pairs)
+    most_terms = F.sqrt(F.col("length") * max(n_pairs, 1.0))
+    n_parts = F.ceil(most_terms / (_SHARE_OF_A_TASK * entries_per_task(spark)))
+    band = band_of(n_bands, "i", F.pmod(F.xxhash64("j"), n_parts))
+    terms = pairs.select("i", "squares_i", "j", "squares_j", F.expr("v * w AS v"), band)
+    return apply_in_bands(highest, "i long, j long, v double", n_bands, terms, combine=add_up)
 
 
 def _cosines(inner_products: DataFrame, norms: DataFrame) -> DataFrame:
@@ -92,21 +144,30 @@ def _best(cosines: DataFrame, count: int) -> DataFrame:
     return top_per_group(cosines.where("v > 0"), ["i"], [billionths(F.col("v")).desc(), "j"], count)
 
 
-def _best_around_rows(cells: DataFrame, norms: DataFrame, rows: list[int], count: int) -> DataFrame:
+def _best_around_rows(
+    measured: DataFrame, rows: list[int], n_pairs: float, count: int
+) -> DataFrame:
     """The best cosines, with the pairs that meet only in ``rows`` replaced by a few offers.
 
     A column whose best include a bound on what it was not offered is multiplied out in full.
     """
+    cells = measured.select("i", "j", "v")
+    norms = materialize(measured.groupBy("j").agg(F.sqrt(F.max("squares"))).toDF("i", "norm"))
     is_dominant, width = F.col("i").isin(rows), len(rows)
     by_row = vector_of(f"sum(if(j = {row}, v, 0))" for row in rows).alias("x")
     in_rows = materialize(transpose(cells.where(is_dominant)).groupBy("i").agg(by_row))
-    elsewhere = materialize(sparse_gram(cells.where(~is_dominant)).where("i < j"))
+    # The rows add to a pair only if both its columns have a cell in them.
+    marks = in_rows.selectExpr("i AS j", "true AS apart")
+    others = materialize(lookup(measured.where(~is_dominant), marks, ["j"], "left").fillna(False))
+    untouched = _contenders(others, n_pairs, count).withColumn("is_bound", F.lit(False))
+    touched = others.where("apart").select(*cells.columns)
+    elsewhere = materialize(sparse_gram(touched).where("i < j"))
     whole = F.col("v") + F.coalesce(dot("x_i", "x_j", width), F.lit(0))
     completed = lookup_ends(elsewhere, in_rows, "left").select("i", "j", whole.alias("v"))
     paired = mirror(_cosines(materialize(completed), norms)).withColumn("is_bound", F.lit(False))
     offers = _offers(materialize(in_rows.join(norms, "i")), width)
     unpaired = offers.join(paired, ["i", "j", "is_bound"], "left_anti")
-    tentative = materialize(_best(paired.unionByName(unpaired), count))
+    tentative = materialize(_best(union_all([paired, unpaired, untouched]), count))
 
     unsettled = tentative.where("is_bound").select("i").distinct()
     their_cells = materialize(lookup(transpose(cells), unsettled, ["i"], "left_semi"))
