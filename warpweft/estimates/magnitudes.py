@@ -6,11 +6,11 @@ import math
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.operators.product import multiply_cells
-from warpweft.plans.lineage import Stored, materialize, scratch_tables, store_if_large
+from warpweft.plans.lineage import CompactStored, materialize, scratch_tables, store_if_large
 from warpweft.plans.skew import lookup
 
 # Values are classed by size in eighths of an octave, down to 2**-64 of the largest. The class at
@@ -93,17 +93,17 @@ def _multiply_heavy_rows(
     bound = F.least(F.expr("sum(abs(v) * norm)"), F.lit(sys.float_info.max)).alias("v")
     bounds = materialize(lookup(left, norms, ["j"]).groupBy("i").agg(bound))
     rows, share = _SizeClasses(bounds), _SHARE_FOR_ROWS * relative_error**2
-
-    def product_of(chosen: Column) -> DataFrame:
-        their_cells = lookup(left, bounds.where(chosen).select("i"), ["i"], "left_semi")
-        return multiply_cells(store_if_large(their_cells), right).where("v <> 0")
-
     guess, skipped = rows.first_beyond(share * rows.total / _USUAL_OVERESTIMATE)
-    product = Stored(product_of(rows.number >= guess))
+    classed = materialize(lookup(left, bounds.select("i", rows.number.alias("row_class")), ["i"]))
+    row_class = F.col("row_class")
+
+    heavy = classed.where(row_class >= guess).drop("row_class")
+    product = CompactStored(multiply_cells(heavy, right).where("v <> 0"))
     cells = _SizeClasses(product.frame)
     if skipped > (allowed := share * cells.total * (cells.unit / rows.unit) ** 2):
         lightest, skipped = rows.first_beyond(allowed)
-        product.append(product_of(rows.number.between(lightest, guess - 1)))
+        lighter = classed.where(row_class.between(lightest, guess - 1)).drop("row_class")
+        product.append(multiply_cells(store_if_large(lighter), right).where("v <> 0"))
         cells = _SizeClasses(product.frame)
     return product.frame, cells, math.sqrt(skipped) * rows.unit
 
