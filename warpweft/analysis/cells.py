@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warpweft.operators.product import multiply_cells, multiply_for_rows, pairs_by_row, term
+from warpweft.functions.runs import Columns, Runs, sort_by, take
+from warpweft.operators.product import (
+    bands_for_rows,
+    multiply_cells,
+    multiply_for_rows,
+    multiply_in_bands,
+    pairs_by_row,
+    term,
+)
 from warpweft.plans.lineage import store_if_large
 from warpweft.plans.ordering import top_per_group
 
@@ -38,6 +47,16 @@ def multiply_and_prune(left: DataFrame, right: DataFrame, ratio: float) -> DataF
 
 def highest_per_row(left: DataFrame, right: DataFrame, count: int) -> DataFrame:
     """The ``count`` highest cells of each product row, ties to the smaller column."""
+
+    def highest(cells: Columns) -> Columns:
+        # As in Spark, NaN ranks above every number.
+        ranked = sort_by(cells, cells["i"], ~np.isnan(cells["v"]), -cells["v"])
+        ranked["place"] = Runs(ranked["i"]).places()
+        return take(ranked, ranked["place"] <= count)
+
+    if n_bands := bands_for_rows(left, right):
+        schema = "i long, place int, j long, v double"
+        return multiply_in_bands(left, right, n_bands, highest, schema)
     best = top_per_group(multiply_cells(left, right), ["i"], [F.desc("v"), "j"], count)
     return best.select("i", "place", "j", "v")
 
