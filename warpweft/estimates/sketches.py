@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.functions.numbers import hashed_signs
+from warpweft.functions.runs import sum_by
 from warpweft.functions.vectors import vector_of
-from warpweft.operators.dense import mix_columns, principal_axes, times_block, triangular_factor
+from warpweft.operators.dense import mix_columns, principal_axes, triangular_factor
 from warpweft.operators.entries import transpose
-from warpweft.plans.lineage import Stored
-from warpweft.plans.sizes import partitions_for
+from warpweft.plans.bands import apply_in_bands, band_of
+from warpweft.plans.lineage import CompactStored
+from warpweft.plans.sizes import partitions_for, partitions_for_entries
 from warpweft.plans.skew import HotKeys, lookup
 
 
@@ -38,10 +41,14 @@ def project_rows(entries: DataFrame, width: int, seed: int = 0) -> DataFrame:
     The signs are bits of a hash of the column, so that matrix is never stored or joined. Entries
     are shuffled before they are widened; only a hot row is summed in pieces and then once more.
     """
+    return _signed_sums(entries, width, seed, math.sqrt(width))
+
+
+def _signed_sums(entries: DataFrame, width: int, seed: int, divisor: float = 1.0) -> DataFrame:
     entries = entries.select("i", "j", "v")
     hot_rows = HotKeys.of(entries, ["i"])
     groups = hot_rows.salted_keys
-    sums = (f"sum(v * {sign}) / sqrt({width})" for sign in hashed_signs("j", width, seed))
+    sums = (f"sum(v * {sign}) / {divisor!r}D" for sign in hashed_signs("j", width, seed))
     sketches = (
         hot_rows.salt(entries)
         .repartition(partitions_for(entries), *groups)
@@ -65,20 +72,35 @@ def estimate_frobenius(
     measures them exactly, and the other ``probes`` estimate what lies outside them.
     """
     width = directions + probes
-    with Stored(project_rows(factors[-1], width, seed).toDF("i", "vec")) as block:
+    # The signs are scaled at the end, as a root would fill every digit of the values on the way.
+    with CompactStored(_signed_sums(factors[-1], width, seed).toDF("i", "vec")) as block:
         for factor in reversed(factors[:-1]):
-            block.replace(times_block(factor, block.frame, width))
+            block.replace(_times_wide_block(factor, block.frame, width))
         sketch = triangular_factor(block.frame, width)
         lengths, axes = principal_axes(sketch[:, :directions])
         to_basis = np.vstack([axes / lengths, np.zeros((probes, len(lengths)))])
         basis, probed = sketch @ to_basis, sketch[:, directions:]
-        outside = np.linalg.norm(probed - basis @ basis.T @ probed) * math.sqrt(width / probes)
+        outside = np.linalg.norm(probed - basis @ basis.T @ probed) / math.sqrt(probes)
         if not len(lengths):
             return float(outside)
 
         measured = mix_columns(block.frame, to_basis)
         for factor in factors:
             block.replace(measured)
-            measured = times_block(transpose(factor), block.frame, len(lengths))
+            measured = _times_wide_block(transpose(factor), block.frame, len(lengths))
         squares = measured.select(F.explode("vec").alias("v")).agg(F.expr("sum(v * v)")).first()[0]
     return math.hypot(math.sqrt(squares), outside)
+
+
+def _times_wide_block(entries: DataFrame, block: DataFrame, width: int) -> DataFrame:
+    """A matrix times a block whose terms far outweigh the entries, and so are summed in bands."""
+    places = [f"x{place}" for place in range(width)]
+    add_up = partial(sum_by, keys=["i"], values=places)
+    # Four doubles take the room of one entry.
+    n_bands = partitions_for_entries(entries.sparkSession, entries.count() * (width + 1) / 4)
+    terms = lookup(entries, block.selectExpr("i AS j", "vec"), ["j"]).select(
+        "i", *(F.expr(f"v * vec[{p}] AS {x}") for p, x in enumerate(places)), band_of(n_bands, "i")
+    )
+    schema = ", ".join(["i long", *(f"{x} double" for x in places)])
+    sums = apply_in_bands(lambda rows: [add_up(rows)], schema, n_bands, terms, combine=add_up)
+    return sums.select("i", vector_of(places).alias("vec"))
