@@ -9,3 +9,11 @@ def random_values(shape: tuple[int, int], density: float, seed: int = 0) -> np.n
     """Small positive integers, whose sums are exact in any order."""
     rng = np.random.default_rng(seed)
     return rng.integers(1, 9, shape) * (rng.random(shape) < density).astype(float)
+
+
+def grouped_values(shape: tuple[int, int], n_groups: int, density: float) -> np.ndarray:
+    """Such integers, mostly between indices of one group. The indices do not show their group."""
+    groups = np.random.default_rng(1).integers(n_groups, size=max(shape))
+    is_inside = np.equal.outer(groups[: shape[0]], groups[: shape[1]])
+    inside, across = (random_values(shape, d) for d in (density, density / n_groups / 10))
+    return np.where(is_inside, inside, across)

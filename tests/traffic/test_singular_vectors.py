@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from tests.support import from_numpy, with_traffic
-from tests.traffic.matrices import random_values
+from tests.traffic.matrices import grouped_values, random_values
 from warpweft.learning.decompositions import singular_vectors
 
 
@@ -15,3 +15,15 @@ def test_only_the_blocks_move_between_iterations(cluster):
     found, moved = with_traffic(cluster, lambda: singular_vectors(cells, 1, spare_directions=1))
     assert np.allclose([sigma for _, _, sigma, _ in found], [np.linalg.norm(values, 2)] * 150)
     assert moved < 1_000_000
+
+
+def test_vectors_move_only_between_groups_of_a_sparse_matrix(cluster):
+    values = grouped_values((3000, 1200), n_groups=60, density=0.4)
+    values[:, :2] = random_values((3000, 2), 0.5) * [3, 2]
+    cells = from_numpy(cluster, values)
+    found, moved = with_traffic(cluster, lambda: singular_vectors(cells, 2))
+    squares, vectors = np.linalg.eigh(values.T @ values)
+    _, _, sigmas, loadings = np.array(found).T.reshape(4, 2, -1)
+    assert np.allclose(sigmas.T, np.sqrt(squares[[-1, -2]]))
+    assert np.allclose(np.abs(loadings @ vectors[:, [-1, -2]]), np.eye(2), atol=1e-5)
+    assert moved < 2_500_000

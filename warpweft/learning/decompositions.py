@@ -7,16 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.functions.vectors import combination, outer_product_sum, unpack_symmetric, vector_of
-from warpweft.operators.dense import (
-    MatrixOperator,
-    block_cells,
-    mix_columns,
-    principal_axes,
-    random_block,
-    triangular_factor,
-)
-from warpweft.operators.entries import transpose
-from warpweft.plans.lineage import NotConvergedError, Stored, materialize
+from warpweft.operators.dense import block_cells, principal_axes
+from warpweft.operators.subspace import block_products
+from warpweft.plans.lineage import NotConvergedError, materialize
 from warpweft.plans.sizes import literal_frame
 
 COMPONENT_SCHEMA = "component int, variance double, mean array<double>, direction array<double>"
@@ -41,16 +34,16 @@ def singular_vectors(
     """
     cells = materialize(cells)
     width = rank + spare_directions
-    block = random_block(cells.select(F.col("j").alias("i")).distinct(), width, seed)
     previous = np.zeros(0)
-    columns = Stored()
-    with MatrixOperator(cells) as forward, MatrixOperator(transpose(cells)) as backward:
+    with block_products(cells) as matrix:
+        block = matrix.random_block(width, seed)
         for iteration in range(max_iterations):
-            columns.replace(backward.times_block(forward.times_block(block, width), width))
-            squares, axes = principal_axes(triangular_factor(columns.frame, width))
+            images = matrix.times_block(block, width)
+            columns = matrix.keep(matrix.transposed_times_block(images, width), width)
+            squares, axes = principal_axes(matrix.triangular_factor(columns, width))
             if not len(squares):
                 return literal_frame(cells.sparkSession, [], _LOADING_SCHEMA)
-            block, width = mix_columns(columns.frame, axes / squares), len(squares)
+            block, width = matrix.mix_columns(columns, axes / squares), len(squares)
             values = np.sqrt(squares[:rank])
             # The first block is not orthonormal, so its values say nothing yet.
             if iteration > 1 and np.all(values <= previous[: len(values)] * (1 + tolerance)):
@@ -58,9 +51,10 @@ def singular_vectors(
             previous = values
         else:
             raise NotConvergedError(f"singular values still grow after {max_iterations} iterations")
-        images = forward.times_block(block, width)
-        sigmas, rotation = principal_axes(triangular_factor(images, width))
-    loadings = block_cells(mix_columns(columns.frame, axes / squares @ rotation[:, :rank]))
+        images = matrix.times_block(block, width)
+        sigmas, rotation = principal_axes(matrix.triangular_factor(images, width))
+        leading = matrix.mix_columns(columns, axes / squares @ rotation[:, :rank])
+        loadings = block_cells(matrix.to_frame(leading))
     return loadings.select(
         (F.col("j") + 1).alias("component"),
         F.col("i").alias("j"),
